@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.periods import day_bucket, midnight, week_bucket, youngest_cohort_aged
+from cohortloom.functions.periods import day_bucket, week_bucket, youngest_cohort_aged
 from cohortloom.operators.charges import dated_successes
 from cohortloom.operators.skew import hot_keys, salted_join
 from cohortloom.operators.timeline import Timeline
@@ -41,14 +41,18 @@ def suspicious_deal_detection(
     z-scores on their suspicious sides, `main_signal` its largest part, and `suspicious` tells
     whether it reaches `threshold`. One row per deal; `rank` 1 is the most abnormal.
     """
-    signals = F.array(
-        *(
-            F.struct(F.lit(name).alias("signal"), F.col(hits).alias("hits"), F.col(trials).alias("trials"), F.lit(side).alias("side"))
-            for name, (hits, trials, side) in SIGNALS.items()
+    signals = [
+        F.struct(
+            F.lit(name).alias("signal"),
+            F.col(hits).alias("hits"),
+            F.col(trials).alias("trials"),
+            F.lit(side).alias("side"),
         )
-    )
+        for name, (hits, trials, side) in SIGNALS.items()
+    ]
     deal = ["deal_id", "source", "visits", "signups"]
-    scores = funnel_scores(_deal_counts(Tables(spark, data), as_of).select(*deal, F.inline(signals)))
+    counts = _deal_counts(Tables(spark, data), as_of)
+    scores = funnel_scores(counts.select(*deal, F.inline(F.array(*signals))))
 
     z, side = F.col("z"), F.col("side")
     evidence = F.when(side == 0, F.abs(z)).otherwise(F.greatest(z * side, F.lit(0.0)))
@@ -63,7 +67,8 @@ def suspicious_deal_detection(
         *details,
     )
     listed = materialize(deals.withColumns({"list": F.lit(0), "normality": -F.col("score")}))
-    ranked = Timeline(listed, "list", ["normality", "deal_id"]).look_back(listed, totals={"above": F.lit(1)})
+    ranking = Timeline(listed, "list", ["normality", "deal_id"])
+    ranked = ranking.look_back(listed, totals={"above": F.lit(1)})
     return ranked.select(
         (F.col("above") + 1).alias("rank"),
         *deal,
@@ -73,12 +78,12 @@ def suspicious_deal_detection(
 
 
 def funnel_scores(rates: DataFrame) -> DataFrame:
-    """Add to rows of `signal`, `hits` and `trials` their `rate` and its `z` among that signal's rows.
+    """Add to rows of `signal`, `hits` and `trials` their `rate` and its `z` within the signal.
 
     As in a funnel plot (Spiegelhalter, "Funnel plots for comparing institutional performance",
     2005), rates are compared on the arcsine scale, where chance scatter depends on the trials
     alone. Honest deals differ too, so their spread is added to it: a large deal is not flagged for
-    a small difference, nor a small one for bad luck. Medians keep the outliers out of the yardstick.
+    a small difference, nor a small one for bad luck. Medians keep outliers out of the yardstick.
     """
     hits, trials = F.col("hits"), F.col("trials")
     measured = rates.withColumns(
@@ -91,7 +96,8 @@ def funnel_scores(rates: DataFrame) -> DataFrame:
     signal = Window.partitionBy("signal")
     centred = measured.withColumn("offset", F.col("angle") - F.median("angle").over(signal))
     offset, noise = F.col("offset"), F.col("noise")
-    spread = F.greatest(F.median(offset * offset / MEDIAN_SQUARED_NORMAL - noise).over(signal), F.lit(0.0))
+    excess = offset * offset / MEDIAN_SQUARED_NORMAL - noise
+    spread = F.greatest(F.median(excess).over(signal), F.lit(0.0))
     z = F.coalesce(offset / F.sqrt(noise + spread), F.lit(0.0))
     return centred.withColumn("z", z).drop("angle", "noise", "offset")
 
@@ -114,8 +120,9 @@ def _deal_counts(tables: Tables, as_of: date) -> DataFrame:
     )
     by_subscription = dated_successes(tables.payments).groupBy("request_id2")
     first_payments = by_subscription.agg(F.min("payment_date").alias("first_paid"))
-    is_mature = ~F.col("is_invalid") & (week_bucket("start") <= youngest_cohort_aged(TRIAL_WEEKS, as_of))
-    paid_early = day_bucket("first_paid") < F.date_add(week_bucket("start"), 7 * TRIAL_WEEKS)
+    cohort = week_bucket("start")
+    is_mature = ~F.col("is_invalid") & (cohort <= youngest_cohort_aged(TRIAL_WEEKS, as_of))
+    paid_early = day_bucket("first_paid") < F.date_add(cohort, 7 * TRIAL_WEEKS)
     outcomes = (
         signups.join(subscriptions, "request_id2", "left")
         .join(first_payments, "request_id2", "left")
@@ -130,4 +137,5 @@ def _deal_counts(tables: Tables, as_of: date) -> DataFrame:
             F.count_if(is_mature & paid_early).alias("paid_early"),
         )
     )
-    return deal_visits(tables).join(converted, "deal_id", "left").join(outcomes, "deal_id", "left").fillna(0)
+    counts = converted.join(outcomes, "deal_id")
+    return deal_visits(tables).join(counts, "deal_id", "left").fillna(0)

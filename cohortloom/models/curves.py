@@ -2,17 +2,15 @@
 
 from datetime import date
 
+import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.labels import is_success
-from cohortloom.functions.periods import current_week_start, last_complete_week, periods_between, youngest_cohort_aged
+from cohortloom.functions.periods import last_complete_week, periods_between, youngest_cohort_aged
 from cohortloom.models.fitting import fit_beta_geometric, fit_proportional_effects
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.charges import period_attempts
-from cohortloom.operators.filters import paid_before
 from cohortloom.operators.matrix import join_payments, payers_by_age
 from cohortloom.operators.members import COHORT, count_members
 from cohortloom.plans.inputs import closed_paid_weeks, members_of
@@ -21,44 +19,46 @@ from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import materialize
 
-__all__ = [
-    "age_and_week_effects",
-    "churn_curve_fit",
-    "payer_state_projection",
-    "source_curve_clusters",
-]
+__all__ = ["age_and_week_effects", "churn_curve_fit", "source_curve_clusters"]
 
-STATES = ("paid", "failing", "silent")
-ACTIVE_STATES = STATES[:2]
-
-CLUSTERING_SEEDS = (1, 2, 3)
+EFFECTS_SCHEMA = (
+    "product string, cohort date, payWeek date, members bigint, paying_members bigint, "
+    "age_effect double, week_effect double, expected double"
+)
+CHURN_SCHEMA = (
+    "product string, members bigint, churned bigint, alpha double, beta double, "
+    "log_likelihood double"
+)
 
 
 def age_and_week_effects(spark: SparkSession, data: Location, *, as_of: date = AS_OF) -> DataFrame:
     """Split each cohort's weekly payers into an effect of its age and one of the calendar week.
 
-    The week effect takes up outages and holidays, so `expected` is a fair mark to judge a cohort
-    by. Each product is fitted in one task, on a grid that the calendar bounds at weeks x weeks.
+    The week effect takes up outages and holidays, so `expected` is a fair mark to hold a cohort
+    against. Each product is fitted in one task, on a grid of at most weeks x weeks cells.
     """
     tables = Tables(spark, data)
     horizon = last_complete_week(as_of)
     members = members_of(tables, through=horizon)
     cell = [*COHORT, "payWeek"]
-    payers = count_members(join_payments(members, closed_paid_weeks(tables, as_of)), cell, "paying_members")
+    paying = join_payments(members, closed_paid_weeks(tables, as_of))
     weeks = F.sequence("cohort", F.lit(horizon), F.make_dt_interval(F.lit(7)))
-    grid = count_members(members, COHORT).select(*COHORT, F.explode(weeks).alias("payWeek"), "members")
-    cells = grid.join(payers, cell, "left").fillna(0)
+    grid = (
+        count_members(members, COHORT)
+        .withColumn("payWeek", F.explode(weeks))
+        .join(count_members(paying, cell, "paying_members"), cell, "left")
+        .fillna(0)
+        .withColumn("age", periods_between("cohort", "payWeek"))
+    )
 
-    def fit(product):
+    def fit(cells: pd.DataFrame) -> pd.DataFrame:
         age_effect, week_effect = fit_proportional_effects(
-            product["members"], product["paying_members"], product.pop("age"), product["payWeek"]
+            cells["members"], cells["paying_members"], cells.pop("age"), cells["payWeek"]
         )
-        expected = product["members"] * age_effect * week_effect
-        return product.assign(age_effect=age_effect, week_effect=week_effect, expected=expected)
+        expected = cells["members"] * age_effect * week_effect
+        return cells.assign(age_effect=age_effect, week_effect=week_effect, expected=expected)
 
-    schema = f"{cells.schema.toNullable().toDDL()}, age_effect double, week_effect double, expected double"
-    aged = cells.withColumn("age", periods_between("cohort", "payWeek"))
-    return aged.groupBy("product").applyInPandas(fit, schema)
+    return grid.groupBy("product").applyInPandas(fit, EFFECTS_SCHEMA)
 
 
 def churn_curve_fit(spark: SparkSession, data: Location, *, as_of: date = AS_OF) -> DataFrame:
@@ -68,43 +68,13 @@ def churn_curve_fit(spark: SparkSession, data: Location, *, as_of: date = AS_OF)
     task, on one row per lifetime.
     """
 
-    def fit(product):
-        churned, censored = product["churned"], product["censored"]
-        alpha, beta, log_likelihood = fit_beta_geometric(product["lifetime"], churned, censored)
-        return product[["product"]].head(1).assign(
-            members=churned.sum() + censored.sum(),
-            churned=churned.sum(),
-            alpha=alpha,
-            beta=beta,
-            log_likelihood=log_likelihood,
-        )
-
-    schema = "product string, members bigint, churned bigint, alpha double, beta double, log_likelihood double"
-    return payer_lifetimes(Tables(spark, data), as_of).groupBy("product").applyInPandas(fit, schema)
-
-
-def payer_state_projection(
-    spark: SparkSession, data: Location, *, as_of: date = AS_OF, weeks: int = 26
-) -> DataFrame:
-    """Project how many of each product's present members will be paid, failing and silent.
-
-    In a week a member is paid if a charge succeeded, failing if all failed, and silent if none was
-    tried. Members move between these states as they have so far: a Markov chain.
-    """
-    products = _observed_moves(Tables(spark, data), as_of)
-
-    def chance(origin: str, target: str) -> Column:
-        leaving = sum(F.col(f"{origin}_to_{state}") for state in STATES)
-        return F.coalesce(F.try_divide(f"{origin}_to_{target}", leaving), F.lit(float(origin == target)))
-
-    def move(counts: Column, _: Column) -> Column:
-        arriving = {to: sum(counts[origin] * chance(origin, to) for origin in STATES) for to in STATES}
-        return F.struct(*(count.alias(state) for state, count in arriving.items()))
+    def fit(product: tuple, lifetimes: pd.DataFrame) -> pd.DataFrame:
+        churned, censored = lifetimes["churned"], lifetimes["censored"]
+        curve = fit_beta_geometric(lifetimes["lifetime"], churned, censored)
+        return pd.DataFrame([(*product, churned.sum() + censored.sum(), churned.sum(), *curve)])
 
-    now = F.struct(*(F.col(f"{state}_now").cast("double").alias(state) for state in STATES))
-    ahead = products.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
-    projected = F.aggregate(F.array_repeat(F.lit(0), "weeks_ahead"), now, move)
-    return ahead.select("product", "weeks_ahead", F.inline(F.array(projected)))
+    by_product = payer_lifetimes(Tables(spark, data), as_of).groupBy("product")
+    return by_product.applyInPandas(fit, CHURN_SCHEMA)
 
 
 def source_curve_clusters(
@@ -115,73 +85,28 @@ def source_curve_clusters(
     weeks: int = 8,
     clusters: int = 4,
     min_members: int = 10,
+    seed: int = 1,
 ) -> DataFrame:
     """Group the pairs of product and declared source by the shape of their early payment curve.
 
-    A curve is the share of members paying at each age. The best of several k-means fits is kept,
-    and its clusters are numbered from the one that pays least.
+    A curve is the share of members paying at each age. The clusters come from k-means and are
+    numbered from the one that pays least.
     """
     tables = Tables(spark, data)
     pair = ["product", "source"]
     members = members_of(tables, Attribution.DECLARED, through=youngest_cohort_aged(weeks, as_of))
     payers = payers_by_age(members, closed_paid_weeks(tables, as_of), pair, weeks)
-    shares = {f"share_{age}": F.col(f"payers_{age}") / F.col("members") for age in range(1, weeks + 1)}
-    sizeable = payers.filter(F.col("members") >= min_members)
-    curves = materialize(sizeable.withColumns(shares).select(*pair, *shares))
+    size = F.col("members")
+    shares = {f"share_{age}": F.col(f"payers_{age}") / size for age in range(1, weeks + 1)}
+    sizeable = payers.filter(size >= min_members).withColumns(shares)
+    # K-means draws its first centres by position, so a fixed order makes a rerun give the same.
+    curves = materialize(sizeable.select(*pair, *shares).orderBy(*pair))
     if curves.isEmpty():
         return curves.withColumn("cluster", F.lit(0))
 
     points = VectorAssembler(inputCols=list(shares), outputCol="features").transform(curves)
-    fits = (KMeans(k=clusters, seed=seed).fit(points) for seed in CLUSTERING_SEEDS)
-    best = min(fits, key=lambda model: model.summary.trainingCost)
-    heights = [(float(center.sum()), at) for at, center in enumerate(best.clusterCenters())]
+    model = KMeans(k=clusters, seed=seed).fit(points)
+    heights = [(float(centre.sum()), at) for at, centre in enumerate(model.clusterCenters())]
     numbers = F.lit([sorted(heights).index(height) for height in heights])
-    return best.transform(points).select(*curves.columns, numbers[F.col("prediction")].alias("cluster"))
-
-
-def _observed_moves(tables: Tables, as_of: date) -> DataFrame:
-    """Per product, the members in each state now (`x_now`) and all moves so far (`x_to_y`).
-
-    Most member-weeks are silent and have no row anywhere. Only the weeks with attempts are looked
-    at; the moves into and out of silence follow from the totals.
-    """
-    horizon = last_complete_week(as_of)
-    attempts = period_attempts(paid_before(tables.payments, current_week_start(as_of)), tables.calendar)
-    week_state = F.when(F.bool_or(is_success()), "paid").otherwise("failing")
-    along = Window.partitionBy("request_id2").orderBy("payWeek")
-    is_followed = periods_between("payWeek", F.lead("payWeek").over(along)) == 1
-    active = (
-        attempts.groupBy("request_id2", "payWeek")
-        .agg(week_state.alias("state"))
-        .withColumn("next_state", F.when(is_followed, F.lead("state").over(along)).otherwise("silent"))
-    )
-
-    is_now = F.col("payWeek") == horizon
-    seen = {}
-    for state in ACTIVE_STATES:
-        is_in = F.col("state") == state
-        seen[f"{state}_now"] = is_in & is_now
-        seen[f"into_{state}"] = is_in & (F.col("age") > 1)
-        seen |= {f"{state}_to_{to}": is_in & ~is_now & (F.col("next_state") == to) for to in STATES}
-    members = members_of(tables, through=horizon)
-    counted = (
-        join_payments(members, active)
-        .filter(F.col("age") >= 1)
-        .groupBy("product")
-        .agg(*(F.count_if(condition).alias(name) for name, condition in seen.items()))
-    )
-    totals = members.groupBy("product").agg(
-        F.count("*").alias("members"), F.sum(periods_between("cohort", F.lit(horizon))).alias("moves")
-    )
-
-    def from_active(target: str) -> Column:
-        return sum(F.col(f"{state}_to_{target}") for state in ACTIVE_STATES)
-
-    into_silent = F.col("moves") - F.col("into_paid") - F.col("into_failing")
-    return totals.join(counted, "product", "left").fillna(0).withColumns(
-        {
-            "silent_now": F.col("members") - F.col("paid_now") - F.col("failing_now"),
-            "silent_to_silent": into_silent - from_active("silent"),
-            **{f"silent_to_{to}": F.col(f"into_{to}") - from_active(to) for to in ACTIVE_STATES},
-        }
-    )
+    cluster = numbers[F.col("prediction")].alias("cluster")
+    return model.transform(points).select(*curves.columns, cluster)

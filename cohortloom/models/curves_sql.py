@@ -2,43 +2,17 @@
 
 from cohortloom.plans.inputs_sql import AGE, DEFINITIONS, HORIZON
 
-_MEMBER_WEEKS = f"""{DEFINITIONS},
+MEMBER_WEEKS = f"""{DEFINITIONS},
 member_weeks AS (
     SELECT *, unnest(generate_series(cohort, {HORIZON}, INTERVAL 7 DAY))::DATE AS payWeek
     FROM members
 )"""
 
-PAYERS_PER_COHORT_AND_WEEK = f"""{_MEMBER_WEEKS}
+PAYERS_PER_COHORT_AND_WEEK = f"""{MEMBER_WEEKS}
 SELECT product, cohort, payWeek, count(DISTINCT request_id2) AS members,
     count(DISTINCT request_id2) FILTER (id IS NOT NULL) AS paying_members
 FROM member_weeks LEFT JOIN closed USING (request_id2, payWeek) GROUP BY ALL"""
 
-PAYER_STATE_PROJECTION = f"""{_MEMBER_WEEKS},
-states AS (
-    SELECT product, payWeek,
-        CASE WHEN bool_or(status = 2) THEN 'paid' WHEN count(id) > 0 THEN 'failing'
-            ELSE 'silent' END AS state,
-        lead(state) OVER (PARTITION BY request_id2, product, cohort ORDER BY payWeek) AS next_state
-    FROM member_weeks LEFT JOIN attempts USING (request_id2, payWeek)
-    GROUP BY request_id2, product, cohort, payWeek
-),
-chances AS (
-    SELECT product, state, next_state,
-        count(*) / sum(count(*)) OVER (PARTITION BY product, state) AS chance
-    FROM states WHERE next_state IS NOT NULL GROUP BY product, state, next_state
-),
-projected AS (
-    SELECT product, 0 AS weeks_ahead, state, count(*)::DOUBLE AS expected
-    FROM states WHERE payWeek = {HORIZON} GROUP BY product, state
-    UNION ALL
-    SELECT product, weeks_ahead + 1, coalesce(next_state, state), sum(expected * coalesce(chance, 1))
-    FROM projected LEFT JOIN chances USING (product, state) WHERE weeks_ahead < 26 GROUP BY 1, 2, 3
-)
-SELECT product, weeks_ahead, sum(if(state = 'paid', expected, 0)) AS paid,
-    sum(if(state = 'failing', expected, 0)) AS failing,
-    sum(if(state = 'silent', expected, 0)) AS silent
-FROM projected GROUP BY ALL"""
-
 _SHARES = ", ".join(
     f"""count(DISTINCT (request_id2, cohort)) FILTER ({AGE} = {k})
     / count(DISTINCT (request_id2, cohort)) AS share_{k}"""

@@ -9,6 +9,8 @@ from pyspark import cloudpickle
 # The module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# How far a level's fitted total may be from its observed one: by smoothing, and by stopping early.
+SMOOTHING = 0.03
 MARGIN_TOLERANCE = 0.005
 MARGIN_RELATIVE_TOLERANCE = 1e-6
 MOST_SWEEPS = 50_000
@@ -25,11 +27,14 @@ def fit_proportional_effects(
 
     Iterative proportional fitting: the effects are rescaled in turn until exposure times both
     effects adds up to `observed` within every level of either factor. The second effect is scaled
-    to an exposure-weighted mean of 1.
+    to an exposure-weighted mean of 1. In a sparse grid a perfect fit would drive effects towards
+    infinity, which a trace of a count in the empty cells prevents.
     """
     exposure = np.asarray(exposure, dtype=float)
     rows, columns = (np.unique(factor, return_inverse=True)[1] for factor in (first, second))
-    row_totals, column_totals = np.bincount(rows, observed), np.bincount(columns, observed)
+    is_live = np.bincount(rows, observed)[rows] * np.bincount(columns, observed)[columns] > 0
+    counts = np.asarray(observed) + is_live * SMOOTHING / (1 + max(rows.max(), columns.max()))
+    row_totals, column_totals = np.bincount(rows, counts), np.bincount(columns, counts)
     tolerance = np.maximum(MARGIN_TOLERANCE, MARGIN_RELATIVE_TOLERANCE * row_totals)
 
     row_weights = np.bincount(rows, exposure)
@@ -57,16 +62,16 @@ def fit_beta_geometric(
     earlier_weeks = np.arange(at.max() + 1)
     low, high = np.log(SHAPE_BOUNDS)
 
-    centers, reach = np.full(2, (low + high) / 2), (high - low) / 2
+    centre, reach = np.full(2, (low + high) / 2), (high - low) / 2
     for _ in range(GRID_ZOOMS):
-        logs = centers[:, None] + np.linspace(-reach, reach, GRID_POINTS)
-        alpha, beta = (axis.reshape(-1, 1) for axis in np.meshgrid(*np.exp(logs).clip(*SHAPE_BOUNDS)))
+        axes = np.exp(centre[:, None] + np.linspace(-reach, reach, GRID_POINTS))
+        alpha, beta = (axis.reshape(-1, 1) for axis in np.meshgrid(*axes.clip(*SHAPE_BOUNDS)))
         log_stay = np.log((beta + earlier_weeks) / (alpha + beta + earlier_weeks))
         log_reach = (log_stay.cumsum(axis=1) - log_stay)[:, at]
         log_leave = np.log(alpha / (alpha + beta + at))
         likelihoods = log_reach @ (churned + censored) + log_leave @ churned
         best = likelihoods.argmax()
-        centers, reach = np.log([alpha[best, 0], beta[best, 0]]), reach * 0.7
+        centre, reach = np.log([alpha[best, 0], beta[best, 0]]), reach * 0.7
     return float(alpha[best, 0]), float(beta[best, 0]), float(likelihoods[best])
 
 

@@ -4,10 +4,15 @@ from datetime import date, timedelta
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.periods import last_complete_week, midnight, step_period, youngest_cohort_aged
+from cohortloom.functions.periods import (
+    last_complete_week,
+    midnight,
+    step_period,
+    youngest_cohort_aged,
+)
 from cohortloom.operators.members import SUBSCRIBER, counted_signups
 from cohortloom.operators.spine import fill_zeros
 from cohortloom.plans.inputs import closed_paid_weeks
@@ -19,6 +24,7 @@ __all__ = ["weekly_payer_forecast"]
 
 # The evidence is the last week and the means of this many weeks and of as many before them.
 LEVEL_WEEKS = 4
+PREDICTORS = ["ahead", "last_week", "trend"]
 
 # The model learns from the forecasts that could have been made in this many recent weeks.
 TRAINING_WEEKS = 20
@@ -46,26 +52,27 @@ def weekly_payer_forecast(
         .agg(F.count("*").alias("payers"), F.count_if("was_known").alias("known_payers"))
     )
     history = fill_zeros(weekly, ["product"], "payWeek", last_complete_week(as_of))
-    examples = materialize(
-        _examples(history, weeks).filter(F.col("origin").between(origin - timedelta(weeks=TRAINING_WEEKS), origin))
-    )
+    is_recent = F.col("origin").between(origin - timedelta(weeks=TRAINING_WEEKS), origin)
+    examples = materialize(_examples(history, weeks).filter(is_recent))
 
-    predictors = ["last", "level", "growth", "trend"]
-    described = VectorAssembler(inputCols=predictors, outputCol="features").transform(examples)
+    described = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(examples)
     training = described.filter((F.col("payWeek") < cutoff) & (F.col("level") > 0))
     wanted = described.filter(F.col("origin") == origin)
     if training.count() < MIN_EXAMPLES:
-        predicted = wanted.withColumn("prediction", F.col("level"))
+        predicted = wanted.withColumn("prediction", F.lit(1.0))
     else:
-        # Counts scatter with the root of their size, hence the weights.
-        regression = LinearRegression(fitIntercept=False, weightCol="weight", solver="normal")
-        predicted = regression.fit(training.withColumn("weight", 1 / F.col("level"))).transform(wanted)
-    forecast = F.greatest("prediction", F.lit(0.0))
+        # The ratios of a large product scatter less, so they weigh more.
+        model = LinearRegression(weightCol="level", solver="normal").fit(training)
+        predicted = model.transform(wanted)
+    forecast = F.col("level") * F.greatest("prediction", F.lit(0.0))
     return predicted.select("product", "payWeek", "actual", forecast.alias("forecast"))
 
 
 def _examples(history: DataFrame, weeks: int) -> DataFrame:
-    """One row per product, `origin` week and later `payWeek`: the evidence then, and the outcome."""
+    """One row per product, `origin` week and later `payWeek`, with evidence and outcome.
+
+    Both are given relative to the `level`, the mean payers of the weeks up to the origin.
+    """
     along = Window.partitionBy("product").orderBy("payWeek")
     level = F.avg("known_payers").over(along.rowsBetween(1 - LEVEL_WEEKS, 0))
     earlier = F.avg("known_payers").over(along.rowsBetween(1 - 2 * LEVEL_WEEKS, -LEVEL_WEEKS))
@@ -73,20 +80,24 @@ def _examples(history: DataFrame, weeks: int) -> DataFrame:
     origins = history.select(
         "product",
         F.col("payWeek").alias("origin"),
-        F.col("known_payers").alias("last"),
+        "known_payers",
         level.alias("level"),
-        (level - F.coalesce(earlier, level)).alias("change"),
+        (level - earlier).alias("change"),
         coming.alias("coming"),
     )
+
+    def relative(count: str) -> Column:
+        return F.coalesce(F.try_divide(count, "level"), F.lit(0.0))
+
     ahead = F.col("place") + 1
     return origins.select("*", F.posexplode("coming").alias("place", "then")).select(
         "product",
         "origin",
         step_period("origin", ahead).alias("payWeek"),
-        "last",
         "level",
-        (F.col("level") * ahead).alias("growth"),
-        (F.col("change") * ahead).alias("trend"),
-        F.col("then.known_payers").alias("label"),
+        ahead.alias("ahead"),
+        relative("known_payers").alias("last_week"),
+        (relative("change") * ahead).alias("trend"),
+        relative("then.known_payers").alias("label"),
         F.col("then.payers").alias("actual"),
     )

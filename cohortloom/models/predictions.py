@@ -9,23 +9,21 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.labels import is_success
 from cohortloom.functions.periods import (
     current_week_start,
     day_bucket,
-    midnight,
     periods_between,
     seconds_between,
     youngest_cohort_aged,
 )
-from cohortloom.models.scorecard import apply_scorecard, band, crossed, fit_scorecard
+from cohortloom.models.scorecard import apply_scorecard, band, fit_scorecard, traits
 from cohortloom.operators.attribution import main_sources
-from cohortloom.operators.charges import attempt_outcomes, period_attempts
-from cohortloom.operators.filters import paid_before
-from cohortloom.operators.matrix import join_payments
+from cohortloom.operators.charges import attempt_outcomes
+from cohortloom.operators.filters import paid_before, paid_since
 from cohortloom.operators.members import MEMBER, SUBSCRIBER, cohort_signups, product_subscribers
 from cohortloom.operators.skew import salted_join
 from cohortloom.operators.timeline import Timeline
+from cohortloom.plans.inputs import closed_tried_weeks
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import materialize, output_folder
@@ -43,7 +41,9 @@ HOLDOUT_WEEKS = 4
 HISTORY_WEEKS = 8
 TRAINING_CUTOFFS = (4, 6, 8, 10)
 
-SECONDS_PER_DAY = 86_400
+# The ranges that the charge model tells apart, in hours: since the last try and the last success.
+UNTRIED_HOURS = (1, 12, 36, 96, 156, 192)
+UNPAID_HOURS = (12, 180, 240, 360, 528, 864, 1536)
 
 
 def early_value_model(
@@ -56,48 +56,40 @@ def early_value_model(
 ) -> DataFrame:
     """Predict from a member's first four weeks how many of weeks 5 to 12 it will pay.
 
-    That judges bought traffic two months sooner. The latest `scored_cohorts` that have lived twelve
+    That values bought traffic two months sooner. The latest `scored_cohorts` that have lived twelve
     weeks are scored, and all earlier ones are learned from.
     """
     tables = Tables(spark, data)
-    last_age = EVIDENCE_WEEKS + VALUE_WEEKS
-    signups = cohort_signups(tables.subscriptions, tables.calendar)
+    weeks = EVIDENCE_WEEKS + VALUE_WEEKS
     members = (
-        signups.filter(F.col("cohort") <= youngest_cohort_aged(last_age, as_of))
+        cohort_signups(tables.subscriptions, tables.calendar)
+        .filter(F.col("cohort") <= youngest_cohort_aged(weeks, as_of))
         .groupBy(*MEMBER)
         .agg(F.weekday(F.min(day_bucket("substartdate"))).alias("start_day"))
     )
-    attempts = period_attempts(paid_before(tables.payments, current_week_start(as_of)), tables.calendar)
-    weeks = attempts.groupBy("request_id2", "payWeek").agg(F.bool_or(is_success()).alias("paid"))
-    age, paid = F.col("age"), F.col("paid")
     histories = (
-        join_payments(members.select(*MEMBER), weeks)
-        .filter(age.between(1, last_age))
-        .groupBy(*MEMBER)
-        .agg(
-            F.count_if(paid & (age > EVIDENCE_WEEKS)).alias("paid_weeks"),
-            _pattern(paid, [age == week for week in range(1, EVIDENCE_WEEKS + 1)]).alias("pattern"),
-        )
-    )
-    examples = materialize(
-        members.join(histories, MEMBER, "left")
+        members.join(closed_tried_weeks(tables, as_of), "request_id2", "left")
+        .groupBy(*MEMBER, "start_day")
+        .agg(_weekly_record(periods_between("cohort", "payWeek"), weeks).alias("record"))
         .join(main_sources(tables.transactions), "request_id2", "left")
-        .fillna({"paid_weeks": 0, "pattern": "-" * EVIDENCE_WEEKS})
     )
-    traits = {
-        "product": F.col("product"),
-        "source": F.col("source"),
-        "pattern": F.col("pattern"),
-        "last_week": F.right("pattern", F.lit(1)),
-        "last_weeks": F.right("pattern", F.lit(2)),
-        "weeks_paid": F.regexp_count("pattern", F.lit("p")),
-        "start_day": F.col("start_day"),
-    }
-
-    is_scored = F.col("cohort") > youngest_cohort_aged(last_age + scored_cohorts, as_of)
+    evidence = F.left("record", F.lit(EVIDENCE_WEEKS))
+    described = traits(
+        product="product",
+        source="source",
+        start_day="start_day",
+        record=evidence,
+        last_weeks=F.right(evidence, F.lit(2)),
+        last_week=F.right(evidence, F.lit(1)),
+        weeks_paid=_count("p", evidence),
+    )
+    outcome = _count("p", F.right("record", F.lit(VALUE_WEEKS))).cast("long")
+    examples = materialize(histories.select(*MEMBER, outcome.alias("paid_weeks"), described))
+
+    is_scored = F.col("cohort") > youngest_cohort_aged(weeks + scored_cohorts, as_of)
     folder = output_folder(spark, output, "early-value-model")
-    fit_scorecard(examples.filter(~is_scored), traits, F.col("paid_weeks"), F.lit(VALUE_WEEKS), folder)
-    scored = apply_scorecard(examples.filter(is_scored), traits, folder)
+    fit_scorecard(examples.filter(~is_scored), F.col("paid_weeks"), VALUE_WEEKS, folder)
+    scored = apply_scorecard(examples.filter(is_scored), folder)
     return scored.select(*MEMBER, "paid_weeks", (F.col("chance") * VALUE_WEEKS).alias("predicted"))
 
 
@@ -110,49 +102,40 @@ def lapse_risk_model(
     outcomes were known by then.
     """
     tables = Tables(spark, data)
-    cutoff = youngest_cohort_aged(HOLDOUT_WEEKS, as_of)
-    earliest = cutoff - timedelta(weeks=max(TRAINING_CUTOFFS) + HISTORY_WEEKS)
-    recent = attempt_outcomes(paid_before(tables.payments, current_week_start(as_of)))
-    day = F.datediff(day_bucket("payment_date"), F.lit(cutoff))
-    # Each attempt is seen from every cut-off; `day` counts from that cut-off.
+    oldest = max(TRAINING_CUTOFFS)
+    weeks = oldest + HISTORY_WEEKS + HOLDOUT_WEEKS
+    start = youngest_cohort_aged(weeks, as_of)
+    recent = paid_before(paid_since(tables.payments, start), start + timedelta(weeks=weeks))
+    week = periods_between(F.lit(start), day_bucket("payment_date"))
     views = (
-        recent.filter(F.col("payment_date") >= midnight(earliest))
-        .withColumn("weeks_back", F.explode(F.lit([0, *TRAINING_CUTOFFS])))
-        .withColumn("day", day + 7 * F.col("weeks_back"))
-        .filter(F.col("day").between(-7 * HISTORY_WEEKS, 7 * HOLDOUT_WEEKS - 1))
-    )
-    day, paid = F.col("day"), F.col("succeeded")
-    in_week = [F.floor(day / 7) == week for week in range(-HISTORY_WEEKS, 0)]
-    histories = views.groupBy("request_id2", "weeks_back").agg(
-        (~F.bool_or(paid & (day >= 0))).alias("lapsed"),
-        F.min(F.when(paid & (day < 0), -day)).alias("days_unpaid"),
-        F.min(F.when(day < 0, -day)).alias("days_untried"),
-        _pattern(paid, in_week).alias("pattern"),
-    )
-    examples = materialize(
-        histories.filter(F.col("days_unpaid") <= 7 * HOLDOUT_WEEKS)
+        attempt_outcomes(recent)
+        .groupBy("request_id2")
+        .agg(_weekly_record(week, weeks).alias("record"))
         .join(product_subscribers(tables.subscriptions), "request_id2")
         .join(main_sources(tables.transactions), "request_id2", "left")
+        .withColumn("weeks_back", F.explode(F.lit([0, *TRAINING_CUTOFFS])))
     )
-    # Billing is weekly, so a subscription that was not even tried for over a week has likely ended.
-    untried = band(F.col("days_untried"), [6, 7, 8, 15])
-    is_billed = F.col("days_untried") <= 7
-    traits = {
-        "product": F.col("product"),
-        "source": F.col("source"),
-        "billed": is_billed,
-        "untried": untried,
-        "unpaid": crossed(untried, band(F.col("days_unpaid"), [8, 15, 22])),
-        "last_weeks": F.right("pattern", F.lit(3)),
-        "weeks_paid": crossed(is_billed, F.regexp_count("pattern", F.lit("p"))),
-        "weeks_failed": crossed(is_billed, F.regexp_count("pattern", F.lit("f"))),
-        "weeks_known": crossed(is_billed, F.length(F.ltrim("pattern", F.lit("-")))),
-    }
+    first = oldest - F.col("weeks_back") + 1
+    evidence = F.substring("record", first, HISTORY_WEEKS)
+    lapsed = ~F.substring("record", first + HISTORY_WEEKS, HOLDOUT_WEEKS).contains("p")
+    # Billing is weekly, so a subscription that was not even tried last week has likely ended.
+    last_week = F.right(evidence, F.lit(1))
+    described = traits(
+        product="product",
+        source="source",
+        last_week=last_week,
+        last_weeks=F.right(evidence, F.lit(3)),
+        weeks_paid=F.concat(last_week, _count("p", evidence)),
+        weeks_failed=F.concat(last_week, _count("f", evidence)),
+    )
+    paying = views.filter(F.right(evidence, F.lit(HOLDOUT_WEEKS)).contains("p"))
+    outcome = lapsed.alias("lapsed")
+    examples = materialize(paying.select(*SUBSCRIBER, "weeks_back", outcome, described))
 
     is_scored = F.col("weeks_back") == 0
     folder = output_folder(spark, output, "lapse-risk-model")
-    fit_scorecard(examples.filter(~is_scored), traits, F.col("lapsed").cast("int"), F.lit(1), folder)
-    scored = apply_scorecard(examples.filter(is_scored), traits, folder)
+    fit_scorecard(examples.filter(~is_scored), F.col("lapsed").cast("int"), 1, folder)
+    scored = apply_scorecard(examples.filter(is_scored), folder)
     return scored.select(*SUBSCRIBER, "lapsed", F.col("chance").alias("risk"))
 
 
@@ -180,31 +163,46 @@ def charge_success_model(
         nearest={"tried_at": F.when(settled, at), "paid_at": F.when(paid, at)},
         totals={"tries": settled.cast("long"), "successes": paid.cast("long")},
     )
+    asked = histories.filter(~settled).withColumns(
+        {
+            "untried": seconds_between(F.col("tried_at"), at) / 3600,
+            "unpaid": seconds_between(F.col("paid_at"), at) / 3600,
+            "scored": day_bucket("payment_date") >= youngest_cohort_aged(HOLDOUT_WEEKS, as_of),
+        }
+    )
+    untried, unpaid = F.col("untried"), F.col("unpaid")
+    tenths_paid = F.floor(10 * (F.col("successes") + 1) / (F.col("tries") + 2))
+    described = traits(
+        source="source",
+        last_try=F.struct(band(untried, UNTRIED_HOURS), unpaid.eqNullSafe(untried)),
+        unpaid=band(unpaid, UNPAID_HOURS),
+        record=F.struct(tenths_paid, band(F.col("tries"), [3, 10])),
+        week_of_month=F.floor(F.dayofmonth(day_bucket("payment_date")) / 7),
+    )
     sources = main_sources(tables.transactions)
-    examples = salted_join(histories.filter(~settled), sources, "request_id2", "left", timeline.hot)
-
-    untried = band(seconds_between(F.col("tried_at"), at) / SECONDS_PER_DAY, [0.01, 0.5, 1.5, 4, 6.5, 8])
-    unpaid = band(seconds_between(F.col("paid_at"), at) / SECONDS_PER_DAY, [0.5, 7.5, 10, 15, 22, 36, 64])
-    success_rate = (F.col("successes") + 1) / (F.col("tries") + 2)
-    traits = {
-        "source": F.col("source"),
-        "last_try": crossed(untried, F.col("paid_at").eqNullSafe(F.col("tried_at"))),
-        "unpaid": unpaid,
-        "record": crossed(F.floor(success_rate * 10), band(F.col("tries"), [3, 10])),
-        "part_of_month": band(F.dayofmonth(day_bucket("payment_date")), [6, 12, 19, 26]),
-    }
-
-    is_scored = at >= midnight(youngest_cohort_aged(HOLDOUT_WEEKS, as_of))
+    sourced = salted_join(asked, sources, "request_id2", "left", timeline.hot)
+    examples = materialize(sourced.select("id", "succeeded", "scored", described))
+
     folder = output_folder(spark, output, "charge-success-model")
-    examples = materialize(examples.select("id", "succeeded", is_scored.alias("scored"), *(v.alias(k) for k, v in traits.items())))
-    traits = {k: F.col(k) for k in traits}
-    is_scored = F.col("scored")
-    fit_scorecard(examples.filter(~is_scored), traits, F.col("succeeded").cast("int"), F.lit(1), folder)
-    scored = apply_scorecard(examples.filter(is_scored), traits, folder)
-    return scored.select("id", "succeeded", "chance")
-
-
-def _pattern(paid: Column, in_week: list[Column]) -> Column:
-    """Aggregate: a letter per week, p if a charge succeeded, f if all failed, - if none was tried."""
-    letter = F.when(paid, "p").otherwise("f")
-    return F.concat(*(F.coalesce(F.max(F.when(week, letter)), F.lit("-")) for week in in_week))
+    fit_scorecard(examples.filter(~F.col("scored")), F.col("succeeded").cast("int"), 1, folder)
+    return apply_scorecard(examples.filter("scored"), folder).select("id", "succeeded", "chance")
+
+
+def _weekly_record(week: Column, weeks: int) -> Column:
+    """Aggregate: a letter for each `week` from 0 to `weeks` - 1, of which there are at most 64.
+
+    It is p if a charge `succeeded` in that week, f if all failed, and - if none was tried.
+    """
+    one = F.lit(1).cast("long")
+    bit = F.when(week.between(0, weeks - 1), F.call_function("shiftleft", one, week.cast("int")))
+    tried, paid = F.bit_or(bit), F.bit_or(F.when(F.col("succeeded"), bit))
+
+    def letter(place: int) -> Column:
+        was_paid, was_tried = (mask.bitwiseAND(1 << place) != 0 for mask in (paid, tried))
+        return F.when(was_paid, "p").when(was_tried, "f").otherwise("-")
+
+    return F.concat(*map(letter, range(weeks)))
+
+
+def _count(letter: str, record: Column) -> Column:
+    return F.regexp_count(record, F.lit(letter))

@@ -1,6 +1,6 @@
 """A logistic regression on categorical traits, fitted to their counts and saved for scoring."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -15,10 +15,16 @@ from cohortloom.sources.workspace import materialize
 # Traits are hashed, so free-text sources and new products need no vocabulary.
 HASHED_TRAITS = 2**13
 
-# Each weight has a standard normal prior, which keeps rare traits near 0 and fades with the data.
+# A normal prior on each weight keeps rare traits near 0, and fades as the data grows.
 PRIOR_PRECISION = 4.0
 MOST_ITERATIONS = 40
-TOLERANCE = 1e-4
+TOLERANCE = 1e-3
+
+
+def traits(**categories: Column | str) -> Column:
+    """The column `traits` that a scorecard reads. Each distinct value is a category of its own."""
+    values = (F.col(value) if isinstance(value, str) else value for value in categories.values())
+    return F.struct(*(value.alias(name) for name, value in zip(categories, values))).alias("traits")
 
 
 def band(value: Column, edges: Sequence[float]) -> Column:
@@ -27,34 +33,30 @@ def band(value: Column, edges: Sequence[float]) -> Column:
     return F.coalesce(reached, F.lit(-1))
 
 
-def crossed(*traits: Column | str) -> Column:
-    """One trait whose categories are the combinations of several."""
-    return F.concat_ws("|", *traits)
-
-
-def fit_scorecard(
-    examples: DataFrame, traits: Mapping[str, Column], hits: Column, trials: Column, folder: str
-) -> None:
-    """Learn the chance of a hit from `examples` and save the model in `folder`, replacing an earlier one.
+def fit_scorecard(examples: DataFrame, hits: Column, trials: int, folder: str) -> None:
+    """Learn the chance of a hit from the `traits` of `examples`, and save the model in `folder`.
 
-    Examples with the same traits are summed into one weighted row per outcome, so the solver
-    iterates over the combinations that occur and not over the data. Half a hit and half a miss
-    without traits keep the fit defined when one outcome, or both, never occurs.
+    Each example is `hits` out of `trials`. Examples with the same traits are summed into one
+    weighted row per outcome, so the solver iterates over the combinations that occur and not over
+    the data. Half a hit and half a miss without traits keep the fit defined where an outcome never
+    occurs.
     """
     spark = examples.sparkSession
     if foreign := set(list_folder(spark, folder)) - {"metadata", "stages"}:
         raise FileExistsError(f"{folder} is not an earlier model: it holds {min(foreign)}")
 
-    described = examples.select(*_as_text(traits), hits.alias("hits"), (trials - hits).alias("misses"))
-    prior = spark.range(0, 1, 1, 1).select(F.lit(0.5).alias("hits"), F.lit(0.5).alias("misses"))
-    names = described.columns[:-2]
-    counts = (
-        described.unionByName(prior, allowMissingColumns=True)
-        .groupBy(*names)
-        .agg(F.array(F.sum("misses"), F.sum("hits")).alias("outcomes"))
-        .select(*names, F.posexplode("outcomes").alias("label", "weight"))
+    prior = spark.range(1, numPartitions=1).select(F.lit([0.5, 0.5]).alias("outcomes"))
+    counts = examples.groupBy("traits").agg(
+        F.array(F.sum(trials - hits), F.sum(hits)).alias("outcomes")
+    )
+    outcomes = counts.unionByName(prior, allowMissingColumns=True).select(
+        *_as_text(examples), F.posexplode("outcomes").alias("label", "weight")
+    )
+    weighted = materialize(outcomes.filter(F.col("weight") > 0))
+
+    hasher = FeatureHasher(
+        inputCols=weighted.columns[:-2], outputCol="features", numFeatures=HASHED_TRAITS
     )
-    weighted = materialize(counts.filter(F.col("weight") > 0))
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_PRECISION / weighted.agg(F.sum("weight")).first()[0],
@@ -62,15 +64,15 @@ def fit_scorecard(
         maxIter=MOST_ITERATIONS,
         tol=TOLERANCE,
     )
-    hasher = FeatureHasher(inputCols=names, outputCol="features", numFeatures=HASHED_TRAITS)
     Pipeline(stages=[hasher, regression]).fit(weighted).write().overwrite().save(folder)
 
 
-def apply_scorecard(rows: DataFrame, traits: Mapping[str, Column], folder: str) -> DataFrame:
-    """Add to `rows` the `chance` of a hit according to the model saved in `folder`."""
-    scored = PipelineModel.load(folder).transform(rows.select("*", *_as_text(traits)))
+def apply_scorecard(rows: DataFrame, folder: str) -> DataFrame:
+    """Add to `rows` with `traits` the `chance` of a hit, by the model saved in `folder`."""
+    scored = PipelineModel.load(folder).transform(rows.select("*", *_as_text(rows)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("chance"))
 
 
-def _as_text(traits: Mapping[str, Column]) -> list[Column]:
-    return [value.cast("string").alias(f"trait_{name}") for name, value in traits.items()]
+def _as_text(rows: DataFrame) -> list[Column]:
+    names = rows.schema["traits"].dataType.names
+    return [F.col("traits")[name].cast("string").alias(f"trait_{name}") for name in names]

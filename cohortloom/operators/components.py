@@ -1,11 +1,20 @@
 """Connected components of a graph that is too large, and too lopsided, for any one task."""
 
+import sys
+from collections.abc import Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators.skew import salted_join
 from cohortloom.sources.workspace import materialize
 
+# The helpers travel with the tasks that use them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 EDGES_IN_MEMORY = 2_000_000
 
 
@@ -18,55 +27,55 @@ def connected_components(edges: DataFrame, edges_in_memory: int = EDGES_IN_MEMOR
     levels grow with the logarithm of its length and shrink geometrically. A node leaves each block
     of edges once, so a hub cannot crowd a shuffle. Every level is checkpointed.
     """
+    root = F.col("root")
+    leader = F.min(root).over(Window.partitionBy("node")).alias("leader")
     levels = []
-    while True:
+    while not levels or not edges.isEmpty():
         rooted = materialize(_local_roots(edges, len(levels), edges_in_memory))
-        levels.append(rooted.groupBy("node").agg(F.min("root").alias("component")))
-        leader = F.min("root").over(Window.partitionBy("node"))
-        ties = rooted.select("root", leader.alias("leader")).filter(F.col("root") != F.col("leader"))
-        edges = materialize(ties)
-        if edges.isEmpty():
-            break
+        levels.append(rooted.groupBy("node").agg(F.min(root).alias("component")))
+        edges = materialize(rooted.select(root, leader).filter(root != F.col("leader")))
 
     components = levels.pop()
     for level in reversed(levels):
-        merged = components.toDF("component", "merged")
-        relabelled = salted_join(level, merged, "component", "left")
-        components = materialize(relabelled.select("node", F.coalesce("merged", "component").alias("component")))
+        relabelled = salted_join(level, components.toDF("component", "merged"), "component", "left")
+        component = F.coalesce("merged", "component").alias("component")
+        components = materialize(relabelled.select("node", component))
     return components
 
 
 def _local_roots(edges: DataFrame, level: int, edges_in_memory: int) -> DataFrame:
     """Each `node` with the `root` of its component within each block of edges that it occurs in."""
 
-    # The functions are nested so that they travel to the executors with the plan.
-    def collapse(blocks):
-        import numpy as np
-        import pandas as pd
-
-        block = pd.concat(blocks)
-        ends, nodes = pd.factorize(pd.concat([block["node"], block["root"]]).to_numpy())
-        by_lot = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(level)))
-        nodes = nodes[by_lot]
-        left, right = np.argsort(by_lot)[ends].reshape(2, -1)
-
-        parent = np.arange(len(nodes))
-        while (parent[left] != parent[right]).any():
-            pairs = np.sort([parent[left], parent[right]], axis=0)
-            np.minimum.at(parent, pairs[1], pairs[0])
-            while (parent != parent[parent]).any():
-                parent = parent[parent]
-        return pd.DataFrame({"node": nodes, "root": nodes[parent]})
-
-    def collapse_blocks(batches):
-        held = []
-        for batch in batches:
-            held.append(batch)
-            if sum(map(len, held)) >= edges_in_memory:
-                yield collapse(held)
-                held = []
-        if held:
-            yield collapse(held)
+    def collapse(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for block in _blocks(batches, edges_in_memory):
+            yield _roots(block, level)
 
     pairs = edges.toDF("node", "root")
-    return pairs.mapInPandas(collapse_blocks, pairs.schema)
+    return pairs.mapInPandas(collapse, pairs.schema)
+
+
+def _blocks(batches: Iterable[pd.DataFrame], size: int) -> Iterator[np.ndarray]:
+    held = []
+    for batch in batches:
+        for start in range(0, len(batch), size):
+            held.append(batch.iloc[start : start + size].to_numpy())
+            if sum(map(len, held)) >= size:
+                yield np.concatenate(held)
+                held = []
+    if held:
+        yield np.concatenate(held)
+
+
+def _roots(block: np.ndarray, seed: int) -> pd.DataFrame:
+    """Hook trees onto their lowest neighbours and flatten them, until no edge joins two trees."""
+    ends, nodes = pd.factorize(block.ravel())
+    by_lot = np.argsort(pd.util.hash_array(pd.util.hash_array(nodes) + np.uint64(seed)))
+    nodes, pairs = nodes[by_lot], np.argsort(by_lot)[ends].reshape(-1, 2)
+
+    parent = np.arange(len(nodes))
+    while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+        np.minimum.at(parent, pairs.max(axis=1), pairs.min(axis=1))
+        while (parent != parent[parent]).any():
+            parent = parent[parent]
+        pairs = parent[pairs]
+    return pd.DataFrame({"node": nodes, "root": nodes[parent]})

@@ -18,7 +18,7 @@ def legacy_endings(gaps: DataFrame, matrix: DataFrame, horizon: date) -> DataFra
     The series that sorts last gets none, and any other that runs past `horizon` gets one.
     """
     series = F.struct(*SERIES)
-    sorts_last = series == matrix.agg(F.max(series)).scalar()
+    sorts_last = series == matrix.orderBy(series.desc()).limit(1).select(series).scalar()
     missing = (
         F.when(F.col(IS_LAST) & sorts_last, 0)
         .when(F.col(IS_LAST) & (F.col("payWeek") > horizon), 1)

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from math import isqrt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -70,9 +71,9 @@ def cohort_report(
     spread over tasks by range of series, which serves the windows and the sort alike: the added
     rows, which can far outnumber the cells, are never shuffled.
     """
-    if legacy and fill:
+    if ordered or legacy:
         matrix = materialize(matrix)
-    rows = running_payments(matrix.repartitionByRange(*SERIES) if ordered else matrix, ages)
+    rows = running_payments(_in_ranges(matrix) if ordered else matrix, ages)
     if fill:
         horizon = last_complete_week(as_of)
         gaps = detect_gaps(rows, horizon, grain)
@@ -114,3 +115,11 @@ def accept_matrix(result: DataFrame, grain: Grain = Grain.WEEK) -> DataFrame:
         fault = "more than once" if faulty["count"] > 1 else "without its dates"
         raise ValueError(f"The query's result holds a cell {fault}: {faulty[: len(CELL)]}")
     return matrix
+
+
+def _in_ranges(matrix: DataFrame) -> DataFrame:
+    """The cells in ranges of whole series; the ranges grow in number and in size with the matrix.
+
+    Left to itself Spark would size them for the few cells, not for the rows that these become.
+    """
+    return matrix.repartitionByRange(1 + isqrt(matrix.count() // 400), *SERIES)

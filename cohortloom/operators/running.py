@@ -56,7 +56,10 @@ def milestones(
 
 
 def milestone_rates(
-    matrix: DataFrame, horizon: date, grain: Grain = Grain.WEEK, ages: Sequence[int] = MILESTONE_AGES
+    matrix: DataFrame,
+    horizon: date,
+    grain: Grain = Grain.WEEK,
+    ages: Sequence[int] = MILESTONE_AGES,
 ) -> DataFrame:
     """One row per series with `paymentPercentk`: paid over possible at age k, as a fraction.
 

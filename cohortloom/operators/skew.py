@@ -5,7 +5,11 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.sources.workspace import materialize
+
+# The most that is ever marked for broadcast: bytes of a table, or distinct keys.
 BROADCAST_BYTES = 10 * 1024 * 1024
+BROADCAST_KEYS = 2_000_000
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
@@ -70,3 +74,15 @@ def salted_join(
     spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, _SALT], how).drop(_SALT)
+
+
+def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `facts` whose `key` occurs in `others`.
+
+    The keys are counted first. If they are few, they are sent to the facts, which are then filtered
+    where they are read and never shuffled.
+    """
+    keys = materialize(others.select(key).distinct())
+    if keys.count() <= BROADCAST_KEYS:
+        return facts.join(F.broadcast(keys), key, "left_semi")
+    return salted_join(facts, keys, key, "left_semi")

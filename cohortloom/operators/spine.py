@@ -19,10 +19,8 @@ def fill_zeros(
     are counts, and are 0 in the added rows.
     """
     following = F.lead(period).over(Window.partitionBy(*by).orderBy(period))
-    missing = F.coalesce(
-        periods_between(period, following, grain) - 1, periods_between(period, F.lit(through), grain)
-    )
-    gaps = counts.withColumn("_missing", missing)
+    last_missing = F.coalesce(F.date_sub(following, grain.days), F.lit(through))
+    gaps = counts.withColumn("_missing", periods_between(period, last_missing, grain))
     rows = gaps.withColumn("_offset", F.explode(F.sequence(F.lit(0), "_missing")))
     offset = F.col("_offset")
     measures = [name for name in counts.columns if name not in (*by, period)]

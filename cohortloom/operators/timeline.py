@@ -87,7 +87,7 @@ class Timeline:
             **{name: F.coalesce(name, f"_carry.{name}") for name in nearest},
             **{name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in totals},
         }
-        return joined.withColumns(completed).drop("_carry")
+        return joined.withColumns(completed).select(*looked.columns)
 
     def _slice_number(self, rows: DataFrame) -> Column:
         """For an event of a hot key the number of cuts at or before it, else 0."""

@@ -35,11 +35,11 @@ def validate_subscriptions(
     Every input row goes unchanged to exactly one of the two, a rejected one with its reason.
     """
     tables = Tables(spark, data, needs=["recorded_at"])
-    judged = _judge_signups(tables).drop("cohort")
+    signups = _signup_reasons(tables).drop("cohort")
     is_clean = F.col("reason").isNull()
     folder = output_folder(spark, output, "subscriptions")
-    save_table(judged.filter(is_clean).drop("reason"), f"{folder}/clean")
-    return save_table(judged.filter(~is_clean), f"{folder}/quarantine")
+    save_table(signups.filter(is_clean).drop("reason"), f"{folder}/clean")
+    return save_table(signups.filter(~is_clean), f"{folder}/quarantine")
 
 
 def payment_reconciliation(
@@ -51,38 +51,29 @@ def payment_reconciliation(
     successful payments that the report drops are written to `output` with their outcome.
     """
     tables = Tables(spark, data, needs=["recorded_at"])
-    open_week = current_week_start(as_of)
-    is_member = F.col("reason").isNull()
-    reported = F.when(is_member & (F.col("cohort") != open_week), F.struct(fold_key("product"), "cohort"))
-    standing = (
-        _judge_signups(tables)
-        .groupBy("request_id2")
-        .agg(F.bool_or(is_member).alias("is_member"), F.count_distinct(reported).alias("cohorts"))
-    )
-
     payments = tables.payments
-    distinct = payments.groupBy(*payments.columns).agg(F.count("*").alias("deliveries"))
-    dated = join_calendar(distinct, "payment_date", "payWeek", tables.calendar, "left")
-    known = salted_join(dated, standing, "request_id2", "left", hot_keys(payments, "request_id2"))
-    outcome = (
-        F.when(~is_success(), "not_successful")
-        .when(F.col("payWeek").isNull(), "no_week")
-        .when(F.col("payWeek") == open_week, "open_week")
-        .when(F.col("is_member").isNull(), "no_subscription")
-        .when(~F.col("is_member"), "no_member")
-        .when(F.col("cohorts") == 0, "open_cohort")
-        .otherwise("counted")
-    )
-    judged = known.withColumn("outcome", outcome)
+    distinct = payments.groupBy(*payments.columns).agg(F.count("*").alias("delivered_rows"))
+    failures = distinct.filter(~is_success()).withColumn("outcome", F.lit("not_successful"))
+    successes = _success_outcomes(tables, distinct.filter(is_success()), current_week_start(as_of))
 
+    # One pass serves both outputs: the dropped successes stay single rows, all others are summed.
     is_counted = F.col("outcome") == "counted"
-    dropped = judged.filter(is_success() & ~is_counted).select(*payments.columns, "outcome")
-    save_table(dropped, output_folder(spark, output, "dropped-payments"))
-    return judged.groupBy(day_bucket("recorded_at").alias("arrival_day"), "outcome").agg(
-        F.count("*").alias("payments"),
-        F.sum("deliveries").alias("delivered_rows"),
-        sum_where(is_counted, "cohorts").alias("report_payments"),
+    dropped = F.when(is_success() & ~is_counted, F.struct(*payments.columns))
+    ledger = materialize(
+        failures.unionByName(successes, allowMissingColumns=True)
+        .withColumn("arrival_day", day_bucket("recorded_at"))
+        .groupBy("arrival_day", "outcome", dropped.alias("dropped"))
+        .agg(
+            F.count("*").alias("payments"),
+            F.sum("delivered_rows").alias("delivered_rows"),
+            sum_where(is_counted, "cohorts").alias("report_payments"),
+        )
     )
+    folder = output_folder(spark, output, "dropped-payments")
+    save_table(ledger.filter(F.col("dropped").isNotNull()).select("dropped.*", "outcome"), folder)
+    counts = ("payments", "delivered_rows", "report_payments")
+    totals = (F.sum(name).alias(name) for name in counts)
+    return ledger.groupBy("arrival_day", "outcome").agg(*totals)
 
 
 def attribution_coverage(spark: SparkSession, data: Location) -> DataFrame:
@@ -91,10 +82,11 @@ def attribution_coverage(spark: SparkSession, data: Location) -> DataFrame:
     The reports by source and by channel silently leave out the members that do not reach its end.
     """
     tables = Tables(spark, data)
+    has_source = F.col("source").isNotNull()
     steps = tables.transactions.filter(F.col("request_id2").isNotNull()).select(
-        "request_id2", "vid", F.col("source").isNotNull().alias("declared")
+        "request_id2", "vid", has_source.alias("declared")
     )
-    known_deals = deals(tables.rates).select("deal_id", F.col("source").isNotNull().alias("tracked"))
+    known_deals = deals(tables.rates).select("deal_id", has_source.alias("tracked"))
     chains = join_visits(steps, tables.entrances, "left").join(
         broadcast_if_small(known_deals), "deal_id", "left"
     )
@@ -137,8 +129,8 @@ def source_mismatch(spark: SparkSession, data: Location) -> DataFrame:
     )
 
 
-def _judge_signups(tables: Tables) -> DataFrame:
-    """Every sign-up row with its `cohort`, and the first `reason` why it makes no member, if any."""
+def _signup_reasons(tables: Tables) -> DataFrame:
+    """Every sign-up row with its `cohort` and the first `reason`, if any, why it is no member."""
     reason = (
         F.when(F.col("request_id2").isNull(), "no_id")
         .when(F.col("status").isNull(), "no_status")
@@ -150,3 +142,24 @@ def _judge_signups(tables: Tables) -> DataFrame:
     )
     dated = join_calendar(tables.subscriptions, "substartdate", "cohort", tables.calendar, "left")
     return dated.withColumn("reason", reason)
+
+
+def _success_outcomes(tables: Tables, successes: DataFrame, open_week: date) -> DataFrame:
+    """Add each success's `outcome`, and the number of reported `cohorts` that its id is in."""
+    is_member = F.col("reason").isNull()
+    is_reported = is_member & (F.col("cohort") != open_week)
+    cohorts = F.count_distinct(F.when(is_reported, fold_key("product")), "cohort")
+    by_id = _signup_reasons(tables).groupBy("request_id2")
+    standing = by_id.agg(F.bool_or(is_member).alias("is_member"), cohorts.alias("cohorts"))
+
+    dated = join_calendar(successes, "payment_date", "payWeek", tables.calendar, "left")
+    hot = hot_keys(tables.payments, "request_id2")
+    outcome = (
+        F.when(F.col("payWeek").isNull(), "no_week")
+        .when(F.col("payWeek") == open_week, "open_week")
+        .when(F.col("is_member").isNull(), "no_subscription")
+        .when(~F.col("is_member"), "no_member")
+        .when(F.col("cohorts") == 0, "open_cohort")
+        .otherwise("counted")
+    )
+    return salted_join(dated, standing, "request_id2", "left", hot).withColumn("outcome", outcome)

@@ -15,7 +15,7 @@ FROM subscriptions LEFT JOIN calendar_days ON cal_date = substartdate::DATE
 WHERE reason IS NOT NULL"""
 
 PAYMENT_RECONCILIATION = f"""{DEFINITIONS},
-judged AS (
+outcomes AS (
     SELECT id, request_id2, recorded_at::DATE AS arrival_day, CASE
         WHEN status IS DISTINCT FROM 2 THEN 'not_successful'
         WHEN payWeek IS NULL THEN 'no_week'
@@ -33,7 +33,7 @@ judged AS (
 )
 SELECT arrival_day, outcome, count(*) AS payments, sum(deliveries)::BIGINT AS delivered_rows,
     sum(if(outcome = 'counted', pairs, 0))::BIGINT AS report_payments
-FROM judged GROUP BY ALL"""
+FROM outcomes GROUP BY ALL"""
 
 ATTRIBUTION_COVERAGE = f"""{DEFINITIONS}
 SELECT product, cohort, count(DISTINCT m.request_id2) AS members,

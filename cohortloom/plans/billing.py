@@ -68,7 +68,10 @@ def retry_recovery(
         F.count("*").alias("attempts"), F.count_if("succeeded").alias("successes")
     )
     return tries.withColumns(
-        {"success_rate": F.col("successes") / F.col("attempts"), "revenue": revenue("successes", price)}
+        {
+            "success_rate": F.col("successes") / F.col("attempts"),
+            "revenue": revenue("successes", price),
+        }
     )
 
 
@@ -78,8 +81,8 @@ def charge_success_trend(spark: SparkSession, data: Location, *, as_of: date = A
     A drop in all products at once is billing trouble; one in a single product is its traffic.
     """
     tables = Tables(spark, data)
-    so_far = period_attempts(paid_before(tables.payments, as_of + timedelta(days=1)), tables.calendar)
-    attempts = so_far.select(
+    so_far = paid_before(tables.payments, as_of + timedelta(days=1))
+    attempts = period_attempts(so_far, tables.calendar).select(
         "request_id2", "id", day_bucket("payment_date").alias("pay_day"), is_success().alias("paid")
     )
     by_subscription = (
@@ -95,9 +98,7 @@ def charge_success_trend(spark: SparkSession, data: Location, *, as_of: date = A
     )
     days = fill_zeros(by_product, ["product"], "pay_day", as_of, Grain.DAY)
     week = Window.partitionBy("product").orderBy("pay_day").rowsBetween(1 - TRAILING_DAYS, 0)
+    trailing_rate = F.try_divide(F.sum("successes").over(week), F.sum("attempts").over(week))
     return days.withColumns(
-        {
-            "success_rate": F.try_divide("successes", "attempts"),
-            "trailing_rate": F.try_divide(F.sum("successes").over(week), F.sum("attempts").over(week)),
-        }
+        {"success_rate": F.try_divide("successes", "attempts"), "trailing_rate": trailing_rate}
     )

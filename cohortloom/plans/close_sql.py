@@ -1,12 +1,8 @@
 """The report of the weekly close, stated in SQL."""
 
-from cohortloom.plans.matrices_sql import PRODUCT_MEMBERS, matrix
+from cohortloom.plans.matrices_sql import PRODUCT_MEMBERS, SIZES_OVER_SOURCES, matrix
 from cohortloom.plans.reports_sql import report
 from cohortloom.plans.sizes_sql import REFRESH_COHORT_SIZES
 
-REFRESHED_SIZES = f"""
-    SELECT lower(product) AS product, 'source' AS source, cohort,
-        coalesce(sum(subscribers), 0)::BIGINT AS size
-    FROM ({REFRESH_COHORT_SIZES}) GROUP BY lower(product), cohort"""
-
+REFRESHED_SIZES = SIZES_OVER_SOURCES.format(table=f"({REFRESH_COHORT_SIZES})")
 WEEKLY_CLOSE_RUN = report(matrix(PRODUCT_MEMBERS, sizes=REFRESHED_SIZES))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import last_complete_week, seconds_between
@@ -16,7 +16,7 @@ from cohortloom.operators.charges import (
 from cohortloom.operators.filters import exclude_open_week
 from cohortloom.operators.matrix import CELL
 from cohortloom.operators.members import COHORT, MEMBER, count_members, product_subscribers
-from cohortloom.operators.skew import hot_keys, is_among, salted_join
+from cohortloom.operators.skew import hot_keys, is_among, keep_keys, salted_join
 from cohortloom.plans.inputs import closed_paid_weeks, closed_successes, members_of
 from cohortloom.settings import AS_OF
 from cohortloom.sources.files import save_table
@@ -37,7 +37,7 @@ SKETCH_BITS = 14
 ROLLING_WEEKS = (1, 4, 13)
 
 # The rank of an approximate quantile is off by at most one part in QUANTILE_ACCURACY.
-GAP_PERCENTS = (10, 50, 90, 99)
+GAP_QUANTILES = {"p10_seconds": 0.1, "p50_seconds": 0.5, "p90_seconds": 0.9, "p99_seconds": 0.99}
 QUANTILE_ACCURACY = 2_000
 
 # A frequent-items sketch that tracks this many ids miscounts by less than 0.3% of its rows. So
@@ -61,7 +61,7 @@ def approx_payer_matrix(spark: SparkSession, data: Location, *, as_of: date = AS
     counted = count_payments(successes.filter(is_hot), "payWeek")
     charges = successes.filter(~is_hot).unionByName(counted, allowMissingColumns=True)
 
-    def distinct(column: str):
+    def distinct(column: str) -> Column:
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
 
@@ -91,7 +91,7 @@ def approx_rolling_payers(
 
 
 def rolling_payers(sketches: DataFrame, spans: tuple[int, ...] = ROLLING_WEEKS) -> DataFrame:
-    """From stored weekly sketches, the distinct payers in each span of weeks ending with each week."""
+    """From stored weekly sketches, the distinct payers in the spans that end with each week."""
     by_day = Window.partitionBy("product").orderBy(F.unix_date("payWeek"))
     unions = {
         f"payers_{span}w": F.hll_union_agg("sketch").over(by_day.rangeBetween(-7 * (span - 1), 0))
@@ -111,19 +111,19 @@ def approx_payment_gap_quantiles(
     tables = Tables(spark, data)
     successes = closed_successes(tables, as_of).select("request_id2", "payment_date", "id")
     timeline = charge_timeline(successes)
-    paired = timeline.look_back(successes.distinct(), nearest={"previous_at": F.col("payment_date")})
-    gap = seconds_between(F.col("previous_at"), F.col("payment_date"))
+    paid_at = F.col("payment_date")
+    paired = timeline.look_back(successes.distinct(), nearest={"previous_at": paid_at})
+    gap = seconds_between(F.col("previous_at"), paid_at)
     gaps = paired.select("request_id2", "id", gap.alias("gap")).filter(F.col("gap").isNotNull())
 
     subscribers = product_subscribers(tables.subscriptions)
-    fractions = [percent / 100 for percent in GAP_PERCENTS]
-    quantiles = F.percentile_approx("gap", fractions, QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx("gap", list(GAP_QUANTILES.values()), QUANTILE_ACCURACY)
     return (
         salted_join(gaps, subscribers, "request_id2", hot=timeline.hot)
         .groupBy("product")
         .agg(
             F.count("*").alias("gaps"),
-            *(quantiles[at].alias(f"p{percent}_seconds") for at, percent in enumerate(GAP_PERCENTS)),
+            *(quantiles[place].alias(name) for place, name in enumerate(GAP_QUANTILES)),
         )
     )
 
@@ -140,7 +140,10 @@ def heavy_subscriptions(spark: SparkSession, data: Location) -> DataFrame:
     sketched = weeks.agg(F.count("*").alias("week_rows"), top.alias("top"))
     candidates = sketched.select("payWeek", "week_rows", F.inline("top"))
     return candidates.filter(F.col("count") >= F.col("week_rows") * HEAVY_SHARE).select(
-        "payWeek", F.col("item").alias("request_id2"), "week_rows", F.col("count").alias("approx_rows")
+        "payWeek",
+        F.col("item").alias("request_id2"),
+        "week_rows",
+        F.col("count").alias("approx_rows"),
     )
 
 
@@ -154,11 +157,12 @@ def spot_check_sample(
     tables = Tables(spark, data)
     members = members_of(tables, through=last_complete_week(as_of))
     lottery = Window.partitionBy(*COHORT).orderBy(F.xxhash64(*MEMBER, F.lit(seed)), "request_id2")
+    numbered = members.withColumn("lot", F.row_number().over(lottery))
     # Spark applies a bound on the row number in each task before it shuffles.
-    winners = members.withColumn("lot", F.row_number().over(lottery)).filter(F.col("lot") <= per_cohort)
+    winners = numbered.filter(F.col("lot") <= per_cohort)
     drawn = materialize(winners.join(count_members(members, COHORT), COHORT))
 
     successes = closed_successes(tables, as_of).select("request_id2", "id")
-    theirs = salted_join(successes, drawn.select("request_id2").distinct(), "request_id2", "left_semi")
+    theirs = keep_keys(successes, drawn, "request_id2")
     counted = drawn.join(count_payments(theirs), "request_id2", "left").fillna(0, ["payments"])
     return counted.select(*COHORT, "request_id2", "members", "payments")

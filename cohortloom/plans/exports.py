@@ -71,7 +71,7 @@ def report_load_table(
     data: Location,
     *,
     target: str | None = None,
-    database: Database | None = None,
+    target_database: Database | None = None,
     as_of: date = AS_OF,
     grain: Grain = Grain.WEEK,
     attribution: Attribution = Attribution.NONE,
@@ -79,10 +79,10 @@ def report_load_table(
 ) -> DataFrame:
     """Insert the report's paid rows into the existing table `target`, matching columns by name.
 
-    The table is in `database` if one is given, else in the session's catalog. Without a `target`
-    the rows go to a new catalog table.
+    The table is in `target_database` if one is given, else in the session's catalog. Without a
+    `target` the rows go to a new catalog table.
     """
-    if database is not None and target is None:
+    if target_database is not None and target is None:
         raise ValueError("Loading into a database needs the name of the target table.")
     matrix = payment_matrix(spark, data, as_of=as_of, grain=grain, attribution=attribution)
     paid_rows = cohort_report(matrix, as_of, grain=Grain(grain), price=price, fill=False)
@@ -90,7 +90,7 @@ def report_load_table(
         target = f"cohort_report_{uuid4().hex}"
         folder = output_folder(spark, None, "report-table")
         paid_rows.limit(0).write.saveAsTable(target, format="parquet", path=folder)
-    return write_table(paid_rows, target, database)
+    return write_table(paid_rows, target, target_database)
 
 
 def report_from_query(
@@ -112,12 +112,16 @@ def report_from_query(
     columns are kept, and copied into added rows. See `Tables.query` for where it runs. The default
     query is the weekly matrix with the number of members who paid in each cell.
     """
-    query = (Path(query_file) if query_file else PAYING_MEMBERS_QUERY).read_text(encoding="utf-8")
     grain = Grain(grain)
-    matrix = accept_matrix(Tables(spark, data).query(query, as_of=as_of), grain)
+    matrix = accept_matrix(Tables(spark, data).query(read_query(query_file), as_of=as_of), grain)
     report = cohort_report(
         matrix, as_of, grain=grain, price=price, fill=fill, legacy=legacy, ordered=True
     )
     folder = output_folder(spark, output, "report")
     write_delimited(report, folder, delimiter)
     return read_delimited(spark, folder, report.schema, delimiter)
+
+
+def read_query(query_file: str | None) -> str:
+    """The text of a local query file, or of the default query."""
+    return (Path(query_file) if query_file else PAYING_MEMBERS_QUERY).read_text(encoding="utf-8")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortloom.functions.labels import is_success
 from cohortloom.functions.periods import Grain, current_week_start
 from cohortloom.operators.attribution import (
     Attribution,
@@ -13,14 +14,15 @@ from cohortloom.operators.attribution import (
     reached_deals,
     tracked_sources,
 )
-from cohortloom.operators.charges import count_payments, period_successes
+from cohortloom.operators.charges import count_payments, period_attempts
 from cohortloom.operators.filters import (
     filter_products,
     filter_sources,
     paid_before,
     subscribed_since,
+    successful_payments,
 )
-from cohortloom.operators.members import cohort_members
+from cohortloom.operators.members import MEMBER, cohort_members, cohort_signups
 from cohortloom.sources.tables import Tables
 
 
@@ -60,12 +62,28 @@ def members_of(
     return members.join(filter_sources(sourced, sources), "request_id2")
 
 
+def member_arrivals(tables: Tables) -> DataFrame:
+    """Each member with the `recorded_at` of the first row that made it."""
+    signups = cohort_signups(tables.subscriptions, tables.calendar)
+    return signups.groupBy(*MEMBER).agg(F.min("recorded_at").alias("recorded_at"))
+
+
+def closed_attempts(tables: Tables, as_of: date) -> DataFrame:
+    """The charge attempts of the weeks complete on `as_of`, with `payWeek`; repeats included."""
+    return period_attempts(paid_before(tables.payments, current_week_start(as_of)), tables.calendar)
+
+
 def closed_successes(tables: Tables, as_of: date) -> DataFrame:
-    """The successful payments of complete weeks, with `payWeek`; repeats included."""
-    closed = paid_before(tables.payments, current_week_start(as_of))
-    return period_successes(closed, tables.calendar)
+    """The successful `closed_attempts`."""
+    return successful_payments(closed_attempts(tables, as_of))
 
 
 def closed_paid_weeks(tables: Tables, as_of: date) -> DataFrame:
     """One row per subscription id and complete week with a success, with its `payments`."""
     return count_payments(closed_successes(tables, as_of), "payWeek")
+
+
+def closed_tried_weeks(tables: Tables, as_of: date) -> DataFrame:
+    """One row per subscription id and complete week with an attempt, and if any `succeeded`."""
+    weeks = closed_attempts(tables, as_of).groupBy("request_id2", "payWeek")
+    return weeks.agg(F.bool_or(is_success()).alias("succeeded"))

@@ -1,4 +1,4 @@
-"""Rows that arrive late: how late they are, what they change, and merging them into stored results.
+"""Rows that arrive late: how late they are, and what they change.
 
 A row's `recorded_at` tells when it arrived. A redelivered payment repeats that time with everything
 else, so it falls on the same side of every cut-off as its first delivery.
@@ -19,72 +19,26 @@ from cohortloom.functions.periods import (
     midnight,
     week_bucket,
 )
-from cohortloom.operators.charges import count_payments, paid_periods, period_successes
-from cohortloom.operators.filters import exclude_open_week
-from cohortloom.operators.matrix import join_member_counts, payments_per_cell
-from cohortloom.operators.members import COHORT, MEMBER, cohort_signups
-from cohortloom.operators.skew import salted_join
-from cohortloom.plans.inputs import closed_successes
+from cohortloom.operators.charges import count_payments
+from cohortloom.operators.members import COHORT
+from cohortloom.plans.inputs import closed_successes, member_arrivals
 from cohortloom.settings import AS_OF, PRICE
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.sources.schemas import EVENT_TIMES
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import materialize, output_folder
+from cohortloom.sources.workspace import output_folder
 
-__all__ = [
-    "incremental_matrix_merge",
-    "report_restatements",
-    "report_history_backfill",
-    "late_arrival_profile",
-]
+__all__ = ["report_restatements", "report_history_backfill", "late_arrival_profile"]
 
 # The default first run date of the history: the Monday after the first week of business.
 FIRST_RUN = date(2014, 12, 8)
 
-MERGED_CELL = [*COHORT, "payWeek"]
-MERGED_SCHEMA = (
-    "product string, cohort date, payWeek date, originalSubscribers bigint, payments bigint, "
-    "inserted_on date, changed_on date"
-)
 HISTORY_SCHEMA = (
     "run_date date, product string, cohort date, originalSubscribers bigint, paymentsRT bigint, "
     "rpsRT double"
 )
 
 
-def incremental_matrix_merge(
-    spark: SparkSession,
-    data: Location,
-    *,
-    output: str | None = None,
-    as_of: date = AS_OF,
-    first_as_of: date | None = None,
-) -> DataFrame:
-    """Bring the weekly matrix kept in `output` up to the rows that had arrived on `as_of`.
-
-    A new table is first built as of `first_as_of`, by default a week earlier. A merge counts only
-    the payments that the table does not hold yet and rewrites only the cohorts that change. The
-    table records the day it is applied through, so repeating a merge, also after a stop, changes
-    nothing. `merge_action` tells what the latest merge did to each cell.
-    """
-    tables = Tables(spark, data, needs=["recorded_at"])
-    folder = output_folder(spark, output, "merged-matrix")
-    table = PartitionedTable(spark, folder, StructType.fromDDL(MERGED_SCHEMA), "cohort")
-    if table.progress is None:
-        _build_matrix(tables, table, first_as_of or as_of - timedelta(weeks=1))
-    applied = date.fromisoformat(table.progress["applied_through"])
-    if applied < as_of:
-        _merge_matrix(tables, table, applied, as_of)
-
-    latest = max(applied, as_of)
-    action = (
-        F.when(F.col("inserted_on") == latest, "inserted")
-        .when(F.col("changed_on") == latest, "updated")
-        .otherwise("unchanged")
-    )
-    return table.read().withColumn("merge_action", action).drop("inserted_on", "changed_on")
-
-
 def report_restatements(
     spark: SparkSession,
     data: Location,
@@ -94,8 +48,8 @@ def report_restatements(
 ) -> DataFrame:
     """The cohorts whose figures in the report of `published_on` have changed through late rows."""
     tables = Tables(spark, data, needs=["recorded_at"])
-    was_known = _arrived_by(published_on)
-    members = _member_arrivals(tables).filter(F.col("cohort") <= last_complete_week(published_on))
+    was_known = F.col("recorded_at") < midnight(published_on + timedelta(days=1))
+    members = member_arrivals(tables).filter(F.col("cohort") <= last_complete_week(published_on))
     successes = closed_successes(tables, published_on).withColumn("known", was_known)
     paid = (
         successes.select("request_id2", "id", "known")
@@ -168,69 +122,8 @@ def late_arrival_profile(spark: SparkSession, data: Location) -> DataFrame:
     both = delays("subscriptions").unionByName(delays("payments"))
     counts = both.groupBy("table_name", "days_late").agg(F.count("*").alias("row_count"))
     table, rows = Window.partitionBy("table_name"), F.sum("row_count")
-    return counts.withColumn("cumulative_share", rows.over(table.orderBy("days_late")) / rows.over(table))
-
-
-def _arrived_by(day: date) -> Column:
-    return F.col("recorded_at") < midnight(day + timedelta(days=1))
-
-
-def _member_arrivals(tables: Tables) -> DataFrame:
-    """Each member with the `recorded_at` of the first row that made it."""
-    signups = cohort_signups(tables.subscriptions, tables.calendar)
-    return signups.groupBy(*MEMBER).agg(F.min("recorded_at").alias("recorded_at"))
-
-
-def _reported_members(tables: Tables, as_of: date) -> DataFrame:
-    return exclude_open_week(_member_arrivals(tables).filter(_arrived_by(as_of)), "cohort", as_of)
-
-
-def _build_matrix(tables: Tables, table: PartitionedTable, as_of: date) -> None:
-    members = _reported_members(tables, as_of)
-    paid = paid_periods(tables.payments.filter(_arrived_by(as_of)), tables.calendar)
-    cells = payments_per_cell(members, exclude_open_week(paid, "payWeek", as_of))
-    stamps = {"inserted_on": F.lit(as_of), "changed_on": F.lit(as_of)}
-    matrix = join_member_counts(cells, members).withColumns(stamps)
-    table.commit(matrix, {"applied_through": as_of.isoformat()})
-
-
-def _merge_matrix(tables: Tables, table: PartitionedTable, applied: date, as_of: date) -> None:
-    """Add to the matrix as of `applied` the pairs of a member and a payment that it lacks.
-
-    A row is new to the matrix if it has arrived since, or if its week was the open one then. The
-    lacking pairs are those with a new payment or a new member.
-    """
-
-    def is_new(week: str) -> Column:
-        return ~_arrived_by(applied) | (F.col(week) == current_week_start(applied))
-
-    members = materialize(_reported_members(tables, as_of))
-    joiners = members.filter(is_new("cohort"))
-    arrived = period_successes(tables.payments.filter(_arrived_by(as_of)), tables.calendar)
-    successes = exclude_open_week(arrived, "payWeek", as_of)
-    earlier = successes.filter(~is_new("payWeek")).select("request_id2", "payWeek", "id")
-    brought = salted_join(earlier, joiners.select("request_id2").distinct(), "request_id2", "left_semi")
-    gains = payments_per_cell(
-        members, count_payments(successes.filter(is_new("payWeek")), "payWeek")
-    ).unionByName(payments_per_cell(joiners, count_payments(brought, "payWeek")))
-    gained = gains.groupBy(*MERGED_CELL).agg(F.sum("payments").alias("gained"))
-
-    stored = table.read().withColumnRenamed("originalSubscribers", "stored_size")
-    open_week = current_week_start(as_of)
-    is_open = (F.col("cohort") == open_week) | (F.col("payWeek") == open_week)
-    cells = stored.filter(~is_open).join(gained, MERGED_CELL, "full").fillna(0)
-    is_changed = (F.col("gained") > 0) | (F.col("stored_size") != F.col("originalSubscribers"))
-    updates = {
-        "payments": F.col("payments") + F.col("gained"),
-        "inserted_on": F.coalesce("inserted_on", F.lit(as_of)),
-        "changed_on": F.when(is_changed, as_of).otherwise(F.col("changed_on")),
-    }
-    merged = materialize(join_member_counts(cells, members).withColumns(updates))
-
-    changed = merged.filter(F.col("changed_on") == as_of).select("cohort")
-    cohorts = table.partitions_of(changed.unionByName(stored.filter(is_open).select("cohort")))
-    rewritten = merged.filter(F.col("cohort").isin(sorted(cohorts)))
-    table.commit(rewritten, {"applied_through": as_of.isoformat()}, replacing=cohorts)
+    so_far = rows.over(table.orderBy("days_late"))
+    return counts.withColumn("cumulative_share", so_far / rows.over(table))
 
 
 def _totals_by_run(tables: Tables, runs: list[date], price: Decimal) -> DataFrame:
@@ -243,23 +136,20 @@ def _totals_by_run(tables: Tables, runs: list[date], price: Decimal) -> DataFram
     def first_seen(week: str) -> Column:
         return F.date_add(F.greatest(week_bucket("recorded_at"), week), 7)
 
-    members = _member_arrivals(tables).withColumn("member_seen", first_seen("cohort"))
+    members = member_arrivals(tables).withColumn("seen", first_seen("cohort"))
     successes = closed_successes(tables, runs[-1]).withColumn("paid_seen", first_seen("payWeek"))
-    joined = members.select(
-        *COHORT, F.col("member_seen").alias("seen"), F.lit(1).alias("members"), F.lit(0).alias("payments")
-    )
-    paid = members.join(count_payments(successes, "paid_seen"), "request_id2").select(
-        *COHORT, F.greatest("member_seen", "paid_seen").alias("seen"), F.lit(0).alias("members"), "payments"
-    )
+    paid = members.join(count_payments(successes, "paid_seen"), "request_id2")
     increments = (
-        joined.unionByName(paid)
+        paid.withColumn("seen", F.greatest("seen", "paid_seen"))
+        .unionByName(members.withColumn("members", F.lit(1)), allowMissingColumns=True)
         .groupBy(*COHORT, "seen")
-        .agg(F.sum("members").alias("members"), F.sum("payments").alias("payments"))
+        .agg(F.count("members").alias("members"), F.sum("payments").alias("payments"))
+        .fillna(0)
     )
     later_runs = F.filter(F.lit(runs), lambda run: run >= F.col("seen"))
-    totals = (
+    return (
         increments.withColumn("run_date", F.explode(later_runs))
         .groupBy("run_date", *COHORT)
         .agg(F.sum("members").alias("originalSubscribers"), F.sum("payments").alias("paymentsRT"))
+        .withColumn("rpsRT", revenue_per_subscriber("paymentsRT", "originalSubscribers", price))
     )
-    return totals.withColumn("rpsRT", revenue_per_subscriber("paymentsRT", "originalSubscribers", price))

@@ -27,6 +27,7 @@ __all__ = [
     "weekly_matrix_by_source",
     "weekly_matrix_by_channel",
     "daily_matrix_by_source",
+    "product_matrix_stored_sizes",
     "source_matrix_stored_sizes",
 ]
 
@@ -113,6 +114,15 @@ def daily_matrix_by_source(
     )
 
 
+def product_matrix_stored_sizes(
+    spark: SparkSession, data: Location, *, as_of: date = AS_OF
+) -> DataFrame:
+    """The weekly matrix by product on the hand-kept size table, summed over its sources."""
+    tables = Tables(spark, data)
+    members = exclude_open_week(members_of(tables), "cohort", as_of)
+    return cohort_matrix(members, reported_paid_weeks(tables, as_of), sizes=tables.stored_sizes)
+
+
 def source_matrix_stored_sizes(
     spark: SparkSession, data: Location, *, as_of: date = AS_OF
 ) -> DataFrame:

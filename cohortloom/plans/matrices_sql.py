@@ -15,6 +15,11 @@ STORED_SIZES = """
         coalesce(sum(subscribers), 0)::BIGINT AS size, count(*) AS size_rows
     FROM stored_cohort_sizes GROUP BY ALL"""
 
+SIZES_OVER_SOURCES = """
+    SELECT lower(product) AS product, 'source' AS source, cohort,
+        coalesce(sum(subscribers), 0)::BIGINT AS size
+    FROM {table} GROUP BY lower(product), cohort"""
+
 
 def matrix(members: str, daily: bool = False, sizes: str = COUNTED_SIZES, extra: str = "") -> str:
     """The matrix of `members`, with `extra` columns after the usual ones."""
@@ -39,6 +44,9 @@ WEEKLY_MATRIX_BY_PRODUCT = matrix(PRODUCT_MEMBERS)
 WEEKLY_MATRIX_BY_SOURCE = matrix(SOURCE_MEMBERS)
 WEEKLY_MATRIX_BY_CHANNEL = matrix("FROM deal_members")
 DAILY_MATRIX_BY_SOURCE = matrix(CAMPAIGN_MEMBERS, daily=True)
+PRODUCT_MATRIX_STORED_SIZES = matrix(
+    PRODUCT_MEMBERS, sizes=SIZES_OVER_SOURCES.format(table="stored_cohort_sizes")
+)
 SOURCE_MATRIX_STORED_SIZES = matrix(
     SOURCE_MEMBERS, sizes=STORED_SIZES, extra=", payments * size_rows AS legacyPayments"
 )

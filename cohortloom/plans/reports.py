@@ -60,8 +60,8 @@ def export_report(
 
     The report tells how much of what each cohort could have paid it did pay, period by period, and
     what that earned per subscriber. See `payment_matrix` for the options that choose the cells and
-    `cohort_report` for `price`, `fill` and `legacy`. The export is sorted by product, source, cohort
-    and pay period. It replaces the one in `output` unless `append` is set.
+    `cohort_report` for `price`, `fill` and `legacy`. The export is sorted by product, source,
+    cohort and pay period. It replaces the one in `output` unless `append` is set.
 
     The other jobs of this module are presets of this one and take all of its options.
     """

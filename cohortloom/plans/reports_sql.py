@@ -42,7 +42,11 @@ def _milestones(daily: bool, legacy: bool) -> str:
 
 
 def report(
-    matrix: str, daily: bool = False, fill: bool = True, legacy: bool = False, horizon: str = HORIZON
+    matrix: str,
+    daily: bool = False,
+    fill: bool = True,
+    legacy: bool = False,
+    horizon: str = HORIZON,
 ) -> str:
     """The report on the cells that the statement `matrix` gives."""
     step = 1 if daily else 7

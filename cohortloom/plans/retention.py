@@ -58,8 +58,8 @@ def weekly_payer_movements(
     """
     tables = Tables(spark, data)
     previous = F.lag("payWeek").over(Window.partitionBy("request_id2").orderBy("payWeek"))
-    paid = closed_paid_weeks(tables, as_of).withColumn("since", periods_between(previous, "payWeek"))
-    since = F.col("since")
+    paid = closed_paid_weeks(tables, as_of).withColumn("previous", previous)
+    since = periods_between("previous", "payWeek")
     weekly = (
         product_subscribers(tables.subscriptions)
         .join(paid, "request_id2")
@@ -72,8 +72,8 @@ def weekly_payer_movements(
         )
     )
     every_week = fill_zeros(weekly, ["product"], "payWeek", last_complete_week(as_of))
-    active_before = F.lag("active", default=0).over(Window.partitionBy("product").orderBy("payWeek"))
-    return every_week.withColumn("lapsed", active_before - F.col("retained"))
+    was_active = F.lag("active", default=0).over(Window.partitionBy("product").orderBy("payWeek"))
+    return every_week.withColumn("lapsed", was_active - F.col("retained"))
 
 
 def payer_survival_curve(spark: SparkSession, data: Location, *, as_of: date = AS_OF) -> DataFrame:

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import is_success
 from cohortloom.functions.measures import revenue, sum_where
-from cohortloom.functions.periods import age_in_periods, current_week_start, last_complete_week
+from cohortloom.functions.periods import age_in_periods, last_complete_week
 from cohortloom.operators.attribution import declared_sources
-from cohortloom.operators.charges import count_payments, period_attempts
-from cohortloom.operators.filters import paid_before
+from cohortloom.operators.charges import count_payments
 from cohortloom.operators.matrix import payments_per_cell
 from cohortloom.operators.members import (
     COHORT,
@@ -22,7 +21,7 @@ from cohortloom.operators.members import (
     count_members,
     product_subscribers,
 )
-from cohortloom.plans.inputs import closed_paid_weeks, closed_successes, members_of
+from cohortloom.plans.inputs import closed_attempts, closed_paid_weeks, closed_successes, members_of
 from cohortloom.settings import AS_OF, PRICE
 from cohortloom.sources.files import save_table
 from cohortloom.sources.tables import Location, Tables
@@ -53,6 +52,7 @@ def revenue_rollup(
     """
     tables = Tables(spark, data)
     products = cohort_signups(tables.subscriptions, tables.calendar).select(*SUBSCRIBER)
+    sources = declared_sources(tables.transactions)
     weeks = (
         _with_subtotal(closed_paid_weeks(tables, as_of), "payWeek")
         .groupBy("request_id2", "payWeek")
@@ -61,7 +61,7 @@ def revenue_rollup(
     groups = (
         _with_subtotal(products, "product")
         .distinct()
-        .join(_with_subtotal(declared_sources(tables.transactions), "source").distinct(), "request_id2")
+        .join(_with_subtotal(sources, "source").distinct(), "request_id2")
         .join(weeks, "request_id2")
         .groupBy("product", "source", "payWeek")
         .agg(F.sum("payments").alias("payments"), F.count("*").alias("paying_ids"))
@@ -138,11 +138,13 @@ def cohort_revenue_projection(
         .fillna(0, ["payments"])
     )
     ahead = F.filter("ladder", lambda rung: rung.step > F.col("age"))
-    grown = F.aggregate(ahead, F.col("payments").cast("double"), lambda total, rung: total * rung.factor)
-    projected = F.coalesce(grown, F.lit(0.0))
-    return cohorts.withColumns(
-        {"projected_payments": projected, "projected_rps": float(price) * projected / F.col("members")}
-    ).drop("ladder")
+    so_far = F.col("payments").cast("double")
+    grown = F.aggregate(ahead, so_far, lambda total, rung: total * rung.factor)
+    return (
+        cohorts.withColumn("projected_payments", F.coalesce(grown, so_far))
+        .withColumn("projected_rps", float(price) * F.col("projected_payments") / F.col("members"))
+        .drop("ladder")
+    )
 
 
 def subscription_value_table(
@@ -155,9 +157,8 @@ def subscription_value_table(
 ) -> DataFrame:
     """Write the drill-down under the report: each member's charges, paid weeks and revenue."""
     tables = Tables(spark, data)
-    closed = paid_before(tables.payments, current_week_start(as_of))
     paid_at = F.when(is_success(), F.col("payment_date")).alias("paid_at")
-    attempts = period_attempts(closed, tables.calendar).select("request_id2", "payWeek", "id", paid_at)
+    attempts = closed_attempts(tables, as_of).select("request_id2", "payWeek", "id", paid_at)
     weeks = (
         attempts.distinct()
         .groupBy("request_id2", "payWeek")
@@ -205,9 +206,9 @@ def revenue_concentration(spark: SparkSession, data: Location, *, as_of: date =
         places_left = F.greatest(F.ceil(everyone / one_in) - above, F.lit(0))
         return F.try_divide(F.sum(F.least(size, places_left) * value), payments)
 
-    # Over all pairs, a value is added once per subscriber below it and subtracted once per one above.
+    # Over all pairs, a value is added for each subscriber below it and subtracted for each above.
     below = everyone - above - size
-    differences = F.sum((size * value).cast("decimal(19,0)") * (below - above).cast("decimal(18,0)"))
+    differences = F.sum((size * value).cast("decimal(19,0)") * (below - above))
     return tiers.groupBy("product", "subscribers").agg(
         payments.alias("payments"),
         top_share(100).alias("top_percent_share"),

@@ -1,9 +1,9 @@
-"""Judging traffic: which sources, channels and deals bring subscribers who pay."""
+"""Rating traffic: which sources, channels and deals bring subscribers who pay."""
 
 from datetime import date
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.measures import exact_revenue, revenue, revenue_per_subscriber
@@ -27,7 +27,7 @@ __all__ = [
     "cohort_quality_alerts",
 ]
 
-# Traffic is judged by what it pays in this many weeks.
+# Traffic is rated by what it pays in this many weeks.
 TRIAL_WEEKS = 4
 
 # A cohort is compared with this many weeks before it, and flagged from this size on when it falls
@@ -89,7 +89,9 @@ def source_quality_ranking(
     paid = _trial_payments(tables, members, as_of, pair)
     sizes = count_members(members, pair).filter(F.col("members") >= min_members)
     rated = sizes.join(paid, pair, "left").fillna(0).withColumn("payment_rate", _trial_rate())
-    best_first = Window.partitionBy("product").orderBy(F.desc("payment_rate"), F.desc("members"), "source")
+    best_first = Window.partitionBy("product").orderBy(
+        F.desc("payment_rate"), F.desc("members"), "source"
+    )
     ranked = rated.withColumn("place", F.row_number().over(best_first))
     return ranked.filter(F.col("place") <= places).select(
         "product", "place", "source", "members", "payments", "payment_rate"
@@ -99,7 +101,7 @@ def source_quality_ranking(
 def channel_comparison(
     spark: SparkSession, data: Location, *, as_of: date = AS_OF, price: Decimal = PRICE
 ) -> DataFrame:
-    """Affiliate, webmaster and untracked traffic side by side over each cohort's first four weeks."""
+    """Affiliate, webmaster and untracked traffic side by side in each cohort's first four weeks."""
     tables = Tables(spark, data)
     members = members_of(tables, through=youngest_cohort_aged(TRIAL_WEEKS, as_of))
     channels = deals_reached(tables).select("request_id2", "A_W").distinct()
@@ -119,7 +121,7 @@ def channel_comparison(
 def source_payback(
     spark: SparkSession, data: Location, *, as_of: date = AS_OF, price: Decimal = PRICE
 ) -> DataFrame:
-    """What each tracked source's cohort cost and earned, and the age at which it had paid for itself.
+    """What each tracked source's cohort cost and earned, and at what age it had paid for itself.
 
     A member costs the payout of each deal of the source that it came through, once per deal.
     """
@@ -206,5 +208,5 @@ def _trial_payments(tables: Tables, members: DataFrame, as_of: date, by: list[st
     return in_trial.groupBy(*by).agg(F.sum("payments").alias("payments"))
 
 
-def _trial_rate():
+def _trial_rate() -> Column:
     return F.col("payments") / (F.col("members") * TRIAL_WEEKS)

@@ -25,13 +25,16 @@ def read_archive(spark: SparkSession, folder: str, schema: Mapping[str, str]) ->
 def parse_lines(lines: DataFrame, schema: Mapping[str, str]) -> DataFrame:
     """Add to each `line` the typed columns of `schema`, and a `fault` that is null if it is good.
 
-    Nothing is trimmed, quotes are ordinary characters, and the last field may be left out.
+    Nothing is trimmed, quotes are ordinary characters, and the last field is null if it is left out
+    or empty.
     """
     split = lines.withColumn("_fields", F.split("line", DELIMITER))
     values = {
         name: _typed(F.get("_fields", place), kind)
         for place, (name, kind) in enumerate(schema.items())
     }
+    *_, last = schema
+    values[last] = F.nullif(values[last], F.lit(""))
     fault = F.when(~F.size("_fields").isin(len(schema) - 1, len(schema)), "field count")
     for name, kind in schema.items():
         if kind in FIELD_PATTERNS:

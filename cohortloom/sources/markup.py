@@ -9,7 +9,7 @@ from cohortloom.sources.files import replacing_writer
 ROOT_TAG = "data"
 ROW_TAG = "row"
 
-# Characters that XML 1.0 cannot hold, even as character references, and what stands in for them.
+# Characters that XML 1.0 cannot hold, even when escaped, and what stands in for them.
 FORBIDDEN_CHARACTERS = r"[\x00-\x08\x0B\x0C\x0E-\x1F\x{FFFE}\x{FFFF}]"
 REPLACEMENT = "\N{REPLACEMENT CHARACTER}"
 
@@ -24,7 +24,8 @@ def write_xml(rows: DataFrame, folder: str) -> None:
     replacing_writer(writable, folder).xml(folder, rootTag=ROOT_TAG, rowTag=ROW_TAG)
     if read_xml(spark, folder, rows.schema).isEmpty():
         # For no rows Spark leaves a file of no bytes, which XML parsers reject.
-        replacing_writer(spark.range(0, 1, 1, 1).select(F.lit(f"<{ROOT_TAG}/>")), folder).text(folder)
+        bare_root = spark.range(1, numPartitions=1).select(F.lit(f"<{ROOT_TAG}/>"))
+        replacing_writer(bare_root, folder).text(folder)
 
 
 def read_xml(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:

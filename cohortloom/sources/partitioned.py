@@ -14,6 +14,7 @@ from cohortloom.sources.files import (
     replacing_writer,
     write_note,
 )
+from cohortloom.sources.workspace import cached
 
 
 class PartitionedTable:
@@ -57,7 +58,7 @@ class PartitionedTable:
         return rows.filter(F.col(self.partition_by).isin(sorted(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
-        """The partitions that `rows` fall in. There is at most one per date, whatever their size."""
+        """The partitions that `rows` fall in: at most one per date, however many they are."""
         values = rows.select(self.partition_by).dropna().distinct().collect()
         return {value for (value,) in values}
 
@@ -84,13 +85,17 @@ class PartitionedTable:
 
         A key must always fall in the same partition. Only partitions with a change are rewritten.
         """
+        if not self.partitions():
+            self.commit(rows, progress)
+            return
         located = list(dict.fromkeys([*key, self.partition_by]))
-        changed = rows.select(*located)
-        if withdrawn is not None:
-            changed = changed.unionByName(withdrawn.select(*located))
-        touched = self.partitions() and self.partitions_of(changed)
-        kept = self.read(touched).join(changed, list(key), "left_anti")
-        self.commit(kept.unionByName(rows), progress, touched)
+        with cached(rows):
+            changed = rows.select(*located)
+            if withdrawn is not None:
+                changed = changed.unionByName(withdrawn.select(*located))
+            touched = self.partitions_of(changed)
+            kept = self.read(touched).join(changed, list(key), "left_anti")
+            self.commit(kept.unionByName(rows), progress, replacing=touched)
 
     def _publish(self, note: dict) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staged)
@@ -98,9 +103,10 @@ class PartitionedTable:
         writer = staged.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder)
         replaced = {date.fromisoformat(day) for day in note["replacing"]}
-        for day in replaced and replaced - self.partitions_of(staged):
-            emptied = f"{self.folder}/{self.partition_by}={day}"
-            replacing_writer(staged.drop(self.partition_by).limit(0), emptied).parquet(emptied)
+        emptied = replaced - self.partitions_of(staged) if replaced else set()
+        for day in emptied:
+            partition = f"{self.folder}/{self.partition_by}={day}"
+            replacing_writer(staged.drop(self.partition_by).limit(0), partition).parquet(partition)
         write_note(self.spark, self._note, {"progress": note["progress"]})
 
     def _check_layout(self) -> None:

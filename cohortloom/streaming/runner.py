@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.files import read_note, read_table
+from cohortloom.sources.files import read_note, read_table, replacing_writer
 from cohortloom.sources.partitioned import PartitionedTable
 
 # A backlog is worked off in batches of at most this many files.
@@ -37,17 +37,21 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 def run_batches(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
 ) -> None:
-    """Hand each batch of `stream` to `apply` with its number, checkpointing under `folder`."""
+    """Hand each batch of `stream` to `apply` with its number, checkpointing under `folder`.
 
-    def apply_cached(rows: DataFrame, number: int) -> None:
-        with cached(rows):
-            # Counting also makes every partition store its state, whatever `apply` goes on to read.
-            if rows.count():
-                apply(rows, number)
+    A batch is first written out, in place of the one before. So the stream's state is updated
+    exactly once however often `apply` reads the rows, and their joins are planned on true sizes.
+    """
+    spark = stream.sparkSession
+    current = f"{folder}/current_batch"
+
+    def apply_written(batch: DataFrame, number: int) -> None:
+        replacing_writer(batch, current).parquet(current)
+        apply(read_table(spark, current, batch.schema), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_cached)
-    with _state_settings(stream.sparkSession):
+    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_written)
+    with _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
     try:
         query.awaitTermination()
@@ -55,22 +59,13 @@ def run_batches(
         query.stop()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep `rows` on the executors for a while. Lost blocks are recomputed from their lineage."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 class StreamTable(PartitionedTable):
     """The table `name` under a streaming job's `folder`; it knows which batch it last took."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, partition_by: str):
         super().__init__(spark, f"{folder}/{name}", StructType.fromDDL(schema), partition_by)
         if self.progress and not read_note(spark, f"{folder}/checkpoint/metadata"):
-            raise RuntimeError(f"{self.folder} has lost its checkpoint; start anew in another folder.")
+            raise RuntimeError(f"{self.folder} has lost its checkpoint; use a new folder.")
 
     def upsert_batch(
         self, number: int, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None
@@ -78,8 +73,7 @@ class StreamTable(PartitionedTable):
         """`upsert` the changes of batch `number`, unless the table has them from before a stop."""
         progress = self.progress
         if progress is None or progress["batch"] < number:
-            with cached(rows):
-                self.upsert(rows, key, {"batch": number}, withdrawn)
+            self.upsert(rows, key, {"batch": number}, withdrawn)
 
     def plus_stored(self, increments: DataFrame, key: Sequence[str]) -> DataFrame:
         """The counts in `increments`, one row per `key`, with those in the table added to them."""
@@ -92,7 +86,7 @@ class StreamTable(PartitionedTable):
 
 
 class BatchLog:
-    """A Parquet table that only grows. Each batch has its own partitions, and a replay replaces them."""
+    """A table that only grows. Each batch has its own partitions; a replay replaces them."""
 
     def __init__(
         self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()

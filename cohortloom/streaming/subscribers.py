@@ -12,8 +12,8 @@ from cohortloom.operators.members import counted_signups
 from cohortloom.operators.skew import salted_join
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import output_folder
-from cohortloom.streaming.runner import FILES_PER_BATCH, BatchLog, StreamTable, cached, run_batches
+from cohortloom.sources.workspace import cached, output_folder
+from cohortloom.streaming.runner import FILES_PER_BATCH, BatchLog, StreamTable, run_batches
 
 __all__ = ["stream_first_week_conversion", "stream_lapse_alerts"]
 
@@ -49,10 +49,10 @@ def stream_first_week_conversion(
     sign-ups that it brings or pays for, from the two weeks that each can reach into.
     """
     tables = Tables(spark, data)
-    signups = counted_signups(tables.stream("subscriptions", files_per_batch)).select(*SIGNUP).dropna()
+    signups = counted_signups(tables.stream("subscriptions", files_per_batch)).select(*SIGNUP)
     successes = dated_successes(tables.stream("payments", files_per_batch))
     successes = successes.withColumn("week", week_bucket("payment_date"))
-    feed = signups.withColumn("week", week_bucket("substartdate")).unionByName(
+    feed = signups.dropna().withColumn("week", week_bucket("substartdate")).unionByName(
         successes, allowMissingColumns=True
     )
     folder = output_folder(spark, output, "stream-conversion")
@@ -108,7 +108,8 @@ def stream_lapse_alerts(
 
     def revise(rows: DataFrame, number: int) -> None:
         arrived = _widest(rows)
-        stored = paid_weeks.read(paid_weeks.partitions_of(rows)).join(arrived, PAID_WEEK, "left_semi")
+        same_weeks = paid_weeks.read(paid_weeks.partitions_of(rows))
+        stored = same_weeks.join(arrived, PAID_WEEK, "left_semi")
         paid_weeks.upsert_batch(number, _widest(stored.unionByName(arrived)), PAID_WEEK)
 
         ids = rows.select("request_id2").distinct()
@@ -126,7 +127,7 @@ def _of_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
 
 
 def _first_week_payments(signups: DataFrame, successes: DataFrame) -> DataFrame:
-    """The successes in a sign-up's first week are those from its start on, less those from its end on."""
+    """The successes of a first week are those from its start on, less those from its end on."""
     start = F.col("substartdate")
     end = start + hours(FIRST_WEEK_HOURS)
     both_ends = signups.select(*SIGNUP, F.explode(F.array(start, end)).alias("at"))
