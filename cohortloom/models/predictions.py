@@ -9,6 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cohortloom.functions.measures import zero_unless
 from cohortloom.functions.periods import (
     current_week_start,
     day_bucket,
@@ -181,11 +182,15 @@ def charge_success_model(
     )
     sources = main_sources(tables.transactions)
     sourced = salted_join(asked, sources, "request_id2", "left", timeline.hot)
-    examples = materialize(sourced.select("id", "succeeded", "scored", described))
+    # One pass serves both uses: scored attempts stay single rows, those to learn from are counted.
+    scored_id = F.when(F.col("scored"), F.col("id")).alias("id")
+    examples = materialize(sourced.groupBy(scored_id, "succeeded", described).count())
 
+    is_scored, count = F.col("id").isNotNull(), F.col("count")
+    hits = zero_unless(F.col("succeeded"), count)
     folder = output_folder(spark, output, "charge-success-model")
-    fit_scorecard(examples.filter(~F.col("scored")), F.col("succeeded").cast("int"), 1, folder)
-    return apply_scorecard(examples.filter("scored"), folder).select("id", "succeeded", "chance")
+    fit_scorecard(examples.filter(~is_scored), hits, count, folder)
+    return apply_scorecard(examples.filter(is_scored), folder).select("id", "succeeded", "chance")
 
 
 def _weekly_record(week: Column, weeks: int) -> Column:

@@ -33,7 +33,7 @@ def band(value: Column, edges: Sequence[float]) -> Column:
     return F.coalesce(reached, F.lit(-1))
 
 
-def fit_scorecard(examples: DataFrame, hits: Column, trials: int, folder: str) -> None:
+def fit_scorecard(examples: DataFrame, hits: Column, trials: Column | int, folder: str) -> None:
     """Learn the chance of a hit from the `traits` of `examples`, and save the model in `folder`.
 
     Each example is `hits` out of `trials`. Examples with the same traits are summed into one

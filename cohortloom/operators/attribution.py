@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import cell_channel, classify_channel, fold_key
+from cohortloom.operators.filters import with_known
 from cohortloom.operators.skew import broadcast_if_small, salted_join
 
 
@@ -23,13 +24,13 @@ class Attribution(StrEnum):
 
 def declared_sources(transactions: DataFrame) -> DataFrame:
     """One row per subscription id and folded declared source. Blank sources are sources too."""
-    known = transactions.filter(F.col("request_id2").isNotNull() & F.col("source").isNotNull())
-    return known.select("request_id2", fold_key("source").alias("source")).distinct()
+    folded = transactions.select("request_id2", fold_key("source").alias("source"))
+    return with_known(folded, "request_id2", "source").distinct()
 
 
 def main_sources(transactions: DataFrame) -> DataFrame:
     """One declared source per subscription id, for models that take just one: the least."""
-    known = transactions.filter(F.col("request_id2").isNotNull())
+    known = with_known(transactions, "request_id2")
     return known.groupBy("request_id2").agg(F.min(fold_key("source")).alias("source"))
 
 
@@ -58,17 +59,17 @@ def join_visits(rows: DataFrame, entrances: DataFrame, how: str = "inner") -> Da
 
 def join_deals(rows: DataFrame, entrances: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the deal that bought each row's visit `vid`; rows that reach none drop."""
-    visited = join_visits(rows.filter(F.col("vid").isNotNull()), entrances).drop("visited")
+    visited = join_visits(with_known(rows, "vid"), entrances).drop("visited")
     return visited.join(broadcast_if_small(deals(rates)), "deal_id")
 
 
 def reached_deals(transactions: DataFrame, entrances: DataFrame, rates: DataFrame) -> DataFrame:
     """The sign-up steps that lead from a subscription id to a deal, repeats included."""
-    steps = transactions.filter(F.col("request_id2").isNotNull()).select("request_id2", "vid")
+    steps = with_known(transactions, "request_id2").select("request_id2", "vid")
     return join_deals(steps, entrances, rates)
 
 
 def tracked_sources(reached: DataFrame) -> DataFrame:
     """From `reached_deals`, one row per subscription id and tracked source, with its channel."""
-    sourced = reached.filter(F.col("source").isNotNull())
+    sourced = with_known(reached, "source")
     return sourced.groupBy("request_id2", "source").agg(cell_channel().alias("A_W"))

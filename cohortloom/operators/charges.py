@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import is_success
 from cohortloom.functions.periods import Grain
 from cohortloom.operators.calendar import assign_period
-from cohortloom.operators.filters import successful_payments
+from cohortloom.operators.filters import successful_payments, with_known
 from cohortloom.operators.timeline import SLICE, Timeline
 
 
 def dated_attempts(payments: DataFrame) -> DataFrame:
     """The attempts that have a subscription id and a time, repeats included."""
-    return payments.filter(F.col("request_id2").isNotNull() & F.col("payment_date").isNotNull())
+    return with_known(payments, "request_id2", "payment_date")
 
 
 def dated_successes(payments: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from collections.abc import Iterable
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +18,15 @@ def is_listed(key: str, names: Iterable[str]) -> Column:
     return fold_key(key).isin([name.lower() for name in names])
 
 
+def with_known(rows: DataFrame, *columns: str) -> DataFrame:
+    """Drop rows with a null in any of `columns`.
+
+    Unlike `dropna`, these tests reach the scan. They are also the very tests that Spark adds for
+    later joins, so all uses of the result have the same plan and share their shuffles.
+    """
+    return rows.filter(reduce(and_, (F.col(column).isNotNull() for column in columns)))
+
+
 def valid_subscriptions(subscriptions: DataFrame) -> DataFrame:
     """Drop sign-ups that are marked invalid or have no status."""
     return subscriptions.filter(F.col("status") != INVALID_STATUS)

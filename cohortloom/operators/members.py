@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import fold_key
 from cohortloom.functions.periods import Grain
 from cohortloom.operators.calendar import assign_period
-from cohortloom.operators.filters import exclude_placeholder_products, valid_subscriptions
+from cohortloom.operators.filters import (
+    exclude_placeholder_products,
+    valid_subscriptions,
+    with_known,
+)
 from cohortloom.settings import ALL_SOURCES
 
 SUBSCRIBER = ["request_id2", "product"]
@@ -24,8 +28,7 @@ SERIES = ["product", "source", "cohort"]
 def counted_signups(subscriptions: DataFrame) -> DataFrame:
     """The sign-up rows that count, with their products folded. Repeats are still among them."""
     counted = exclude_placeholder_products(valid_subscriptions(subscriptions))
-    known = counted.filter(F.col("request_id2").isNotNull() & F.col("product").isNotNull())
-    return known.withColumn("product", fold_key("product"))
+    return with_known(counted.withColumn("product", fold_key("product")), *SUBSCRIBER)
 
 
 def cohort_signups(
@@ -49,6 +52,11 @@ def product_subscribers(subscriptions: DataFrame) -> DataFrame:
 
 def count_members(members: DataFrame, by: Sequence[str], name: str = "members") -> DataFrame:
     """The number of members, paying or not, per group."""
+    if "A_W" in members.columns and "A_W" not in by:
+        # Counting per channel first keeps that column in the plan. The count then shares its
+        # shuffles with the other uses of `members`, instead of joining the visits a second time.
+        per_channel = count_members(members, [*by, "A_W"], name)
+        return per_channel.groupBy(*by).agg(F.sum(name).alias(name))
     return members.groupBy(*by).agg(F.count("*").alias(name))
 
 
@@ -70,7 +78,7 @@ def sum_sizes(sizes: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     folded = sizes.withColumns({"product": fold_key("product"), "source": fold_key("source")})
     return (
-        folded.dropna(subset=list(by))
+        with_known(folded, *by)
         .groupBy(*by)
         .agg(
             F.coalesce(F.sum("subscribers"), F.lit(0)).alias("subscribers"),

@@ -2,9 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortloom.sources.workspace import materialize
+
 BAND_WIDTH = 4096
 
 
@@ -18,7 +20,7 @@ def exact_percentiles(
     the bands alone finds the one with the wanted rank, and only its histogram is searched.
     """
     band = F.floor(F.col(value) / BAND_WIDTH).alias("band")
-    histogram = rows.groupBy(*by, band, value).agg(F.count("*").alias("weight"))
+    histogram = materialize(rows.groupBy(*by, band, value).agg(F.count("*").alias("weight")))
     bands = histogram.groupBy(*by, "band").agg(F.sum("weight").alias("weight"))
 
     group = Window.partitionBy(*by)
@@ -32,7 +34,7 @@ def exact_percentiles(
         in_band.alias("in_band"),
     ).withColumn("before", F.col("through") - F.col("in_band"))
 
-    def reaches(count, percent: int):
+    def reaches(count: Column, percent: int) -> Column:
         return count * 100 >= F.col("values") * percent
 
     holds_rank = F.col("values") == 0

@@ -28,7 +28,8 @@ class Timeline:
         self.order = list(order)
         self.hot = hot_keys(rows, key)
         self._is_hot = is_among(key, self.hot)
-        self._slice = self._slice_number(rows) if self.hot else F.lit(0)
+        self._position = F.struct(key, *order)
+        self._cut_count, self._cuts = self._draw_cuts(rows) if self.hot else (0, None)
 
     def look_back(
         self,
@@ -55,7 +56,7 @@ class Timeline:
 
     def _look(self, events, nearest, totals, direction, closest_by) -> DataFrame:
         if SLICE not in events.columns:
-            events = events.withColumn(SLICE, self._slice)
+            events = self._sliced(events)
         in_slice = Window.partitionBy(self.key, SLICE).orderBy(*map(direction, self.order))
         looked = events.withColumns(_over_preceding(in_slice, nearest, totals))
         if not self.hot:
@@ -89,24 +90,23 @@ class Timeline:
         }
         return joined.withColumns(completed).select(*looked.columns)
 
-    def _slice_number(self, rows: DataFrame) -> Column:
-        """For an event of a hot key the number of cuts at or before it, else 0."""
-        wanted = pieces_per_hot_key(rows)
+    def _draw_cuts(self, rows: DataFrame) -> tuple[int, Column]:
+        """The positions of randomly drawn events of hot keys: their number, and a sorted array."""
         positions = rows.filter(self._is_hot).select(self.key, *self.order)
-        fraction = min(1.0, wanted / sum(self.hot.values()))
-        position = F.struct(self.key, *self.order)
+        fraction = min(1.0, pieces_per_hot_key(rows) / sum(self.hot.values()))
         sample = positions.sample(fraction, seed=SAMPLE_SEED)
-        count, as_json = sample.agg(F.count("*"), F.to_json(F.collect_list(position))).first()
-
+        count, as_json = sample.agg(F.count("*"), F.to_json(F.collect_list(self._position))).first()
         # The cuts become a constant of the plan, so every task and every retry sees the same ones.
-        cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(positions.schema)))
-        strides = F.lit([2**power for power in range(count.bit_length(), -1, -1)])
-
-        def advance(passed: Column, stride: Column) -> Column:
-            further = passed + stride
-            return F.when(F.try_element_at(cuts, further) <= position, further).otherwise(passed)
-
-        return F.when(self._is_hot, F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        return count, F.sort_array(F.from_json(F.lit(as_json), ArrayType(positions.schema)))
+
+    def _sliced(self, events: DataFrame) -> DataFrame:
+        """Number each hot event by the cuts at or before it, by binary search. Others get 0."""
+        events = events.withColumn(SLICE, F.lit(0))
+        for power in reversed(range(self._cut_count.bit_length())):
+            further = F.col(SLICE) + 2**power
+            is_passed = self._is_hot & (F.try_element_at(self._cuts, further) <= self._position)
+            events = events.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
+        return events
 
 
 def _over_preceding(window, nearest, totals) -> dict[str, Column]:

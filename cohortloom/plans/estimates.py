@@ -1,4 +1,4 @@
-"""Quick answers from sketches and samples, where exact ones would shuffle far more."""
+"""Answers from sketches and samples, which shuffle fewer rows than exact ones."""
 
 from datetime import date
 
@@ -65,13 +65,15 @@ def approx_payer_matrix(spark: SparkSession, data: Location, *, as_of: date = AS
         hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
         return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
 
+    # Spark sorts rows to fill sketches. A leading hash spares that sort most text comparisons.
     return (
         members.join(charges, "request_id2")
-        .groupBy(*CELL)
+        .groupBy(F.xxhash64(*CELL).alias("cell_hash"), *CELL)
         .agg(
             distinct("request_id2").alias("approx_payers"),
             (distinct("id") + F.coalesce(F.sum("payments"), F.lit(0))).alias("approx_payments"),
         )
+        .drop("cell_hash")
     )
 
 

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.components import connected_components
-from cohortloom.operators.skew import hot_keys, salted_join
+from cohortloom.operators.filters import with_known
+from cohortloom.operators.skew import salted_join
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import materialize
 
@@ -17,7 +18,7 @@ def linked_subscription_groups(spark: SparkSession, data: Location) -> DataFrame
     A real visit leads to one sign-up. One row per subscription id in a group of two or more, with
     the group's least id, its number of ids and its number of visits.
     """
-    steps = Tables(spark, data).transactions.select("request_id2", "vid").dropna()
+    steps = with_known(Tables(spark, data).transactions.drop("source"), "request_id2", "vid")
     visits = materialize(
         steps.groupBy("vid").agg(
             F.min("request_id2").alias("node"),
@@ -25,7 +26,7 @@ def linked_subscription_groups(spark: SparkSession, data: Location) -> DataFrame
         )
     )
     # Linking each id to the least id of its visit connects the same ids as linking all pairs.
-    sharing = salted_join(steps, visits.filter("shared"), "vid", hot=hot_keys(steps, "vid"))
+    sharing = salted_join(steps, visits.filter("shared"), "vid")
     links = sharing.filter(F.col("request_id2") != F.col("node")).select("request_id2", "node")
     linked = connected_components(links.distinct())
 

@@ -16,10 +16,12 @@ from cohortloom.operators.matrix import (
     matrix_measures,
     payments_per_cell,
 )
+from cohortloom.operators.skew import keep_keys
 from cohortloom.plans.inputs import calendar_for, members_of
 from cohortloom.settings import AS_OF, DAILY_PRODUCTS, DAILY_SOURCES
 from cohortloom.sources.schemas import INPUT_SCHEMAS, conform
 from cohortloom.sources.tables import Location, Tables
+from cohortloom.sources.workspace import materialize
 
 __all__ = [
     "payment_matrix",
@@ -64,6 +66,9 @@ def payment_matrix(
         subscribed_from=subscribed_from,
     )
     payments = paid_since(tables.payments, paid_from, grain)
+    if products is not None or sources is not None:
+        members = materialize(members)
+        payments = keep_keys(payments, members, "request_id2")
     paid = paid_periods(payments, calendar_for(tables, grain), grain)
     if grain is Grain.WEEK:
         members = exclude_open_week(members, "cohort", as_of)

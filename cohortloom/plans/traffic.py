@@ -17,6 +17,7 @@ from cohortloom.operators.running import series_so_far
 from cohortloom.plans.inputs import closed_paid_weeks, deals_reached, members_of
 from cohortloom.settings import AS_OF, PRICE, UNKNOWN
 from cohortloom.sources.tables import Location, Tables
+from cohortloom.sources.workspace import materialize
 
 __all__ = [
     "payment_curve_by_age",
@@ -129,7 +130,8 @@ def source_payback(
     sourced = deals_reached(tables).filter(F.col("source").isNotNull())
     bought = sourced.select("request_id2", "source", "deal_id", "payout").distinct()
     costs = bought.groupBy("request_id2", "source").agg(F.sum("payout").alias("cost"))
-    members = members_of(tables, through=last_complete_week(as_of)).join(costs, "request_id2")
+    members = members_of(tables, through=last_complete_week(as_of))
+    members = materialize(members.join(costs, "request_id2"))
     cohorts = members.groupBy(*SERIES).agg(
         F.count("*").alias("members"), F.coalesce(F.sum("cost"), F.lit(0)).cast(MONEY).alias("cost")
     )

@@ -9,7 +9,7 @@ from cohortloom.functions.periods import hours, midnight, week_bucket
 from cohortloom.operators.charges import dated_successes, successes_from
 from cohortloom.operators.filters import paid_before
 from cohortloom.operators.members import counted_signups
-from cohortloom.operators.skew import salted_join
+from cohortloom.operators.skew import keep_keys
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import cached, output_folder
@@ -67,11 +67,12 @@ def stream_first_week_conversion(
         if table.partitions():
             paid_weeks = table.partitions_of(paid)
             stored = table.read(paid_weeks | {day - week for day in paid_weeks})
-            affected = affected.unionByName(_of_ids(stored.select(*SIGNUP, "week"), paid))
+            paid_for = keep_keys(stored.select(*SIGNUP, "week"), paid, "request_id2")
+            affected = affected.unionByName(paid_for)
         start_weeks = table.partitions_of(affected)
         in_reach = F.col("week").isin(sorted(start_weeks | {day + week for day in start_weeks}))
-        recounted = _first_week_payments(affected, _of_ids(log.read().filter(in_reach), affected))
-        table.upsert_batch(number, recounted, SIGNUP)
+        theirs = keep_keys(log.read().filter(in_reach), affected, "request_id2")
+        table.upsert_batch(number, _first_week_payments(affected, theirs), SIGNUP)
 
     run_batches(feed, folder, match, interval)
     return table.read().drop("week")
@@ -122,10 +123,6 @@ def stream_lapse_alerts(
     return alerts.read().drop("week")
 
 
-def _of_ids(rows: DataFrame, others: DataFrame) -> DataFrame:
-    return salted_join(rows, others.select("request_id2").distinct(), "request_id2", "left_semi")
-
-
 def _first_week_payments(signups: DataFrame, successes: DataFrame) -> DataFrame:
     """The successes of a first week are those from its start on, less those from its end on."""
     start = F.col("substartdate")

@@ -22,7 +22,8 @@ ARROW_TYPES = {
 HOT_ID = 2**40
 HOT_VISIT = 2**41
 
-PRODUCTS = ["moon_tips"] * 6 + ["MOON_Tips", "Quiz", "quiz", "quiz ", "ЗВЁЗДЫ", "звёзды", "007", "7"]
+PRODUCTS = ["moon_tips"] * 6 + ["MOON_Tips", "Quiz", "quiz", "quiz ", "ЗВЁЗДЫ", "звёзды"]
+PRODUCTS += ["007", "7"]
 ODD_PRODUCTS = ["", None, "###TEMP###", "###temp### ", 'a;"b" <&>', "two\nlines", "null", "😀"]
 SOURCES = ["adlorvix"] * 5 + ["ADLORVIX", "banqueli", "Banqueli", "mobrukia ", "Ñet", "ñet"]
 ODD_SOURCES = ["", " ", "\t", " \r\n", "\xa0", "unknown", "null", None, 'x;"y"\n', "z" * 2100]
@@ -68,7 +69,8 @@ def awkward_rows(seed: int = 11) -> dict[str, list[tuple]]:
     ids = [HOT_ID, -5, 0, *range(1, 220)]
     edges = [
         *map(at, ["2015-10-25 23:59:59.999999", "2015-10-26", "2015-10-19", "2015-09-21"]),
-        *map(at, ["2015-10-29", "2015-11-03 08:00", "2015-09-28", "2015-01-19", "2015-01-18 23:59"]),
+        *map(at, ["2015-10-29", "2015-11-03 08:00", "2015-09-28"]),
+        *map(at, ["2015-01-19", "2015-01-18 23:59"]),
         # Times that do not exist, or exist twice, in New York.
         *map(at, ["2015-03-08 02:30", "2015-11-01 01:30"]),
     ]
@@ -89,7 +91,8 @@ def awkward_rows(seed: int = 11) -> dict[str, list[tuple]]:
     def signup(request: int | None) -> tuple:
         product = rarely(draw.choice(PRODUCTS), *ODD_PRODUCTS, chance=0.2)
         start = rarely(moment(), None, at("2013-12-31"))
-        return request, product, start, rarely(draw.randrange(3), -1, None, chance=0.1), arrival(start)
+        status = rarely(draw.randrange(3), -1, None, chance=0.1)
+        return request, product, start, status, arrival(start)
 
     def attempt(number: int, request: int | None) -> tuple:
         time = rarely(moment(), None, None, at("2013-12-01"), at("2017-01-02"), chance=0.01)

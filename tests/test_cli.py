@@ -29,12 +29,13 @@ def test_every_job_has_help(capsys):
 
 
 def test_options_are_typed_and_the_nearest_wins():
+    own = {"price": 2.2, "sources": "net", "fill": False, "namespace": "billing"}
     config = {
         "data": "everything",
         "as_of": date(2015, 1, 1),
         "price": 1.1,
         "places": 3,
-        "daily_report_legacy": {"price": 2.2, "sources": "net", "fill": False, "namespace": "billing"},
+        "daily_report_legacy": own,
     }
     data, options = resolve("daily_report_legacy", config, {"as_of": "today", "grain": "week"})
     assert data == Namespace("billing")

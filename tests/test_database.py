@@ -5,8 +5,8 @@ from datetime import datetime
 
 import duckdb
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from cohortloom.operators.report import report_schema
 from cohortloom.plans import exports, exports_sql, matrices, matrices_sql
@@ -54,7 +54,8 @@ def test_every_row_is_in_exactly_one_range(values):
     conditions = range_conditions("x", min(values, default=None), max(values, default=None), 4)
     matches = " + ".join(f"(({condition}) IS TRUE)::INT" for condition in conditions)
     for value in [*values, None]:
-        assert duckdb.execute(f"SELECT {matches} FROM (SELECT ? AS x)", [value]).fetchall() == [(1,)]
+        result = duckdb.execute(f"SELECT {matches} FROM (SELECT ? AS x)", [value])
+        assert result.fetchall() == [(1,)]
 
 
 def test_a_snapshot_equals_its_source_and_a_rerun_replaces_it(spark, database, awkward, tmp_path):

@@ -36,7 +36,7 @@ def texts(spark):
 
 def records(folder, delimiter: str = ";") -> list[list[list[str]]]:
     """Each file of an export as a standard CSV parser sees it."""
-    contents = (io.StringIO(content.decode(), newline="") for content in data_files(folder).values())
+    contents = (io.StringIO(raw.decode(), newline="") for raw in data_files(folder).values())
     return [list(csv.reader(content, delimiter=delimiter)) for content in contents]
 
 
@@ -171,4 +171,5 @@ def test_archive_lines_are_typed_or_quarantined(spark, tmp_path):
         (' "a ', None, *values),
         ("é", None, *values),
     ]
-    assert dict(rows_of(spark.read.parquet(f"{tmp_path}/out/quarantine"), "line", "fault")) == broken
+    quarantine = spark.read.parquet(f"{tmp_path}/out/quarantine")
+    assert dict(rows_of(quarantine, "line", "fault")) == broken

@@ -1,5 +1,6 @@
 """The models score the right rows, reach their accuracy on held-out weeks, and cannot peek."""
 
+from collections import defaultdict
 from datetime import date, timedelta
 
 import numpy as np
@@ -131,12 +132,11 @@ def test_forecast_is_close(spark, sample):
 
 
 def with_outcomes_reversed(folder, since) -> str:
-    """The awkward extract, with every attempt from `since` on turned from success to failure."""
+    """The awkward extract, with successes and failures swapped from `since` on."""
     rows = awkward_rows()
-    rows["payments"] = [
-        (number, request, time, (1 if status == 2 else 2) if time and time >= since else status, seen)
-        for number, request, time, status, seen in rows["payments"]
-    ]
+    for place, (number, request, time, status, arrival) in enumerate(rows["payments"]):
+        if time and time >= since:
+            rows["payments"][place] = (number, request, time, 1 if status == 2 else 2, arrival)
     return write_extract(folder, **rows)
 
 
@@ -148,7 +148,9 @@ def with_outcomes_reversed(folder, since) -> str:
     ],
     ids=["lapse", "forecast"],
 )
-def test_the_future_changes_no_prediction(spark, awkward, tmp_path, job, outcome, prediction, statement):
+def test_the_future_changes_no_prediction(
+    spark, awkward, tmp_path, job, outcome, prediction, statement
+):
     result = JOBS[job](spark, awkward).toArrow()
     assert_same(result.drop_columns(prediction), run_sql(statement, awkward))
     changed = JOBS[job](spark, with_outcomes_reversed(tmp_path, CUTOFF)).toArrow()
@@ -231,7 +233,7 @@ def test_every_deal_is_ranked_once(spark, awkward):
 def test_each_kind_of_fake_traffic_is_found_and_named(spark, tmp_path):
     planted = dict(enumerate(anomalies.SIGNALS))
     start = at("2015-06-01")
-    tables = {name: [] for name in ("subscriptions", "payments", "signup_transactions", "entrances")}
+    tables = defaultdict(list)
     for deal in range(30):
         fault = planted.get(deal)
         visits = range(1000 * deal, 1000 * deal + 400)

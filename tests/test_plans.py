@@ -5,24 +5,27 @@ import re
 import pytest
 
 from cohortloom.jobs import JOBS
+from cohortloom.models import states
+from cohortloom.operators import skew
 from cohortloom.operators.report import cohort_report
 from cohortloom.plans import billing, matrices, retention, series, traffic
 from cohortloom.settings import AS_OF
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "Python", "Pandas")
 
-# These jobs write nothing, so the plan of their result is all that they do.
+# Jobs that write no output, so that the plan of their result shows their joins and windows.
+MODULES = (matrices, series, retention, traffic, billing, states)
 PLANNED = [
-    *(name for module in (matrices, series, retention, traffic, billing) for name in module.__all__),
+    *(name for module in MODULES for name in module.__all__),
     "split_source_revenue",
     "cohort_revenue_projection",
     "revenue_concentration",
-    "payer_state_projection",
 ]
 
 
 @pytest.fixture(autouse=True)
-def as_if_large(configure):
+def as_if_large(configure, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1_000)
 
@@ -52,4 +55,5 @@ def test_filters_and_column_choice_reach_the_scans(spark, awkward):
 def test_the_sorted_report_shuffles_its_cells_once_and_its_added_rows_never(spark, awkward, legacy):
     matrix = matrices.weekly_matrix_by_product(spark, awkward)
     plan = plan_of(cohort_report(matrix, AS_OF, ordered=True, legacy=legacy))
-    assert re.findall(r"Generate|Exchange \w+ing", plan) == ["Generate", "Exchange rangepartitioning"]
+    steps = re.findall(r"Generate|Exchange \w+", plan)
+    assert steps == ["Generate", "Exchange rangepartitioning"]

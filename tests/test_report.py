@@ -64,7 +64,7 @@ f 4 old   7 7,7,7,7/10,20,30,40  -
 f 5 old   7 7,7,7,7/10,20,30,40  -
 """
 
-MILESTONES = [f"{total}RT{age}" for total in ("payments", "possiblePayments") for age in range(1, 5)]
+MILESTONES = [f"{kind}RT{age}" for kind in ("payments", "possiblePayments") for age in range(1, 5)]
 
 
 def matrix_of(spark, series: dict, size: int = 10, grain: Grain = Grain.WEEK):

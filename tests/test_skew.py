@@ -85,10 +85,11 @@ def test_timeline_equals_a_plain_window(events, look, direction):
 
 def test_exact_percentiles_equal_those_of_sorted_lists(spark):
     draw = random.Random(3)
-    groups = {
-        size: [draw.choice([None, 7, draw.randrange(-BAND_WIDTH, 9 * BAND_WIDTH)]) for _ in range(size)]
-        for size in (1, 2, 3, 10, 15, 30, 500)
-    }
+
+    def any_value() -> int | None:
+        return draw.choice([None, 7, draw.randrange(-BAND_WIDTH, 9 * BAND_WIDTH)])
+
+    groups = {size: [any_value() for _ in range(size)] for size in (1, 2, 3, 10, 15, 30, 500)}
     groups |= {0: [None, None], -1: [BAND_WIDTH * step for step in range(10)]}
     pairs = [(group, value) for group, values in groups.items() for value in values]
     percents = {"p1": 1, "p50": 50, "p90": 90, "p100": 100}

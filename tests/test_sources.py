@@ -44,7 +44,8 @@ def test_tables_of_a_catalog_namespace(spark, awkward):
     spark.sql("CREATE SCHEMA billing")
     for table in ("subscriptions", "payments", "calendar_days"):
         spark.catalog.createTable(f"billing.{table}", f"{awkward}/{table}.parquet")
-    assert_same(*(weekly_matrix_by_product(spark, data) for data in (Namespace("billing"), awkward)))
+    from_catalog = weekly_matrix_by_product(spark, Namespace("billing"))
+    assert_same(from_catalog, weekly_matrix_by_product(spark, awkward))
 
 
 def test_an_output_never_replaces_a_folder_with_other_content(spark, tmp_path):

@@ -47,7 +47,7 @@ def test_a_folder_with_another_layout_is_not_taken_for_a_table(spark, awkward):
         refresh_cohort_sizes(spark, awkward, size_table=f"{awkward}/stored_cohort_sizes.parquet")
 
 
-def test_a_commit_that_stops_among_the_partitions_is_finished_on_opening(spark, tmp_path, monkeypatch):
+def test_a_commit_that_stops_halfway_is_finished_on_opening(spark, tmp_path, monkeypatch):
     def rows(*values):
         return spark.createDataFrame(values, "key int, value string, week date")
 
