@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import day_bucket, week_bucket, youngest_cohort_aged
@@ -86,20 +86,22 @@ def funnel_scores(rates: DataFrame) -> DataFrame:
     a small difference, nor a small one for bad luck. Medians keep outliers out of the yardstick.
     """
     hits, trials = F.col("hits"), F.col("trials")
-    measured = rates.withColumns(
-        {
-            "rate": F.try_divide(hits, trials),
-            "angle": F.when(trials > 0, F.asin(F.sqrt((hits + 3 / 8) / (trials + 3 / 4)))),
-            "noise": 1 / (4 * trials + 2),
-        }
-    )
-    signal = Window.partitionBy("signal")
-    centred = measured.withColumn("offset", F.col("angle") - F.median("angle").over(signal))
-    offset, noise = F.col("offset"), F.col("noise")
-    excess = offset * offset / MEDIAN_SQUARED_NORMAL - noise
-    spread = F.greatest(F.median(excess).over(signal), F.lit(0.0))
-    z = F.coalesce(offset / F.sqrt(noise + spread), F.lit(0.0))
-    return centred.withColumn("z", z).drop("angle", "noise", "offset")
+    measures = {
+        "rate": F.try_divide(hits, trials),
+        "angle": F.when(trials > 0, F.asin(F.sqrt((hits + 3 / 8) / (trials + 3 / 4)))),
+        "noise": 1 / (4 * trials + 2),
+    }
+    centred = _with_median(materialize(rates.withColumns(measures)), F.col("angle"), "centre")
+    offset, noise = F.col("angle") - F.col("centre"), F.col("noise")
+    scaled = _with_median(centred, offset * offset / MEDIAN_SQUARED_NORMAL - noise, "spread")
+    z = offset / F.sqrt(noise + F.greatest("spread", F.lit(0.0)))
+    return scaled.select(*rates.columns, "rate", F.coalesce(z, F.lit(0.0)).alias("z"))
+
+
+def _with_median(rows: DataFrame, value: Column, name: str) -> DataFrame:
+    medians = rows.groupBy("signal").agg(F.percentile_approx(value, 0.5).alias(name))
+    # One row for each of the few signals.
+    return rows.join(F.broadcast(medians), "signal")
 
 
 def _deal_counts(tables: Tables, as_of: date) -> DataFrame:

@@ -20,6 +20,11 @@ from cohortloom.sources.schemas import named, require_columns
 from cohortloom.sources.workspace import materialize
 
 
+def milestone_columns(ages: Sequence[int] = MILESTONE_AGES) -> list[str]:
+    """The payments and then the possible payments at each milestone age."""
+    return [f"{total}RT{age}" for total in ("payments", "possiblePayments") for age in ages]
+
+
 def derived_columns(ages: Sequence[int] = MILESTONE_AGES) -> list[str]:
     """The columns that the report puts after those of its matrix, in order."""
     return [
@@ -27,8 +32,7 @@ def derived_columns(ages: Sequence[int] = MILESTONE_AGES) -> list[str]:
         "rps",
         "paymentsRT",
         "possiblePaymentsRT",
-        *(f"paymentsRT{age}" for age in ages),
-        *(f"possiblePaymentsRT{age}" for age in ages),
+        *milestone_columns(ages),
         "revenueRT",
         "rpsRT",
         "notes",

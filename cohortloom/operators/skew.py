@@ -9,7 +9,7 @@ from cohortloom.sources.workspace import materialize
 
 # The most that is ever marked for broadcast: bytes of a table, or distinct keys.
 BROADCAST_BYTES = 10 * 1024 * 1024
-BROADCAST_KEYS = 2_000_000
+BROADCAST_KEYS = 1_000_000
 
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7

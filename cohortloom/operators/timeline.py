@@ -82,7 +82,7 @@ class Timeline:
         carry = F.struct(*(value.alias(name) for name, value in from_other_slices.items()))
         carried = summaries.select(self.key, SLICE, carry.alias("_carry"))
 
-        # Each cut and each hot key adds one slice, so the broadcast holds some thousand rows.
+        # One row per cut and hot key at most, and both of these numbers have a fixed upper bound.
         joined = looked.join(F.broadcast(carried), [self.key, SLICE], "left")
         completed = {
             **{name: F.coalesce(name, f"_carry.{name}") for name in nearest},
@@ -93,8 +93,9 @@ class Timeline:
     def _draw_cuts(self, rows: DataFrame) -> tuple[int, Column]:
         """The positions of randomly drawn events of hot keys: their number, and a sorted array."""
         positions = rows.filter(self._is_hot).select(self.key, *self.order)
-        fraction = min(1.0, pieces_per_hot_key(rows) / sum(self.hot.values()))
-        sample = positions.sample(fraction, seed=SAMPLE_SEED)
+        wanted = pieces_per_hot_key(rows)
+        fraction = min(1.0, wanted / sum(self.hot.values()))
+        sample = positions.sample(fraction, seed=SAMPLE_SEED).limit(2 * wanted)
         count, as_json = sample.agg(F.count("*"), F.to_json(F.collect_list(self._position))).first()
         # The cuts become a constant of the plan, so every task and every retry sees the same ones.
         return count, F.sort_array(F.from_json(F.lit(as_json), ArrayType(positions.schema)))

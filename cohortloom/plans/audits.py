@@ -1,20 +1,22 @@
 """Accounting for the input: which rows the reports ignore, and why."""
 
 from datetime import date
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import fold_key, is_success
-from cohortloom.functions.measures import sum_where
+from cohortloom.functions.measures import revenue, sum_where
 from cohortloom.functions.periods import current_week_start, day_bucket
 from cohortloom.operators.attribution import deals, join_deals, join_visits
 from cohortloom.operators.calendar import join_calendar
-from cohortloom.operators.filters import is_listed
-from cohortloom.operators.members import COHORT
-from cohortloom.operators.skew import broadcast_if_small, hot_keys, salted_join
+from cohortloom.operators.charges import count_payments, period_successes
+from cohortloom.operators.filters import exclude_open_week, is_listed
+from cohortloom.operators.members import COHORT, count_members
+from cohortloom.operators.skew import broadcast_if_small, hot_keys, keep_keys, salted_join
 from cohortloom.plans.inputs import members_of
-from cohortloom.settings import AS_OF, INVALID_STATUS, PLACEHOLDER_PRODUCTS
+from cohortloom.settings import AS_OF, INVALID_STATUS, PLACEHOLDER_PRODUCTS, PRICE
 from cohortloom.sources.files import save_table
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import materialize, output_folder
@@ -24,6 +26,7 @@ __all__ = [
     "payment_reconciliation",
     "attribution_coverage",
     "source_mismatch",
+    "multiply_counted_subscriptions",
 ]
 
 
@@ -129,6 +132,26 @@ def source_mismatch(spark: SparkSession, data: Location) -> DataFrame:
     )
 
 
+def multiply_counted_subscriptions(
+    spark: SparkSession, data: Location, *, as_of: date = AS_OF, price: Decimal = PRICE
+) -> DataFrame:
+    """The paying subscription ids that are in several cohorts, and the revenue that this invents.
+
+    Payments carry no product or start, so the weekly report counts them in full for every cohort
+    of their id. Its revenue exceeds the money that came in by the sum of `excess_revenue`.
+    """
+    tables = Tables(spark, data)
+    members = exclude_open_week(members_of(tables), "cohort", as_of)
+    repeated = materialize(count_members(members, ["request_id2"], "cohorts").filter("cohorts > 1"))
+    theirs = period_successes(keep_keys(tables.payments, repeated, "request_id2"), tables.calendar)
+    paid = count_payments(exclude_open_week(theirs, "payWeek", as_of))
+    return (
+        repeated.join(paid, "request_id2")
+        .withColumn("excess_payments", (F.col("cohorts") - 1) * F.col("payments"))
+        .withColumn("excess_revenue", revenue("excess_payments", price))
+    )
+
+
 def _signup_reasons(tables: Tables) -> DataFrame:
     """Every sign-up row with its `cohort` and the first `reason`, if any, why it is no member."""
     reason = (

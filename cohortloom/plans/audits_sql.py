@@ -61,3 +61,10 @@ WITH pairs AS (
 SELECT *, declared_source = tracked_source AS agrees,
     signups / sum(signups) OVER (PARTITION BY tracked_source) AS share
 FROM pairs"""
+
+MULTIPLY_COUNTED_SUBSCRIPTIONS = f"""{DEFINITIONS}
+SELECT request_id2, count(DISTINCT (product, cohort)) AS cohorts, count(DISTINCT id) AS payments,
+    count(*) - count(DISTINCT id) AS excess_payments,
+    (2.4 * excess_payments)::DOUBLE AS excess_revenue
+FROM members JOIN reported USING (request_id2) WHERE cohort <> {OPEN_WEEK}
+GROUP BY request_id2 HAVING cohorts > 1"""

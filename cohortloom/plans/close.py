@@ -10,8 +10,7 @@ from cohortloom.operators.checks import filled_stretches, paid_before_cohort
 from cohortloom.operators.filters import exclude_open_week
 from cohortloom.operators.matrix import cohort_matrix
 from cohortloom.operators.report import cohort_report
-from cohortloom.plans.inputs import members_of
-from cohortloom.plans.matrices import reported_paid_weeks
+from cohortloom.plans.inputs import members_of, reported_paid_weeks
 from cohortloom.plans.sizes import REFRESH_START, refresh_cohort_sizes
 from cohortloom.settings import AS_OF, PRICE
 from cohortloom.sources.delimited import DELIMITER, read_delimited, write_delimited

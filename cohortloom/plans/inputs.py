@@ -14,14 +14,16 @@ from cohortloom.operators.attribution import (
     reached_deals,
     tracked_sources,
 )
-from cohortloom.operators.charges import count_payments, period_attempts
+from cohortloom.operators.charges import count_payments, paid_periods, period_attempts
 from cohortloom.operators.filters import (
+    exclude_open_week,
     filter_products,
     filter_sources,
     paid_before,
     subscribed_since,
     successful_payments,
 )
+from cohortloom.operators.matrix import payments_per_cell
 from cohortloom.operators.members import MEMBER, cohort_members, cohort_signups
 from cohortloom.sources.tables import Tables
 
@@ -87,3 +89,14 @@ def closed_tried_weeks(tables: Tables, as_of: date) -> DataFrame:
     """One row per subscription id and complete week with an attempt, and if any `succeeded`."""
     weeks = closed_attempts(tables, as_of).groupBy("request_id2", "payWeek")
     return weeks.agg(F.bool_or(is_success()).alias("succeeded"))
+
+
+def reported_paid_weeks(tables: Tables, as_of: date) -> DataFrame:
+    """Each subscription id's `payments` per week, for every week but the open one."""
+    return exclude_open_week(paid_periods(tables.payments, tables.calendar), "payWeek", as_of)
+
+
+def weekly_cells(tables: Tables, members: DataFrame, as_of: date) -> DataFrame:
+    """The cells of the weekly matrix of `members` with their payments, but no sizes."""
+    reported = exclude_open_week(members, "cohort", as_of)
+    return payments_per_cell(reported, reported_paid_weeks(tables, as_of))

@@ -9,7 +9,6 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from cohortloom.functions.measures import revenue_per_subscriber, sum_where
 from cohortloom.functions.periods import (
@@ -97,7 +96,7 @@ def report_history_backfill(
     all. Other run dates stay untouched.
     """
     folder = output_folder(spark, output, "report-history")
-    table = PartitionedTable(spark, folder, StructType.fromDDL(HISTORY_SCHEMA), "run_date")
+    table = PartitionedTable(spark, folder, HISTORY_SCHEMA, "run_date")
     days = (first_run + timedelta(days=day) for day in range((last_run - first_run).days + 1))
     wanted = {day for day in days if day == current_week_start(day)}
     runs = sorted(wanted if replace else wanted - table.partitions())

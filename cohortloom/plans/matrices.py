@@ -10,14 +10,9 @@ from cohortloom.functions.periods import Grain
 from cohortloom.operators.attribution import Attribution
 from cohortloom.operators.charges import paid_periods
 from cohortloom.operators.filters import exclude_open_week, paid_since
-from cohortloom.operators.matrix import (
-    cohort_matrix,
-    join_cohort_sizes,
-    matrix_measures,
-    payments_per_cell,
-)
+from cohortloom.operators.matrix import cohort_matrix, join_cohort_sizes, matrix_measures
 from cohortloom.operators.skew import keep_keys
-from cohortloom.plans.inputs import calendar_for, members_of
+from cohortloom.plans.inputs import calendar_for, members_of, reported_paid_weeks, weekly_cells
 from cohortloom.settings import AS_OF, DAILY_PRODUCTS, DAILY_SOURCES
 from cohortloom.sources.schemas import INPUT_SCHEMAS, conform
 from cohortloom.sources.tables import Location, Tables
@@ -140,14 +135,3 @@ def source_matrix_stored_sizes(
     sized = join_cohort_sizes(cells, tables.stored_sizes)
     inflated = sized.withColumn("legacyPayments", F.col("payments") * F.col("size_rows"))
     return matrix_measures(inflated.drop("size_rows"))
-
-
-def reported_paid_weeks(tables: Tables, as_of: date) -> DataFrame:
-    """Each subscription id's `payments` per week, for every week but the open one."""
-    return exclude_open_week(paid_periods(tables.payments, tables.calendar), "payWeek", as_of)
-
-
-def weekly_cells(tables: Tables, members: DataFrame, as_of: date) -> DataFrame:
-    """The cells of the weekly matrix of `members` with their payments, but no sizes."""
-    reported = exclude_open_week(members, "cohort", as_of)
-    return payments_per_cell(reported, reported_paid_weeks(tables, as_of))

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.measures import sum_where
@@ -12,11 +12,13 @@ from cohortloom.operators.checks import filled_stretches, paid_before_cohort, pr
 from cohortloom.operators.filters import exclude_open_week
 from cohortloom.operators.matrix import CELL, join_payments
 from cohortloom.operators.members import SERIES, count_members
+from cohortloom.operators.report import cohort_report, milestone_columns
 from cohortloom.operators.running import milestone_rates
-from cohortloom.plans.inputs import deals_reached, members_of
-from cohortloom.plans.matrices import reported_paid_weeks, weekly_cells, weekly_matrix_by_source
+from cohortloom.plans.inputs import deals_reached, members_of, reported_paid_weeks, weekly_cells
+from cohortloom.plans.matrices import weekly_matrix_by_product, weekly_matrix_by_source
 from cohortloom.settings import AFFILIATE, AS_OF, WEBMASTER
 from cohortloom.sources.tables import Location, Tables
+from cohortloom.sources.workspace import materialize
 
 __all__ = [
     "milestone_payment_rates",
@@ -25,8 +27,11 @@ __all__ = [
     "stalled_series",
     "mixed_channel_cells",
     "unreported_cohorts",
+    "legacy_report_differences",
 ]
 
+SIDES = ("legacy", "corrected")
+
 
 def milestone_payment_rates(
     spark: SparkSession, data: Location, *, as_of: date = AS_OF
@@ -98,6 +103,33 @@ def unreported_cohorts(spark: SparkSession, data: Location, *, as_of: date = AS_
     return missed.select(*SERIES, "members", reason.alias("reason"), "first_paid_week")
 
 
+def legacy_report_differences(
+    spark: SparkSession, data: Location, *, as_of: date = AS_OF
+) -> DataFrame:
+    """Every figure of the weekly report that changes when the legacy switch is turned off.
+
+    One row per cell and milestone column that differs. A row that only one of the two reports has
+    is listed as the figure 'row', with 1 on its side and 0 on the other.
+    """
+    matrix = materialize(weekly_matrix_by_product(spark, data, as_of=as_of))
+
+    def figures(side: str) -> DataFrame:
+        report = cohort_report(matrix, as_of, legacy=side == "legacy")
+        values = F.struct(F.lit(1).cast("long").alias("row"), *milestone_columns())
+        return report.select(*CELL, values.alias(side))
+
+    def compared(figure: str) -> Column:
+        sides = (F.coalesce(F.col(side)[figure], F.lit(0)).alias(side) for side in SIDES)
+        return F.struct(F.lit(figure).alias("figure"), *sides)
+
+    legacy, corrected = map(figures, SIDES)
+    is_in_both = F.col("legacy").isNotNull() & F.col("corrected").isNotNull()
+    milestones = F.array(*map(compared, milestone_columns()))
+    listed = F.when(is_in_both, milestones).otherwise(F.array(compared("row")))
+    pairs = legacy.join(corrected, CELL, "full").select(*CELL, F.inline(listed))
+    return pairs.filter(F.col("legacy") != F.col("corrected")).drop("source")
+
+
 def _cells_by_source(spark: SparkSession, data: Location, as_of: date) -> DataFrame:
     tables = Tables(spark, data)
     return weekly_cells(tables, members_of(tables, Attribution.DECLARED), as_of)

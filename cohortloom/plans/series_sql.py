@@ -2,6 +2,7 @@
 
 from cohortloom.plans.inputs_sql import DEFINITIONS, HORIZON, OPEN_WEEK
 from cohortloom.plans.matrices_sql import WEEKLY_MATRIX_BY_SOURCE
+from cohortloom.plans.reports_sql import WEEKLY_REPORT_EXPORT, WEEKLY_REPORT_LEGACY
 
 _CELLS = f"WITH cells AS ({WEEKLY_MATRIX_BY_SOURCE})"
 
@@ -49,3 +50,15 @@ SELECT product, source, cohort, count(DISTINCT request_id2) AS members,
     if(count(id) = 0, 'never_paid', 'no_first_week') AS reason, min(payWeek) AS first_paid_week
 FROM source_members LEFT JOIN reported USING (request_id2) WHERE cohort <> {OPEN_WEEK}
 GROUP BY product, source, cohort HAVING count(*) FILTER (payWeek = cohort) = 0"""
+
+LEGACY_REPORT_DIFFERENCES = f"""
+WITH reports AS (
+    SELECT true AS is_legacy, 1 AS "row", * FROM ({WEEKLY_REPORT_LEGACY})
+    UNION ALL
+    SELECT false, 1, * FROM ({WEEKLY_REPORT_EXPORT})
+),
+figures AS (UNPIVOT reports ON COLUMNS('^row$|RT[1-4]$') INTO NAME figure VALUE amount)
+SELECT product, cohort, payWeek, figure, sum(if(is_legacy, amount, 0))::BIGINT AS legacy,
+    sum(if(is_legacy, 0, amount))::BIGINT AS corrected
+FROM figures GROUP BY product, cohort, payWeek, figure
+HAVING legacy <> corrected AND (count(*) = 2 OR figure = 'row')"""

@@ -45,15 +45,13 @@ def refresh_cohort_sizes(
     tables = Tables(spark, data)
     # From a mid-week start only part of that cohort would be counted.
     first_cohort = current_week_start(start)
-    rows = cohort_sizes(members_of(tables, subscribed_from=first_cohort))
+    counted = cohort_sizes(members_of(tables, subscribed_from=first_cohort))
     folder = output_folder(spark, size_table, "cohort-sizes")
-    table = PartitionedTable(spark, folder, rows.schema, "cohort")
-    present = table.partitions()
-    if table.progress is None and not present:
-        is_older = F.col("cohort").isNull() | (F.col("cohort") < first_cohort)
-        rows = tables.stored_sizes.filter(is_older).unionByName(rows)
-    outdated = {cohort for cohort in present if cohort >= first_cohort}
-    table.commit(rows, {"refreshed_from": first_cohort.isoformat()}, replacing=outdated)
+    table = PartitionedTable(spark, folder, counted.schema, "cohort")
+    if table.progress is None and not table.partitions():
+        table.commit(tables.stored_sizes, {"refreshed_from": None})
+    outdated = {cohort for cohort in table.partitions() if cohort >= first_cohort}
+    table.commit(counted, {"refreshed_from": first_cohort.isoformat()}, replacing=outdated)
     return table.read()
 
 

@@ -14,8 +14,8 @@ from cohortloom.operators.filters import exclude_open_week, paid_since
 from cohortloom.operators.matrix import CELL, join_payments
 from cohortloom.operators.members import MEMBER, counted_signups
 from cohortloom.plans.exports import read_query
-from cohortloom.plans.inputs import members_of
-from cohortloom.plans.matrices import reported_paid_weeks, weekly_matrix_by_product
+from cohortloom.plans.inputs import members_of, reported_paid_weeks
+from cohortloom.plans.matrices import weekly_matrix_by_product
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
 

@@ -12,6 +12,8 @@ SESSION_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Spark removes a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A job generates more than the default 100 classes, and a stream needs them again every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression costs more than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

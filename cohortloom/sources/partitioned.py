@@ -26,10 +26,12 @@ class PartitionedTable:
     finishes a commit that was stopped. There must be one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schema: StructType, partition_by: str):
+    def __init__(
+        self, spark: SparkSession, folder: str, schema: StructType | str, partition_by: str
+    ):
         self.spark = spark
         self.folder = folder
-        self.schema = schema
+        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._staged = f"{folder}/_commit/rows"
         self._note = f"{folder}/_commit/note.json"

@@ -11,13 +11,8 @@ from cohortloom.functions.periods import day_bucket, hour_bucket, week_bucket
 from cohortloom.settings import PRICE
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import output_folder
-from cohortloom.streaming.runner import (
-    FILES_PER_BATCH,
-    BatchLog,
-    StreamTable,
-    first_deliveries,
-    run_batches,
-)
+from cohortloom.streaming.runner import FILES_PER_BATCH, first_deliveries, run_batches
+from cohortloom.streaming.sinks import BatchLog, StreamTable
 
 __all__ = ["stream_payment_landing", "stream_hourly_charge_health"]
 
@@ -80,7 +75,7 @@ def stream_hourly_charge_health(
 ) -> DataFrame:
     """Keep charge success per clock hour of the attempt, with an alarm when nearly all fail."""
     folder = output_folder(spark, output, "stream-health")
-    table = StreamTable(spark, folder, "hourly_health", HEALTH_SCHEMA, "month")
+    table = StreamTable(spark, folder, "hourly_health", HEALTH_SCHEMA, "month", price=price)
     feed = Tables(spark, data).stream("payments", files_per_batch)
     timed = feed.filter(F.col("payment_date").isNotNull()).select(
         "id", hour_bucket("payment_date").alias("hour_start"), is_success().alias("succeeded")

@@ -1,14 +1,12 @@
-"""Running a stream batch by batch into partitioned tables, each row and batch exactly once."""
+"""Running a stream batch by batch, and telling new rows from redelivered ones."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from cohortloom.sources.files import read_note, read_table, replacing_writer
-from cohortloom.sources.partitioned import PartitionedTable
+from cohortloom.sources.files import read_table, replacing_writer
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
@@ -59,54 +57,6 @@ def run_batches(
         query.stop()
 
 
-class StreamTable(PartitionedTable):
-    """The table `name` under a streaming job's `folder`; it knows which batch it last took."""
-
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: str, partition_by: str):
-        super().__init__(spark, f"{folder}/{name}", StructType.fromDDL(schema), partition_by)
-        if self.progress and not read_note(spark, f"{folder}/checkpoint/metadata"):
-            raise RuntimeError(f"{self.folder} has lost its checkpoint; use a new folder.")
-
-    def upsert_batch(
-        self, number: int, rows: DataFrame, key: Sequence[str], withdrawn: DataFrame | None = None
-    ) -> None:
-        """`upsert` the changes of batch `number`, unless the table has them from before a stop."""
-        progress = self.progress
-        if progress is None or progress["batch"] < number:
-            self.upsert(rows, key, {"batch": number}, withdrawn)
-
-    def plus_stored(self, increments: DataFrame, key: Sequence[str]) -> DataFrame:
-        """The counts in `increments`, one row per `key`, with those in the table added to them."""
-        if not self.partitions():
-            return increments
-        counts = [name for name in increments.columns if name not in key]
-        stored = self.read().select(*key, F.struct(*counts).alias("_stored"))
-        sums = {name: F.col(name) + F.coalesce(f"_stored.{name}", F.lit(0)) for name in counts}
-        return increments.join(stored, list(key), "left").withColumns(sums).drop("_stored")
-
-
-class BatchLog:
-    """A table that only grows. Each batch has its own partitions; a replay replaces them."""
-
-    def __init__(
-        self, spark: SparkSession, folder: str, schema: StructType, partition_by: Sequence[str] = ()
-    ):
-        self.spark = spark
-        self.folder = folder
-        self.schema = schema
-        self.partition_by = list(partition_by)
-
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Store `rows` as those of batch `number`."""
-        numbered = rows.hint("rebalance", *self.partition_by).withColumn("batch", F.lit(number))
-        writer = numbered.write.partitionBy(*self.partition_by, "batch").mode("overwrite")
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.folder)
-
-    def read(self) -> DataFrame:
-        """The rows of all batches so far."""
-        return read_table(self.spark, self.folder, self.schema)
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so these need last only that long."""

@@ -5,15 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.periods import hours, midnight, week_bucket
+from cohortloom.functions.periods import day_bucket, hours, midnight, week_bucket
 from cohortloom.operators.charges import dated_successes, successes_from
-from cohortloom.operators.filters import paid_before
+from cohortloom.operators.filters import with_known
 from cohortloom.operators.members import counted_signups
 from cohortloom.operators.skew import keep_keys
 from cohortloom.settings import AS_OF
+from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import cached, output_folder
-from cohortloom.streaming.runner import FILES_PER_BATCH, BatchLog, StreamTable, run_batches
+from cohortloom.streaming.runner import FILES_PER_BATCH, run_batches
+from cohortloom.streaming.sinks import BatchLog, StreamTable
 
 __all__ = ["stream_first_week_conversion", "stream_lapse_alerts"]
 
@@ -21,17 +23,8 @@ FIRST_WEEK_HOURS = 168
 LAPSE_HOURS = 336
 
 SIGNUP = ["request_id2", "product", "substartdate"]
-PAID_WEEK = ["request_id2", "week"]
-
-CONVERSIONS_SCHEMA = (
-    "request_id2 bigint, product string, substartdate timestamp_ntz, payments bigint, "
-    "first_paid_at timestamp_ntz, week date"
-)
-PAID_WEEKS_SCHEMA = "request_id2 bigint, first_at timestamp_ntz, last_at timestamp_ntz, week date"
-LAPSES_SCHEMA = (
-    "request_id2 bigint, last_paid_at timestamp_ntz, lapsed_at timestamp_ntz, "
-    "resumed_at timestamp_ntz, week date"
-)
+PAID_DAY = ["request_id2", "day"]
+LAPSE = ["request_id2", "last_paid_at"]
 
 
 def stream_first_week_conversion(
@@ -49,15 +42,16 @@ def stream_first_week_conversion(
     sign-ups that it brings or pays for, from the two weeks that each can reach into.
     """
     tables = Tables(spark, data)
-    signups = counted_signups(tables.stream("subscriptions", files_per_batch)).select(*SIGNUP)
-    successes = dated_successes(tables.stream("payments", files_per_batch))
-    successes = successes.withColumn("week", week_bucket("payment_date"))
-    feed = signups.dropna().withColumn("week", week_bucket("substartdate")).unionByName(
-        successes, allowMissingColumns=True
-    )
+    counted = counted_signups(tables.stream("subscriptions", files_per_batch))
+    signups = _with_week(with_known(counted, "substartdate").select(*SIGNUP), "substartdate")
+    charges = dated_successes(tables.stream("payments", files_per_batch))
+    successes = _with_week(charges, "payment_date")
+    feed = signups.unionByName(successes, allowMissingColumns=True)
+
     folder = output_folder(spark, output, "stream-conversion")
     log = BatchLog(spark, f"{folder}/successes", successes.schema, ["week"])
-    table = StreamTable(spark, folder, "conversions", CONVERSIONS_SCHEMA, "week")
+    schema = f"{signups.schema.toDDL()}, payments bigint, first_paid_at timestamp_ntz"
+    table = StreamTable(spark, folder, "conversions", schema, "week")
     week = timedelta(weeks=1)
 
     def match(rows: DataFrame, number: int) -> None:
@@ -89,40 +83,50 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Keep an alert for every two weeks that a paying subscription went without a success.
 
-    Time ends with the day `as_of`. A lapse is longer than a week, so only the first and last
-    success of each subscription and week can border one, and only those are stored. Each batch
-    derives the lapses of the subscriptions it touches anew, which lets a late payment withdraw,
-    shorten or split an alert.
+    Only the first and last success of a subscription's day can border a lapse, so only those are
+    stored. Each batch derives the lapses of the subscriptions it touches anew, which lets a late
+    payment withdraw, shorten or split an alert. Time ends with the day `as_of`; a run with another
+    day looks at all subscriptions once, since silence alone can make a lapse.
     """
     end = as_of + timedelta(days=1)
-    feed = paid_before(Tables(spark, data).stream("payments", files_per_batch), end)
-    paid_at = F.col("payment_date")
-    spans = dated_successes(feed).select(
+    successes = dated_successes(Tables(spark, data).stream("payments", files_per_batch))
+    spans = _with_week(successes, "payment_date").select(
         "request_id2",
-        paid_at.alias("first_at"),
-        paid_at.alias("last_at"),
-        week_bucket("payment_date").alias("week"),
+        day_bucket("payment_date").alias("day"),
+        "week",
+        F.col("payment_date").alias("first_at"),
+        F.col("payment_date").alias("last_at"),
     )
     folder = output_folder(spark, output, "stream-lapses")
-    paid_weeks = StreamTable(spark, folder, "paid_weeks", PAID_WEEKS_SCHEMA, "week")
-    alerts = StreamTable(spark, folder, "alerts", LAPSES_SCHEMA, "week")
+    paid_days = StreamTable(spark, folder, "paid_days", spans.schema, "week")
+    alerts = PartitionedTable(spark, f"{folder}/alerts", _lapses(spans, end).schema, "week")
+    clock = {"end": end.isoformat()}
+
+    def correct(stored_alerts: DataFrame, days: DataFrame) -> None:
+        with cached(_lapses(days, end)) as lapses:
+            raised, withdrawn = lapses.subtract(stored_alerts), stored_alerts.subtract(lapses)
+            alerts.upsert(raised, LAPSE, clock, withdrawn)
 
     def revise(rows: DataFrame, number: int) -> None:
         arrived = _widest(rows)
-        same_weeks = paid_weeks.read(paid_weeks.partitions_of(rows))
-        stored = same_weeks.join(arrived, PAID_WEEK, "left_semi")
-        paid_weeks.upsert_batch(number, _widest(stored.unionByName(arrived)), PAID_WEEK)
-
+        stored = paid_days.read(paid_days.partitions_of(rows)).join(arrived, PAID_DAY, "left_semi")
+        paid_days.upsert_batch(number, _widest(stored.unionByName(arrived)), PAID_DAY)
         ids = rows.select("request_id2").distinct()
-        with cached(_lapses(paid_weeks.read().join(ids, "request_id2", "left_semi"), end)) as now:
-            before = alerts.read().join(ids, "request_id2", "left_semi")
-            key = ["request_id2", "last_paid_at"]
-            alerts.upsert_batch(number, now.subtract(before), key, withdrawn=before.subtract(now))
+        correct(
+            alerts.read().join(ids, "request_id2", "left_semi"),
+            paid_days.read().join(ids, "request_id2", "left_semi"),
+        )
 
+    if alerts.progress not in (None, clock):
+        correct(alerts.read(), paid_days.read())
     run_batches(spans, folder, revise, interval)
     return alerts.read().drop("week")
 
 
+def _with_week(rows: DataFrame, timestamp: str) -> DataFrame:
+    return rows.withColumn("week", week_bucket(timestamp))
+
+
 def _first_week_payments(signups: DataFrame, successes: DataFrame) -> DataFrame:
     """The successes of a first week are those from its start on, less those from its end on."""
     start = F.col("substartdate")
@@ -141,14 +145,14 @@ def _first_week_payments(signups: DataFrame, successes: DataFrame) -> DataFrame:
 
 
 def _widest(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*PAID_WEEK).agg(
+    return spans.groupBy(*PAID_DAY, "week").agg(
         F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
     )
 
 
-def _lapses(paid_weeks: DataFrame, end: date) -> DataFrame:
-    resumed = F.lead("first_at").over(Window.partitionBy("request_id2").orderBy("week"))
-    gaps = paid_weeks.select(
+def _lapses(paid_days: DataFrame, end: date) -> DataFrame:
+    resumed = F.lead("first_at").over(Window.partitionBy("request_id2").orderBy("day"))
+    gaps = paid_days.filter(F.col("day") < end).select(
         "request_id2",
         F.col("last_at").alias("last_paid_at"),
         (F.col("last_at") + hours(LAPSE_HOURS)).alias("lapsed_at"),

@@ -1,6 +1,8 @@
 """The streaming jobs give their batch answers, whatever the batching and however they stop."""
 
 import random
+from datetime import date
+from decimal import Decimal
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -8,7 +10,8 @@ from pyspark.errors import StreamingQueryException
 from cohortloom.jobs import JOBS
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.streaming.charges import stream_hourly_charge_health, stream_payment_landing
-from cohortloom.streaming.runner import STATE_SETTINGS, BatchLog, StreamTable
+from cohortloom.streaming.runner import STATE_SETTINGS
+from cohortloom.streaming.sinks import BatchLog, StreamTable
 from cohortloom.streaming.subscribers import stream_lapse_alerts
 from tests.extracts import at, awkward_rows, deliver, write_extract
 from tests.support import assert_same, data_files, rows_of, run_sql, stop_at
@@ -76,6 +79,8 @@ def test_a_late_success_calls_off_the_alarm_and_touches_no_other_month(spark, tm
     health = stream_hourly_charge_health(spark, data, output=job)
     assert rows_of(health, "attempts", "alarm") == [(1, False), (20, False)]
     assert july and data_files(job / "hourly_health/month=2015-07-01") == july
+    with pytest.raises(ValueError, match="was built with"):
+        stream_hourly_charge_health(spark, data, output=job, price=Decimal(3))
 
 
 def test_late_payments_split_and_withdraw_lapses(spark, tmp_path):
@@ -91,6 +96,18 @@ def test_late_payments_split_and_withdraw_lapses(spark, tmp_path):
     assert lapses_after("09-15", "10-09") == []
 
 
+def test_lapses_begin_and_end_as_the_day_moves_on(spark, tmp_path):
+    deliver(tmp_path, "payments", [(1, 1, at("2015-10-01"), 2), (2, 1, at("2015-10-21"), 2)])
+
+    def resumptions_on(day: int) -> list[tuple]:
+        options = {"output": tmp_path / "job", "as_of": date(2015, 10, day)}
+        return rows_of(stream_lapse_alerts(spark, str(tmp_path), **options), "resumed_at")
+
+    assert resumptions_on(14) == []
+    assert resumptions_on(15) == [(None,)]
+    assert resumptions_on(21) == [(at("2015-10-21"),)]
+
+
 def test_a_table_without_its_checkpoint_is_refused(spark, tmp_path):
     table = (spark, str(tmp_path), "counts", "day date, count int", "day")
     StreamTable(*table).upsert_batch(0, spark.sql("SELECT current_date() day, 1 count"), ["day"])
