@@ -74,6 +74,9 @@ def _examples(history: DataFrame, weeks: int) -> DataFrame:
     Both are given relative to the `level`, the mean payers of the weeks up to the origin.
     """
     along = Window.partitionBy("product").orderBy("payWeek")
+    # The weeks before a product's first known payer are no evidence of its level.
+    has_begun = F.max("known_payers").over(along) > 0
+    history = history.withColumn("known_payers", F.when(has_begun, F.col("known_payers")))
     level = F.avg("known_payers").over(along.rowsBetween(1 - LEVEL_WEEKS, 0))
     earlier = F.avg("known_payers").over(along.rowsBetween(1 - 2 * LEVEL_WEEKS, -LEVEL_WEEKS))
     coming = F.collect_list(F.struct("payers", "known_payers")).over(along.rowsBetween(1, weeks))
@@ -81,7 +84,7 @@ def _examples(history: DataFrame, weeks: int) -> DataFrame:
         "product",
         F.col("payWeek").alias("origin"),
         "known_payers",
-        level.alias("level"),
+        F.coalesce(level, F.lit(0.0)).alias("level"),
         (level - earlier).alias("change"),
         coming.alias("coming"),
     )

@@ -64,14 +64,15 @@ def salted_join(
     """Join on `key`, spreading the `facts` of hot keys over many tasks.
 
     Only the `lookup` rows of hot keys are repeated, once per salt. A fact's salt is a hash of its
-    values, so a retried task sends it to the same place. `how` is inner, left, left_semi or
+    values and of the partition that it comes from: copies of one row are spread as well, and a
+    retried task sends every row to the same place again. `how` is inner, left, left_semi or
     left_anti. Pass `hot` where the hot keys are known or cheaper to find upstream.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
     salts = F.when(is_among(key, hot), pieces_per_hot_key(facts)).otherwise(1)
-    spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns), salts))
+    spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, _SALT], how).drop(_SALT)
 

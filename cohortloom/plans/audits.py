@@ -143,8 +143,9 @@ def multiply_counted_subscriptions(
     tables = Tables(spark, data)
     members = exclude_open_week(members_of(tables), "cohort", as_of)
     repeated = materialize(count_members(members, ["request_id2"], "cohorts").filter("cohorts > 1"))
-    theirs = period_successes(keep_keys(tables.payments, repeated, "request_id2"), tables.calendar)
-    paid = count_payments(exclude_open_week(theirs, "payWeek", as_of))
+    successes = period_successes(tables.payments, tables.calendar)
+    reported = exclude_open_week(successes, "payWeek", as_of).select("request_id2", "id")
+    paid = count_payments(keep_keys(reported, repeated, "request_id2"))
     return (
         repeated.join(paid, "request_id2")
         .withColumn("excess_payments", (F.col("cohorts") - 1) * F.col("payments"))

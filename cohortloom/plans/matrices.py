@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import Grain
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.charges import paid_periods
+from cohortloom.operators.charges import count_payments, period_successes
 from cohortloom.operators.filters import exclude_open_week, paid_since
 from cohortloom.operators.matrix import cohort_matrix, join_cohort_sizes, matrix_measures
 from cohortloom.operators.skew import keep_keys
@@ -61,18 +61,19 @@ def payment_matrix(
         subscribed_from=subscribed_from,
     )
     payments = paid_since(tables.payments, paid_from, grain)
-    if products is not None or sources is not None:
-        members = materialize(members)
-        payments = keep_keys(payments, members, "request_id2")
-    paid = paid_periods(payments, calendar_for(tables, grain), grain)
+    successes = period_successes(payments, calendar_for(tables, grain), grain)
     if grain is Grain.WEEK:
         members = exclude_open_week(members, "cohort", as_of)
-        paid = exclude_open_week(paid, "payWeek", as_of)
+        successes = exclude_open_week(successes, "payWeek", as_of)
+    if products is not None or sources is not None:
+        # A campaign is a small part of the business, so the other payments are dropped early.
+        members = materialize(members)
+        successes = keep_keys(successes, members, "request_id2")
     sizes = None
     if size_table is not None:
         stored = spark.read.parquet(size_table)
         sizes = conform(stored, INPUT_SCHEMAS["stored_cohort_sizes"], "The size table")
-    return cohort_matrix(members, paid, grain, sizes, legacy)
+    return cohort_matrix(members, count_payments(successes, "payWeek"), grain, sizes, legacy)
 
 
 def weekly_matrix_by_product(

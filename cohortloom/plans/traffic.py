@@ -6,7 +6,12 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cohortloom.functions.measures import exact_revenue, revenue, revenue_per_subscriber
+from cohortloom.functions.measures import (
+    exact_revenue,
+    revenue,
+    revenue_per_subscriber,
+    zero_unless,
+)
 from cohortloom.functions.periods import age_in_periods, last_complete_week, youngest_cohort_aged
 from cohortloom.operators.attribution import Attribution, deals
 from cohortloom.operators.charges import count_payments
@@ -51,27 +56,35 @@ def payment_curve_by_age(
     horizon = last_complete_week(as_of)
     members = members_of(tables, Attribution.DECLARED, through=horizon)
     cells = payments_per_cell(members, closed_paid_weeks(tables, as_of))
-    # A cohort's size counts from age 1 and a cell from its own age, up to the cohort's present age.
-    parts = cells.withColumn("since", age_in_periods("cohort", "payWeek")).unionByName(
-        count_members(members, SERIES).withColumn("since", F.lit(1)), allowMissingColumns=True
-    )
-    ages = F.sequence(F.greatest("since", F.lit(1)), age_in_periods("cohort", F.lit(horizon)))
+    paid_at, age_now = age_in_periods("cohort", "payWeek"), age_in_periods("cohort", F.lit(horizon))
+    payments = F.col("payments")
+
+    def entry(age: Column, paid: Column, change: Column) -> Column:
+        return F.struct(age.alias("age"), paid.alias("payments"), change.alias("change"))
+
+    # A cell joins the pooled total at its own age, and leaves it after its cohort's present age.
+    joins = entry(F.greatest(paid_at, F.lit(1)), zero_unless(paid_at >= 1, payments), payments)
+    leaves = entry(age_now + 1, F.lit(0), -payments)
+    pair = ["product", "source"]
+    changes = cells.select(*pair, F.inline(F.array(joins, leaves)))
+    ages = F.explode(F.sequence(F.lit(1), age_now))
     pooled = (
-        parts.withColumn("age", F.explode(ages))
-        .groupBy("product", "source", "age")
-        .agg(
-            F.sum("members").alias("members"),
-            F.sum(F.when(F.col("since") == F.col("age"), F.col("payments"))).alias("payments"),
-            F.sum("payments").alias("to_date"),
-        )
+        count_members(members, SERIES)
+        .select(*pair, ages.alias("age"), "members")
+        .unionByName(changes, allowMissingColumns=True)
+        .groupBy(*pair, "age")
+        .agg(*(F.sum(name).alias(name) for name in ("members", "payments", "change")))
         .fillna(0)
+        .withColumn("to_date", F.sum("change").over(Window.partitionBy(*pair).orderBy("age")))
+    )
+    return pooled.filter(F.col("members") > 0).select(
+        *pair,
+        "age",
+        "members",
+        "payments",
+        (payments / F.col("members")).alias("payment_rate"),
+        revenue_per_subscriber("to_date", "members", price).alias("cumulative_rps"),
     )
-    return pooled.withColumns(
-        {
-            "payment_rate": F.col("payments") / F.col("members"),
-            "cumulative_rps": revenue_per_subscriber("to_date", "members", price),
-        }
-    ).drop("to_date")
 
 
 def source_quality_ranking(

@@ -10,6 +10,8 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Shuffled rows take about ten bytes each here, so the default of 1 MB would leave cores idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Spark removes a checkpoint once no DataFrame refers to it.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A job generates more than the default 100 classes, and a stream needs them again every batch.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 # What Spark's writers leave in a folder: part files, partition folders and hidden bookkeeping.
-WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_SUCCESS|_temporary|\.spark-staging-.*|\..*\.crc")
+WRITTEN_BY_SPARK = re.compile(r"part-.*|\w+=.*|_.*|\.spark-staging-.*|\..*\.crc")
 
 
 def list_folder(spark: SparkSession, folder: str) -> list[str]:

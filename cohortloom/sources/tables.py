@@ -11,6 +11,8 @@ from cohortloom.sources.database import Database
 from cohortloom.sources.files import list_folder
 from cohortloom.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS, conform
 
+EVER = "36500d"
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -78,7 +80,8 @@ class Tables:
         """One table with its stated schema, as a stream of the files that it holds and gains."""
         if isinstance(self.location, Database):
             raise ValueError("A database cannot be read as a stream; land its rows as files first.")
-        reader = self.spark.readStream.option("maxFilesPerTrigger", files_per_batch)
+        # By default the file source skips a new file that is a week older than the newest one.
+        reader = self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=EVER)
         if isinstance(self.location, Namespace):
             return self._conform(reader.table(f"{self.location.name}.{name}"), name)
         # The file source refuses the path of a single file, but takes a pattern that matches one.

@@ -211,10 +211,12 @@ def test_models_answer_with_nothing_to_learn_from(spark, tmp_path, job, rows):
 
 def test_forecast_of_a_constant_product_is_that_constant(spark, tmp_path):
     weeks = [at("2015-03-02") + timedelta(weeks=week) for week in range(34)]
+    payments = [(number, 1, time, 2) for number, time in enumerate(weeks[16:])]
+    # The second sign-up is dated after the cut-off, so its early payment must play no part.
     data = write_extract(
         tmp_path,
-        subscriptions=[(1, "quiz", weeks[0], 1)],
-        payments=[(number, 1, time, 2) for number, time in enumerate(weeks)],
+        subscriptions=[(1, "quiz", weeks[0], 1), (2, "quiz", CUTOFF, 1)],
+        payments=[*payments, (99, 2, weeks[10], 2)],
     )
     result = as_pandas(forecast.weekly_payer_forecast(spark, data))
     assert result.payWeek.min() == date(2015, 9, 28)

@@ -25,7 +25,8 @@ def events(spark):
     key = F.when(number % 3 == 0, 0).when(number % 6 != 1, number % 1000 + 1)
     time = F.when(number % 6 == 0, 500).otherwise(F.pmod(F.hash(number), 1000))
     rare = F.when(number % 4001 == 0, number)
-    return spark.range(ROWS).select("id", key.alias("key"), time.alias("time"), rare.alias("rare"))
+    numbers = spark.range(ROWS, numPartitions=24)
+    return numbers.select("id", key.alias("key"), time.alias("time"), rare.alias("rare"))
 
 
 @pytest.fixture
@@ -45,8 +46,9 @@ def test_salted_join_equals_a_plain_one(spark, events, how):
     assert_same(skew.salted_join(events, lookup, "key", how), events.join(lookup, "key", how))
 
 
-def test_salted_join_spreads_hot_keys(spark, events, shuffled_joins):
-    joined = skew.salted_join(events, spark.range(1001).toDF("key"), "key", "left")
+@pytest.mark.parametrize("columns", ["*", "key"], ids=["distinct rows", "copies"])
+def test_salted_join_spreads_hot_keys(spark, events, shuffled_joins, columns):
+    joined = skew.salted_join(events.select(columns), spark.range(1001).toDF("key"), "key", "left")
     sizes = Counter(joined.select(F.spark_partition_id()).toArrow()[0].to_pylist())
     assert max(sizes.values()) < ROWS / 4
 

@@ -1,5 +1,6 @@
 """The streaming jobs give their batch answers, whatever the batching and however they stop."""
 
+import os
 import random
 from datetime import date
 from decimal import Decimal
@@ -83,6 +84,15 @@ def test_a_late_success_calls_off_the_alarm_and_touches_no_other_month(spark, tm
         stream_hourly_charge_health(spark, data, output=job, price=Decimal(3))
 
 
+def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
+    deliver(tmp_path, "payments", [(1, 1, at("2015-06-01"), 2)])
+    stream_hourly_charge_health(spark, str(tmp_path), output=tmp_path / "job")
+    deliver(tmp_path, "payments", [(2, 1, at("2015-06-01"), 2)])
+    os.utime(max(tmp_path.glob("payments.parquet/*")), (10**9, 10**9))
+    health = stream_hourly_charge_health(spark, str(tmp_path), output=tmp_path / "job")
+    assert rows_of(health, "attempts") == [(2,)]
+
+
 def test_late_payments_split_and_withdraw_lapses(spark, tmp_path):
     def lapses_after(*days: str) -> list[str]:
         paid = [(int(day.replace("-", "")), 1, at(f"2015-{day}"), 2) for day in days]
