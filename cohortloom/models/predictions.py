@@ -1,7 +1,8 @@
 """Predictions about single subscriptions and charges.
 
 Each job learns from an earlier period, saves its model in `output`, and scores a later period with
-the saved model. The true outcome stands beside each prediction, so every run is its own backtest.
+the saved model; without `fit` it scores with the model that is already there. The true outcome
+stands beside each prediction, so every run is its own backtest.
 """
 
 from datetime import date, timedelta
@@ -54,6 +55,7 @@ def early_value_model(
     output: str | None = None,
     as_of: date = AS_OF,
     scored_cohorts: int = 10,
+    fit: bool = True,
 ) -> DataFrame:
     """Predict from a member's first four weeks how many of weeks 5 to 12 it will pay.
 
@@ -89,13 +91,19 @@ def early_value_model(
 
     is_scored = F.col("cohort") > youngest_cohort_aged(weeks + scored_cohorts, as_of)
     folder = output_folder(spark, output, "early-value-model")
-    fit_scorecard(examples.filter(~is_scored), F.col("paid_weeks"), VALUE_WEEKS, folder)
+    if fit:
+        fit_scorecard(examples.filter(~is_scored), F.col("paid_weeks"), VALUE_WEEKS, folder)
     scored = apply_scorecard(examples.filter(is_scored), folder)
     return scored.select(*MEMBER, "paid_weeks", (F.col("chance") * VALUE_WEEKS).alias("predicted"))
 
 
 def lapse_risk_model(
-    spark: SparkSession, data: Location, *, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data: Location,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    fit: bool = True,
 ) -> DataFrame:
     """Score each recently paying subscriber's risk of paying nothing in the next four weeks.
 
@@ -135,13 +143,19 @@ def lapse_risk_model(
 
     is_scored = F.col("weeks_back") == 0
     folder = output_folder(spark, output, "lapse-risk-model")
-    fit_scorecard(examples.filter(~is_scored), F.col("lapsed").cast("int"), 1, folder)
+    if fit:
+        fit_scorecard(examples.filter(~is_scored), F.col("lapsed").cast("int"), 1, folder)
     scored = apply_scorecard(examples.filter(is_scored), folder)
     return scored.select(*SUBSCRIBER, "lapsed", F.col("chance").alias("risk"))
 
 
 def charge_success_model(
-    spark: SparkSession, data: Location, *, output: str | None = None, as_of: date = AS_OF
+    spark: SparkSession,
+    data: Location,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    fit: bool = True,
 ) -> DataFrame:
     """Predict whether a charge attempt will succeed, to decide which retries are worth making.
 
@@ -189,7 +203,8 @@ def charge_success_model(
     is_scored, count = F.col("id").isNotNull(), F.col("count")
     hits = zero_unless(F.col("succeeded"), count)
     folder = output_folder(spark, output, "charge-success-model")
-    fit_scorecard(examples.filter(~is_scored), hits, count, folder)
+    if fit:
+        fit_scorecard(examples.filter(~is_scored), hits, count, folder)
     return apply_scorecard(examples.filter(is_scored), folder).select("id", "succeeded", "chance")
 
 

@@ -49,7 +49,9 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 def is_among(key: str, values: Collection) -> Column:
     """Whether `key` is one of `values`, which may include None. Never null."""
     listed = F.col(key).isin([value for value in values if value is not None])
-    return F.col(key).isNull() | listed if None in values else F.col(key).isNotNull() & listed
+    if None in values:
+        return F.col(key).isNull() | listed
+    return F.col(key).isNotNull() & listed
 
 
 def pieces_per_hot_key(rows: DataFrame) -> int:

@@ -7,7 +7,7 @@ and one summary row per slice carries what came before into the next.
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,6 +15,8 @@ from cohortloom.operators.skew import SAMPLE_SEED, hot_keys, is_among, pieces_pe
 
 SLICE = "_slice"
 
+Columns = Mapping[str, Column]
+
 
 class Timeline:
     """The order of events within each `key`, and the positions at which hot keys are cut.
@@ -32,64 +34,56 @@ class Timeline:
         self._cut_count, self._cuts = self._draw_cuts(rows) if self.hot else (0, None)
 
     def look_back(
-        self,
-        events: DataFrame,
-        nearest: Mapping[str, Column] | None = None,
-        totals: Mapping[str, Column] | None = None,
+        self, events: DataFrame, nearest: Columns | None = None, totals: Columns | None = None
     ) -> DataFrame:
         """Add columns about the events of the same key that come before each event.
 
         A `nearest` column is the expression's last non-null value among them, a `totals` column its
-        sum, 0 if there are none. Key and order together must be unique in `events`. The result
-        keeps a slice column, so that a second look needs no further shuffle.
+        sum, 0 if there are none. Keys must not be null, nor positions repeat within a key. The
+        result keeps a slice column, so that a second look needs no further shuffle.
         """
-        return self._look(events, nearest or {}, totals or {}, F.asc, F.max_by)
+        return self._look(events, nearest or {}, totals or {}, ahead=False)
 
     def look_ahead(
-        self,
-        events: DataFrame,
-        nearest: Mapping[str, Column] | None = None,
-        totals: Mapping[str, Column] | None = None,
+        self, events: DataFrame, nearest: Columns | None = None, totals: Columns | None = None
     ) -> DataFrame:
         """As `look_back`, about the events that come after each event."""
-        return self._look(events, nearest or {}, totals or {}, F.desc, F.min_by)
+        return self._look(events, nearest or {}, totals or {}, ahead=True)
 
-    def _look(self, events, nearest, totals, direction, closest_by) -> DataFrame:
+    def _look(self, events: DataFrame, nearest: Columns, totals: Columns, ahead: bool) -> DataFrame:
         if SLICE not in events.columns:
             events = self._sliced(events)
-        in_slice = Window.partitionBy(self.key, SLICE).orderBy(*map(direction, self.order))
-        looked = events.withColumns(_over_preceding(in_slice, nearest, totals))
+        in_slice = _beyond([self.key, SLICE], self.order, ahead)
+        looked = events.withColumns(_gather(in_slice, nearest, totals))
         if not self.hot:
             return looked
 
-        position = F.struct(*self.order)
-        summaries = (
-            events.filter(self._is_hot)
-            .groupBy(self.key, SLICE)
-            .agg(
-                *(
-                    closest_by(value, F.when(value.isNotNull(), position)).alias(name)
-                    for name, value in nearest.items()
-                ),
-                *(F.sum(value).alias(name) for name, value in totals.items()),
-            )
-        )
-        from_other_slices = _over_preceding(
-            Window.partitionBy(self.key).orderBy(direction(SLICE)),
-            {name: F.col(name) for name in nearest},
-            {name: F.col(name) for name in totals},
-        )
-        carry = F.struct(*(value.alias(name) for name, value in from_other_slices.items()))
-        carried = summaries.select(self.key, SLICE, carry.alias("_carry"))
-
         # One row per cut and hot key at most, and both of these numbers have a fixed upper bound.
-        joined = looked.join(F.broadcast(carried), [self.key, SLICE], "left")
+        carried = F.broadcast(self._carried(events, nearest, totals, ahead))
         completed = {
             **{name: F.coalesce(name, f"_carry.{name}") for name in nearest},
             **{name: F.col(name) + F.coalesce(f"_carry.{name}", F.lit(0)) for name in totals},
         }
+        joined = looked.join(carried, [self.key, SLICE], "left")
         return joined.withColumns(completed).select(*looked.columns)
 
+    def _carried(
+        self, events: DataFrame, nearest: Columns, totals: Columns, ahead: bool
+    ) -> DataFrame:
+        """For each slice of a hot key, as `_carry`, what the slices beyond it contribute."""
+        closest_by = F.min_by if ahead else F.max_by
+        summary = [F.sum(value).alias(name) for name, value in totals.items()]
+        for name, value in nearest.items():
+            summary.append(closest_by(value, F.when(value.isNotNull(), self._position)).alias(name))
+        summaries = events.filter(self._is_hot).groupBy(self.key, SLICE).agg(*summary)
+        gathered = _gather(
+            _beyond([self.key], [SLICE], ahead),
+            {name: F.col(name) for name in nearest},
+            {name: F.col(name) for name in totals},
+        )
+        carry = F.struct(*(value.alias(name) for name, value in gathered.items()))
+        return summaries.select(self.key, SLICE, carry.alias("_carry"))
+
     def _draw_cuts(self, rows: DataFrame) -> tuple[int, Column]:
         """The positions of randomly drawn events of hot keys: their number, and a sorted array."""
         positions = rows.filter(self._is_hot).select(self.key, *self.order)
@@ -110,8 +104,13 @@ class Timeline:
         return events
 
 
-def _over_preceding(window, nearest, totals) -> dict[str, Column]:
-    frame = window.rowsBetween(Window.unboundedPreceding, -1)
+def _beyond(group: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
+    """The rows of a group before the current one, or after it, ending with the closest."""
+    window = Window.partitionBy(*group).orderBy(*map(F.desc if ahead else F.asc, order))
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def _gather(frame: WindowSpec, nearest: Columns, totals: Columns) -> dict[str, Column]:
     return {
         **{name: F.last(value, ignorenulls=True).over(frame) for name, value in nearest.items()},
         **{name: F.coalesce(F.sum(value).over(frame), F.lit(0)) for name, value in totals.items()},

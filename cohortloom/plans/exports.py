@@ -56,10 +56,13 @@ def report_export_xml(
     grain: Grain = Grain.WEEK,
     attribution: Attribution = Attribution.NONE,
     price: Decimal = PRICE,
+    legacy: bool = False,
 ) -> DataFrame:
     """Export the report's paid rows as XML, replacing the export in `output`."""
     matrix = payment_matrix(spark, data, as_of=as_of, grain=grain, attribution=attribution)
-    report = cohort_report(matrix, as_of, grain=Grain(grain), price=price, fill=False, ordered=True)
+    report = cohort_report(
+        matrix, as_of, grain=grain, price=price, fill=False, legacy=legacy, ordered=True
+    )
     paid_rows = report.drop("notes")
     folder = output_folder(spark, output, "report-xml")
     write_xml(paid_rows, folder)
@@ -76,6 +79,7 @@ def report_load_table(
     grain: Grain = Grain.WEEK,
     attribution: Attribution = Attribution.NONE,
     price: Decimal = PRICE,
+    legacy: bool = False,
 ) -> DataFrame:
     """Insert the report's paid rows into the existing table `target`, matching columns by name.
 
@@ -85,7 +89,7 @@ def report_load_table(
     if target_database is not None and target is None:
         raise ValueError("Loading into a database needs the name of the target table.")
     matrix = payment_matrix(spark, data, as_of=as_of, grain=grain, attribution=attribution)
-    paid_rows = cohort_report(matrix, as_of, grain=Grain(grain), price=price, fill=False)
+    paid_rows = cohort_report(matrix, as_of, grain=grain, price=price, fill=False, legacy=legacy)
     if target is None:
         target = f"cohort_report_{uuid4().hex}"
         folder = output_folder(spark, None, "report-table")

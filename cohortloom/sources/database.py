@@ -27,6 +27,9 @@ class Database:
     parentheses with an alias. `split_columns` overrides the column that a table is cut by, and
     `connections` is how many ranges are read, or partitions written, at once. `options` go to
     Spark's JDBC source as they are.
+
+    JDBC passes times through the JVM's zone, so executors should run in one without daylight saving
+    time, such as UTC.
     """
 
     url: str = field(repr=False)
@@ -41,7 +44,7 @@ class Database:
         """A whole table, read over several connections where it has a column to cut it by."""
         table = self._table(name)
         whole = spark.read.jdbc(self.url, table, properties=self._properties())
-        column = self._split_column(name, whole.columns)
+        column = self._split_column(name, whole)
         if column is None:
             return whole
         bounds = f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}"
@@ -50,9 +53,7 @@ class Database:
 
     def scan_query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs; the columns come from its metadata."""
-        # The line break keeps a trailing comment from swallowing the closing parenthesis.
-        subquery = f"({sql.strip().removesuffix(';')}\n) query_result"
-        return spark.read.jdbc(self.url, subquery, properties=self._properties())
+        return spark.read.jdbc(self.url, as_subquery(sql), properties=self._properties())
 
     def columns(self, spark: SparkSession, name: str) -> list[str]:
         """The column names of a table, without reading a row."""
@@ -64,15 +65,15 @@ class Database:
         return int(counted.first()[0])
 
     def append(self, rows: DataFrame, name: str) -> None:
-        """Insert `rows` into a table in batches, matching columns by name."""
+        """Insert `rows` into a table by column name, in one transaction per connection."""
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, self._table(name), mode="append", properties=self._properties())
 
     def _table(self, name: str) -> str:
         return self.tables.get(name, name)
 
-    def _split_column(self, name: str, columns: list[str]) -> str | None:
-        present = {column.lower() for column in columns}
+    def _split_column(self, name: str, table: DataFrame) -> str | None:
+        present = {column.lower() for column, kind in table.dtypes if kind != "string"}
         usable = (column for column in SPLIT_COLUMNS.get(name, ()) if column in present)
         return self.split_columns.get(name) or next(usable, None)
 
@@ -88,12 +89,18 @@ class Database:
         return {key: str(value) for key, value in settings.items() if value is not None}
 
 
+def as_subquery(sql: str) -> str:
+    """A query in the form in which it can follow FROM."""
+    # The line break keeps a trailing comment from swallowing the closing parenthesis.
+    return f"({sql.strip().removesuffix(';')}\n) query_result"
+
+
 def range_conditions(column: str, low, high, parts: int) -> list[str]:
     """SQL conditions that cut a numeric or time column into up to `parts` equal ranges.
 
     Every row meets exactly one: the outer ranges are open-ended and nulls have their own.
     """
-    if low is None or isinstance(low, str) or low == high or parts < 2:
+    if low is None or low == high or parts < 2:
         return ["1 = 1"]
     cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
     literals = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]

@@ -20,7 +20,7 @@ from cohortloom.sources.workspace import cached
 class PartitionedTable:
     """A plain Parquet folder, partitioned by one date column, in which partitions are replaced.
 
-    Replacing partitions is not atomic, and a change that is computed from the table itself can be
+    Replacing partitions is not atomic, and a change that is computed from the table itself must be
     neither lost nor repeated. So `commit` first writes the new rows beside the table, then notes
     that it is about to publish them, and only then touches the partitions. Opening the table
     finishes a commit that was stopped. There must be one writer at a time.

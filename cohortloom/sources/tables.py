@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortloom.sources.database import Database
+from cohortloom.sources.database import Database, as_subquery
 from cohortloom.sources.files import list_folder
 from cohortloom.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS, conform
 
@@ -91,15 +91,20 @@ class Tables:
     def query(self, sql: str, **parameters) -> DataFrame:
         """The result of a supplied query.
 
-        A database runs it itself, in its own dialect. Elsewhere it is Spark SQL: the tables that it
-        names become temporary views, and `:name` stands for one of the `parameters`.
+        A database runs it itself, in its own dialect. Elsewhere it is Spark SQL over the input
+        tables under their usual names, and `:name` stands for one of the `parameters`.
         """
         if isinstance(self.location, Database):
             return self.location.scan_query(self.spark, sql)
-        for name in INPUT_SCHEMAS:
-            if re.search(rf"\b{name}\b", sql, re.IGNORECASE) and self._exists(name):
-                self.scan(name).createOrReplaceTempView(name)
-        return self.spark.sql(sql, args=parameters)
+        words = set(re.findall(r"\w+", sql.lower()))
+        names = [name for name in INPUT_SCHEMAS if name in words and self._exists(name)]
+        if not names:
+            return self.spark.sql(sql, args=parameters)
+        # The names are bound for this query alone, so the session's own views stay as they are.
+        bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in names)
+        body = as_subquery(sql).replace("{", "{{").replace("}", "}}")
+        tables = {name: self.scan(name) for name in names}
+        return self.spark.sql(f"WITH {bindings} SELECT * FROM {body}", args=parameters, **tables)
 
     def _exists(self, name: str) -> bool:
         if isinstance(self.location, Namespace):

@@ -53,8 +53,8 @@ def stream_payment_landing(
         return rows.filter(reason.isNotNull()).withColumn("reason", reason)
 
     folder = output_folder(spark, output, "stream-landing")
-    landed = BatchLog(spark, f"{folder}/payments", usable(feed).schema, ["pay_week"])
-    quarantine = BatchLog(spark, f"{folder}/quarantine", unusable(feed).schema)
+    landed = BatchLog(spark, folder, "payments", usable(feed).schema, ["pay_week"])
+    quarantine = BatchLog(spark, folder, "quarantine", unusable(feed).schema)
 
     def land(rows: DataFrame, number: int) -> None:
         landed.write(number, usable(rows))

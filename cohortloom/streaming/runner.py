@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.sources.files import read_table, replacing_writer
 
+CHECKPOINT = "checkpoint"
+
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
 
@@ -50,7 +52,7 @@ def run_batches(
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_written)
     with _state_settings(spark):
-        query = writer.option("checkpointLocation", f"{folder}/checkpoint").start()
+        query = writer.option("checkpointLocation", f"{folder}/{CHECKPOINT}").start()
     try:
         query.awaitTermination()
     finally:

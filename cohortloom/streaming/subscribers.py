@@ -49,7 +49,7 @@ def stream_first_week_conversion(
     feed = signups.unionByName(successes, allowMissingColumns=True)
 
     folder = output_folder(spark, output, "stream-conversion")
-    log = BatchLog(spark, f"{folder}/successes", successes.schema, ["week"])
+    log = BatchLog(spark, folder, "successes", successes.schema, ["week"])
     schema = f"{signups.schema.toDDL()}, payments bigint, first_paid_at timestamp_ntz"
     table = StreamTable(spark, folder, "conversions", schema, "week")
     week = timedelta(weeks=1)

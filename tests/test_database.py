@@ -46,6 +46,11 @@ def test_tables_are_read_in_ranges_and_the_password_is_never_shown(spark, databa
     assert PASSWORD not in repr(database) + payments._jdf.queryExecution().toString()
 
 
+def test_a_table_with_text_ids_is_read_over_one_connection(spark, database):
+    database.append(spark.createDataFrame([("a", 1), ("b", 2)], ["ID", "DEAL"]), "entrances")
+    assert rows_of(database.scan_table(spark, "entrances")) == [("a", 1), ("b", 2)]
+
+
 @pytest.mark.parametrize(
     "values",
     [[], [5], [1, 2], [-(2**63), 0, 2**63 - 1], [datetime(2015, 1, day) for day in range(1, 10)]],

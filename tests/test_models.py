@@ -6,7 +6,6 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.ml import PipelineModel
 
 from cohortloom.jobs import JOBS
 from cohortloom.models import anomalies, curves, curves_sql, forecast, predictions, predictions_sql
@@ -15,7 +14,7 @@ from cohortloom.models.forecast_sql import ACTUAL_PAYERS
 from cohortloom.plans.retention_sql import PAYER_SURVIVAL_CURVE
 from cohortloom.plans.traffic_sql import DEAL_CONVERSION_FUNNEL
 from tests.extracts import at, awkward_rows, write_extract
-from tests.support import as_pandas, assert_same, run_sql
+from tests.support import as_pandas, assert_same, data_files, run_sql
 
 CUTOFF = at("2015-09-28")
 
@@ -104,7 +103,10 @@ def test_early_value_beats_the_training_mean(spark, sample, tmp_path):
     assert scored.predicted.between(0, 8).all()
     errors = [((scored.paid_weeks - guess) ** 2).mean() for guess in (scored.predicted, mean)]
     assert errors[0] <= 0.8 * errors[1]
-    assert len(PipelineModel.load(str(tmp_path)).stages) == 2
+
+    saved = data_files(tmp_path)
+    assert_same(predictions.early_value_model(spark, sample, output=tmp_path, fit=False), result)
+    assert saved and data_files(tmp_path) == saved
 
 
 def test_lapse_risk_is_sharp_and_calibrated(spark, sample):

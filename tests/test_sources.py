@@ -11,7 +11,7 @@ from cohortloom.sources.schemas import IDENTIFIERS, INPUT_SCHEMAS, SchemaError
 from cohortloom.sources.tables import Namespace, Tables
 from cohortloom.sources.workspace import materialize, output_folder, shared_folder
 from tests.extracts import at, write_extract
-from tests.support import assert_same
+from tests.support import assert_same, rows_of
 
 
 def test_a_missing_column_is_named(spark, tmp_path):
@@ -48,6 +48,14 @@ def test_tables_of_a_catalog_namespace(spark, awkward):
     assert_same(from_catalog, weekly_matrix_by_product(spark, awkward))
 
 
+def test_a_query_sees_the_input_tables_and_leaves_the_sessions_views_alone(spark, tmp_path):
+    tables = Tables(spark, write_extract(tmp_path, entrances=[(1, 5), (22, 5), (33, 6)]))
+    spark.range(9).createTempView("entrances")
+    query = "SELECT id FROM Entrances WHERE id RLIKE '^[0-9]{2}$' AND trafficrateid = :deal;"
+    assert rows_of(tables.query(query, deal=5)) == [(22,)]
+    assert spark.table("entrances").count() == 9 and spark.catalog.dropTempView("entrances")
+
+
 def test_an_output_never_replaces_a_folder_with_other_content(spark, tmp_path):
     (tmp_path / "minutes.txt").write_text("keep")
     with pytest.raises(FileExistsError, match="minutes.txt"):

@@ -2,8 +2,10 @@
 
 import os
 import random
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from decimal import Decimal
+from time import monotonic, sleep
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,7 +16,7 @@ from cohortloom.streaming.charges import stream_hourly_charge_health, stream_pay
 from cohortloom.streaming.runner import STATE_SETTINGS
 from cohortloom.streaming.sinks import BatchLog, StreamTable
 from cohortloom.streaming.subscribers import stream_lapse_alerts
-from tests.extracts import at, awkward_rows, deliver, write_extract
+from tests.extracts import at, awkward_rows, deliver, write_extract, write_rows
 from tests.support import assert_same, data_files, rows_of, run_sql, stop_at
 from tests.test_statements import STATEMENTS
 
@@ -84,6 +86,28 @@ def test_a_late_success_calls_off_the_alarm_and_touches_no_other_month(spark, tm
         stream_hourly_charge_health(spark, data, output=job, price=Decimal(3))
 
 
+def test_with_an_interval_a_job_keeps_taking_files_until_it_is_stopped(spark, tmp_path):
+    def wait_for_batch(number: int) -> None:
+        deadline = monotonic() + 120
+        while not (tmp_path / f"job/checkpoint/commits/{number}").exists():
+            assert monotonic() < deadline and not running.done()
+            sleep(0.1)
+
+    deliver(tmp_path, "payments", [(1, 1, at("2015-06-01"), 2)])
+    write_rows(tmp_path / "arriving", "payments", [(2, 1, at("2015-06-01"), 2)])
+    options = {"output": tmp_path / "job", "interval": "1 second"}
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(stream_hourly_charge_health, spark, str(tmp_path), **options)
+        try:
+            wait_for_batch(0)
+            (tmp_path / "arriving").rename(tmp_path / "payments.parquet/later.parquet")
+            wait_for_batch(1)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert rows_of(running.result(), "attempts") == [(2,)]
+
+
 def test_a_file_with_an_old_date_is_not_skipped(spark, tmp_path):
     deliver(tmp_path, "payments", [(1, 1, at("2015-06-01"), 2)])
     stream_hourly_charge_health(spark, str(tmp_path), output=tmp_path / "job")
