@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +22,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
@@ -51,7 +53,7 @@ def run_batches(
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_written)
-    with _state_settings(spark):
+    with _STARTING, _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/{CHECKPOINT}").start()
     try:
         query.awaitTermination()

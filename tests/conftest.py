@@ -1,8 +1,11 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
+from cohortloom.jobs import JOBS
 from cohortloom.session import build_session
 from tests.extracts import awkward_rows, write_extract
 
@@ -45,6 +48,40 @@ def awkward(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    """An extract with a calendar and no other rows."""
+    return write_extract(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def data(request, extract) -> str:
+    """The folder of the extract that a test marked with `runs` is given."""
+    return request.getfixturevalue(extract)
+
+
+@pytest.fixture
+def result(finished_runs, job, extract) -> pa.Table:
+    """What the job of a test marked with `runs` returned."""
+    return finished_runs[job, extract].result()
+
+
+@pytest.fixture(scope="module")
+def finished_runs(request, spark) -> dict:
+    """Runs the jobs of a module's selected tests side by side, as small jobs leave cores idle."""
+
+    def run(job: str, folder: str) -> pa.Table:
+        return JOBS[job](spark, folder).toArrow()
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if "result" in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (job, extract): pool.submit(run, job, request.getfixturevalue(extract))
+            for job, extract in dict.fromkeys((case["job"], case["extract"]) for case in cases)
+        }
+
+
 @pytest.fixture
 def configure(spark):
     """Sets session options for the length of one test."""

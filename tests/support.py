@@ -1,15 +1,23 @@
 """Running SQL statements in DuckDB and comparing results."""
 
+from collections.abc import Iterable
+from itertools import product
 from pathlib import Path
 
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 from cohortloom.sources.schemas import INPUT_SCHEMAS
 
 
+def runs(*jobs: str, on: Iterable[str] = ("awkward", "sample")):
+    """Marks a test of the `result` that each of `jobs` gives on each of the extracts."""
+    return pytest.mark.parametrize(("job", "extract"), list(product(jobs, on)))
+
+
 def run_sql(statement: str, folder: str) -> pa.Table:
     """The result of `statement` over the extract in `folder`."""
     with duckdb.connect() as connection:

@@ -4,12 +4,7 @@ import pandas as pd
 import pytest
 
 from cohortloom.plans import estimates, estimates_sql
-from tests.support import as_pandas, assert_same, run_sql
-
-
-@pytest.fixture(params=["awkward", "sample"])
-def data(request) -> str:
-    return request.getfixturevalue(request.param)
+from tests.support import as_pandas, assert_same, run_sql, runs
 
 
 def beside_truth(result, statement: str, data: str, key: list[str]) -> pd.DataFrame:
@@ -25,14 +20,15 @@ def assert_close(estimate: pd.Series, truth: pd.Series) -> None:
     assert (error <= (0.2 * truth).clip(lower=3)).all()
 
 
-def test_payer_matrix(spark, data):
-    result = estimates.approx_payer_matrix(spark, data)
+@runs("approx_payer_matrix")
+def test_payer_matrix(result, data):
     cell = ["product", "source", "cohort", "payWeek"]
     cells = beside_truth(result, estimates_sql.EXACT_PAYER_MATRIX, data, cell)
     assert_close(cells.approx_payers, cells.payers)
     assert_close(cells.approx_payments, cells.payments)
 
 
+@pytest.mark.parametrize("extract", ["awkward", "sample"])
 def test_rolling_payers_come_from_small_stored_sketches(spark, data, tmp_path):
     result = estimates.approx_rolling_payers(spark, data, output=tmp_path)
     weeks = beside_truth(result, estimates_sql.EXACT_ROLLING_PAYERS, data, ["product", "payWeek"])
@@ -44,8 +40,9 @@ def test_rolling_payers_come_from_small_stored_sketches(spark, data, tmp_path):
     assert_same(estimates.rolling_payers(sketches), result)
 
 
-def test_gap_quantiles(spark, data):
-    quantiles = as_pandas(estimates.approx_payment_gap_quantiles(spark, data)).set_index("product")
+@runs("approx_payment_gap_quantiles")
+def test_gap_quantiles(result, data):
+    quantiles = as_pandas(result).set_index("product")
     by_product = as_pandas(run_sql(estimates_sql.ALL_PAYMENT_GAPS, data)).groupby("product").gap
     assert quantiles.gaps.to_dict() == by_product.size().to_dict()
     for product, gaps in by_product:
@@ -56,8 +53,9 @@ def test_gap_quantiles(spark, data):
             assert (gaps <= value).mean() >= share - 0.005
 
 
-def test_heavy_subscriptions(spark, data):
-    heavy = as_pandas(estimates.heavy_subscriptions(spark, data))
+@runs("heavy_subscriptions")
+def test_heavy_subscriptions(result, data):
+    heavy = as_pandas(result)
     truth = as_pandas(run_sql(estimates_sql.ROWS_PER_SUBSCRIPTION_AND_WEEK, data))
     both = truth.merge(heavy, "left", ["payWeek", "request_id2", "week_rows"], validate="1:1")
     share, is_listed = both.own_rows / both.week_rows, both.approx_rows.notna()
@@ -66,8 +64,9 @@ def test_heavy_subscriptions(spark, data):
     assert ((both.approx_rows - both.own_rows).abs() <= 0.01 * both.week_rows)[is_listed].all()
 
 
-def test_sample_draws_five_members_of_every_cohort(spark, data):
-    drawn = as_pandas(estimates.spot_check_sample(spark, data))
+@runs("spot_check_sample")
+def test_sample_draws_five_members_of_every_cohort(result, data):
+    drawn = as_pandas(result)
     population = as_pandas(run_sql(estimates_sql.SAMPLED_POPULATION, data))
     assert len(drawn.merge(population, validate="1:1")) == len(drawn)
     cohort = ["product", "cohort"]

@@ -8,29 +8,24 @@ import pandas as pd
 import pytest
 
 from cohortloom.jobs import JOBS
-from cohortloom.models import anomalies, curves, curves_sql, forecast, predictions, predictions_sql
+from cohortloom.models import anomalies, curves_sql, forecast, predictions, predictions_sql
 from cohortloom.models.fitting import fit_beta_geometric, fit_proportional_effects
 from cohortloom.models.forecast_sql import ACTUAL_PAYERS
 from cohortloom.plans.retention_sql import PAYER_SURVIVAL_CURVE
 from cohortloom.plans.traffic_sql import DEAL_CONVERSION_FUNNEL
 from tests.extracts import at, awkward_rows, write_extract
-from tests.support import as_pandas, assert_same, data_files, run_sql
+from tests.support import as_pandas, assert_same, data_files, run_sql, runs
 
 CUTOFF = at("2015-09-28")
 
 
-@pytest.fixture(params=["awkward", "sample"])
-def data(request) -> str:
-    return request.getfixturevalue(request.param)
-
-
 def area_under_curve(outcomes: pd.Series, scores: pd.Series) -> float:
     hits = outcomes.sum()
     return (scores.rank()[outcomes].sum() - hits * (hits + 1) / 2) / (hits * (~outcomes).sum())
 
 
-def test_age_and_week_effects_reproduce_both_margins(spark, data):
-    result = curves.age_and_week_effects(spark, data).toArrow()
+@runs("age_and_week_effects")
+def test_age_and_week_effects_reproduce_both_margins(result, data):
     assert_same(result.select(range(5)), run_sql(curves_sql.PAYERS_PER_COHORT_AND_WEEK, data))
 
     cells = as_pandas(result).assign(age=lambda rows: rows.payWeek - rows.cohort)
@@ -61,8 +56,9 @@ def log_likelihood(lifetimes: pd.DataFrame, alpha, beta):
     )
 
 
-def test_churn_curve_is_as_likely_as_any_on_a_fine_grid(spark, data):
-    fits = as_pandas(curves.churn_curve_fit(spark, data)).set_index("product")
+@runs("churn_curve_fit")
+def test_churn_curve_is_as_likely_as_any_on_a_fine_grid(result, data):
+    fits = as_pandas(result).set_index("product")
     by_product = as_pandas(run_sql(PAYER_SURVIVAL_CURVE, data)).groupby("product")
     assert set(fits.index) == set(by_product.groups)
     grid = np.meshgrid(np.geomspace(0.01, 100, 200), np.geomspace(0.01, 100, 200))
@@ -81,8 +77,8 @@ def test_beta_geometric_fit_recovers_known_shapes():
     assert (alpha, beta) == pytest.approx((0.8, 2.5), rel=1e-3)
 
 
-def test_curves_are_exact_and_their_clusters_tight(spark, data):
-    result = curves.source_curve_clusters(spark, data).toArrow()
+@runs("source_curve_clusters")
+def test_curves_are_exact_and_their_clusters_tight(result, data):
     assert_same(result.drop_columns("cluster"), run_sql(curves_sql.SOURCE_CURVES, data))
 
     pairs = as_pandas(result)
@@ -109,24 +105,24 @@ def test_early_value_beats_the_training_mean(spark, sample, tmp_path):
     assert saved and data_files(tmp_path) == saved
 
 
-def test_lapse_risk_is_sharp_and_calibrated(spark, sample):
-    result = predictions.lapse_risk_model(spark, sample).toArrow()
+@runs("lapse_risk_model", on=["sample"])
+def test_lapse_risk_is_sharp_and_calibrated(result, sample):
     assert_same(result.drop_columns("risk"), run_sql(predictions_sql.LAPSE_OUTCOMES, sample))
     scored = as_pandas(result)
     assert area_under_curve(scored.lapsed, scored.risk) >= 0.78
     assert abs(scored.risk.mean() - scored.lapsed.mean()) <= 0.1
 
 
-def test_charge_chance_is_sharp_and_calibrated(spark, sample):
-    result = predictions.charge_success_model(spark, sample).toArrow()
+@runs("charge_success_model", on=["sample"])
+def test_charge_chance_is_sharp_and_calibrated(result, sample):
     assert_same(result.drop_columns("chance"), run_sql(predictions_sql.CHARGE_OUTCOMES, sample))
     scored = as_pandas(result)
     assert area_under_curve(scored.succeeded, scored.chance) >= 0.72
     assert abs(scored.chance.mean() - scored.succeeded.mean()) <= 0.06
 
 
-def test_forecast_is_close(spark, sample):
-    result = forecast.weekly_payer_forecast(spark, sample).toArrow()
+@runs("weekly_payer_forecast", on=["sample"])
+def test_forecast_is_close(result, sample):
     assert_same(result.drop_columns("forecast"), run_sql(ACTUAL_PAYERS, sample))
     weeks = as_pandas(result)
     assert (weeks.forecast >= 0).all()
@@ -142,29 +138,20 @@ def with_outcomes_reversed(folder, since) -> str:
     return write_extract(folder, **rows)
 
 
-@pytest.mark.parametrize(
-    ("job", "outcome", "prediction", "statement"),
-    [
-        ("lapse_risk_model", "lapsed", "risk", predictions_sql.LAPSE_OUTCOMES),
-        ("weekly_payer_forecast", "actual", "forecast", ACTUAL_PAYERS),
-    ],
-    ids=["lapse", "forecast"],
-)
-def test_the_future_changes_no_prediction(
-    spark, awkward, tmp_path, job, outcome, prediction, statement
-):
-    result = JOBS[job](spark, awkward).toArrow()
+@runs("lapse_risk_model", "weekly_payer_forecast", on=["awkward"])
+def test_the_future_changes_no_prediction(spark, result, job, awkward, tmp_path):
+    *key, outcome, prediction = result.column_names
+    statement = {"lapsed": predictions_sql.LAPSE_OUTCOMES, "actual": ACTUAL_PAYERS}[outcome]
     assert_same(result.drop_columns(prediction), run_sql(statement, awkward))
     changed = JOBS[job](spark, with_outcomes_reversed(tmp_path, CUTOFF)).toArrow()
-    key = result.column_names[:2]
     both = as_pandas(result).merge(as_pandas(changed), "outer", key)
     assert (both[f"{outcome}_x"] != both[f"{outcome}_y"]).any()
     assert np.allclose(both[f"{prediction}_x"], both[f"{prediction}_y"])
 
 
-def test_a_charge_sees_neither_its_own_nor_simultaneous_outcomes(spark, awkward, tmp_path):
+@runs("charge_success_model", on=["awkward"])
+def test_a_charge_sees_neither_its_own_nor_simultaneous_outcomes(spark, result, awkward, tmp_path):
     instant = at("2015-10-19")
-    result = predictions.charge_success_model(spark, awkward).toArrow()
     assert_same(result.drop_columns("chance"), run_sql(predictions_sql.CHARGE_OUTCOMES, awkward))
     changed = predictions.charge_success_model(spark, with_outcomes_reversed(tmp_path, instant))
     both = as_pandas(result).merge(as_pandas(changed), on="id")
@@ -191,24 +178,28 @@ def test_early_value_uses_nothing_after_the_fourth_week(spark, tmp_path):
     assert stops.predicted == stays.predicted
 
 
-@pytest.mark.parametrize(
-    ("job", "rows"),
-    [
-        ("early_value_model", 1),
-        ("lapse_risk_model", 1),
-        ("weekly_payer_forecast", 4),
-        ("source_curve_clusters", 0),
-        ("suspicious_deal_detection", 0),
-    ],
-)
-def test_models_answer_with_nothing_to_learn_from(spark, tmp_path, job, rows):
-    data = write_extract(
-        tmp_path,
+@pytest.fixture(scope="module")
+def one_payment(tmp_path_factory) -> str:
+    return write_extract(
+        tmp_path_factory.mktemp("one_payment"),
         subscriptions=[(1, "quiz", at("2015-07-01"), 1)],
         payments=[(1, 1, at("2015-09-22"), 2)],
     )
-    result = as_pandas(JOBS[job](spark, data))
-    assert len(result) == rows and result.notna().all(axis=None)
+
+
+ROWS_FOR_ONE_PAYMENT = {
+    "early_value_model": 1,
+    "lapse_risk_model": 1,
+    "weekly_payer_forecast": 4,
+    "source_curve_clusters": 0,
+    "suspicious_deal_detection": 0,
+}
+
+
+@runs(*ROWS_FOR_ONE_PAYMENT, on=["one_payment"])
+def test_models_answer_with_nothing_to_learn_from(result, job):
+    assert result.num_rows == ROWS_FOR_ONE_PAYMENT[job]
+    assert as_pandas(result).notna().all(axis=None)
 
 
 def test_forecast_of_a_constant_product_is_that_constant(spark, tmp_path):
@@ -225,8 +216,8 @@ def test_forecast_of_a_constant_product_is_that_constant(spark, tmp_path):
     assert np.allclose(result.forecast, 1, atol=0.01)
 
 
-def test_every_deal_is_ranked_once(spark, awkward):
-    result = anomalies.suspicious_deal_detection(spark, awkward).toArrow()
+@runs("suspicious_deal_detection", on=["awkward"])
+def test_every_deal_is_ranked_once(result, awkward):
     funnel = run_sql(DEAL_CONVERSION_FUNNEL, awkward).select(range(4))
     assert_same(result.select(funnel.column_names), funnel)
     deals = as_pandas(result).sort_values("rank")

@@ -3,11 +3,8 @@
 from importlib import import_module
 from importlib.util import find_spec
 
-import pytest
-
 from cohortloom.jobs import JOBS
-from tests.extracts import write_extract
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, run_sql, runs
 
 
 def statement_of(name: str) -> str | None:
@@ -39,19 +36,17 @@ ON_EMPTY_TABLES = [
 ]
 
 
-@pytest.mark.parametrize("name", STATEMENTS)
-def test_on_awkward_rows(spark, awkward, name):
-    expected = run_sql(STATEMENTS[name], awkward)
-    assert expected.num_rows > 0
-    assert_same(JOBS[name](spark, awkward), expected)
+@runs(*STATEMENTS, on=["awkward"])
+def test_on_awkward_rows(result, job, data):
+    assert result.num_rows > 0
+    assert_same(result, run_sql(STATEMENTS[job], data))
 
 
-@pytest.mark.parametrize("name", ON_SAMPLE)
-def test_on_the_sample(spark, sample, name):
-    assert_same(JOBS[name](spark, sample), run_sql(STATEMENTS[name], sample))
+@runs(*ON_SAMPLE, on=["sample"])
+def test_on_the_sample(result, job, data):
+    assert_same(result, run_sql(STATEMENTS[job], data))
 
 
-@pytest.mark.parametrize("name", ON_EMPTY_TABLES)
-def test_on_empty_tables(spark, tmp_path, name):
-    empty = write_extract(tmp_path)
-    assert_same(JOBS[name](spark, empty), run_sql(STATEMENTS[name], empty))
+@runs(*ON_EMPTY_TABLES, on=["empty"])
+def test_on_empty_tables(result, job, data):
+    assert_same(result, run_sql(STATEMENTS[job], data))
