@@ -35,7 +35,8 @@ def age_and_week_effects(spark: SparkSession, data: Location, *, as_of: date = A
     """Split each cohort's weekly payers into an effect of its age and one of the calendar week.
 
     The week effect takes up outages and holidays, so `expected` is a fair mark to hold a cohort
-    against. Each product is fitted in one task, on a grid of at most weeks x weeks cells.
+    against. With only a handful of payers the two effects cannot be told apart, and only `expected`
+    means anything. Each product is fitted in one task, on a grid of at most weeks x weeks cells.
     """
     tables = Tables(spark, data)
     horizon = last_complete_week(as_of)

@@ -1,6 +1,8 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from itertools import chain
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ SAMPLE_SEED = 7
 HOT_ROWS = 2_000
 MOST_HOT_KEYS = 1_000
 
-# A hot key is cut into this many pieces per shuffle partition, so that hashing spreads them evenly.
+# Hot rows are cut into this many pieces per shuffle partition, so that hashing spreads them evenly.
 PIECES_PER_PARTITION = 4
 MOST_PIECES = 20_000
 
@@ -54,26 +56,26 @@ def is_among(key: str, values: Collection) -> Column:
     return F.col(key).isNotNull() & listed
 
 
-def pieces_per_hot_key(rows: DataFrame) -> int:
-    """Into how many pieces a hot key is cut. It follows the session's shuffle width."""
+def hot_pieces(rows: DataFrame) -> int:
+    """Into how many pieces the rows of all hot keys together are cut."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions * PIECES_PER_PARTITION, MOST_PIECES)
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Collection | None = None
+    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Mapping | None = None
 ) -> DataFrame:
     """Join on `key`, spreading the `facts` of hot keys over many tasks.
 
-    Only the `lookup` rows of hot keys are repeated, once per salt. A fact's salt is a hash of its
-    values and of the partition that it comes from: copies of one row are spread as well, and a
-    retried task sends every row to the same place again. `how` is inner, left, left_semi or
-    left_anti. Pass `hot` where the hot keys are known or cheaper to find upstream.
+    A hot key gets salts in proportion to its rows, and only its `lookup` rows are repeated, once
+    per salt. A fact's salt is a hash of its values and of the partition that it comes from: copies
+    of one row are spread as well, and a retried task sends every row to the same place again. `how`
+    is inner, left, left_semi or left_anti. Pass `hot` where `hot_keys` is cheaper to run upstream.
     """
     hot = hot_keys(facts, key) if hot is None else hot
     if not hot:
         return facts.join(lookup, key, how)
-    salts = F.when(is_among(key, hot), pieces_per_hot_key(facts)).otherwise(1)
+    salts = _salt_count(key, hot, hot_pieces(facts))
     spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
     repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(repeated, [key, _SALT], how).drop(_SALT)
@@ -89,3 +91,13 @@ def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
     if keys.count() <= BROADCAST_KEYS:
         return facts.join(F.broadcast(keys), key, "left_semi")
     return salted_join(facts, keys, key, "left_semi")
+
+
+def _salt_count(key: str, hot: Mapping, pieces: int) -> Column:
+    rows_per_piece = sum(hot.values()) / pieces
+    salts = {value: ceil(rows / rows_per_piece) for value, rows in hot.items()}
+    count = F.when(F.col(key).isNull(), salts.pop(None, 1))
+    if salts:
+        by_key = F.create_map(*map(F.lit, chain.from_iterable(salts.items())))
+        count = count.when(is_among(key, salts), F.try_element_at(by_key, key))
+    return count.otherwise(1)

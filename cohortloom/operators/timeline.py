@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortloom.operators.skew import SAMPLE_SEED, hot_keys, is_among, pieces_per_hot_key
+from cohortloom.operators.skew import SAMPLE_SEED, hot_keys, hot_pieces, is_among
 
 SLICE = "_slice"
 
@@ -87,7 +87,7 @@ class Timeline:
     def _draw_cuts(self, rows: DataFrame) -> tuple[int, Column]:
         """The positions of randomly drawn events of hot keys: their number, and a sorted array."""
         positions = rows.filter(self._is_hot).select(self.key, *self.order)
-        wanted = pieces_per_hot_key(rows)
+        wanted = hot_pieces(rows)
         fraction = min(1.0, wanted / sum(self.hot.values()))
         sample = positions.sample(fraction, seed=SAMPLE_SEED).limit(2 * wanted)
         count, as_json = sample.agg(F.count("*"), F.to_json(F.collect_list(self._position))).first()

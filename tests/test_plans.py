@@ -57,3 +57,12 @@ def test_the_sorted_report_shuffles_its_cells_once_and_its_added_rows_never(spar
     plan = plan_of(cohort_report(matrix, AS_OF, ordered=True, legacy=legacy))
     steps = re.findall(r"Generate|Exchange \w+", plan)
     assert steps == ["Generate", "Exchange rangepartitioning"]
+
+
+def test_sizes_and_cells_share_one_read_of_each_large_table(spark, sample):
+    matrix = matrices.weekly_matrix_by_channel(spark, sample)
+    matrix.collect()
+    executed = plan_of(matrix).split("== Initial Plan ==")[0]
+    scanned = re.findall(r"(\w+)\.parquet\]", executed)
+    for table in ("subscriptions", "payments", "signup_transactions", "entrances"):
+        assert scanned.count(table) == 1

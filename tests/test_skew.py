@@ -85,6 +85,28 @@ def test_timeline_equals_a_plain_window(events, look, direction):
     assert looked.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < ROWS / 12
 
 
+def lose_half_of_all_shuffle_files(spark) -> None:
+    """Does to the bookkeeping of shuffles what the loss of one of two executors does."""
+    environment = spark._jsc.sc().env()
+    tracker, executor = environment.mapOutputTracker(), environment.blockManager().blockManagerId()
+    shuffles = tracker.shuffleStatuses().toList()
+    for shuffle in (shuffles.apply(place) for place in range(shuffles.size())):
+        status = shuffle._2()
+        for task in range(0, len(status.mapStatuses()), 2):
+            status.removeMapOutput(task, executor)
+    tracker.incrementEpoch()
+
+
+def test_work_that_is_redone_after_a_loss_gives_the_same_rows(spark, events, shuffled_joins):
+    events = events.dropna(subset=["key"])
+    timeline = Timeline(events, "key", ["time", "id"])
+    placed = timeline.look_back(events.distinct(), totals={"place": F.lit(1)})
+    joined = skew.salted_join(placed, spark.range(1001).toDF("key"), "key", hot=timeline.hot)
+    before = sorted(joined.collect())
+    lose_half_of_all_shuffle_files(spark)
+    assert len(before) == events.count() and sorted(joined.collect()) == before
+
+
 def test_exact_percentiles_equal_those_of_sorted_lists(spark):
     draw = random.Random(3)
 
