@@ -34,7 +34,7 @@ def possible_payments(size: Column, age: Column, grain: Grain = Grain.WEEK) -> C
     Billing is weekly at either grain. By day, the first charge is due at once and each further day
     adds a seventh of the next, so the result is fractional.
     """
-    if grain is Grain.WEEK:
+    if grain == Grain.WEEK:
         return size * age
     return size * (age - 1 + BILLING_DAYS) / BILLING_DAYS
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import Grain, day_bucket, week_bucket
+from cohortloom.operators.filters import with_known
 from cohortloom.operators.skew import broadcast_if_small
 
 
@@ -27,7 +28,7 @@ def assign_period(
 
     Weeks come from `calendar`, which also keeps wild dates out. Without one they start on Mondays.
     """
-    if grain is Grain.WEEK and calendar is not None:
+    if grain == Grain.WEEK and calendar is not None:
         return join_calendar(rows, timestamp, period, calendar)
-    bucket = week_bucket if grain is Grain.WEEK else day_bucket
-    return rows.filter(F.col(timestamp).isNotNull()).withColumn(period, bucket(timestamp))
+    bucket = week_bucket if grain == Grain.WEEK else day_bucket
+    return with_known(rows, timestamp).withColumn(period, bucket(timestamp))

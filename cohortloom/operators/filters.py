@@ -68,7 +68,7 @@ def paid_since(payments: DataFrame, start: date | None, grain: Grain = Grain.WEE
     """
     if start is None:
         return payments
-    if grain is Grain.WEEK:
+    if grain == Grain.WEEK:
         start = current_week_start(start + timedelta(days=6))
     return payments.filter(F.col("payment_date") >= midnight(start))
 

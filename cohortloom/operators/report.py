@@ -48,7 +48,7 @@ def report_schema(grain: Grain = Grain.WEEK) -> dict[str, str]:
         if name in ("cohort", "payWeek"):
             return "date"
         if name.startswith("possible"):
-            return "bigint" if grain is Grain.WEEK else "double"
+            return "bigint" if grain == Grain.WEEK else "double"
         return "double" if name.startswith(("revenue", "rps")) else "bigint"
 
     return {name: type_of(name) for name in MATRIX_COLUMNS + derived_columns()}

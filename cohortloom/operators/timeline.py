@@ -95,13 +95,23 @@ class Timeline:
         return count, F.sort_array(F.from_json(F.lit(as_json), ArrayType(positions.schema)))
 
     def _sliced(self, events: DataFrame) -> DataFrame:
-        """Number each hot event by the cuts at or before it, by binary search. Others get 0."""
-        events = events.withColumn(SLICE, F.lit(0))
-        for power in reversed(range(self._cut_count.bit_length())):
-            further = F.col(SLICE) + 2**power
-            is_passed = self._is_hot & (F.try_element_at(self._cuts, further) <= self._position)
-            events = events.withColumn(SLICE, F.when(is_passed, further).otherwise(F.col(SLICE)))
-        return events
+        """Number each hot event by the cuts at or before it, by binary search. Others get 0.
+
+        The search is one expression. As a chain of columns it would run a little faster, but the
+        optimizer expands such a chain exponentially in its length.
+        """
+        if not self.hot:
+            return events.withColumn(SLICE, F.lit(0))
+        at = F.col("_at")
+
+        def advance(passed: Column, stride: Column) -> Column:
+            further = passed + stride
+            return F.when(F.get(self._cuts, further - 1) <= at, further).otherwise(passed)
+
+        strides = F.lit([2**power for power in range(self._cut_count.bit_length(), -1, -1)])
+        number = F.when(at.isNotNull(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
+        placed = events.withColumn("_at", F.when(self._is_hot, self._position))
+        return placed.withColumn(SLICE, number).drop("_at")
 
 
 def _beyond(group: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:

@@ -12,7 +12,7 @@ from cohortloom.functions.periods import current_week_start, day_bucket
 from cohortloom.operators.attribution import deals, join_deals, join_visits
 from cohortloom.operators.calendar import join_calendar
 from cohortloom.operators.charges import count_payments, period_successes
-from cohortloom.operators.filters import exclude_open_week, is_listed
+from cohortloom.operators.filters import exclude_open_week, is_listed, with_known
 from cohortloom.operators.members import COHORT, count_members
 from cohortloom.operators.skew import broadcast_if_small, hot_keys, keep_keys, salted_join
 from cohortloom.plans.inputs import members_of
@@ -86,7 +86,7 @@ def attribution_coverage(spark: SparkSession, data: Location) -> DataFrame:
     """
     tables = Tables(spark, data)
     has_source = F.col("source").isNotNull()
-    steps = tables.transactions.filter(F.col("request_id2").isNotNull()).select(
+    steps = with_known(tables.transactions, "request_id2").select(
         "request_id2", "vid", has_source.alias("declared")
     )
     known_deals = deals(tables.rates).select("deal_id", has_source.alias("tracked"))
@@ -115,10 +115,10 @@ def source_mismatch(spark: SparkSession, data: Location) -> DataFrame:
     `share` is the pair's part of all sign-ups listed under its tracked source.
     """
     tables = Tables(spark, data)
-    steps = tables.transactions.select(
+    steps = with_known(tables.transactions, "request_id2", "source").select(
         "request_id2", "vid", fold_key("source").alias("declared_source")
-    ).dropna()
-    tracked = join_deals(steps, tables.entrances, tables.rates).filter(F.col("source").isNotNull())
+    )
+    tracked = with_known(join_deals(steps, tables.entrances, tables.rates), "source")
     by_pair = tracked.groupBy("declared_source", F.col("source").alias("tracked_source"))
     pairs = materialize(by_pair.agg(F.count_distinct("request_id2").alias("signups")))
     # Declared sources are free text, so one tracked source can have any number of pairs.

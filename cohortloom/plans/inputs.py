@@ -30,7 +30,7 @@ from cohortloom.sources.tables import Tables
 
 def calendar_for(tables: Tables, grain: Grain) -> DataFrame | None:
     """The calendar, which only weekly jobs read."""
-    return tables.calendar if grain is Grain.WEEK else None
+    return tables.calendar if grain == Grain.WEEK else None
 
 
 def deals_reached(tables: Tables) -> DataFrame:
@@ -53,11 +53,11 @@ def members_of(
     members = cohort_members(chosen, calendar_for(tables, grain), grain)
     if through is not None:
         members = members.filter(F.col("cohort") <= through)
-    if attribution is Attribution.NONE:
+    if attribution == Attribution.NONE:
         if sources is not None:
             raise ValueError("A list of sources needs declared or tracked attribution.")
         return members
-    if attribution is Attribution.DECLARED:
+    if attribution == Attribution.DECLARED:
         sourced = declared_sources(tables.transactions)
     else:
         sourced = tracked_sources(deals_reached(tables))

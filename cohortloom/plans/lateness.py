@@ -19,6 +19,7 @@ from cohortloom.functions.periods import (
     week_bucket,
 )
 from cohortloom.operators.charges import count_payments
+from cohortloom.operators.filters import with_known
 from cohortloom.operators.members import COHORT
 from cohortloom.plans.inputs import closed_successes, member_arrivals
 from cohortloom.settings import AS_OF, PRICE
@@ -114,7 +115,7 @@ def late_arrival_profile(spark: SparkSession, data: Location) -> DataFrame:
     tables = Tables(spark, data, needs=["recorded_at"])
 
     def delays(name: str) -> DataFrame:
-        rows = tables.scan(name).filter(F.col(EVENT_TIMES[name]).isNotNull()).distinct()
+        rows = with_known(tables.scan(name), EVENT_TIMES[name]).distinct()
         late = F.datediff(day_bucket("recorded_at"), day_bucket(EVENT_TIMES[name])).cast("long")
         return rows.select(F.lit(name).alias("table_name"), late.alias("days_late"))
 

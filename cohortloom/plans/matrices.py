@@ -62,7 +62,7 @@ def payment_matrix(
     )
     payments = paid_since(tables.payments, paid_from, grain)
     successes = period_successes(payments, calendar_for(tables, grain), grain)
-    if grain is Grain.WEEK:
+    if grain == Grain.WEEK:
         members = exclude_open_week(members, "cohort", as_of)
         successes = exclude_open_week(successes, "payWeek", as_of)
     if products is not None or sources is not None:

@@ -9,7 +9,7 @@ from cohortloom.functions.measures import sum_where
 from cohortloom.functions.periods import last_complete_week
 from cohortloom.operators.attribution import Attribution
 from cohortloom.operators.checks import filled_stretches, paid_before_cohort, preceded_first_periods
-from cohortloom.operators.filters import exclude_open_week
+from cohortloom.operators.filters import exclude_open_week, with_known
 from cohortloom.operators.matrix import CELL, join_payments
 from cohortloom.operators.members import SERIES, count_members
 from cohortloom.operators.report import cohort_report, milestone_columns
@@ -64,7 +64,7 @@ def mixed_channel_cells(spark: SparkSession, data: Location, *, as_of: date = AS
     A member who reached the source through deals of both kinds counts on both sides.
     """
     tables = Tables(spark, data)
-    sourced = deals_reached(tables).filter(F.col("source").isNotNull())
+    sourced = with_known(deals_reached(tables), "source")
     channels = sourced.groupBy("request_id2", "source").agg(
         F.bool_or(F.col("A_W") == AFFILIATE).alias("affiliate"),
         F.bool_or(F.col("A_W") == WEBMASTER).alias("webmaster"),

@@ -15,7 +15,7 @@ from cohortloom.functions.measures import (
 from cohortloom.functions.periods import age_in_periods, last_complete_week, youngest_cohort_aged
 from cohortloom.operators.attribution import Attribution, deals
 from cohortloom.operators.charges import count_payments
-from cohortloom.operators.filters import successful_payments
+from cohortloom.operators.filters import successful_payments, with_known
 from cohortloom.operators.matrix import join_payments, payers_by_age, payments_per_cell
 from cohortloom.operators.members import COHORT, MEMBER, SERIES, count_members, counted_signups
 from cohortloom.operators.running import series_so_far
@@ -140,7 +140,7 @@ def source_payback(
     A member costs the payout of each deal of the source that it came through, once per deal.
     """
     tables = Tables(spark, data, needs=["payout"])
-    sourced = deals_reached(tables).filter(F.col("source").isNotNull())
+    sourced = with_known(deals_reached(tables), "source")
     bought = sourced.select("request_id2", "source", "deal_id", "payout").distinct()
     costs = bought.groupBy("request_id2", "source").agg(F.sum("payout").alias("cost"))
     members = members_of(tables, through=last_complete_week(as_of))

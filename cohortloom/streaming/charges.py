@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import is_success
 from cohortloom.functions.measures import revenue
 from cohortloom.functions.periods import day_bucket, hour_bucket, week_bucket
+from cohortloom.operators.filters import with_known
 from cohortloom.settings import PRICE
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import output_folder
@@ -77,7 +78,7 @@ def stream_hourly_charge_health(
     folder = output_folder(spark, output, "stream-health")
     table = StreamTable(spark, folder, "hourly_health", HEALTH_SCHEMA, "month", price=price)
     feed = Tables(spark, data).stream("payments", files_per_batch)
-    timed = feed.filter(F.col("payment_date").isNotNull()).select(
+    timed = with_known(feed, "payment_date").select(
         "id", hour_bucket("payment_date").alias("hour_start"), is_success().alias("succeeded")
     )
     attempts, successes = F.col("attempts"), F.col("successes")

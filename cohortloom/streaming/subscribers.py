@@ -55,9 +55,9 @@ def stream_first_week_conversion(
     week = timedelta(weeks=1)
 
     def match(rows: DataFrame, number: int) -> None:
-        paid = rows.filter(F.col("payment_date").isNotNull()).select(*successes.columns)
+        paid = with_known(rows, "payment_date").select(*successes.columns)
         log.write(number, paid)
-        affected = rows.filter(F.col("substartdate").isNotNull()).select(*SIGNUP, "week")
+        affected = with_known(rows, "substartdate").select(*SIGNUP, "week")
         if table.partitions():
             paid_weeks = table.partitions_of(paid)
             stored = table.read(paid_weeks | {day - week for day in paid_weeks})

@@ -53,6 +53,14 @@ def test_salted_join_spreads_hot_keys(spark, events, shuffled_joins, columns):
     assert max(sizes.values()) < ROWS / 4
 
 
+def test_heavy_keys_beyond_the_heaviest_are_joined_all_the_same(spark):
+    keys = skew.MOST_HOT_KEYS + 200
+    rows = keys * 2 * skew.HOT_ROWS
+    facts = spark.range(rows).withColumn("key", F.col("id") % keys)
+    assert len(skew.hot_keys(facts, "key")) == skew.MOST_HOT_KEYS
+    assert skew.salted_join(facts, spark.range(keys).toDF("key"), "key").count() == rows
+
+
 @pytest.mark.parametrize("limit", [0, 1_000])
 def test_keep_keys_broadcasts_only_few_keys(spark, events, monkeypatch, shuffled_joins, limit):
     monkeypatch.setattr(skew, "BROADCAST_KEYS", limit)
@@ -85,6 +93,16 @@ def test_timeline_equals_a_plain_window(events, look, direction):
     assert looked.groupBy("key", SLICE).count().agg(F.max("count")).first()[0] < ROWS / 12
 
 
+def test_timeline_with_as_many_cuts_as_a_large_cluster_takes(events, monkeypatch):
+    monkeypatch.setattr(skew, "PIECES_PER_PARTITION", skew.MOST_PIECES)
+    events = events.dropna(subset=["key"])
+    looked = Timeline(events, "key", ["time", "id"]).look_back(events, totals={"place": F.lit(1)})
+    place = F.row_number().over(Window.partitionBy("key").orderBy("time", "id")).cast("long") - 1
+    result = looked.toArrow()
+    assert_same(result.drop_columns(SLICE), events.withColumn("place", place))
+    assert len(result[SLICE].unique()) > skew.MOST_PIECES / 2
+
+
 def lose_half_of_all_shuffle_files(spark) -> None:
     """Does to the bookkeeping of shuffles what the loss of one of two executors does."""
     environment = spark._jsc.sc().env()
