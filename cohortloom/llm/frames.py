@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import or_empty, unused_name
-from cohortloom.sources.files import save_table
 from cohortloom.sources.workspace import materialize, output_folder
 
 # The most narrow rows, of under 100 bytes each, that are ever marked for broadcast.
 BROADCAST_ROWS = 500_000
 
+# Writers and readers hold a row group in memory.
+ROW_GROUP_BYTES = 16 << 20
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -23,15 +25,22 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession) -> Iterator[Store]:
+def scratch_tables(spark: SparkSession, compression: str = "snappy") -> Iterator[Store]:
     """A function that computes rows once into a Parquet table, which lasts until the block ends.
 
     The tables lie in a new folder within the shared one, so they outlive any executor. Unlike a
     checkpoint they can be read by column. Whatever leaves the block must be materialized.
     """
     folder, numbers = output_folder(spark, None, "scratch"), count()
+
+    def store(rows: DataFrame) -> DataFrame:
+        table = f"{folder}/{next(numbers)}"
+        writer = rows.write.option("parquet.block.size", ROW_GROUP_BYTES)
+        writer.parquet(table, compression=compression)
+        return spark.read.schema(rows.schema).parquet(table)
+
     try:
-        yield lambda rows: save_table(rows, f"{folder}/{next(numbers)}")
+        yield store
     finally:
         made = spark._jvm.org.apache.hadoop.fs.Path(folder)
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)

@@ -4,15 +4,31 @@ The folder holds the Parquet tables `documents` (doc_id, text, source), `pages`
 and `benchmark` (item_id, text). A job returns one row per document or page.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm import licenses, line_dedup, mixing, quality, url_filter
+from cohortloom.llm import (
+    decontamination,
+    jaccard,
+    licenses,
+    line_dedup,
+    mixing,
+    quality,
+    secret_scan,
+    token_files,
+    url_filter,
+)
+from cohortloom.llm.extraction import extractor
 from cohortloom.llm.frames import read_input
+from cohortloom.sources.workspace import output_folder
 
 ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 SOURCE_WEIGHTS = (5, 2, 1)
+CLOSE_COPIES = jaccard.Similarity(width=4, threshold=0.85)
+TOKENIZER_NAME = "byte_bpe_50k.json"
 REPORTED_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
@@ -28,6 +44,40 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "epochs")
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of close copies that each document belongs to."""
+    groups = jaccard.near_duplicate_groups(read_input(spark, folder, "documents"), CLOSE_COPIES)
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The article of each page, by a model that is trained on composed layouts."""
+    model = extractor.train_extractor(extractor.composed_pages(spark))
+    texts = extractor.extract_main_text(read_input(spark, folder, "pages"), model)
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the token ids of all documents, and list what the files hold."""
+    return export_tokens(read_input(spark, folder, "documents"))
+
+
+def export_tokens(
+    docs: DataFrame, output: str | None = None, tokenizer_file: str | None = None
+) -> DataFrame:
+    """Write a token folder and read it back: each document's start, length and checksum.
+
+    By default the folder is a new one in the shared folder, and the tokenizer is the byte-level
+    one in the folder that the environment variable TOKENIZER_DIR names.
+    """
+    output = output_folder(docs.sparkSession, output, "tokens")
+    tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
+    token_files.write_tokens(docs, output, tokenizer_file)
+    records = token_files.read_tokens(docs.sparkSession, output)
+    checked = token_files.with_starts(records.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return checked.select("doc_id", "start", "n_tokens", "ids_crc32")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many widespread lines each document loses, and a digest of what it keeps."""
     docs = read_input(spark, folder, "documents")
@@ -35,6 +85,32 @@ def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
 
 
+def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """The spans of each document's secrets, with counts and a digest of the basic kinds."""
+    found = secret_scan.scan_secrets(read_input(spark, folder, "documents"))
+    basic = [rule.kind for rule in secret_scan.BASE_RULES]
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span.kind.isin(*kinds))
+
+    def listed(spans: Column) -> Column:
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end))
+        return F.array_join(spelled, ",")
+
+    return found.select(
+        "doc_id",
+        *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in basic),
+        F.sha2(listed(of_kind(*basic)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds a benchmark item, and which it comes closest to."""
+    docs, benchmark = (read_input(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontamination.flag_contaminated(docs, benchmark)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's main quality signals, and whether the rules keep it.
 
