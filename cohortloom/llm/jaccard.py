@@ -157,8 +157,13 @@ class PrefixIndex:
             & self.in_prefix(F.col("position"), size, probe.size, matches)
             & self.in_prefix(probe.position, probe.size, size, matches)
         )
-        counted = met.groupBy("node", probe.node.alias("other"), matches).count()
-        return self._store(counted.filter(F.col("count") >= F.col("needed")).select("node", "other"))
+        # Which of two nodes probes the other can differ from list to list.
+        ends = F.least("node", probe.node).alias("low"), F.greatest("node", probe.node).alias("high")
+        counted = met.groupBy(*ends, matches).agg(
+            F.count("*").alias("shared"), F.max(probe.node).alias("other")
+        )
+        probed = F.coalesce(F.nullif("low", "other"), "high").alias("node")
+        return self._store(counted.filter("shared >= needed").select(probed, "other"))
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` whose whole sets reach the threshold, with their `jaccard`."""
