@@ -32,7 +32,7 @@ _GRANT = (
     r" under|(?:modify it|redistribute it) under|governed by|subject to|spdx license identifier"
     r"|^license)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
 )
-_VERSION = r"(?: license)?(?: version| v)? ?"
+_VERSION = r"(?: license)?(?: version| ?v)? ?"
 _BY_FOUNDATION = r"(?: as published by the free software foundation)?(?: either)?"
 
 # The GNU licences by their short and long names.
