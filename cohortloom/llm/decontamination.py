@@ -55,11 +55,13 @@ class LeakSearch:
     block_words: int = 1_000_000
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
+) -> DataFrame:
     """key (doc_id, digest), item_id, overlap and has_answer for each item that a document leaks.
 
     `docs` has doc_id and text, and `benchmark` item_id, text and perhaps `answer`. Words are
-    compared without case and punctuation. `overlap` is the share of the item's words found in order.
+    compared without case and punctuation. `overlap` is the share of the item found in order.
 
     A null or wordless text or item matches nothing. Repeated rows and items give one row, ids may
     be null, other columns are ignored, and if either table is empty there are no leaks.
@@ -70,8 +72,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     with scratch_tables(docs.sparkSession) as store:
         corpus = store(_hash_texts(texts, ["words"]))
         items = store(_hash_texts(benchmark.select(*asked).distinct(), ["words", "answer"]))
-        parts = corpus.select(F.lit(0).alias("part"), "words").union(items.select(F.lit(1), "words"))
-        space = fit_latent_space(parts, search.rank)
+        parts = corpus.select(F.lit(0), "words").union(items.select(F.lit(1), "words"))
+        space = fit_latent_space(parts.toDF("part", "words"), search.rank)
 
         size = (F.length("words") + F.length("answer")) / 4 + STRIDE
         numbered = prefix_sums(items, size, ["item_id", "words", "answer"])
@@ -132,10 +134,11 @@ class Item:
         overlap, answered = common / len(self.words), _share_run(text, self._answer)
         if common < search.least_words:
             leaks = _share_run(text, self.words)
+        elif overlap >= (search.paraphrase_overlap if answered else search.copy_overlap):
+            leaks = True
         else:
-            needed = search.paraphrase_overlap if answered else search.copy_overlap
-            quoted = common >= search.quoted_words
-            leaks = overlap >= needed or quoted and _share_run(text, self.words, search.quoted_words)
+            run = search.quoted_words
+            leaks = common >= run and _share_run(text, self.words, run)
         return (overlap, answered) if leaks else None
 
 
@@ -181,11 +184,14 @@ class ItemIndex:
     def _item(self, number: int) -> Item:
         if number not in self._prepared:
             parts = (self._table[name][number].as_py() for name in ("words", "answer"))
-            self._prepared[number] = Item(*(np.frombuffer(one, np.uint32).tolist() for one in parts))
+            words, answer = (np.frombuffer(part, np.uint32).tolist() for part in parts)
+            self._prepared[number] = Item(words, answer)
         return self._prepared[number]
 
 
-def _search(corpus: DataFrame, items: pa.Table, space: LatentSpace, search: LeakSearch) -> DataFrame:
+def _search(
+    corpus: DataFrame, items: pa.Table, space: LatentSpace, search: LeakSearch
+) -> DataFrame:
     shared = corpus.sparkSession.sparkContext.broadcast((items, space.idf, space.loadings))
 
     def scan(batches: Batches) -> Batches:

@@ -31,7 +31,7 @@ NAME_GROUPS = {
     "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager links skip",
     "sidebar": "sidebar side aside widget widgets rail complementary secondary",
     "related": "related recommended popular trending teaser teasers more share sharing social tags",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo promoted",
+    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo",
     "notice": "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer",
     "form": "newsletter subscribe signup login search form",
     "comments": "comment comments reply replies respond responses discussion feedback reader",

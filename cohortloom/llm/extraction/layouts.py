@@ -23,7 +23,7 @@ _TELLING_TAGS = {
     "comments": ("section", "div"),
     "footer": ("footer",),
 }
-_NEUTRAL_NAMES = "wrapper container inner page row col box block item layout site area".split()
+_NAME_ENDINGS = "wrapper container inner row col box block item area post content main top".split()
 
 # Wrappers of whole pages are often named for something that they merely contain.
 _WRAPPER_NAMES = ("content", "main", "has-sidebar", "with-ads", "comments-open", "nav-closed")
@@ -57,7 +57,8 @@ class _Composer(Random):
             middle = self._wrap("".join(columns))
         if self._chance(0.3 * self._by_tag) and "<main" not in middle:
             middle = f"<main>{middle}</main>"
-        top = self._some(0.65, self._header, self._menu) + self._some(0.3, self._notice, self._advert)
+        top = self._some(0.65, self._header, self._menu)
+        top += self._some(0.3, self._notice, self._advert)
         bottom = self._some(0.15, self._related, self._form, self._advert, self._comments)
         bottom += self._some(0.85, self._footer) + self._some(0.15, self._notice)
         body = self._wrap("".join([*top, middle, *bottom]))
@@ -81,8 +82,7 @@ class _Composer(Random):
             for _ in range(self.choice((1, 1, 2, 3, 5, 8, 16))):
                 blocks.append(style.format(self._main(self._prose(self._wordiness))))
                 blocks += self._some(variety, self._inset)
-                stray = self.choice((self._advert, self._advert, self._related, self._form))
-                blocks += self._some(clutter, self.choice((stray, stray, self._notice, self._hidden)))
+                blocks += self._some(clutter, self._interruption)
             sections.append("".join(blocks))
         if self._chance(0.4):
             frame = self.choice(("<section>{}</section>", self._box("{}"), self._named("content")))
@@ -92,6 +92,10 @@ class _Composer(Random):
             return title + self._part("content", "".join([*sections, *closing]))
         return self._part("content", "".join([title, *sections, *closing]))
 
+    def _interruption(self) -> str:
+        parts = (self._advert, self._related, self._form, self._notice, self._sidebar, self._hidden)
+        return self.choices(parts, (5, 2, 2, 2, 1, 1))[0]()
+
     def _inset(self) -> str:
         def blocks(tag: str, count: int, most_words: int) -> str:
             texts = (self._main(self._phrase(1, most_words)) for _ in range(count))
@@ -155,13 +159,15 @@ class _Composer(Random):
     def _comments(self) -> str:
         frames = (self._part("comments", "{}"), self._box("{}"), "<li>{}</li>")
         frame = "<article>{}</article>" if self._chance(0.2 * self._by_tag) else self.choice(frames)
-        author = self.choice(("<b>{}</b>", '<a href="/u">{}</a>', self._box("{}"), "<h4>{}</h4>", ""))
-        body = self.choice(("<p>{}</p>", "<p>{}</p>", self._box("{}"), self._box("<p>{}</p>"), " {}"))
+        box, paragraph = self._box("{}"), "<p>{}</p>"
+        author = self.choice(("<b>{}</b>", '<a href="/u">{}</a>', box, "<h4>{}</h4>", ""))
+        body = self.choice((paragraph, paragraph, box, box.format(paragraph), " {}"))
         reply, words = self.choice(("", self._link(1))), self.choice((10, 25, 60))
-        entries = "".join(
-            frame.format(author.format(self._phrase(1, 4)) + body.format(self._prose(words)) + reply)
+        remarks = (
+            author.format(self._phrase(1, 4)) + body.format(self._prose(words)) + reply
             for _ in range(self.choice((1, 2, 3, 5, 9)))
         )
+        entries = "".join(map(frame.format, remarks))
         listed = f"<ol>{entries}</ol>" if frame.startswith("<li") else entries
         inner = "".join([self._heading(), listed, *self._some(0.2, self._form)])
         return self._part("comments", inner, plain=not (author or reply))
@@ -181,7 +187,7 @@ class _Composer(Random):
     def _named(self, role: str, tag: str = "div") -> str:
         name = self.choice(NAME_GROUPS[role].split())
         if self._chance(0.4):
-            name += "-" + self.choice((*_NEUTRAL_NAMES, "post", "article", "content", "main", "top"))
+            name += "-" + self.choice(_NAME_ENDINGS)
         return f'<{tag} {self.choice(("class", "class", "id"))}="{name}">{{}}</{tag}>'
 
     def _box(self, inner: str, tag: str = "div") -> str:

@@ -79,7 +79,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with scratch_tables(docs.sparkSession) as store:
         index = PrefixIndex(docs, similarity, store)
         entries = index.entries.withColumn("group", F.col("node"))
-        links = index.verify(index.candidates(entries, entries, F.col("node") > F.col("probe.node")))
+        pairs = index.candidates(entries, entries, F.col("node") > F.col("probe.node"))
+        links = index.verify(pairs)
         for end in ("node", "other"):
             ids = index.nodes.select("node", "set_id").toDF(end, f"{end}_id")
             links = salted_join(links, ids, end)
@@ -122,9 +123,11 @@ class PrefixIndex:
         counts = count_shingles(texts, similarity.width, similarity.count_bits)
         signed = signatures(texts, similarity.width, counts, longest_prefix)
         self.rows = store(signed.withColumn("node", F.monotonically_increasing_id()))
-        sets = self.rows.filter(F.col("size") > 0).groupBy("fingerprint")
-        sets = sets.agg(F.min(F.struct("node", "key")).alias("one"), F.min("key.doc_id").alias("id"))
-        self.nodes = store(sets.select("fingerprint", "one.*", F.col("id").alias("set_id")))
+        equals = self.rows.filter(F.col("size") > 0).groupBy("fingerprint")
+        sets = equals.agg(
+            F.min(F.struct("node", "key")).alias("one"), F.min("key.doc_id").alias("set_id")
+        )
+        self.nodes = store(sets.select("fingerprint", "one.*", "set_id"))
 
         prefixes = self.rows.join(lookup_side(self.nodes.select("node")), "node", "left_semi")
         posted = prefixes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
@@ -158,8 +161,8 @@ class PrefixIndex:
             & self.in_prefix(probe.position, probe.size, size, matches)
         )
         # Which of two nodes probes the other can differ from list to list.
-        ends = F.least("node", probe.node).alias("low"), F.greatest("node", probe.node).alias("high")
-        counted = met.groupBy(*ends, matches).agg(
+        low, high = F.least("node", probe.node), F.greatest("node", probe.node)
+        counted = met.groupBy(low.alias("low"), high.alias("high"), matches).agg(
             F.count("*").alias("shared"), F.max(probe.node).alias("other")
         )
         probed = F.coalesce(F.nullif("low", "other"), "high").alias("node")
@@ -167,8 +170,8 @@ class PrefixIndex:
 
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` whose whole sets reach the threshold, with their `jaccard`."""
-        ends = materialize(pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct())
-        sets = self._sets.join(lookup_side(ends), "node", "left_semi")
+        ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
+        sets = self._sets.join(lookup_side(materialize(ends)), "node", "left_semi")
         half = salted_join(pairs, sets.toDF("other", "other_shingles"), "other")
         both = half.join(sets, "node")
         sizes = (F.size("shingles") + F.size("other_shingles")).cast("long").alias("sizes")

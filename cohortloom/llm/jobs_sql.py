@@ -42,7 +42,8 @@ links AS MATERIALIZED (
     WHERE 100 * common >= 85 * (a.size + b.size - common)),
 reached AS (
     SELECT doc_id, doc_id AS other FROM documents
-    UNION SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
+    UNION
+    SELECT reached.doc_id, links.other FROM reached JOIN links ON links.doc_id = reached.other)
 SELECT doc_id, size AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """

@@ -63,7 +63,7 @@ def normalize(sentence: Column) -> Column:
 
 
 def _identifiers(normal: Column, sentences: Sequence[Sentence]) -> Column:
-    """The identifiers of the known sentences in `normal`, in order and joined by spaces; or null."""
+    """The identifiers of the known sentences in `normal`, in order and spaced; or null."""
 
     def hit(known: Sentence) -> Column:
         pattern = rf"\b(?:{known.pattern})\b"

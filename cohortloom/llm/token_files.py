@@ -13,6 +13,7 @@ one record per document:
 Spark commits the shards and the code is written last, so a folder with a code is complete.
 """
 
+import os
 from pathlib import Path
 
 import numpy as np
@@ -86,8 +87,8 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             sizes = batch["n_tokens"].to_numpy()
             checkpoints = batch["checkpoints"].flatten().to_numpy()
             ids = code.decode(*unpack(batch["payload"]), checkpoints, sizes)
-            record = batch.select(["place", "doc_id", "n_tokens"])
-            yield record.append_column("ids", pack(ids.astype("<u4", copy=False), offsets_of(sizes)))
+            packed = pack(ids.astype("<u4", copy=False), offsets_of(sizes))
+            yield batch.select(["place", "doc_id", "n_tokens"]).append_column("ids", packed)
 
     records = spark.read.schema(f"place long, {RECORD}").parquet(folder)
     return records.mapInArrow(decode, "place long, doc_id long, n_tokens long, ids binary")
@@ -105,6 +106,8 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 
     def tokenize(batches: Batches) -> Batches:
         if "encoder" not in shared.value:
+            # A task has one core, and the library would start a thread for each of the machine's.
+            os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
             shared.value["encoder"] = BatchEncoder(shared.value["definition"])
         for batch in slices(batches, "text"):
             ids, offsets = shared.value["encoder"].encode(batch["text"])

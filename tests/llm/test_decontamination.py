@@ -55,7 +55,7 @@ def test_answers_quotations_and_odd_rows_in_several_blocks(spark):
         planted(4, question, 600_000),
         "STRASSE ÉTÉ",
     ]
-    clean = [planted(5, half), planted(6, ["three", "very", "rare", "words"]), planted(7, question[::-1])]
+    clean = [planted(5, words) for words in (half, ["three very rare words"], question[::-1])]
     items = [(1, " ".join(question), "forty two"), (None, " ".join(long)), (4, "straße été")]
     items += [(3, " ".join(short))] * 2 + [(5, None), (6, ""), (7, "?!")]
     docs = table(spark, [*enumerate(dirty + clean), *odd_rows(100, " ".join(short))])

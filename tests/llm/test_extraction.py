@@ -25,10 +25,12 @@ LAYOUTS = [
     <em>head</em>ing</h2><p>{SECOND}</p></article><section id="comments"><p>{REMARK}</section>
     <form><label>Your name</label></form></main><aside><p>{REMARK}</aside><footer>Imprint""",
     f"""<div class="cookieBanner">We use cookies.<button>OK</button></div><div id=menu>{MENU}</div>
-    <div class="entry"><h1>Fish &#38; chips</h1><p>{FIRST}</p><h3>A heading</h3><p>{SECOND}</p></div>
+    <div class="entry"><h1>Fish &#38; chips</h1><p>{FIRST}</p>
+    <h3>A heading</h3><p>{SECOND}</p></div>
     <div class="comment"><p>{REMARK}</p></div><div class="comment"><p>{REMARK}</p></div>""",
     f"""<div class=a>{MENU}</div><div class=b><div class=c><h1>Fish & chips</h1><p>{FIRST}</p>
-    <h2>A heading</h2><p>{SECOND}</p></div><div class=d>{MENU}</div></div><div class=e>Imprint</div>""",
+    <h2>A heading</h2><p>{SECOND}</p></div><div class=d>{MENU}</div></div>
+    <div class=e>Imprint</div>""",
 ]
 
 

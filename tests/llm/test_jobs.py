@@ -24,8 +24,8 @@ def test_jobs_give_what_their_statements_give(spark, sample, job, statement):
 
 
 def test_quality_verdicts_agree_with_the_labels(spark, sample):
-    judged = jobs.quality_verdicts(spark, sample).join(read_input(spark, sample, "labels"), "doc_id")
-    rows = judged.collect()
+    labels = read_input(spark, sample, "labels")
+    rows = jobs.quality_verdicts(spark, sample).join(labels, "doc_id").collect()
     assert not any(row.kept for row in rows if row.base_failed)
     assert all(row.kept for row in rows if row.quality and not row.base_failed)
     assert sum(row.kept for row in rows if not row.quality) <= 0.01 * len(rows)
@@ -36,7 +36,8 @@ def test_secret_findings_digest_only_the_basic_kinds(spark, tmp_path):
     docs = table(spark, [(1, "token=" + "a" * 32 + " ftp://me:madeup@host")])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     basic = "assign:0:38,hex:6:38"
-    expected = (1, 1, 0, 1, hashlib.sha256(basic.encode()).hexdigest(), f"{basic},url_password:42:55")
+    digest = hashlib.sha256(basic.encode()).hexdigest()
+    expected = (1, 1, 0, 1, digest, f"{basic},url_password:42:55")
     assert listed(jobs.secret_findings(spark, str(tmp_path))) == [expected]
 
 

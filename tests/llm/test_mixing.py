@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.frames import prefix_sums
 from cohortloom.llm.mixing import mix_sources, plan_mix
-from tests.llm.support import listed, odd_rows, prose, table
+from tests.llm.support import odd_rows, prose, table
 
 
 def size_of(text: str | None) -> int:

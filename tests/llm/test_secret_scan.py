@@ -14,13 +14,14 @@ from cohortloom.llm.secret_scan import BASE_RULES, RULES, SecretScanner, scan_se
 from tests.llm.support import listed, odd_rows, table
 
 PIECES = [
-    *("token", "API_KEY", "apikey", "PassWd", "password", "ſecret", "AKIA", "=", ":", " ", "'", '"'),
+    *("token", "API_KEY", "apikey", "PassWd", "password", "ſecret", "AKIA", *"=: '\""),
     *("0123abcd", "0123abcd" * 3, "X7X7X7", "x", "é", "😀", "\n", "token=", " " * 30),
 ]
 
 
 def brute_force(text: str) -> list[tuple]:
-    assign = r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
+    names = "password|passwd|secret|token|api_?key"
+    assign = rf"""(?ai)(?:{names})["']? *[:=] *["']?([a-z0-9+/_.=-]+)"""
     kinds = [("assign", assign, 8), ("access", "(AKIA[A-Z0-9]+)", 16), ("hex", "([0-9a-f]+)", 32)]
     spans = [
         (kind, *match.span())

@@ -51,7 +51,8 @@ def test_rules_decide_first_and_blocks_reach_all_aliases(spark):
     judged = judge_urls(pages, rules, redirects)
     expected = [(number, *case[2:]) for number, case in numbered]
     assert listed(judged.drop("alias_group")) == listed(expected)
-    assert listed(judged.filter("alias_group = 'd.org/a/1'"), "page_id") == [(12,), (13,), (14,), (15,)]
+    chain = judged.filter("alias_group = 'd.org/a/1'")
+    assert listed(chain, "page_id") == [(12,), (13,), (14,), (15,)]
 
 
 def test_no_pages_and_no_rules(spark):
