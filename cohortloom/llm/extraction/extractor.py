@@ -23,7 +23,7 @@ from cohortloom.llm.frames import scratch_tables
 SLICE_BYTES = 1 << 19
 
 
-def composed_pages(spark: SparkSession, count: int = 2_000, first_seed: int = 0) -> DataFrame:
+def composed_pages(spark: SparkSession, count: int = 3_000, first_seed: int = 0) -> DataFrame:
     """`count` pages (page_id, html, text) in random layouts, for training without hand labels."""
 
     def compose(batches: Batches) -> Batches:
@@ -36,7 +36,7 @@ def composed_pages(spark: SparkSession, count: int = 2_000, first_seed: int = 0)
 
 
 def train_extractor(
-    labelled: DataFrame, sample_nodes: int = 100_000, trees: int = 80, depth: int = 6
+    labelled: DataFrame, sample_nodes: int = 200_000, trees: int = 100, depth: int = 6
 ) -> BoostedTrees:
     """Fit the model to pages (html, text), where `text` is the main text with one block per line.
 
@@ -71,10 +71,11 @@ def train_extractor(
         if not count:
             raise ValueError("Training needs at least one labelled page.")
         drawn = nodes.filter(F.pmod(F.xxhash64("page", "place"), F.lit(count)) < sample_nodes)
-        sample = drawn.toArrow().sort_by([("page", "ascending"), ("place", "ascending")])
-    values, _ = unpack(sample["features"].combine_chunks(), np.float32)
-    features = np.ascontiguousarray(values.reshape(len(sample), -1).T)
-    return fit_boosted_trees(features, sample["label"].to_numpy(), trees, depth)
+        sample = drawn.orderBy("page", "place").toArrow()
+    chunks = sample["features"].chunks
+    rows = np.concatenate([unpack(chunk, np.float32)[0] for chunk in chunks])
+    features, labels = rows.reshape(len(sample), -1).T, sample["label"].to_numpy()
+    return fit_boosted_trees(features, labels, trees, depth)
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:

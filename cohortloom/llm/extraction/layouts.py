@@ -46,8 +46,11 @@ class _Composer(Random):
         self._vocabulary = [self._code() for _ in range(200)]
 
     def page(self) -> str:
-        article = self._article()
+        if self._chance(0.15):
+            return self._article(boxed=self._chance(0.3), titled=self._chance(0.5))
+        article = self._article(boxed=self._chance(0.9), titled=self._chance(0.9))
         near = self._some(0.25, self._comments, self._comments, self._related, self._advert)[:2]
+        near += self._some(0.25, self._marked_prose)
         column = self._wrap("".join([*self._some(0.2, self._menu, self._advert), article, *near]))
         columns = [column, *self._some(0.3, self._sidebar, self._sidebar)]
         self.shuffle(columns)
@@ -58,16 +61,17 @@ class _Composer(Random):
         if self._chance(0.3 * self._by_tag) and "<main" not in middle:
             middle = f"<main>{middle}</main>"
         top = self._some(0.65, self._header, self._menu)
-        top += self._some(0.3, self._notice, self._advert)
+        top += self._some(0.3, self._notice, self._advert, self._marked_prose)
         bottom = self._some(0.15, self._related, self._form, self._advert, self._comments)
-        bottom += self._some(0.85, self._footer) + self._some(0.15, self._notice)
+        bottom += self._some(0.85, self._footer)
+        bottom += self._some(0.15, self._notice, self._marked_prose)
         body = self._wrap("".join([*top, middle, *bottom]))
         return f"<html><body>{f'<form>{body}</form>' if self._chance(0.03) else body}</body></html>"
 
-    def _article(self) -> str:
+    def _article(self, boxed: bool, titled: bool) -> str:
         level = self.choice((1, 1, 1, 1, 1, 1, 2))
         title = ""
-        if self._chance(0.9):
+        if titled:
             named = ' class="title"' if self._chance(0.3 * self._by_name) else ""
             title = f"<h{level}{named}>{self._main(self._phrase(1, 14))}</h{level}>"
             if self._chance(0.15):
@@ -88,13 +92,26 @@ class _Composer(Random):
             frame = self.choice(("<section>{}</section>", self._box("{}"), self._named("content")))
             sections = [frame.format(section) for section in sections]
         closing = self._some(0.1, self._related, self._comments, self._footer, self._sidebar)
+        body = "".join([*sections, *closing])
+        if not boxed:
+            return title + body
         if self._chance(0.08):
-            return title + self._part("content", "".join([*sections, *closing]))
-        return self._part("content", "".join([title, *sections, *closing]))
+            return title + self._part("content", body)
+        return self._part("content", title + body)
 
     def _interruption(self) -> str:
-        parts = (self._advert, self._related, self._form, self._notice, self._sidebar, self._hidden)
-        return self.choices(parts, (5, 2, 2, 2, 1, 1))[0]()
+        parts = (self._advert, self._marked_prose, self._related, self._form, self._hidden)
+        return self.choices(parts, (4, 4, 2, 2, 1))[0]()
+
+    def _marked_prose(self) -> str:
+        """A part that reads like the article, so that only its markup gives it away."""
+        role = self.choice([role for role in _TELLING_TAGS if role not in ("content", "header")])
+        paragraphs = "".join(self._blurb() for _ in range(self.choice((1, 1, 2, 4))))
+        inner = self.choice((self._prose(20), paragraphs, self._heading() + paragraphs))
+        tag = self.choice((*_TELLING_TAGS[role], "div"))
+        if tag in ("div", "section"):
+            return self._named(role, tag if "<" in inner else self.choice((tag, "p"))).format(inner)
+        return self._box(inner, tag)
 
     def _inset(self) -> str:
         def blocks(tag: str, count: int, most_words: int) -> str:
@@ -151,7 +168,7 @@ class _Composer(Random):
 
     def _form(self) -> str:
         label = f"<label>{self._phrase(1, 8)}</label>" if self._chance(0.6) else ""
-        fields = "".join([*self._some(0.4, self._blurb), label, "<input>", self._button()])
+        fields = "".join([*self._some(0.4, self._blurb), label, *self._some(0.7, self._button)])
         if self._chance(0.5):
             return f"<form>{fields}</form>"
         return self._part("form", f"{self._heading()}<form>{fields}</form>")
