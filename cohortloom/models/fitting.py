@@ -1,4 +1,4 @@
-"""The two small numerical fits that run inside tasks, on one product's counts each."""
+"""The small numerical fits that run inside tasks, on one product's or source's counts each."""
 
 import sys
 
@@ -9,11 +9,11 @@ from pyspark import cloudpickle
 # The module travels with the tasks that use it, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# How far a level's fitted total may be from its observed one: by smoothing, and by stopping early.
-SMOOTHING = 0.03
+# How far a level's fitted total may be from its observed one: by shrinking, and by stopping early.
+SHRINKAGE = 0.09
 MARGIN_TOLERANCE = 0.005
 MARGIN_RELATIVE_TOLERANCE = 1e-6
-MOST_SWEEPS = 50_000
+MOST_STEPS = 500
 
 SHAPE_BOUNDS = (0.01, 100.0)
 GRID_POINTS = 41
@@ -21,31 +21,43 @@ GRID_ZOOMS = 24
 
 
 def fit_proportional_effects(
-    exposure: ArrayLike, observed: ArrayLike, first: ArrayLike, second: ArrayLike
+    exposure: ArrayLike,
+    observed: ArrayLike,
+    first: ArrayLike,
+    second: ArrayLike,
+    most_steps: int = MOST_STEPS,
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each cell's effects of its levels of the factors `first` and `second`.
 
-    Iterative proportional fitting: the effects are rescaled in turn until exposure times both
-    effects adds up to `observed` within every level of either factor. The second effect is scaled
-    to an exposure-weighted mean of 1. In a sparse grid a perfect fit would drive effects towards
-    infinity, which a trace of a count in the empty cells prevents.
+    A Poisson regression by Newton's method: exposure times both effects adds up to `observed`
+    within every level of either factor. The second effect is scaled to an exposure-weighted mean
+    of 1. In a sparse grid a perfect fit would drive effects towards infinity, so each is pulled
+    towards the overall rate, with a force that moves no total by more than SHRINKAGE. Raises
+    ArithmeticError if `most_steps` are not enough.
     """
-    exposure = np.asarray(exposure, dtype=float)
+    exposure, observed = np.asarray(exposure, dtype=float), np.asarray(observed, dtype=float)
     rows, columns = (np.unique(factor, return_inverse=True)[1] for factor in (first, second))
-    is_live = np.bincount(rows, observed)[rows] * np.bincount(columns, observed)[columns] > 0
-    counts = np.asarray(observed) + is_live * SMOOTHING / (1 + max(rows.max(), columns.max()))
-    row_totals, column_totals = np.bincount(rows, counts), np.bincount(columns, counts)
-    tolerance = np.maximum(MARGIN_TOLERANCE, MARGIN_RELATIVE_TOLERANCE * row_totals)
-
-    row_weights = np.bincount(rows, exposure)
-    for _ in range(MOST_SWEEPS):
-        row_effects = _ratio(row_totals, row_weights)
-        column_effects = _ratio(column_totals, np.bincount(columns, exposure * row_effects[rows]))
-        row_weights = np.bincount(rows, exposure * column_effects[columns])
-        if (np.abs(row_weights * row_effects - row_totals) <= tolerance).all():
-            break
-    scale = np.average(column_effects[columns], weights=exposure) or 1.0
-    return row_effects[rows] * scale, column_effects[columns] / scale
+    columns = columns + rows.max() + 1
+
+    def by_level(values: np.ndarray) -> np.ndarray:
+        return np.bincount(np.concatenate([rows, columns]), np.tile(values, 2))
+
+    totals, rate = by_level(observed), observed.sum() / exposure.sum()
+    base = exposure * rate * (totals[rows] * totals[columns] > 0)
+    tolerance = np.maximum(MARGIN_TOLERANCE, MARGIN_RELATIVE_TOLERANCE * totals)
+    logs = np.zeros(len(totals))
+    for _ in range(most_steps):
+        fitted, pull = base * np.exp(logs[rows] + logs[columns]), SHRINKAGE / np.hypot(1, logs)
+        slope = by_level(fitted) - totals + pull * logs
+        if (np.abs(slope) <= tolerance).all():
+            effects = np.exp(logs) * (totals > 0)
+            scale = np.average(effects[columns], weights=exposure) or 1.0
+            return effects[rows] * rate * scale, effects[columns] / scale
+        curvature = np.diag(by_level(fitted) + pull)
+        np.add.at(curvature, ([rows, columns], [columns, rows]), [fitted, fitted])
+        step = np.linalg.solve(curvature, slope)
+        logs -= step / max(1, np.abs(step).max())
+    raise ArithmeticError(f"The effects have not converged in {most_steps} steps.")
 
 
 def fit_beta_geometric(
@@ -75,5 +87,10 @@ def fit_beta_geometric(
     return float(alpha[best, 0]), float(beta[best, 0]), float(likelihoods[best])
 
 
-def _ratio(totals: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return np.divide(totals, weights, out=np.zeros_like(totals), where=weights > 0)
+def resampled_totals(
+    values: ArrayLike, counts: ArrayLike, quantiles: ArrayLike, resamples: int
+) -> np.ndarray:
+    """`quantiles` of the sum when the `counts` of `values` are drawn again with replacement."""
+    size = np.sum(counts)
+    drawn = np.random.default_rng(0).multinomial(size, np.divide(counts, size), resamples)
+    return np.quantile(drawn @ np.asarray(values), quantiles, method="inverted_cdf")

@@ -26,9 +26,9 @@ __all__ = ["weekly_payer_forecast"]
 LEVEL_WEEKS = 4
 PREDICTORS = ["ahead", "last_week", "trend"]
 
-# The model learns from the forecasts that could have been made in this many recent weeks.
-TRAINING_WEEKS = 20
-MIN_EXAMPLES = 8
+# The fit starts from one made-up example in which nothing changes, and shrinks its slopes a little.
+PRIOR = {"level": 1.0, "ahead": 0, "last_week": 1.0, "trend": 0.0, "label": 1.0}
+SHRINKAGE = 1e-3
 
 
 def weekly_payer_forecast(
@@ -38,7 +38,8 @@ def weekly_payer_forecast(
 
     The outcome stands beside each forecast. One regression serves all products, so small and young
     ones borrow from the large: it learns how the payers of a coming week relate to the recent level
-    and trend. With too little history to learn from, the forecast is the recent level.
+    and trend, from every forecast that could have been made before. With no history to learn from,
+    that gives the recent level.
     """
     tables = Tables(spark, data)
     cutoff = youngest_cohort_aged(weeks, as_of)
@@ -52,18 +53,15 @@ def weekly_payer_forecast(
         .agg(F.count("*").alias("payers"), F.count_if("was_known").alias("known_payers"))
     )
     history = fill_zeros(weekly, ["product"], "payWeek", last_complete_week(as_of))
-    is_recent = F.col("origin").between(origin - timedelta(weeks=TRAINING_WEEKS), origin)
-    examples = materialize(_examples(history, weeks).filter(is_recent))
+    examples = materialize(_examples(history, weeks).filter(F.col("origin") <= origin))
 
-    described = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform(examples)
-    training = described.filter((F.col("payWeek") < cutoff) & (F.col("level") > 0))
-    wanted = described.filter(F.col("origin") == origin)
-    if training.count() < MIN_EXAMPLES:
-        predicted = wanted.withColumn("prediction", F.lit(1.0))
-    else:
-        # The ratios of a large product scatter less, so they weigh more.
-        model = LinearRegression(weightCol="level", solver="normal").fit(training)
-        predicted = model.transform(wanted)
+    prior = spark.range(1, numPartitions=1).select(*map(F.lit, PRIOR.values()))
+    known = examples.filter((F.col("payWeek") < cutoff) & (F.col("level") > 0)).select(*PRIOR)
+    describe = VectorAssembler(inputCols=PREDICTORS, outputCol="features").transform
+    # The ratios of a large product scatter less, so they weigh more.
+    regression = LinearRegression(weightCol="level", solver="normal", regParam=SHRINKAGE)
+    model = regression.fit(describe(known.union(prior)))
+    predicted = model.transform(describe(examples.filter(F.col("origin") == origin)))
     forecast = F.col("level") * F.greatest("prediction", F.lit(0.0))
     return predicted.select("product", "payWeek", "actual", forecast.alias("forecast"))
 

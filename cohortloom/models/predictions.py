@@ -2,10 +2,11 @@
 
 Each job learns from an earlier period, saves its model in `output`, and scores a later period with
 the saved model; without `fit` it scores with the model that is already there. The true outcome
-stands beside each prediction, so every run is its own backtest.
+stands beside each prediction, so every run is its own backtest. All declared sources of a
+subscription are evidence. For `hashed_traits` and `most_iterations` see `fit_scorecard`.
 """
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,17 @@ from cohortloom.functions.periods import (
     seconds_between,
     youngest_cohort_aged,
 )
-from cohortloom.models.scorecard import apply_scorecard, band, fit_scorecard, traits
-from cohortloom.operators.attribution import main_sources
+from cohortloom.models.scorecard import (
+    HASHED_TRAITS,
+    MOST_ITERATIONS,
+    apply_scorecard,
+    band,
+    fit_scorecard,
+    traits,
+)
+from cohortloom.operators.attribution import source_codes
 from cohortloom.operators.charges import attempt_outcomes
-from cohortloom.operators.filters import paid_before, paid_since
+from cohortloom.operators.filters import paid_before
 from cohortloom.operators.members import MEMBER, SUBSCRIBER, cohort_signups, product_subscribers
 from cohortloom.operators.skew import salted_join
 from cohortloom.operators.timeline import Timeline
@@ -39,9 +47,8 @@ VALUE_WEEKS = 8
 # The most recent complete weeks, which the lapse and charge models are scored on.
 HOLDOUT_WEEKS = 4
 
-# The lapse model looks this far back from a cut-off, and learns from cut-offs this many weeks ago.
+# The lapse model looks this far back from a cut-off.
 HISTORY_WEEKS = 8
-TRAINING_CUTOFFS = (4, 6, 8, 10)
 
 # The ranges that the charge model tells apart, in hours: since the last try and the last success.
 UNTRIED_HOURS = (1, 12, 36, 96, 156, 192)
@@ -56,6 +63,8 @@ def early_value_model(
     as_of: date = AS_OF,
     scored_cohorts: int = 10,
     fit: bool = True,
+    hashed_traits: int = HASHED_TRAITS,
+    most_iterations: int = MOST_ITERATIONS,
 ) -> DataFrame:
     """Predict from a member's first four weeks how many of weeks 5 to 12 it will pay.
 
@@ -74,12 +83,12 @@ def early_value_model(
         members.join(closed_tried_weeks(tables, as_of), "request_id2", "left")
         .groupBy(*MEMBER, "start_day")
         .agg(_weekly_record(periods_between("cohort", "payWeek"), weeks).alias("record"))
-        .join(main_sources(tables.transactions), "request_id2", "left")
+        .join(source_codes(tables.transactions, hashed_traits), "request_id2", "left")
     )
     evidence = F.left("record", F.lit(EVIDENCE_WEEKS))
     described = traits(
         product="product",
-        source="source",
+        source="sources",
         start_day="start_day",
         record=evidence,
         last_weeks=F.right(evidence, F.lit(2)),
@@ -92,7 +101,8 @@ def early_value_model(
     is_scored = F.col("cohort") > youngest_cohort_aged(weeks + scored_cohorts, as_of)
     folder = output_folder(spark, output, "early-value-model")
     if fit:
-        fit_scorecard(examples.filter(~is_scored), F.col("paid_weeks"), VALUE_WEEKS, folder)
+        known, hits = examples.filter(~is_scored), F.col("paid_weeks")
+        fit_scorecard(known, hits, VALUE_WEEKS, folder, hashed_traits, most_iterations)
     scored = apply_scorecard(examples.filter(is_scored), folder)
     return scored.select(*MEMBER, "paid_weeks", (F.col("chance") * VALUE_WEEKS).alias("predicted"))
 
@@ -104,47 +114,60 @@ def lapse_risk_model(
     output: str | None = None,
     as_of: date = AS_OF,
     fit: bool = True,
+    hashed_traits: int = HASHED_TRAITS,
+    most_iterations: int = MOST_ITERATIONS,
 ) -> DataFrame:
     """Score each recently paying subscriber's risk of paying nothing in the next four weeks.
 
-    The cut-off lies four complete weeks back. The model learns from earlier cut-offs, all of whose
-    outcomes were known by then.
+    The cut-off lies four complete weeks back. The model learns from every earlier week as a
+    cut-off, as far as its outcome was known by then.
     """
     tables = Tables(spark, data)
-    oldest = max(TRAINING_CUTOFFS)
-    weeks = oldest + HISTORY_WEEKS + HOLDOUT_WEEKS
-    start = youngest_cohort_aged(weeks, as_of)
-    recent = paid_before(paid_since(tables.payments, start), start + timedelta(weeks=weeks))
-    week = periods_between(F.lit(start), day_bucket("payment_date"))
-    views = (
-        attempt_outcomes(recent)
+    cutoff, end = youngest_cohort_aged(HOLDOUT_WEEKS, as_of), current_week_start(as_of)
+    week = periods_between(F.lit(cutoff), day_bucket("payment_date"))
+    histories = (
+        attempt_outcomes(paid_before(tables.scan("payments", before=end), end))
         .groupBy("request_id2")
-        .agg(_weekly_record(week, weeks).alias("record"))
+        .agg(
+            F.collect_set(week).alias("tried"),
+            F.collect_set(F.when(F.col("succeeded"), week)).alias("paid"),
+        )
         .join(product_subscribers(tables.subscriptions), "request_id2")
-        .join(main_sources(tables.transactions), "request_id2", "left")
-        .withColumn("weeks_back", F.explode(F.lit([0, *TRAINING_CUTOFFS])))
+        .join(source_codes(tables.transactions, hashed_traits), "request_id2", "left")
+    )
+    # A subscriber is looked at in each of the weeks that closely follow a paid one.
+    following = F.transform("paid", lambda paid: F.sequence(paid + 1, paid + HOLDOUT_WEEKS))
+    views = histories.withColumn("cut", F.explode(F.array_distinct(F.flatten(following))))
+    cut = F.col("cut")
+
+    def record(weeks: range) -> Column:
+        def has(column: str, offset: int) -> Column:
+            return F.array_contains(column, cut + offset)
+
+        return F.concat(*(_letter(has("paid", one), has("tried", one)) for one in weeks))
+
+    views = views.filter((cut == 0) | (cut <= -HOLDOUT_WEEKS)).withColumns(
+        {"evidence": record(range(-HISTORY_WEEKS, 0)), "outcome": record(range(HOLDOUT_WEEKS))}
     )
-    first = oldest - F.col("weeks_back") + 1
-    evidence = F.substring("record", first, HISTORY_WEEKS)
-    lapsed = ~F.substring("record", first + HISTORY_WEEKS, HOLDOUT_WEEKS).contains("p")
+    evidence = F.col("evidence")
     # Billing is weekly, so a subscription that was not even tried last week has likely ended.
     last_week = F.right(evidence, F.lit(1))
     described = traits(
         product="product",
-        source="source",
+        source="sources",
         last_week=last_week,
         last_weeks=F.right(evidence, F.lit(3)),
         weeks_paid=F.concat(last_week, _count("p", evidence)),
         weeks_failed=F.concat(last_week, _count("f", evidence)),
     )
-    paying = views.filter(F.right(evidence, F.lit(HOLDOUT_WEEKS)).contains("p"))
-    outcome = lapsed.alias("lapsed")
-    examples = materialize(paying.select(*SUBSCRIBER, "weeks_back", outcome, described))
+    lapsed = (~F.col("outcome").contains("p")).alias("lapsed")
+    examples = materialize(views.select(*SUBSCRIBER, "cut", lapsed, described))
 
-    is_scored = F.col("weeks_back") == 0
+    is_scored = cut == 0
     folder = output_folder(spark, output, "lapse-risk-model")
     if fit:
-        fit_scorecard(examples.filter(~is_scored), F.col("lapsed").cast("int"), 1, folder)
+        known, hits = examples.filter(~is_scored), F.col("lapsed").cast("int")
+        fit_scorecard(known, hits, 1, folder, hashed_traits, most_iterations)
     scored = apply_scorecard(examples.filter(is_scored), folder)
     return scored.select(*SUBSCRIBER, "lapsed", F.col("chance").alias("risk"))
 
@@ -156,6 +179,8 @@ def charge_success_model(
     output: str | None = None,
     as_of: date = AS_OF,
     fit: bool = True,
+    hashed_traits: int = HASHED_TRAITS,
+    most_iterations: int = MOST_ITERATIONS,
 ) -> DataFrame:
     """Predict whether a charge attempt will succeed, to decide which retries are worth making.
 
@@ -188,13 +213,13 @@ def charge_success_model(
     untried, unpaid = F.col("untried"), F.col("unpaid")
     tenths_paid = F.floor(10 * (F.col("successes") + 1) / (F.col("tries") + 2))
     described = traits(
-        source="source",
+        source="sources",
         last_try=F.struct(band(untried, UNTRIED_HOURS), unpaid.eqNullSafe(untried)),
         unpaid=band(unpaid, UNPAID_HOURS),
         record=F.struct(tenths_paid, band(F.col("tries"), [3, 10])),
         week_of_month=F.floor(F.dayofmonth(day_bucket("payment_date")) / 7),
     )
-    sources = main_sources(tables.transactions)
+    sources = source_codes(tables.transactions, hashed_traits)
     sourced = salted_join(asked, sources, "request_id2", "left", timeline.hot)
     # One pass serves both uses: scored attempts stay single rows, those to learn from are counted.
     scored_id = F.when(F.col("scored"), F.col("id")).alias("id")
@@ -204,7 +229,8 @@ def charge_success_model(
     hits = zero_unless(F.col("succeeded"), count)
     folder = output_folder(spark, output, "charge-success-model")
     if fit:
-        fit_scorecard(examples.filter(~is_scored), hits, count, folder)
+        known = examples.filter(~is_scored)
+        fit_scorecard(known, hits, count, folder, hashed_traits, most_iterations)
     return apply_scorecard(examples.filter(is_scored), folder).select("id", "succeeded", "chance")
 
 
@@ -218,11 +244,14 @@ def _weekly_record(week: Column, weeks: int) -> Column:
     tried, paid = F.bit_or(bit), F.bit_or(F.when(F.col("succeeded"), bit))
 
     def letter(place: int) -> Column:
-        was_paid, was_tried = (mask.bitwiseAND(1 << place) != 0 for mask in (paid, tried))
-        return F.when(was_paid, "p").when(was_tried, "f").otherwise("-")
+        return _letter(*(mask.bitwiseAND(1 << place) != 0 for mask in (paid, tried)))
 
     return F.concat(*map(letter, range(weeks)))
 
 
+def _letter(was_paid: Column, was_tried: Column) -> Column:
+    return F.when(was_paid, "p").when(was_tried, "f").otherwise("-")
+
+
 def _count(letter: str, record: Column) -> Column:
     return F.regexp_count(record, F.lit(letter))

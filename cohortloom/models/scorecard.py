@@ -1,13 +1,15 @@
 """A logistic regression on categorical traits, fitted to their counts and saved for scoring."""
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField
 
 from cohortloom.sources.files import list_folder
 from cohortloom.sources.workspace import materialize
@@ -17,12 +19,15 @@ HASHED_TRAITS = 2**13
 
 # A normal prior on each weight keeps rare traits near 0, and fades as the data grows.
 PRIOR_PRECISION = 4.0
-MOST_ITERATIONS = 40
+MOST_ITERATIONS = 100
 TOLERANCE = 1e-3
 
 
 def traits(**categories: Column | str) -> Column:
-    """The column `traits` that a scorecard reads. Each distinct value is a category of its own."""
+    """The column `traits` that a scorecard reads. Each distinct value is a category of its own.
+
+    An array stands for all the categories that it lists.
+    """
     values = (F.col(value) if isinstance(value, str) else value for value in categories.values())
     return F.struct(*(value.alias(name) for name, value in zip(categories, values))).alias("traits")
 
@@ -33,13 +38,20 @@ def band(value: Column, edges: Sequence[float]) -> Column:
     return F.coalesce(reached, F.lit(-1))
 
 
-def fit_scorecard(examples: DataFrame, hits: Column, trials: Column | int, folder: str) -> None:
+def fit_scorecard(
+    examples: DataFrame,
+    hits: Column,
+    trials: Column | int,
+    folder: str,
+    hashed_traits: int = HASHED_TRAITS,
+    most_iterations: int = MOST_ITERATIONS,
+) -> None:
     """Learn the chance of a hit from the `traits` of `examples`, and save the model in `folder`.
 
     Each example is `hits` out of `trials`. Examples with the same traits are summed into one
     weighted row per outcome, so the solver iterates over the combinations that occur and not over
     the data. Half a hit and half a miss without traits keep the fit defined where an outcome never
-    occurs.
+    occurs. Categories share `hashed_traits` weights. A fit that does not converge gives a warning.
     """
     spark = examples.sparkSession
     if foreign := set(list_folder(spark, folder)) - {"metadata", "stages"}:
@@ -50,29 +62,38 @@ def fit_scorecard(examples: DataFrame, hits: Column, trials: Column | int, folde
         F.array(F.sum(trials - hits), F.sum(hits)).alias("outcomes")
     )
     outcomes = counts.unionByName(prior, allowMissingColumns=True).select(
-        *_as_text(examples), F.posexplode("outcomes").alias("label", "weight")
+        _categories(examples), F.posexplode("outcomes").alias("label", "weight")
     )
     weighted = materialize(outcomes.filter(F.col("weight") > 0))
 
-    hasher = FeatureHasher(
-        inputCols=weighted.columns[:-2], outputCol="features", numFeatures=HASHED_TRAITS
-    )
+    hasher = HashingTF(inputCol="categories", outputCol="features", numFeatures=hashed_traits)
     regression = LogisticRegression(
         weightCol="weight",
         regParam=PRIOR_PRECISION / weighted.agg(F.sum("weight")).first()[0],
         standardization=False,
-        maxIter=MOST_ITERATIONS,
+        maxIter=most_iterations,
         tol=TOLERANCE,
     )
-    Pipeline(stages=[hasher, regression]).fit(weighted).write().overwrite().save(folder)
+    model = Pipeline(stages=[hasher, regression]).fit(weighted)
+    if model.stages[-1].summary.totalIterations >= most_iterations:
+        warnings.warn(f"The fit has not converged in {most_iterations} iterations.", RuntimeWarning)
+    model.write().overwrite().save(folder)
 
 
 def apply_scorecard(rows: DataFrame, folder: str) -> DataFrame:
     """Add to `rows` with `traits` the `chance` of a hit, by the model saved in `folder`."""
-    scored = PipelineModel.load(folder).transform(rows.select("*", *_as_text(rows)))
+    scored = PipelineModel.load(folder).transform(rows.select("*", _categories(rows)))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias("chance"))
 
 
-def _as_text(rows: DataFrame) -> list[Column]:
-    names = rows.schema["traits"].dataType.names
-    return [F.col("traits")[name].cast("string").alias(f"trait_{name}") for name in names]
+def _categories(rows: DataFrame) -> Column:
+    """The known traits as `name=value`."""
+
+    def spelled(trait: StructField) -> Column:
+        value = F.col("traits")[trait.name]
+        values = value if isinstance(trait.dataType, ArrayType) else F.array(value)
+        texts = F.coalesce(values.cast("array<string>"), F.array())
+        return F.transform(texts, lambda text: F.concat(F.lit(f"{trait.name}="), text))
+
+    listed = F.concat(*map(spelled, rows.schema["traits"].dataType))
+    return F.array_compact(listed).alias("categories")

@@ -28,10 +28,11 @@ def declared_sources(transactions: DataFrame) -> DataFrame:
     return with_known(folded, "request_id2", "source").distinct()
 
 
-def main_sources(transactions: DataFrame) -> DataFrame:
-    """One declared source per subscription id, for models that take just one: the least."""
-    known = with_known(transactions, "request_id2")
-    return known.groupBy("request_id2").agg(F.min(fold_key("source")).alias("source"))
+def source_codes(transactions: DataFrame, codes: int) -> DataFrame:
+    """For models, all declared `sources` of each subscription id, each hashed to one of `codes`."""
+    code = F.pmod(F.hash(fold_key("source")), F.lit(codes))
+    known = with_known(transactions, "request_id2", "source").groupBy("request_id2")
+    return known.agg(F.sort_array(F.collect_set(code)).alias("sources"))
 
 
 def deals(rates: DataFrame) -> DataFrame:
