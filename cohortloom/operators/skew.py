@@ -13,6 +13,9 @@ from cohortloom.sources.workspace import materialize
 BROADCAST_BYTES = 10 * 1024 * 1024
 BROADCAST_KEYS = 1_000_000
 
+# The most keys that are handed to a scan one by one.
+LISTED_KEYS = 100
+
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
 
@@ -25,7 +28,7 @@ MOST_HOT_KEYS = 1_000
 PIECES_PER_PARTITION = 4
 MOST_PIECES = 20_000
 
-_SALT = "_salt"
+SALT = "_salt"
 
 
 def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -42,8 +45,17 @@ def hot_keys(rows: DataFrame, key: str) -> dict:
 
     Null can be one of them. The answer only steers how work is spread; no result depends on it.
     """
-    sampled = rows.select(key).sample(SAMPLE_FRACTION, seed=SAMPLE_SEED)
-    heavy = sampled.groupBy(key).count().filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
+    return hot_in_sample(draw_sample(rows.select(key)), key)
+
+
+def draw_sample(rows: DataFrame) -> DataFrame:
+    """The share of `rows` that `hot_in_sample` judges by."""
+    return rows.sample(SAMPLE_FRACTION, seed=SAMPLE_SEED)
+
+
+def hot_in_sample(sample: DataFrame, key: Column | str) -> dict:
+    """The `hot_keys` of the rows that `sample` was drawn from."""
+    heavy = sample.groupBy(key).count().filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
     heaviest = heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
     return {value: count / SAMPLE_FRACTION for value, count in heaviest}
 
@@ -76,9 +88,45 @@ def salted_join(
     if not hot:
         return facts.join(lookup, key, how)
     salts = _salt_count(key, hot, hot_pieces(facts))
-    spread = facts.withColumn(_SALT, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
-    repeated = lookup.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, _SALT], how).drop(_SALT)
+    spread = facts.withColumn(SALT, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
+    repeated = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(repeated, [key, SALT], how).drop(SALT)
+
+
+def on_salt_grid(
+    left: DataFrame, right: DataFrame, key: str, left_hot: Mapping, right_hot: Mapping
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a `SALT` to join on beside `key`, where either may have hot keys.
+
+    The salts of a key form a grid. A left row takes one row of it and a right row one column, so
+    any two meet exactly once. The choice depends on a row's values alone, so copies stay together.
+    """
+    pieces = hot_pieces(left)
+    height, width = (_salt_count(key, hot, pieces) for hot in (left_hot, right_hot))
+
+    def own(rows: DataFrame, count: Column) -> Column:
+        return F.when(count > 1, F.pmod(F.hash(*rows.columns), count)).otherwise(0)
+
+    def line(first: Column, count: Column, step: Column, hot: Mapping) -> Column:
+        return F.explode(F.sequence(first, first + (count - 1) * step, step)) if hot else first
+
+    return (
+        left.withColumn(SALT, line(own(left, height) * width, width, F.lit(1), right_hot)),
+        right.withColumn(SALT, line(own(right, width), height, width, left_hot)),
+    )
+
+
+def narrow_to(stored: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The `stored` rows that may join `others` on `key`.
+
+    The keys of `others`, or their range if they are many, reach the scan, which can then skip most
+    of a table whose files are sorted by `key`.
+    """
+    keys = others.select(key).dropna().distinct()
+    least = [value for (value,) in keys.orderBy(key).limit(LISTED_KEYS + 1).collect()]
+    if len(least) <= LISTED_KEYS:
+        return stored.filter(F.col(key).isin(least))
+    return stored.filter(F.col(key).between(least[0], others.agg(F.max(key)).first()[0]))
 
 
 def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
@@ -94,6 +142,8 @@ def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
 
 
 def _salt_count(key: str, hot: Mapping, pieces: int) -> Column:
+    if not hot:
+        return F.lit(1)
     rows_per_piece = sum(hot.values()) / pieces
     salts = {value: ceil(rows / rows_per_piece) for value, rows in hot.items()}
     count = F.when(F.col(key).isNull(), salts.pop(None, 1))

@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from cohortloom.operators.skew import SAMPLE_SEED, hot_keys, hot_pieces, is_among
+from cohortloom.operators.skew import draw_sample, hot_in_sample, hot_pieces, is_among
+from cohortloom.sources.workspace import cached
 
 SLICE = "_slice"
 
@@ -22,16 +23,17 @@ class Timeline:
     """The order of events within each `key`, and the positions at which hot keys are cut.
 
     `rows` are only sampled, to find the cuts. Pass them as they are read, before anything that
-    shuffles, and they cost two scans; the results are exact wherever the cuts fall.
+    shuffles, and they cost one scan; the results are exact wherever the cuts fall.
     """
 
     def __init__(self, rows: DataFrame, key: str, order: Sequence[str]):
         self.key = key
         self.order = list(order)
-        self.hot = hot_keys(rows, key)
-        self._is_hot = is_among(key, self.hot)
         self._position = F.struct(key, *order)
-        self._cut_count, self._cuts = self._draw_cuts(rows) if self.hot else (0, None)
+        with cached(draw_sample(rows.select(key, *order))) as sample:
+            self.hot = hot_in_sample(sample, key)
+            self._is_hot = is_among(key, self.hot)
+            self._cut_count, self._cuts = self._draw_cuts(sample) if self.hot else (0, None)
 
     def look_back(
         self, events: DataFrame, nearest: Columns | None = None, totals: Columns | None = None
@@ -84,13 +86,11 @@ class Timeline:
         carry = F.struct(*(value.alias(name) for name, value in gathered.items()))
         return summaries.select(self.key, SLICE, carry.alias("_carry"))
 
-    def _draw_cuts(self, rows: DataFrame) -> tuple[int, Column]:
+    def _draw_cuts(self, sample: DataFrame) -> tuple[int, Column]:
         """The positions of randomly drawn events of hot keys: their number, and a sorted array."""
-        positions = rows.filter(self._is_hot).select(self.key, *self.order)
-        wanted = hot_pieces(rows)
-        fraction = min(1.0, wanted / sum(self.hot.values()))
-        sample = positions.sample(fraction, seed=SAMPLE_SEED).limit(2 * wanted)
-        count, as_json = sample.agg(F.count("*"), F.to_json(F.collect_list(self._position))).first()
+        positions = sample.filter(self._is_hot)
+        drawn = positions.orderBy(F.xxhash64(self._position)).limit(hot_pieces(sample))
+        count, as_json = drawn.agg(F.count("*"), F.to_json(F.collect_list(self._position))).first()
         # The cuts become a constant of the plan, so every task and every retry sees the same ones.
         return count, F.sort_array(F.from_json(F.lit(as_json), ArrayType(positions.schema)))
 
@@ -111,7 +111,9 @@ class Timeline:
         strides = F.lit([2**power for power in range(self._cut_count.bit_length(), -1, -1)])
         number = F.when(at.isNotNull(), F.aggregate(strides, F.lit(0), advance)).otherwise(0)
         placed = events.withColumn("_at", F.when(self._is_hot, self._position))
-        return placed.withColumn(SLICE, number).drop("_at")
+        laid_out = placed.withColumn(SLICE, number).drop("_at").repartition(self.key, SLICE)
+        # No filter is pushed past this one, so the window and the summaries share one exchange.
+        return laid_out.filter(F.spark_partition_id() >= 0)
 
 
 def _beyond(group: Sequence[str], order: Sequence[str], ahead: bool) -> WindowSpec:
