@@ -1,20 +1,28 @@
 """A relational database, reached over JDBC."""
 
+import re
 from collections.abc import Mapping
+from contextlib import closing
 from dataclasses import dataclass, field
 from datetime import date
 from itertools import pairwise
+from string import ascii_lowercase, digits
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-# The columns by which each growing table is cut into ranges that are read side by side, in order of
-# preference. Ids and arrival times rise steadily; request_id2 is lumpy and only a last resort.
-SPLIT_COLUMNS = {
-    "subscriptions": ("recorded_at", "request_id2"),
-    "payments": ("id",),
-    "signup_transactions": ("vid",),
-    "entrances": ("id",),
-}
+from cohortloom.sources.schemas import IDENTIFIERS
+
+# The column of each growing table that rises steadily, so that an index can serve ranges of it.
+SPLIT_COLUMNS = {"subscriptions": "recorded_at", "payments": "id", "entrances": "id"}
+SMALL_TABLES = ("calendar_days", "traffic_rates")
+
+# Ranges are given up if one holds more than this many times its share of the rows.
+MOST_IMBALANCE = 1.5
+
+# Remainders are taken by a prime first, so that ids with a common stride still spread.
+MIXING_PRIME = 1009
+WHOLE_NUMBER = re.compile(r"(small|big)?int|decimal\(\d+,0\)")
 
 ROWS_PER_TRIP = 10_000
 
@@ -25,11 +33,11 @@ class Database:
 
     `tables` maps a table's usual name to the database's own name for it, or to a subquery in
     parentheses with an alias. `split_columns` overrides the column that a table is cut by, and
-    `connections` is how many ranges are read, or partitions written, at once. `options` go to
+    `connections` is how many parts are read, or partitions written, at once. `options` go to
     Spark's JDBC source as they are.
 
-    JDBC passes times through the JVM's zone, so executors should run in one without daylight saving
-    time, such as UTC.
+    JDBC passes times through the JVM's zone and would shift them, so tables with times are refused
+    unless the JVMs run in UTC.
     """
 
     url: str = field(repr=False)
@@ -41,41 +49,76 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def scan_table(self, spark: SparkSession, name: str) -> DataFrame:
-        """A whole table, read over several connections where it has a column to cut it by."""
-        table = self._table(name)
-        whole = spark.read.jdbc(self.url, table, properties=self._properties())
-        column = self._split_column(name, whole)
-        if column is None:
-            return whole
-        bounds = f"SELECT MIN({column}) AS low_end, MAX({column}) AS high_end FROM {table}"
-        ranges = range_conditions(column, *self.scan_query(spark, bounds).first(), self.connections)
-        return spark.read.jdbc(self.url, table, predicates=ranges, properties=self._properties())
+        """A whole table, read in even parts: by ranges where these are even, else by remainders."""
+        if name in SMALL_TABLES:
+            return self._read(spark, self._table(name))
+        column = self.split_columns.get(name) or SPLIT_COLUMNS.get(name, "")
+        return self._read_in_parts(spark, self._table(name), column)
+
+    def scan_query(self, spark: SparkSession, sql: str, **parameters) -> DataFrame:
+        """The result of a query that the database runs, with `:name` for each of the `parameters`.
 
-    def scan_query(self, spark: SparkSession, sql: str) -> DataFrame:
-        """The result of a query that the database runs; the columns come from its metadata."""
-        return spark.read.jdbc(self.url, as_subquery(sql), properties=self._properties())
+        Every connection runs the query and keeps its own part, so it must give the same rows each
+        time. The columns come from its metadata.
+        """
+        return self._read_in_parts(spark, as_subquery(bind_parameters(sql, parameters)))
 
     def columns(self, spark: SparkSession, name: str) -> list[str]:
         """The column names of a table, without reading a row."""
-        return spark.read.jdbc(self.url, self._table(name), properties=self._properties()).columns
+        return self._read(spark, self._table(name)).columns
 
     def count_rows(self, spark: SparkSession, name: str) -> int:
         """A table's row count as the database itself gives it."""
-        counted = self.scan_query(spark, f"SELECT COUNT(*) AS total FROM {self._table(name)}")
-        return int(counted.first()[0])
+        return int(self._aggregate(spark, self._table(name), "COUNT(*)")[0])
 
     def append(self, rows: DataFrame, name: str) -> None:
         """Insert `rows` into a table by column name, in one transaction per connection."""
+        _require_utc(rows)
         writer = rows.write.option("numPartitions", self.connections)
         writer.jdbc(self.url, self._table(name), mode="append", properties=self._properties())
 
+    def delete_from(self, spark: SparkSession, name: str, column: str, start: date) -> None:
+        """Delete the rows of a table whose `column` is `start` or later."""
+        (stored,) = (one for one in self.columns(spark, name) if one.lower() == column.lower())
+        dialect, table = self._dialect(spark), self._table(name)
+        statement = f"DELETE FROM {table} WHERE {dialect.quoteIdentifier(stored)} >= :start"
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        properties = spark._jvm.PythonUtils.toScalaMap(self._properties())
+        connect = dialect.createConnectionFactory(jdbc.JDBCOptions(self.url, table, properties))
+        with closing(connect.apply(-1)) as connection:
+            connection.createStatement().executeUpdate(bind_parameters(statement, {"start": start}))
+
+    def _read(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
+        return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
+
+    def _aggregate(self, spark: SparkSession, table: str, *values: str) -> tuple:
+        listed = ", ".join(f"{value} AS value_{place}" for place, value in enumerate(values))
+        return self._read(spark, as_subquery(f"SELECT {listed} FROM {table}")).first()
+
+    def _read_in_parts(self, spark: SparkSession, table: str, column: str = "") -> DataFrame:
+        whole = self._read(spark, table)
+        _require_utc(whole)
+        if self.connections < 2:
+            return whole
+        quote = self._dialect(spark).quoteIdentifier
+        for name, kind in whole.dtypes:
+            if name.lower() == column.lower() and kind != "string":
+                if ranges := self._even_ranges(spark, table, quote(name)):
+                    return self._read(spark, table, ranges)
+        keys = {quote(name): kind for name, kind in _naming_columns(whole)}
+        return self._read(spark, table, remainder_conditions(keys, self.connections))
+
+    def _even_ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
+        bounds = self._aggregate(spark, table, f"MIN({column})", f"MAX({column})")
+        ranges = range_conditions(column, *bounds, self.connections)
+        sizes = self._aggregate(spark, table, *(f"COUNT(CASE WHEN {r} THEN 1 END)" for r in ranges))
+        return ranges if max(sizes) * self.connections <= MOST_IMBALANCE * int(sum(sizes)) else None
+
     def _table(self, name: str) -> str:
         return self.tables.get(name, name)
 
-    def _split_column(self, name: str, table: DataFrame) -> str | None:
-        present = {column.lower() for column, kind in table.dtypes if kind != "string"}
-        usable = (column for column in SPLIT_COLUMNS.get(name, ()) if column in present)
-        return self.split_columns.get(name) or next(usable, None)
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
 
     def _properties(self) -> dict[str, str]:
         settings = {
@@ -95,6 +138,21 @@ def as_subquery(sql: str) -> str:
     return f"({sql.strip().removesuffix(';')}\n) query_result"
 
 
+def bind_parameters(sql: str, parameters: Mapping[str, date | int]) -> str:
+    """`sql` with a JDBC literal in place of each `:name` outside its quotes and comments."""
+
+    def literal(match: re.Match) -> str:
+        if match[1] is None:
+            return match[0]
+        if match[1] not in parameters:
+            raise ValueError(f"The query has the unknown parameter :{match[1]}.")
+        value = parameters[match[1]]
+        return f"{{d '{value}'}}" if isinstance(value, date) else f"{value:d}"
+
+    passed_over = r"""'[^']*'|"[^"]*"|`[^`]*`|(?:--|\#)[^\n]*|/\*.*?\*/|::"""
+    return re.sub(rf"(?s){passed_over}|:([A-Za-z_]\w*)", literal, sql)
+
+
 def range_conditions(column: str, low, high, parts: int) -> list[str]:
     """SQL conditions that cut a numeric or time column into up to `parts` equal ranges.
 
@@ -110,3 +168,46 @@ def range_conditions(column: str, low, high, parts: int) -> list[str]:
         *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals)),
         f"{column} >= {literals[-1]}",
     ]
+
+
+def remainder_conditions(columns: Mapping[str, str], parts: int) -> list[str]:
+    """SQL conditions that deal rows into `parts` by a number made of their `columns` of any type.
+
+    Every row meets exactly one. Dialects share no hash function, so a text or a date contributes
+    its last character.
+    """
+
+    def number(column: str, kind: str) -> str:
+        if WHOLE_NUMBER.fullmatch(kind):
+            return f"COALESCE(ABS(MOD({column}, {MIXING_PRIME})), 0)"
+        text = column if kind == "string" else f"CAST({column} AS CHAR(10))"
+        last = f"LOWER(CAST(SUBSTR({text}, LENGTH({text})) AS CHAR(1)))"
+        codes = " ".join(f"WHEN '{one}' THEN {n}" for n, one in enumerate(digits + ascii_lowercase))
+        return f"CASE WHEN LENGTH({text}) > 0 THEN CASE {last} {codes} ELSE 0 END ELSE 0 END"
+
+    if not columns:
+        return ["1 = 1"]
+    terms = (f"{31 * n + 1} * {number(*column)}" for n, column in enumerate(columns.items()))
+    mixed = f"MOD({' + '.join(terms)}, {MIXING_PRIME})"
+    return [f"MOD({mixed}, {parts}) = {part}" for part in range(parts)]
+
+
+def _naming_columns(rows: DataFrame) -> list[tuple[str, str]]:
+    """The columns least likely to change between reads: ids, else texts and dates, else counts."""
+    labels = [(name, kind) for name, kind in rows.dtypes if kind in ("string", "date")]
+    numbers = [(name, kind) for name, kind in rows.dtypes if WHOLE_NUMBER.fullmatch(kind)]
+    ids = [(name, kind) for name, kind in labels + numbers if name.lower() in IDENTIFIERS]
+    return ids or labels or numbers
+
+
+def _require_utc(rows: DataFrame) -> None:
+    """Raise if `rows` have times without a zone and this JVM or an executor's is not in UTC."""
+    if "timestamp_ntz" not in dict(rows.dtypes).values():
+        return
+    spark = rows.sparkSession
+    zone_id = spark._jvm.java.time.ZoneId
+    zone = F.java_method(F.lit("java.time.ZoneId"), F.lit("systemDefault"))
+    in_tasks = spark.range(spark.sparkContext.defaultParallelism).select(zone).collect()
+    for name in {zone_id.systemDefault().toString(), *(row[0] for row in in_tasks)}:
+        if zone_id.of(name).normalized().toString() != "Z":
+            raise RuntimeError(f"JDBC shifts times in a JVM in {name}; use -Duser.timezone=UTC.")

@@ -67,11 +67,16 @@ def save_table(rows: DataFrame, folder: str) -> DataFrame:
 def read_table(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """The columns of `schema` from the Parquet table in `folder`; no rows if there is none yet."""
     if not list_folder(spark, folder):
-        nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-        return spark.range(1).select(*nulls).limit(0)
+        return no_rows(spark, schema)
     return spark.read.schema(schema).parquet(folder).select(*schema.names)
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty table that the optimizer knows to be empty."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(1).select(*nulls).limit(0)
+
+
 def _locate(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -16,6 +16,13 @@ from cohortloom.sources.files import (
 )
 from cohortloom.sources.workspace import cached
 
+_NOTE = "_commit/note.json"
+
+
+def dates_in(rows: DataFrame, column: str) -> set[date]:
+    """The dates that `column` holds: at most one per day, however many the rows are."""
+    return {value for (value,) in rows.select(column).dropna().distinct().collect()}
+
 
 class PartitionedTable:
     """A plain Parquet folder, partitioned by one date column, in which partitions are replaced.
@@ -24,6 +31,8 @@ class PartitionedTable:
     neither lost nor repeated. So `commit` first writes the new rows beside the table, then notes
     that it is about to publish them, and only then touches the partitions. Opening the table
     finishes a commit that was stopped. There must be one writer at a time.
+
+    Files are sorted by the first column, so that a search by it can skip most of them.
     """
 
     def __init__(
@@ -34,12 +43,17 @@ class PartitionedTable:
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.partition_by = partition_by
         self._staged = f"{folder}/_commit/rows"
-        self._note = f"{folder}/_commit/note.json"
+        self._note = f"{folder}/{_NOTE}"
         self._check_layout()
         note = read_note(spark, self._note)
         if note.get("publishing"):
             self._publish(note)
 
+    @staticmethod
+    def is_kept_in(spark: SparkSession, folder: str) -> bool:
+        """Whether `folder` holds such a table."""
+        return bool(read_note(spark, f"{folder}/{_NOTE}"))
+
     @property
     def progress(self) -> dict | None:
         """What the last commit recorded about how far the input is applied; None before any."""
@@ -60,9 +74,8 @@ class PartitionedTable:
         return rows.filter(F.col(self.partition_by).isin(sorted(partitions)))
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
-        """The partitions that `rows` fall in: at most one per date, however many they are."""
-        values = rows.select(self.partition_by).dropna().distinct().collect()
-        return {value for (value,) in values}
+        """The partitions that `rows` fall in."""
+        return dates_in(rows, self.partition_by)
 
     def commit(self, rows: DataFrame, progress: dict, replacing: Collection[date] = ()) -> None:
         """Put `rows` in place of the partitions they fall in, and record `progress` with them.
@@ -102,7 +115,9 @@ class PartitionedTable:
     def _publish(self, note: dict) -> None:
         staged = self.spark.read.schema(self.schema).parquet(self._staged)
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = staged.hint("rebalance", self.partition_by).write.partitionBy(self.partition_by)
+        spread = staged.hint("rebalance", self.partition_by)
+        ordered = spread.sortWithinPartitions(self.partition_by, self.schema.names[0])
+        writer = ordered.write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder)
         replaced = {date.fromisoformat(day) for day in note["replacing"]}
         emptied = replaced - self.partitions_of(staged) if replaced else set()

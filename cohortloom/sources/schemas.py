@@ -40,6 +40,9 @@ INPUT_SCHEMAS: Mapping[str, Mapping[str, str]] = {
 # The fact tables, and the column that tells when each of their rows happened.
 EVENT_TIMES = {"subscriptions": "substartdate", "payments": "payment_date"}
 
+# A fact table may be partitioned by the Monday of that time's week, or by its day.
+EVENT_WEEK, EVENT_DAY = "event_week", "event_day"
+
 # Only the late-data and payback jobs need these; the reports run on tables that lack them.
 OPTIONAL_COLUMNS = frozenset({"recorded_at", "payout"})
 

@@ -1,15 +1,24 @@
 """The input tables, from a folder of Parquet tables, a catalog namespace or a database."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from cohortloom.functions.periods import current_week_start
 from cohortloom.sources.database import Database, as_subquery
 from cohortloom.sources.files import list_folder
-from cohortloom.sources.schemas import INPUT_SCHEMAS, OPTIONAL_COLUMNS, conform
+from cohortloom.sources.schemas import (
+    EVENT_DAY,
+    EVENT_WEEK,
+    INPUT_SCHEMAS,
+    OPTIONAL_COLUMNS,
+    conform,
+)
 
 EVER = "36500d"
 
@@ -35,6 +44,7 @@ class Tables:
         self.spark = spark
         self.location = location
         self._skipped = OPTIONAL_COLUMNS - set(needs)
+        self._opened: dict[str, DataFrame] = {}
 
     @cached_property
     def subscriptions(self) -> DataFrame:
@@ -64,17 +74,41 @@ class Tables:
     def stored_sizes(self) -> DataFrame:
         return self.scan("stored_cohort_sizes")
 
-    def scan(self, name: str) -> DataFrame:
-        """One table with its stated schema."""
-        return self._conform(self.as_stored(name), name)
+    def scan(self, name: str, since: date | None = None, before: date | None = None) -> DataFrame:
+        """One table with its stated schema.
+
+        If it is partitioned by `event_week` or `event_day`, the partitions that lie wholly outside
+        the bounds are skipped. The caller still has to filter the rows that remain.
+        """
+        stored = self.as_stored(name)
+        for column in {EVENT_WEEK, EVENT_DAY} & set(map(str.lower, stored.columns)):
+            if since is not None:
+                first = since if column == EVENT_DAY else current_week_start(since)
+                stored = stored.filter(F.col(column) >= first)
+            if before is not None:
+                stored = stored.filter(F.col(column) < before)
+        return self._conform(stored, name)
+
+    def scan_unread(self, name: str, read: Mapping[str, list]) -> tuple[DataFrame, dict]:
+        """The rows of a table's files that are new or changed since `read`, and all its files.
+
+        Files are listed with size and time. A catalog or database has none and gives all rows.
+        """
+        stored = self.as_stored(name)
+        if isinstance(self.location, Database | Namespace):
+            return self._conform(stored, name), {}
+        listing = self.spark.read.load(stored.inputFiles(), "binaryFile")
+        described = listing.select("path", "length", F.unix_micros("modificationTime")).collect()
+        files = {path: version for path, *version in described}
+        unread = [path for path, version in files.items() if read.get(path) != version]
+        rows = self.spark.read.schema(stored.schema).parquet(*unread) if unread else stored.limit(0)
+        return self._conform(rows, name), files
 
     def as_stored(self, name: str) -> DataFrame:
         """One table with whatever columns it has."""
-        if isinstance(self.location, Database):
-            return self.location.scan_table(self.spark, name)
-        if isinstance(self.location, Namespace):
-            return self.spark.table(f"{self.location.name}.{name}")
-        return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+        if name not in self._opened:
+            self._opened[name] = self._open(name)
+        return self._opened[name]
 
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """One table with its stated schema, as a stream of the files that it holds and gains."""
@@ -89,13 +123,16 @@ class Tables:
         return self._conform(reader.schema(self.as_stored(name).schema).parquet(pattern), name)
 
     def query(self, sql: str, **parameters) -> DataFrame:
-        """The result of a supplied query.
+        """The result of a supplied query, in which `:name` stands for one of the `parameters`.
 
-        A database runs it itself, in its own dialect. Elsewhere it is Spark SQL over the input
-        tables under their usual names, and `:name` stands for one of the `parameters`.
+        A database runs it itself, in its own dialect. Elsewhere it is a `spark_query`.
         """
         if isinstance(self.location, Database):
-            return self.location.scan_query(self.spark, sql)
+            return self.location.scan_query(self.spark, sql, **parameters)
+        return self.spark_query(sql, **parameters)
+
+    def spark_query(self, sql: str, **parameters) -> DataFrame:
+        """The result of Spark SQL over the input tables under their usual names."""
         words = set(re.findall(r"\w+", sql.lower()))
         names = [name for name in INPUT_SCHEMAS if name in words and self._exists(name)]
         if not names:
@@ -106,6 +143,13 @@ class Tables:
         tables = {name: self.scan(name) for name in names}
         return self.spark.sql(f"WITH {bindings} SELECT * FROM {body}", args=parameters, **tables)
 
+    def _open(self, name: str) -> DataFrame:
+        if isinstance(self.location, Database):
+            return self.location.scan_table(self.spark, name)
+        if isinstance(self.location, Namespace):
+            return self.spark.table(f"{self.location.name}.{name}")
+        return self.spark.read.parquet(f"{self.location}/{name}.parquet")
+
     def _exists(self, name: str) -> bool:
         if isinstance(self.location, Namespace):
             return self.spark.catalog.tableExists(f"{self.location.name}.{name}")
