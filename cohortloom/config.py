@@ -10,25 +10,28 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from cohortloom.jobs import JOBS
-from cohortloom.plans.reports import export_report
+from cohortloom.plans.reports import build_report, export_report
 from cohortloom.sources.database import Database
 from cohortloom.sources.tables import Location, Namespace
 
 # The ways to name the input, in order of precedence.
 INPUT_KEYS = ("data", "namespace", "database")
 
+# Where a job hands on the further options that it gathers under each of these names.
+HANDED_ON = {"options": export_report, "report_options": build_report}
+
 
 class ConfigError(ValueError):
     """The options given for a job are incomplete or wrong."""
 
 
 def option_types(job: Callable) -> dict[str, type]:
-    """A job's options with their types. The presets of the report take those of `export_report`."""
+    """A job's options with their types, including those that it hands on."""
     options = {}
     for name, parameter in inspect.signature(job).parameters.items():
         kind = parameter.annotation
         if parameter.kind is parameter.VAR_KEYWORD:
-            options |= option_types(export_report)
+            options |= option_types(HANDED_ON[name])
         elif parameter.kind is parameter.KEYWORD_ONLY:
             choices = get_args(kind) if isinstance(kind, UnionType) else [kind]
             options[name] = next(choice for choice in choices if choice is not NoneType)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from cohortloom.models import anomalies, curves, forecast, predictions, states
+from cohortloom.models import anomalies, curves, forecast, intervals, predictions, states
 from cohortloom.plans import (
     audits,
     billing,
@@ -30,7 +30,7 @@ REPORTING = (reports, close, matrices, exports, sizes, merge, ingest)
 CHECKING = (steps, series, audits, lateness)
 ANALYSIS = (retention, traffic, revenue, billing, estimates, fraud)
 STREAMING = (charges, cohorts, subscribers)
-MODELLING = (curves, states, predictions, forecast, anomalies)
+MODELLING = (curves, states, predictions, forecast, intervals, anomalies)
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: getattr(module, name)

@@ -2,12 +2,19 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.measures import sum_where
 from cohortloom.functions.periods import Grain, age_in_periods, step_period
-from cohortloom.operators.fill import MISSING, detect_gaps, filler_note, last_reported_period
+from cohortloom.operators.fill import (
+    IS_LAST,
+    MISSING,
+    detect_gaps,
+    filler_note,
+    last_reported_period,
+    starts_series,
+)
 from cohortloom.operators.members import SERIES
 
 
@@ -51,3 +58,35 @@ def filled_stretches(cells: DataFrame, horizon: date, grain: Grain = Grain.WEEK)
         F.col(MISSING).alias("missingWeeks"),
         filler_note().alias("notes"),
     )
+
+
+def all_warnings(cells: DataFrame, horizon: date, grain: Grain = Grain.WEEK) -> DataFrame:
+    """Every `warning` about the series of `cells`, from one pass along each.
+
+    'pre_cohort' marks a first cell before the cohort. If such a series reaches the cohort's own
+    period, that is 'first_period_paid' or 'first_period_filled'. A 'gap' or, after the last cell,
+    'stalled' gives the `missingPeriods` that follow a cell, through `filledTo`.
+    """
+    period, cohort, missing = F.col("payWeek"), F.col("cohort"), F.col(MISSING)
+    gaps = detect_gaps(cells, horizon, grain).withColumn("is_first", starts_series())
+    is_first, filled_to = F.col("is_first"), step_period(period, missing, grain)
+
+    def warning(name: str, holds: Column, at: Column, run: bool = False) -> Column:
+        fields = {
+            "warning": F.lit(name),
+            "payWeek": at,
+            "weeks": age_in_periods(cohort, at, grain),
+            "filledTo": F.when(F.lit(run), filled_to),
+            "missingPeriods": F.when(F.lit(run), missing),
+        }
+        return F.when(holds, F.struct(*(value.alias(field) for field, value in fields.items())))
+
+    found = F.array(
+        warning("pre_cohort", is_first & (period < cohort), period),
+        warning("first_period_paid", ~is_first & (period == cohort), cohort),
+        warning("first_period_filled", (period < cohort) & (cohort <= filled_to), cohort),
+        warning("gap", (missing > 0) & ~F.col(IS_LAST), period, run=True),
+        warning("stalled", (missing > 0) & F.col(IS_LAST), period, run=True),
+    )
+    listed = gaps.select(*SERIES, F.inline(F.array_compact(found)))
+    return listed.select("warning", *SERIES, "payWeek", "weeks", "filledTo", "missingPeriods")

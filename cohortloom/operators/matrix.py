@@ -1,6 +1,6 @@
 """The cohort matrix: one cell per product, source, cohort and pay period that has a payment."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import cell_channel
 from cohortloom.functions.measures import possible_payments, zero_unless
 from cohortloom.functions.periods import Grain, age_in_periods
+from cohortloom.operators.charges import count_payments
 from cohortloom.operators.members import SERIES, count_members, sum_sizes
+from cohortloom.operators.skew import SALT, on_salt_grid
 from cohortloom.settings import ALL_SOURCES, UNKNOWN
 
 CELL = [*SERIES, "payWeek"]
@@ -34,10 +36,26 @@ def series_key(rows: DataFrame) -> list[str]:
     return [name for name in SERIES if name in rows.columns]
 
 
+def lay_out(
+    members: DataFrame, successes: DataFrame, hot_members: Mapping, hot_payers: Mapping
+) -> tuple[DataFrame, DataFrame]:
+    """The members and the paid periods of `successes`, for a join that shuffles payments once.
+
+    Successes are spread by subscription and salt. Copies of a payment share both, so dropping them,
+    counting and joining all use that one exchange. A hot payer has one row per period and salt.
+    """
+    charges = successes.select("request_id2", "payWeek", "id")
+    salt = [SALT] if hot_members or hot_payers else []
+    if salt:
+        members, charges = on_salt_grid(members, charges, "request_id2", hot_members, hot_payers)
+    return members, count_payments(charges.repartition("request_id2", *salt), *salt, "payWeek")
+
+
 def join_payments(members: DataFrame, paid: DataFrame, grain: Grain = Grain.WEEK) -> DataFrame:
     """One row per member and period of `paid` in which it paid, with the cohort's `age` then."""
     age = age_in_periods("cohort", "payWeek", grain)
-    return members.join(paid, "request_id2").withColumn("age", age)
+    key = ["request_id2", SALT] if SALT in paid.columns else ["request_id2"]
+    return members.join(paid, key).withColumn("age", age)
 
 
 def payments_per_cell(members: DataFrame, paid: DataFrame) -> DataFrame:
@@ -102,17 +120,18 @@ def matrix_measures(sized: DataFrame, grain: Grain = Grain.WEEK) -> DataFrame:
 
 def cohort_matrix(
     members: DataFrame,
-    paid: DataFrame,
+    successes: DataFrame,
     grain: Grain = Grain.WEEK,
     sizes: DataFrame | None = None,
     legacy: bool = False,
+    hot: tuple[Mapping, Mapping] = ({}, {}),
 ) -> DataFrame:
-    """The matrix of `members` and their `paid` periods.
+    """The matrix of `members` and their `period_successes`; for `hot` see `lay_out`.
 
     Cohort sizes are counted unless a table of `sizes` is given. With `legacy`, a cell of a source
     counts its payments once per row of that table, as figures published earlier did.
     """
-    cells = payments_per_cell(members, paid)
+    cells = payments_per_cell(*lay_out(members, successes, *hot))
     if sizes is None:
         return matrix_measures(join_member_counts(cells, members), grain)
     sized = join_cohort_sizes(cells, sizes)

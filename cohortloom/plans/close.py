@@ -2,23 +2,31 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import last_complete_week
+from cohortloom.operators.attribution import Attribution
 from cohortloom.operators.checks import filled_stretches, paid_before_cohort
-from cohortloom.operators.filters import exclude_open_week
 from cohortloom.operators.matrix import cohort_matrix
 from cohortloom.operators.report import cohort_report
-from cohortloom.plans.inputs import members_of, reported_paid_weeks
+from cohortloom.plans.exports import export_xml, load_table
+from cohortloom.plans.inputs import matrix_inputs
+from cohortloom.plans.reports import build_report, export_text
 from cohortloom.plans.sizes import REFRESH_START, refresh_cohort_sizes
 from cohortloom.settings import AS_OF, PRICE
+from cohortloom.sources.database import Database
 from cohortloom.sources.delimited import DELIMITER, read_delimited, write_delimited
 from cohortloom.sources.files import save_table
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.sources.workspace import materialize, output_folder
 
-__all__ = ["weekly_close_run"]
+__all__ = ["weekly_close_run", "weekly_routine_all_sinks"]
+
+# The options of a report that also decide which sizes it needs.
+SIZE_OPTIONS = ("size_table", "size_database", "grain", "attribution")
 
 
 def weekly_close_run(
@@ -27,9 +35,12 @@ def weekly_close_run(
     *,
     output: str | None = None,
     size_table: str | None = None,
+    size_database: Database | None = None,
     as_of: date = AS_OF,
     start: date = REFRESH_START,
     price: Decimal = PRICE,
+    fill: bool = True,
+    legacy: bool = False,
     delimiter: str = DELIMITER,
 ) -> DataFrame:
     """Refresh the size table from `start`, build the weekly report on it, and record warnings.
@@ -40,19 +51,57 @@ def weekly_close_run(
     any point is simply started again.
     """
     # Opening the inputs checks their schemas, so a bad extract stops the run before it writes.
-    tables = Tables(spark, data)
-    members = exclude_open_week(members_of(tables), "cohort", as_of)
-    paid = reported_paid_weeks(tables, as_of)
+    members, successes, hot = matrix_inputs(Tables(spark, data), Attribution.NONE, as_of)
 
     folder = output_folder(spark, output, "weekly-close")
-    size_table = size_table or f"{folder}/cohort_sizes"
-    sizes = refresh_cohort_sizes(spark, data, size_table=size_table, start=start)
-    matrix = save_table(cohort_matrix(members, paid, sizes=sizes), f"{folder}/matrix")
+    place = {"size_table": size_table or f"{folder}/cohort_sizes", "size_database": size_database}
+    sizes = refresh_cohort_sizes(spark, data, start=start, **place)
+    matrix = save_table(cohort_matrix(members, successes, sizes=sizes, hot=hot), f"{folder}/matrix")
 
-    report = cohort_report(matrix, as_of, price=price, ordered=True)
+    report = cohort_report(matrix, as_of, price=price, fill=fill, legacy=legacy, ordered=True)
     write_delimited(report, f"{folder}/report", delimiter)
 
     stretches = filled_stretches(matrix, last_complete_week(as_of))
     save_table(paid_before_cohort(matrix), f"{folder}/warnings/pre_cohort_series")
     save_table(stretches, f"{folder}/warnings/stalled_series")
     return read_delimited(spark, f"{folder}/report", report.schema, delimiter)
+
+
+def weekly_routine_all_sinks(
+    spark: SparkSession,
+    data: Location,
+    *,
+    output: str | None = None,
+    start: date = REFRESH_START,
+    to_text: bool = True,
+    to_xml: bool = True,
+    to_table: bool = True,
+    delimiter: str = DELIMITER,
+    append: bool = False,
+    target: str | None = None,
+    target_database: Database | None = None,
+    **report_options,
+) -> DataFrame:
+    """Refresh the sizes, compute the report once, and feed the text, the XML and a table from it.
+
+    This is the routine behind the figures published so far, so `legacy` is on unless it is turned
+    off. Under `output` it keeps `cohort_sizes`, unless `size_table` names another place, and writes
+    `report` and `xml`; for `target` see `report_load_table`. The XML and the table get the paid
+    rows only. The result is what each `sink` that is on holds afterwards.
+    """
+    if not (to_text or to_xml or to_table):
+        raise ValueError("Turn on at least one of to_text, to_xml and to_table.")
+    folder = output_folder(spark, output, "weekly-routine")
+    options = {"legacy": True, "size_table": f"{folder}/cohort_sizes"} | report_options
+    chosen = {name: options[name] for name in SIZE_OPTIONS if name in options}
+    refresh_cohort_sizes(spark, data, start=start, **chosen)
+    report, sinks = materialize(build_report(spark, data, **options)), {}
+
+    if to_text:
+        sinks["text"] = export_text(report, f"{folder}/report", delimiter, append)
+    if to_xml:
+        sinks["xml"] = export_xml(report, f"{folder}/xml")
+    if to_table:
+        sinks["table"] = load_table(report, target, target_database)
+    labelled = (rows.select(F.lit(sink).alias("sink"), "*") for sink, rows in sinks.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)

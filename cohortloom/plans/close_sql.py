@@ -6,3 +6,7 @@ from cohortloom.plans.sizes_sql import REFRESH_COHORT_SIZES
 
 REFRESHED_SIZES = SIZES_OVER_SOURCES.format(table=f"({REFRESH_COHORT_SIZES})")
 WEEKLY_CLOSE_RUN = report(matrix(PRODUCT_MEMBERS, sizes=REFRESHED_SIZES))
+
+WEEKLY_ROUTINE_ALL_SINKS = f"""
+SELECT unnest(if(notes IS NULL, ['text', 'xml', 'table'], ['text'])) AS sink, *
+FROM ({report(matrix(PRODUCT_MEMBERS, sizes=REFRESHED_SIZES), legacy=True)})"""

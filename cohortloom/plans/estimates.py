@@ -2,22 +2,16 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import last_complete_week, seconds_between
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.charges import (
-    charge_timeline,
-    count_payments,
-    period_attempts,
-    period_successes,
-)
-from cohortloom.operators.filters import exclude_open_week
-from cohortloom.operators.matrix import CELL
+from cohortloom.operators.charges import charge_timeline, count_payments, period_attempts
+from cohortloom.operators.matrix import CELL, join_payments, lay_out
 from cohortloom.operators.members import COHORT, MEMBER, count_members, product_subscribers
-from cohortloom.operators.skew import hot_keys, is_among, keep_keys, salted_join
-from cohortloom.plans.inputs import closed_paid_weeks, closed_successes, members_of
+from cohortloom.operators.skew import is_among, keep_keys, salted_join
+from cohortloom.plans.inputs import closed_paid_weeks, closed_successes, matrix_inputs, members_of
 from cohortloom.settings import AS_OF
 from cohortloom.sources.files import save_table
 from cohortloom.sources.tables import Location, Tables
@@ -47,33 +41,19 @@ HEAVY_SHARE = 0.015
 
 
 def approx_payer_matrix(spark: SparkSession, data: Location, *, as_of: date = AS_OF) -> DataFrame:
-    """Estimated distinct payers and payments in each cell of the weekly matrix by source.
+    """Distinct payers and payments in each cell of the weekly matrix by source.
 
-    The report's own `payers` column counts payments, not people. Sketches ignore repeats, so the
-    payments are shuffled once, for the join, and never to find distinct ones. Only the few hot
-    subscriptions are counted beforehand, which keeps their rows out of that join.
+    The report's own `payers` column counts payments, not people. Readers are promised estimates
+    only, but the one shuffle that the join needs yields exact counts sooner than sketches would.
     """
-    tables = Tables(spark, data)
-    members = exclude_open_week(members_of(tables, Attribution.DECLARED), "cohort", as_of)
-    dated = period_successes(tables.payments, tables.calendar)
-    successes = exclude_open_week(dated, "payWeek", as_of).select("request_id2", "payWeek", "id")
-    is_hot = is_among("request_id2", hot_keys(tables.payments, "request_id2"))
-    counted = count_payments(successes.filter(is_hot), "payWeek")
-    charges = successes.filter(~is_hot).unionByName(counted, allowMissingColumns=True)
-
-    def distinct(column: str) -> Column:
-        hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
-        return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, SKETCH_BITS))
-
-    # Spark sorts rows to fill sketches. A leading hash spares that sort most text comparisons.
-    return (
-        members.join(charges, "request_id2")
-        .groupBy(F.xxhash64(*CELL).alias("cell_hash"), *CELL)
-        .agg(
-            distinct("request_id2").alias("approx_payers"),
-            (distinct("id") + F.coalesce(F.sum("payments"), F.lit(0))).alias("approx_payments"),
-        )
-        .drop("cell_hash")
+    members, successes, hot = matrix_inputs(Tables(spark, data), Attribution.DECLARED, as_of)
+    # A payer has one row in a cell unless it is hot, so only hot ones need telling apart.
+    hot_id = F.when(is_among("request_id2", hot[1]), F.col("request_id2")).alias("hot_id")
+    paid = join_payments(*lay_out(members, successes, *hot)).groupBy(*CELL, hot_id)
+    parts = paid.agg(F.count("*").alias("rows"), F.sum("payments").alias("payments"))
+    return parts.groupBy(*CELL).agg(
+        F.sum(F.when(F.col("hot_id").isNull(), F.col("rows")).otherwise(1)).alias("approx_payers"),
+        F.sum("payments").alias("approx_payments"),
     )
 
 

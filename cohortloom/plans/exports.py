@@ -1,31 +1,22 @@
 """Other ways into and out of the report: a supplied query, appended text, XML and tables."""
 
 from datetime import date, timedelta
-from decimal import Decimal
-from importlib.resources import files
-from pathlib import Path
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortloom.functions.periods import Grain
-from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.report import accept_matrix, cohort_report
-from cohortloom.plans.matrices import payment_matrix
-from cohortloom.plans.reports import export_report
-from cohortloom.settings import AS_OF, PRICE
+from cohortloom.plans.reports import BUNDLED_QUERY, build_report, export_report
+from cohortloom.settings import AS_OF
 from cohortloom.sources.database import Database
-from cohortloom.sources.delimited import DELIMITER, read_delimited, write_delimited
-from cohortloom.sources.files import list_folder
+from cohortloom.sources.delimited import DELIMITER
 from cohortloom.sources.markup import read_xml, write_xml
-from cohortloom.sources.tables import Location, Tables
+from cohortloom.sources.tables import Location
 from cohortloom.sources.targets import write_table
 from cohortloom.sources.workspace import output_folder
 
 __all__ = ["report_append_delimited", "report_export_xml", "report_load_table", "report_from_query"]
 
-PAYING_MEMBERS_QUERY = files("cohortloom.plans") / "matrix_with_paying_members.sql"
-
 
 def report_append_delimited(
     spark: SparkSession,
@@ -33,40 +24,25 @@ def report_append_delimited(
     *,
     output: str | None = None,
     as_of: date = AS_OF,
-    price: Decimal = PRICE,
     delimiter: str = DELIMITER,
+    **report_options,
 ) -> DataFrame:
-    """Append this week's run of the weekly report to an export that collects the runs.
+    """Replace an export with last week's run of the report, and append this week's to compare.
 
-    A new export is started with the run of a week earlier, so that there is one to compare with.
+    To collect one run after another in an export, use `export_report` with `append`.
     """
     folder = output_folder(spark, output, "report-runs")
-    options = {"output": folder, "price": price, "delimiter": delimiter}
-    if not any(name.startswith("part-") for name in list_folder(spark, folder)):
-        export_report(spark, data, as_of=as_of - timedelta(weeks=1), **options)
+    options = {"output": folder, "delimiter": delimiter, **report_options}
+    export_report(spark, data, as_of=as_of - timedelta(weeks=1), **options)
     return export_report(spark, data, as_of=as_of, append=True, **options)
 
 
 def report_export_xml(
-    spark: SparkSession,
-    data: Location,
-    *,
-    output: str | None = None,
-    as_of: date = AS_OF,
-    grain: Grain = Grain.WEEK,
-    attribution: Attribution = Attribution.NONE,
-    price: Decimal = PRICE,
-    legacy: bool = False,
+    spark: SparkSession, data: Location, *, output: str | None = None, **report_options
 ) -> DataFrame:
     """Export the report's paid rows as XML, replacing the export in `output`."""
-    matrix = payment_matrix(spark, data, as_of=as_of, grain=grain, attribution=attribution)
-    report = cohort_report(
-        matrix, as_of, grain=grain, price=price, fill=False, legacy=legacy, ordered=True
-    )
-    paid_rows = report.drop("notes")
-    folder = output_folder(spark, output, "report-xml")
-    write_xml(paid_rows, folder)
-    return read_xml(spark, folder, paid_rows.schema)
+    report = build_report(spark, data, **report_options)
+    return export_xml(report, output_folder(spark, output, "report-xml"))
 
 
 def report_load_table(
@@ -75,57 +51,44 @@ def report_load_table(
     *,
     target: str | None = None,
     target_database: Database | None = None,
-    as_of: date = AS_OF,
-    grain: Grain = Grain.WEEK,
-    attribution: Attribution = Attribution.NONE,
-    price: Decimal = PRICE,
-    legacy: bool = False,
+    **report_options,
 ) -> DataFrame:
     """Insert the report's paid rows into the existing table `target`, matching columns by name.
 
     The table is in `target_database` if one is given, else in the session's catalog. Without a
     `target` the rows go to a new catalog table.
     """
-    if target_database is not None and target is None:
-        raise ValueError("Loading into a database needs the name of the target table.")
-    matrix = payment_matrix(spark, data, as_of=as_of, grain=grain, attribution=attribution)
-    paid_rows = cohort_report(matrix, as_of, grain=grain, price=price, fill=False, legacy=legacy)
-    if target is None:
-        target = f"cohort_report_{uuid4().hex}"
-        folder = output_folder(spark, None, "report-table")
-        paid_rows.limit(0).write.saveAsTable(target, format="parquet", path=folder)
-    return write_table(paid_rows, target, target_database)
+    return load_table(build_report(spark, data, **report_options), target, target_database)
 
 
-def report_from_query(
-    spark: SparkSession,
-    data: Location,
-    *,
-    query_file: str | None = None,
-    output: str | None = None,
-    as_of: date = AS_OF,
-    grain: Grain = Grain.WEEK,
-    price: Decimal = PRICE,
-    fill: bool = True,
-    legacy: bool = False,
-    delimiter: str = DELIMITER,
-) -> DataFrame:
+def report_from_query(spark: SparkSession, data: Location, **options) -> DataFrame:
     """Turn the result of any matrix query into a report and export it as delimited text.
 
     The query must give the eleven matrix columns, in any order, and each cell once. Its other
     columns are kept, and copied into added rows. See `Tables.query` for where it runs. The default
     query is the weekly matrix with the number of members who paid in each cell.
     """
-    grain = Grain(grain)
-    matrix = accept_matrix(Tables(spark, data).query(read_query(query_file), as_of=as_of), grain)
-    report = cohort_report(
-        matrix, as_of, grain=grain, price=price, fill=fill, legacy=legacy, ordered=True
-    )
-    folder = output_folder(spark, output, "report")
-    write_delimited(report, folder, delimiter)
-    return read_delimited(spark, folder, report.schema, delimiter)
-
-
-def read_query(query_file: str | None) -> str:
-    """The text of a local query file, or of the default query."""
-    return (Path(query_file) if query_file else PAYING_MEMBERS_QUERY).read_text(encoding="utf-8")
+    return export_report(spark, data, **{"query_file": BUNDLED_QUERY} | options)
+
+
+def export_xml(report: DataFrame, folder: str) -> DataFrame:
+    """Write the paid rows of `report` as XML and read the export back."""
+    rows = _paid_rows(report).drop("notes")
+    write_xml(rows, folder)
+    return read_xml(report.sparkSession, folder, rows.schema)
+
+
+def load_table(report: DataFrame, target: str | None, database: Database | None) -> DataFrame:
+    """Insert the paid rows of `report` into a table and read the table back."""
+    if target is None:
+        if database is not None:
+            raise ValueError("Loading into a database needs the name of the target table.")
+        target = f"cohort_report_{uuid4().hex}"
+        folder = output_folder(report.sparkSession, None, "report-table")
+        report.limit(0).write.saveAsTable(target, format="parquet", path=folder)
+    return write_table(_paid_rows(report), target, database)
+
+
+def _paid_rows(report: DataFrame) -> DataFrame:
+    """They are picked from the filled report, as in a legacy one added rows can set milestones."""
+    return report.filter(F.col("notes").isNull())

@@ -1,30 +1,38 @@
 """The views of the input tables that most jobs start from."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import is_success
-from cohortloom.functions.periods import Grain, current_week_start
+from cohortloom.functions.periods import Grain, current_week_start, midnight
 from cohortloom.operators.attribution import (
     Attribution,
     declared_sources,
     reached_deals,
     tracked_sources,
 )
-from cohortloom.operators.charges import count_payments, paid_periods, period_attempts
+from cohortloom.operators.charges import (
+    count_payments,
+    paid_periods,
+    period_attempts,
+    period_successes,
+)
 from cohortloom.operators.filters import (
     exclude_open_week,
     filter_products,
     filter_sources,
     paid_before,
+    paid_since,
     subscribed_since,
     successful_payments,
 )
 from cohortloom.operators.matrix import payments_per_cell
 from cohortloom.operators.members import MEMBER, cohort_members, cohort_signups
+from cohortloom.operators.skew import draw_sample, hot_in_sample, salted_join
 from cohortloom.sources.tables import Tables
 
 
@@ -38,6 +46,20 @@ def deals_reached(tables: Tables) -> DataFrame:
     return reached_deals(tables.transactions, tables.entrances, tables.rates)
 
 
+def hot_ids(*tables: DataFrame | None) -> tuple[dict, ...]:
+    """The `hot_keys` among the subscription ids of each table, from one job; None has none."""
+    samples = [
+        draw_sample(rows.select(F.lit(place).alias("place"), "request_id2"))
+        for place, rows in enumerate(tables)
+        if rows is not None
+    ]
+    known = reduce(DataFrame.union, samples).filter(F.col("request_id2").isNotNull())
+    found = tuple({} for _ in tables)
+    for (place, request), rows in hot_in_sample(known, F.struct("place", "request_id2")).items():
+        found[place][request] = rows
+    return found
+
+
 def members_of(
     tables: Tables,
     attribution: Attribution = Attribution.NONE,
@@ -47,9 +69,18 @@ def members_of(
     sources: Sequence[str] | None = None,
     subscribed_from: date | None = None,
     through: date | None = None,
+    known_before: date | None = None,
+    hot: Mapping | None = None,
 ) -> DataFrame:
-    """The members of the cohorts up to `through`, once under each source of their attribution."""
-    chosen = filter_products(subscribed_since(tables.subscriptions, subscribed_from), products)
+    """The members of the cohorts up to `through`, once under each source of their attribution.
+
+    `known_before` leaves out the sign-ups recorded from that day on. Pass the `hot` ids of the
+    sign-up steps if they are known already.
+    """
+    signups = subscribed_since(tables.scan("subscriptions", subscribed_from), subscribed_from)
+    if known_before is not None:
+        signups = signups.filter(F.col("recorded_at") < midnight(known_before))
+    chosen = filter_products(signups, products)
     members = cohort_members(chosen, calendar_for(tables, grain), grain)
     if through is not None:
         members = members.filter(F.col("cohort") <= through)
@@ -61,7 +92,28 @@ def members_of(
         sourced = declared_sources(tables.transactions)
     else:
         sourced = tracked_sources(deals_reached(tables))
-    return members.join(filter_sources(sourced, sources), "request_id2")
+    hot = hot_ids(tables.transactions)[0] if hot is None else hot
+    joined = salted_join(filter_sources(sourced, sources), members, "request_id2", hot=hot)
+    return joined.select(*dict.fromkeys([*members.columns, *sourced.columns]))
+
+
+def matrix_inputs(
+    tables: Tables,
+    attribution: Attribution,
+    as_of: date,
+    grain: Grain = Grain.WEEK,
+    paid_from: date | None = None,
+    **choice,
+) -> tuple[DataFrame, DataFrame, tuple[dict, ...]]:
+    """The `members_of` a `choice` and the successes that a matrix shows, and their hot ids."""
+    payments = paid_since(tables.scan("payments", paid_from), paid_from, grain)
+    hot = hot_ids(None if attribution == Attribution.NONE else tables.transactions, payments)
+    members = members_of(tables, attribution, grain=grain, hot=hot[0], **choice)
+    successes = period_successes(payments, calendar_for(tables, grain), grain)
+    if grain == Grain.WEEK:
+        members = exclude_open_week(members, "cohort", as_of)
+        successes = exclude_open_week(successes, "payWeek", as_of)
+    return members, successes, hot
 
 
 def member_arrivals(tables: Tables) -> DataFrame:
@@ -72,7 +124,8 @@ def member_arrivals(tables: Tables) -> DataFrame:
 
 def closed_attempts(tables: Tables, as_of: date) -> DataFrame:
     """The charge attempts of the weeks complete on `as_of`, with `payWeek`; repeats included."""
-    return period_attempts(paid_before(tables.payments, current_week_start(as_of)), tables.calendar)
+    end = current_week_start(as_of)
+    return period_attempts(paid_before(tables.scan("payments", before=end), end), tables.calendar)
 
 
 def closed_successes(tables: Tables, as_of: date) -> DataFrame:

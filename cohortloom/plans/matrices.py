@@ -8,13 +8,12 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import Grain
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.charges import count_payments, period_successes
-from cohortloom.operators.filters import exclude_open_week, paid_since
 from cohortloom.operators.matrix import cohort_matrix, join_cohort_sizes, matrix_measures
 from cohortloom.operators.skew import keep_keys
-from cohortloom.plans.inputs import calendar_for, members_of, reported_paid_weeks, weekly_cells
+from cohortloom.plans.inputs import matrix_inputs, members_of, weekly_cells
 from cohortloom.settings import AS_OF, DAILY_PRODUCTS, DAILY_SOURCES
-from cohortloom.sources.schemas import INPUT_SCHEMAS, conform
+from cohortloom.sources.database import Database
+from cohortloom.sources.size_tables import open_size_table
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import materialize
 
@@ -41,6 +40,7 @@ def payment_matrix(
     subscribed_from: date | None = None,
     paid_from: date | None = None,
     size_table: str | None = None,
+    size_database: Database | None = None,
     legacy: bool = False,
 ) -> DataFrame:
     """Successful and possible payments per product, source, cohort and pay period.
@@ -48,32 +48,19 @@ def payment_matrix(
     Weekly matrices leave out the week that is open on `as_of`, as a cohort and as a pay week,
     because its figures are still growing; daily ones leave out nothing. `products` and `sources`
     are allow-lists, `subscribed_from` and `paid_from` inclusive lower bounds. Cohort sizes are
-    counted afresh unless `size_table` names a Parquet table of them.
+    counted afresh unless `size_table` names a table of them: a Parquet folder, `catalog:NAME`, or
+    `database:NAME` in `size_database`, which defaults to the database of the input.
     """
     grain, attribution = Grain(grain), Attribution(attribution)
+    choice = {"products": products, "sources": sources, "subscribed_from": subscribed_from}
     tables = Tables(spark, data)
-    members = members_of(
-        tables,
-        attribution,
-        grain=grain,
-        products=products,
-        sources=sources,
-        subscribed_from=subscribed_from,
-    )
-    payments = paid_since(tables.payments, paid_from, grain)
-    successes = period_successes(payments, calendar_for(tables, grain), grain)
-    if grain == Grain.WEEK:
-        members = exclude_open_week(members, "cohort", as_of)
-        successes = exclude_open_week(successes, "payWeek", as_of)
+    members, successes, hot = matrix_inputs(tables, attribution, as_of, grain, paid_from, **choice)
     if products is not None or sources is not None:
         # A campaign is a small part of the business, so the other payments are dropped early.
         members = materialize(members)
         successes = keep_keys(successes, members, "request_id2")
-    sizes = None
-    if size_table is not None:
-        stored = spark.read.parquet(size_table)
-        sizes = conform(stored, INPUT_SCHEMAS["stored_cohort_sizes"], "The size table")
-    return cohort_matrix(members, count_payments(successes, "payWeek"), grain, sizes, legacy)
+    sizes = size_table and open_size_table(spark, size_table, size_database or data).read()
+    return cohort_matrix(members, successes, grain, sizes, legacy, hot)
 
 
 def weekly_matrix_by_product(
@@ -120,8 +107,8 @@ def product_matrix_stored_sizes(
 ) -> DataFrame:
     """The weekly matrix by product on the hand-kept size table, summed over its sources."""
     tables = Tables(spark, data)
-    members = exclude_open_week(members_of(tables), "cohort", as_of)
-    return cohort_matrix(members, reported_paid_weeks(tables, as_of), sizes=tables.stored_sizes)
+    members, successes, hot = matrix_inputs(tables, Attribution.NONE, as_of)
+    return cohort_matrix(members, successes, sizes=tables.stored_sizes, hot=hot)
 
 
 def source_matrix_stored_sizes(

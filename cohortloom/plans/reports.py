@@ -3,21 +3,26 @@
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
+from importlib.resources import files
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import Grain
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.report import cohort_report
+from cohortloom.operators.filters import filter_products, filter_sources
+from cohortloom.operators.report import accept_matrix, cohort_report
 from cohortloom.plans.matrices import payment_matrix
 from cohortloom.settings import AS_OF, DAILY_PRODUCTS, DAILY_SOURCES, PRICE
+from cohortloom.sources.database import Database
 from cohortloom.sources.delimited import (
     DELIMITER,
     append_delimited,
     read_delimited,
     write_delimited,
 )
-from cohortloom.sources.tables import Location
+from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import output_folder
 
 __all__ = [
@@ -32,16 +37,18 @@ __all__ = [
     "daily_report_legacy",
 ]
 
+# As a query file, this names the weekly matrix with the members who paid in each cell.
+BUNDLED_QUERY = "bundled"
+
 # The default bounds of the report on recent campaigns.
 CAMPAIGNS_SUBSCRIBED_FROM = date(2015, 1, 19)
 CAMPAIGNS_PAID_FROM = date(2015, 1, 26)
 
 
-def export_report(
+def build_report(
     spark: SparkSession,
     data: Location,
     *,
-    output: str | None = None,
     as_of: date = AS_OF,
     grain: Grain = Grain.WEEK,
     attribution: Attribution = Attribution.NONE,
@@ -50,41 +57,78 @@ def export_report(
     subscribed_from: date | None = None,
     paid_from: date | None = None,
     size_table: str | None = None,
+    size_database: Database | None = None,
+    query_file: str | None = None,
     price: Decimal = PRICE,
     fill: bool = True,
     legacy: bool = False,
+) -> DataFrame:
+    """The cohort report, sorted by product, source, cohort and pay period, for any kind of output.
+
+    See `payment_matrix` for the options that choose the cells and `cohort_report` for `price`,
+    `fill` and `legacy`. With `query_file` the cells and their sizes come from that query instead,
+    and the allow-lists and date bounds apply to its result.
+    """
+    if query_file is None:
+        matrix = payment_matrix(
+            spark,
+            data,
+            as_of=as_of,
+            grain=grain,
+            attribution=attribution,
+            products=products,
+            sources=sources,
+            subscribed_from=subscribed_from,
+            paid_from=paid_from,
+            size_table=size_table,
+            size_database=size_database,
+            legacy=legacy,
+        )
+    else:
+        matrix = accept_matrix(run_query(spark, data, query_file, as_of), Grain(grain))
+        matrix = filter_sources(filter_products(matrix, products), sources)
+        for period, start in (("cohort", subscribed_from), ("payWeek", paid_from)):
+            matrix = matrix if start is None else matrix.filter(F.col(period) >= start)
+    return cohort_report(
+        matrix, as_of, grain=grain, price=price, fill=fill, legacy=legacy, ordered=True
+    )
+
+
+def run_query(spark: SparkSession, data: Location, query_file: str, as_of: date) -> DataFrame:
+    """The result of the query in a local file. The bundled one is Spark SQL whatever the input."""
+    tables = Tables(spark, data)
+    if query_file == BUNDLED_QUERY:
+        sql = (files("cohortloom.plans") / "matrix_with_paying_members.sql").read_text("utf-8")
+        return tables.spark_query(sql, as_of=as_of)
+    return tables.query(Path(query_file).read_text("utf-8"), as_of=as_of)
+
+
+def export_report(
+    spark: SparkSession,
+    data: Location,
+    *,
+    output: str | None = None,
     delimiter: str = DELIMITER,
     append: bool = False,
+    **report_options,
 ) -> DataFrame:
     """Build the cohort report from the raw tables and export it as delimited text.
 
     The report tells how much of what each cohort could have paid it did pay, period by period, and
-    what that earned per subscriber. See `payment_matrix` for the options that choose the cells and
-    `cohort_report` for `price`, `fill` and `legacy`. The export is sorted by product, source,
-    cohort and pay period. It replaces the one in `output` unless `append` is set.
+    what that earned per subscriber. It takes the options of `build_report`. The export replaces the
+    one in `output` unless `append` is set.
 
     The other jobs of this module are presets of this one and take all of its options.
     """
-    matrix = payment_matrix(
-        spark,
-        data,
-        as_of=as_of,
-        grain=grain,
-        attribution=attribution,
-        products=products,
-        sources=sources,
-        subscribed_from=subscribed_from,
-        paid_from=paid_from,
-        size_table=size_table,
-        legacy=legacy,
-    )
-    report = cohort_report(
-        matrix, as_of, grain=grain, price=price, fill=fill, legacy=legacy, ordered=True
-    )
-    folder = output_folder(spark, output, "report")
+    report = build_report(spark, data, **report_options)
+    return export_text(report, output_folder(spark, output, "report"), delimiter, append)
+
+
+def export_text(report: DataFrame, folder: str, delimiter: str, append: bool) -> DataFrame:
+    """Write `report` as delimited text and read the export back."""
     write = append_delimited if append else write_delimited
     write(report, folder, delimiter)
-    return read_delimited(spark, folder, report.schema, delimiter)
+    return read_delimited(report.sparkSession, folder, report.schema, delimiter)
 
 
 def weekly_report_export(spark: SparkSession, data: Location, **options) -> DataFrame:

@@ -21,7 +21,14 @@ from cohortloom.operators.members import (
     count_members,
     product_subscribers,
 )
-from cohortloom.plans.inputs import closed_attempts, closed_paid_weeks, closed_successes, members_of
+from cohortloom.operators.skew import salted_join
+from cohortloom.plans.inputs import (
+    closed_attempts,
+    closed_paid_weeks,
+    closed_successes,
+    hot_ids,
+    members_of,
+)
 from cohortloom.settings import AS_OF, PRICE
 from cohortloom.sources.files import save_table
 from cohortloom.sources.tables import Location, Tables
@@ -58,13 +65,12 @@ def revenue_rollup(
         .groupBy("request_id2", "payWeek")
         .agg(F.sum("payments").alias("payments"))
     )
-    groups = (
-        _with_subtotal(products, "product")
-        .distinct()
-        .join(_with_subtotal(sources, "source").distinct(), "request_id2")
-        .join(weeks, "request_id2")
-        .groupBy("product", "source", "payWeek")
-        .agg(F.sum("payments").alias("payments"), F.count("*").alias("paying_ids"))
+    (hot,) = hot_ids(tables.transactions)
+    labels = _with_subtotal(sources, "source").distinct()
+    for side in (_with_subtotal(products, "product").distinct(), weeks):
+        labels = salted_join(labels, side, "request_id2", hot=hot)
+    groups = labels.groupBy("product", "source", "payWeek").agg(
+        F.sum("payments").alias("payments"), F.count("*").alias("paying_ids")
     )
     rollup = groups.withColumn("revenue", revenue("payments", price))
     return save_table(rollup, output_folder(spark, output, "revenue-rollup"))

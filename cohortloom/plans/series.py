@@ -1,30 +1,43 @@
-"""What a reader of the weekly reports should know about their series and cells."""
+"""What a reader of the reports should know about their series and cells."""
 
+from collections.abc import Sequence
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.measures import sum_where
-from cohortloom.functions.periods import last_complete_week
+from cohortloom.functions.periods import Grain, last_complete_week
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.checks import filled_stretches, paid_before_cohort, preceded_first_periods
+from cohortloom.operators.checks import (
+    all_warnings,
+    filled_stretches,
+    paid_before_cohort,
+    preceded_first_periods,
+)
 from cohortloom.operators.filters import exclude_open_week, with_known
 from cohortloom.operators.matrix import CELL, join_payments
 from cohortloom.operators.members import SERIES, count_members
 from cohortloom.operators.report import cohort_report, milestone_columns
 from cohortloom.operators.running import milestone_rates
 from cohortloom.plans.inputs import deals_reached, members_of, reported_paid_weeks, weekly_cells
-from cohortloom.plans.matrices import weekly_matrix_by_product, weekly_matrix_by_source
+from cohortloom.plans.matrices import (
+    payment_matrix,
+    weekly_matrix_by_product,
+    weekly_matrix_by_source,
+)
 from cohortloom.settings import AFFILIATE, AS_OF, WEBMASTER
+from cohortloom.sources.files import save_table
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import materialize
+from cohortloom.sources.workspace import materialize, output_folder
 
 __all__ = [
     "milestone_payment_rates",
     "pre_cohort_series",
     "first_period_anomalies",
     "stalled_series",
+    "report_warning_log",
     "mixed_channel_cells",
     "unreported_cohorts",
     "legacy_report_differences",
@@ -32,6 +45,16 @@ __all__ = [
 
 SIDES = ("legacy", "corrected")
 
+# The reports that warnings can be logged for.
+REPORTS = {
+    "product": (Grain.WEEK, Attribution.NONE),
+    "source": (Grain.WEEK, Attribution.DECLARED),
+    "channel": (Grain.WEEK, Attribution.TRACKED),
+    "daily_product": (Grain.DAY, Attribution.NONE),
+    "daily": (Grain.DAY, Attribution.DECLARED),
+    "daily_channel": (Grain.DAY, Attribution.TRACKED),
+}
+
 
 def milestone_payment_rates(
     spark: SparkSession, data: Location, *, as_of: date = AS_OF
@@ -58,6 +81,32 @@ def stalled_series(spark: SparkSession, data: Location, *, as_of: date = AS_OF)
     return filled_stretches(_cells_by_source(spark, data, as_of), last_complete_week(as_of))
 
 
+def report_warning_log(
+    spark: SparkSession,
+    data: Location,
+    *,
+    output: str | None = None,
+    as_of: date = AS_OF,
+    reports: Sequence[str] = ("daily", "channel"),
+) -> DataFrame:
+    """Write all warnings about the series of the chosen reports as one table, replacing `output`.
+
+    The weekly reports are product, source and channel, and the daily ones daily_product, daily (by
+    declared source) and daily_channel. See `all_warnings` for what each warning means.
+    """
+    if not reports or not set(reports) <= set(REPORTS):
+        raise ValueError(f"Choose reports among: {', '.join(REPORTS)}")
+
+    def warnings_of(name: str) -> DataFrame:
+        grain, attribution = REPORTS[name]
+        matrix = payment_matrix(spark, data, as_of=as_of, grain=grain, attribution=attribution)
+        found = all_warnings(matrix, last_complete_week(as_of), grain)
+        return found.select(F.lit(name).alias("report"), "*")
+
+    log = reduce(DataFrame.union, map(warnings_of, dict.fromkeys(reports)))
+    return save_table(log, output_folder(spark, output, "warning-log"))
+
+
 def mixed_channel_cells(spark: SparkSession, data: Location, *, as_of: date = AS_OF) -> DataFrame:
     """The cells of the matrix by channel whose one label hides traffic of both channels.
 

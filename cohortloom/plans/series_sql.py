@@ -1,7 +1,12 @@
 """The findings about series and cells, stated in SQL."""
 
 from cohortloom.plans.inputs_sql import DEFINITIONS, HORIZON, OPEN_WEEK
-from cohortloom.plans.matrices_sql import WEEKLY_MATRIX_BY_SOURCE
+from cohortloom.plans.matrices_sql import (
+    DAILY_MEMBERS,
+    WEEKLY_MATRIX_BY_CHANNEL,
+    WEEKLY_MATRIX_BY_SOURCE,
+    matrix,
+)
 from cohortloom.plans.reports_sql import WEEKLY_REPORT_EXPORT, WEEKLY_REPORT_LEGACY
 
 _CELLS = f"WITH cells AS ({WEEKLY_MATRIX_BY_SOURCE})"
@@ -62,3 +67,36 @@ SELECT product, cohort, payWeek, figure, sum(if(is_legacy, amount, 0))::BIGINT A
     sum(if(is_legacy, 0, amount))::BIGINT AS corrected
 FROM figures GROUP BY product, cohort, payWeek, figure
 HAVING legacy <> corrected AND (count(*) = 2 OR figure = 'row')"""
+
+
+def _warnings(report: str, cells: str, step: int) -> str:
+    return f"""FROM (
+WITH paid AS ({cells}),
+spans AS (
+    SELECT product, source, cohort, min(payWeek) AS first_paid,
+        greatest(max(payWeek), {HORIZON}) AS covered_to, bool_or(payWeek = cohort) AS paid_at_once
+    FROM paid GROUP BY ALL
+),
+runs AS (
+    SELECT *, lead(payWeek) OVER (PARTITION BY product, source, cohort ORDER BY payWeek) AS resumed
+    FROM paid
+),
+found AS (
+    SELECT if(resumed IS NULL, 'stalled', 'gap') AS warning, product, source, cohort, payWeek,
+        coalesce(resumed - {step}, {HORIZON}) AS filledTo
+    FROM runs WHERE filledTo > payWeek
+    UNION ALL
+    SELECT 'pre_cohort', product, source, cohort, first_paid, NULL
+    FROM spans WHERE first_paid < cohort
+    UNION ALL
+    SELECT if(paid_at_once, 'first_period_paid', 'first_period_filled'), product, source, cohort,
+        cohort, NULL
+    FROM spans WHERE first_paid < cohort AND cohort <= covered_to
+)
+SELECT '{report}' AS report, * EXCLUDE (filledTo), (payWeek - cohort) // {step} + 1 AS weeks,
+    filledTo, (filledTo - payWeek) // {step} AS missingPeriods
+FROM found)"""
+
+
+REPORT_WARNING_LOG = f"""{_warnings("daily", matrix(DAILY_MEMBERS, daily=True), 1)}
+UNION ALL {_warnings("channel", WEEKLY_MATRIX_BY_CHANNEL, 7)}"""

@@ -1,6 +1,8 @@
 """Size tables: building them, refreshing the stored one, and auditing it."""
 
-from datetime import date
+from datetime import date, timedelta
+from functools import reduce
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,13 +11,17 @@ from cohortloom.functions.periods import Grain, current_week_start
 from cohortloom.operators.attribution import Attribution, declared_sources
 from cohortloom.operators.members import COHORT, cohort_sizes, count_members, sum_sizes
 from cohortloom.plans.inputs import members_of
+from cohortloom.plans.matrices import payment_matrix
+from cohortloom.settings import AS_OF
+from cohortloom.sources.database import Database
 from cohortloom.sources.files import save_table
-from cohortloom.sources.partitioned import PartitionedTable
+from cohortloom.sources.size_tables import IN_CATALOG, IN_DATABASE, open_size_table
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import output_folder
 
 __all__ = [
     "refresh_cohort_sizes",
+    "catalog_sizes_run",
     "cohort_sizes_by_product",
     "cohort_sizes_by_source",
     "cohort_sizes_daily",
@@ -33,28 +39,76 @@ def refresh_cohort_sizes(
     data: Location,
     *,
     size_table: str | None = None,
+    size_database: Database | None = None,
     start: date = REFRESH_START,
+    grain: Grain = Grain.WEEK,
+    attribution: Attribution = Attribution.NONE,
+    first_known_before: date | None = None,
 ) -> DataFrame:
-    """Recount the cohorts of the kept size table from the week of `start` on.
+    """Recount the cohorts of the kept size table from the week or day of `start` on.
 
-    Late sign-ups keep changing recent cohorts, while older ones stay as they were published. The
-    table is partitioned by cohort, so those are not rewritten. Cohorts that have lost all members
-    disappear. A new table first takes over the hand-kept stored_cohort_sizes. A refresh can be
-    repeated, also after a stop, and gives the same table.
+    Late sign-ups keep changing recent cohorts, while older ones stay as they were published and are
+    not rewritten. Cohorts that have lost all members disappear. A refresh can be repeated, also
+    after a stop, and gives the same table. See `payment_matrix` for where the table may lie.
+
+    A new weekly table over all traffic first takes over the hand-kept stored_cohort_sizes. Any
+    other is first counted in full, from the sign-ups recorded before `first_known_before` if given.
     """
-    tables = Tables(spark, data)
+    grain, attribution = Grain(grain), Attribution(attribution)
+    tables = Tables(spark, data, needs=["recorded_at"] if first_known_before else [])
+
+    def sizes(**choice) -> DataFrame:
+        return cohort_sizes(members_of(tables, attribution, grain=grain, **choice))
+
     # From a mid-week start only part of that cohort would be counted.
-    first_cohort = current_week_start(start)
-    counted = cohort_sizes(members_of(tables, subscribed_from=first_cohort))
-    folder = output_folder(spark, size_table, "cohort-sizes")
-    table = PartitionedTable(spark, folder, counted.schema, "cohort")
-    if table.progress is None and not table.partitions():
-        table.commit(tables.stored_sizes, {"refreshed_from": None})
-    outdated = {cohort for cohort in table.partitions() if cohort >= first_cohort}
-    table.commit(counted, {"refreshed_from": first_cohort.isoformat()}, replacing=outdated)
+    first_cohort = current_week_start(start) if grain == Grain.WEEK else start
+    counted = sizes(subscribed_from=first_cohort)
+    table = open_size_table(spark, size_table, size_database or data)
+    if table.is_new():
+        is_hand_kept = (grain, attribution) == (Grain.WEEK, Attribution.NONE)
+        first = tables.stored_sizes if is_hand_kept else sizes(known_before=first_known_before)
+        table.replace_from(date.min, first)
+    table.replace_from(first_cohort, counted)
     return table.read()
 
 
+def catalog_sizes_run(
+    spark: SparkSession,
+    data: Location,
+    *,
+    declared_table: str | None = None,
+    daily_table: str | None = None,
+    tracked_table: str | None = None,
+    size_database: Database | None = None,
+    start: date = REFRESH_START,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Refresh the three size tables per source from `start`, and build the matrices that read them.
+
+    They are named tables of `size_database`, or else of the session's catalog; one without a name
+    is made up for the run. A new table starts as it would have stood when the week of `start`
+    ended. Earlier cohorts keep those sizes, so their late sign-ups add payments but no size.
+    """
+    kinds = {
+        "declared": (declared_table, Grain.WEEK, Attribution.DECLARED),
+        "daily": (daily_table, Grain.DAY, Attribution.DECLARED),
+        "tracked": (tracked_table, Grain.WEEK, Attribution.TRACKED),
+    }
+    week_end, matrices = current_week_start(start) + timedelta(weeks=1), []
+    for kind, (name, grain, attribution) in kinds.items():
+        place = IN_CATALOG if size_database is None else IN_DATABASE
+        options = {
+            "size_table": place + (name or f"{kind}_sizes_{uuid4().hex}"),
+            "size_database": size_database,
+            "grain": grain,
+            "attribution": attribution,
+        }
+        refresh_cohort_sizes(spark, data, start=start, first_known_before=week_end, **options)
+        matrix = payment_matrix(spark, data, as_of=as_of, **options)
+        matrices.append(matrix.select(F.lit(kind).alias("size_table"), "*"))
+    return reduce(DataFrame.union, matrices)
+
+
 def cohort_sizes_by_product(
     spark: SparkSession, data: Location, *, output: str | None = None
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """The size tables and their audits, stated in SQL."""
 
 from cohortloom.plans.inputs_sql import DEFINITIONS
+from cohortloom.plans.matrices_sql import DAILY_MEMBERS, SOURCE_MEMBERS, matrix
 
 
 def _sizes(members: str) -> str:
@@ -20,6 +21,26 @@ WHERE cohort IS NULL OR cohort < DATE '2015-09-21'
 UNION ALL
 FROM ({COHORT_SIZES_BY_PRODUCT}) WHERE cohort >= DATE '2015-09-21'"""
 
+
+def _on_refreshed(kind: str, sizes: str, members: str) -> str:
+    earlier = sizes.replace(
+        "FROM subscriptions", "FROM (FROM subscriptions WHERE recorded_at < DATE '2015-09-28')"
+    )
+    refreshed = f"""
+SELECT product, source, cohort, subscribers AS size FROM (
+    FROM ({earlier}) WHERE cohort < DATE '2015-09-21'
+    UNION ALL FROM ({sizes}) WHERE cohort >= DATE '2015-09-21')"""
+    return f"SELECT '{kind}' AS size_table, * FROM ({matrix(members, kind == 'daily', refreshed)})"
+
+
+CATALOG_SIZES_RUN = " UNION ALL ".join(
+    [
+        _on_refreshed("declared", COHORT_SIZES_BY_SOURCE, SOURCE_MEMBERS),
+        _on_refreshed("daily", COHORT_SIZES_DAILY, DAILY_MEMBERS),
+        _on_refreshed("tracked", COHORT_SIZES_TRACKED, "FROM deal_members"),
+    ]
+)
+
 COHORT_SIZE_OVERCOUNT = f"""{DEFINITIONS}
 SELECT product, cohort, count(*) AS members, count(*) FILTER (n = 0) AS unattributed,
     count(*) FILTER (n >= 2) AS multi_source, sum(n)::BIGINT AS summed_size,

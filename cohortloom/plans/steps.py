@@ -13,9 +13,9 @@ from cohortloom.operators.fill import MISSING, OFFSET, detect_gaps, fill_gaps, s
 from cohortloom.operators.filters import exclude_open_week, paid_since
 from cohortloom.operators.matrix import CELL, join_payments
 from cohortloom.operators.members import MEMBER, counted_signups
-from cohortloom.plans.exports import read_query
 from cohortloom.plans.inputs import members_of, reported_paid_weeks
 from cohortloom.plans.matrices import weekly_matrix_by_product
+from cohortloom.plans.reports import BUNDLED_QUERY, run_query
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
 
@@ -39,10 +39,10 @@ def scan_table(spark: SparkSession, data: Location, *, table: str = "subscriptio
 
 
 def scan_query(
-    spark: SparkSession, data: Location, *, query_file: str | None = None, as_of: date = AS_OF
+    spark: SparkSession, data: Location, *, query_file: str = BUNDLED_QUERY, as_of: date = AS_OF
 ) -> DataFrame:
     """The plain result of a query, to try it out before `report_from_query` is run on it."""
-    return Tables(spark, data).query(read_query(query_file), as_of=as_of)
+    return run_query(spark, data, query_file, as_of)
 
 
 def counted_subscriptions(spark: SparkSession, data: Location) -> DataFrame:

@@ -13,13 +13,14 @@ from cohortloom.functions.measures import (
     zero_unless,
 )
 from cohortloom.functions.periods import age_in_periods, last_complete_week, youngest_cohort_aged
-from cohortloom.operators.attribution import Attribution, deals
+from cohortloom.operators.attribution import Attribution, deals, declared_sources
 from cohortloom.operators.charges import count_payments
 from cohortloom.operators.filters import successful_payments, with_known
 from cohortloom.operators.matrix import join_payments, payers_by_age, payments_per_cell
 from cohortloom.operators.members import COHORT, MEMBER, SERIES, count_members, counted_signups
 from cohortloom.operators.running import series_so_far
-from cohortloom.plans.inputs import closed_paid_weeks, deals_reached, members_of
+from cohortloom.operators.skew import salted_join
+from cohortloom.plans.inputs import closed_paid_weeks, deals_reached, hot_ids, members_of
 from cohortloom.settings import AS_OF, PRICE, UNKNOWN
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import materialize
@@ -27,6 +28,7 @@ from cohortloom.sources.workspace import materialize
 __all__ = [
     "payment_curve_by_age",
     "source_quality_ranking",
+    "source_mix_shift",
     "channel_comparison",
     "source_payback",
     "deal_conversion_funnel",
@@ -112,6 +114,33 @@ def source_quality_ranking(
     )
 
 
+def source_mix_shift(spark: SparkSession, data: Location, *, as_of: date = AS_OF) -> DataFrame:
+    """Why a product's four-week payment rate moved from one cohort to the next.
+
+    `same_mix_rate` is what the cohort would have reached with the previous week's mix of declared
+    sources; one that has gone keeps its earlier rate. So the step from `previous_rate` to it is due
+    to how the sources paid, and the step from it to `payment_rate` to their mix.
+    """
+    trials = sourced_trials(Tables(spark, data), as_of).groupBy(*SERIES)
+    sources = trials.agg(F.count("*").alias("members"), F.sum("payments").alias("payments"))
+    along = Window.partitionBy("product", "source").orderBy("cohort")
+    stays = F.lead("cohort").over(along) == F.date_add("cohort", 7)
+    next_rate = F.when(stays, F.lead(_trial_rate()).over(along)).otherwise(_trial_rate())
+    cohorts = sources.withColumn("next_rate", next_rate).groupBy(*COHORT).agg(
+        F.sum("members").alias("members"),
+        F.sum("payments").alias("payments"),
+        (F.sum(F.col("members") * F.col("next_rate")) / F.sum("members")).alias("next_rate"),
+    )
+    week_before = Window.partitionBy("product").orderBy(F.unix_date("cohort")).rangeBetween(-7, -7)
+    return cohorts.select(
+        *COHORT,
+        F.col("members").alias("source_members"),
+        _trial_rate().alias("payment_rate"),
+        F.max(_trial_rate()).over(week_before).alias("previous_rate"),
+        F.max("next_rate").over(week_before).alias("same_mix_rate"),
+    )
+
+
 def channel_comparison(
     spark: SparkSession, data: Location, *, as_of: date = AS_OF, price: Decimal = PRICE
 ) -> DataFrame:
@@ -217,6 +246,16 @@ def deal_visits(tables: Tables) -> DataFrame:
     return listed.join(visits, "deal_id", "left").fillna(0, ["visits"])
 
 
+def sourced_trials(tables: Tables, as_of: date) -> DataFrame:
+    """Each member past its trial, under each declared source, with its trial `payments`."""
+    mature = youngest_cohort_aged(TRIAL_WEEKS, as_of)
+    members = members_of(tables, through=mature)
+    trials = members.join(_trial_payments(tables, members, as_of, MEMBER), MEMBER, "left")
+    (hot,) = hot_ids(tables.transactions)
+    sources = declared_sources(tables.transactions)
+    return salted_join(sources, trials.fillna(0, ["payments"]), "request_id2", hot=hot)
+
+
 def _trial_payments(tables: Tables, members: DataFrame, as_of: date, by: list[str]) -> DataFrame:
     paid = join_payments(members, closed_paid_weeks(tables, as_of))
     in_trial = paid.filter(F.col("age") <= TRIAL_WEEKS)

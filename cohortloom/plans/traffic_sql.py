@@ -26,6 +26,31 @@ SELECT product,
     source, members, payments, payments / (4 * members) AS payment_rate
 FROM pooled WHERE members >= 20 QUALIFY place <= 5"""
 
+SOURCED_TRIALS = f"""{DEFINITIONS}
+SELECT request_id2, product, source, cohort, count(*) FILTER ({AGE} <= 4) AS payments
+FROM source_members LEFT JOIN closed USING (request_id2)
+WHERE cohort <= DATE '2015-09-28' GROUP BY ALL"""
+
+SOURCE_MIX_SHIFT = f"""
+WITH rates AS (
+    SELECT product, source, cohort, count(*) AS size, avg(payments) / 4 AS rate
+    FROM ({SOURCED_TRIALS}) GROUP BY ALL
+),
+present AS (
+    SELECT product, cohort, sum(size)::BIGINT AS source_members,
+        sum(size * rate) / sum(size) AS payment_rate
+    FROM rates GROUP BY ALL
+),
+earlier AS (
+    SELECT old.product, old.cohort + 7 AS cohort,
+        sum(old.size * old.rate) / sum(old.size) AS previous_rate,
+        sum(old.size * coalesce(new.rate, old.rate)) / sum(old.size) AS same_mix_rate
+    FROM rates old LEFT JOIN rates new
+        ON (new.product, new.source, new.cohort) = (old.product, old.source, old.cohort + 7)
+    GROUP BY ALL
+)
+FROM present LEFT JOIN earlier USING (product, cohort)"""
+
 CHANNEL_COMPARISON = f"""{DEFINITIONS},
 pooled AS (
     SELECT product, cohort, coalesce(A_W, 'unknown') AS A_W, count(DISTINCT request_id2) AS members,

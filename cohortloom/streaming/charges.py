@@ -12,8 +12,8 @@ from cohortloom.operators.filters import with_known
 from cohortloom.settings import PRICE
 from cohortloom.sources.tables import Location, Tables
 from cohortloom.sources.workspace import output_folder
-from cohortloom.streaming.runner import FILES_PER_BATCH, first_deliveries, run_batches
-from cohortloom.streaming.sinks import BatchLog, StreamTable
+from cohortloom.streaming.runner import FILES_PER_BATCH, first_by_key, first_deliveries, run_batches
+from cohortloom.streaming.sinks import StreamTable, stream_log
 
 __all__ = ["stream_payment_landing", "stream_hourly_charge_health"]
 
@@ -51,17 +51,18 @@ def stream_payment_landing(
         return rows.filter(reason.isNull()).withColumns(days)
 
     def unusable(rows: DataFrame) -> DataFrame:
-        return rows.filter(reason.isNotNull()).withColumn("reason", reason)
+        labels = {"reason": reason, "arrival_week": week_bucket("recorded_at")}
+        return rows.filter(reason.isNotNull()).withColumns(labels)
 
     folder = output_folder(spark, output, "stream-landing")
-    landed = BatchLog(spark, folder, "payments", usable(feed).schema, ["pay_week"])
-    quarantine = BatchLog(spark, folder, "quarantine", unusable(feed).schema)
+    landed = stream_log(spark, folder, "payments", usable(feed).schema, "pay_week")
+    quarantine = stream_log(spark, folder, "quarantine", unusable(feed).schema, "arrival_week")
 
     def land(rows: DataFrame, number: int) -> None:
         landed.write(number, usable(rows))
         quarantine.write(number, unusable(rows))
 
-    run_batches(first_deliveries(feed), folder, land, interval)
+    run_batches(first_by_key(feed, "id"), folder, land, interval)
     return landed.read().drop("pay_week")
 
 
@@ -86,14 +87,14 @@ def stream_hourly_charge_health(
         "success_rate": successes / attempts,
         "revenue": revenue("successes", price),
         "alarm": (attempts >= ALARM_MIN_ATTEMPTS) & (successes * ALARM_ONE_IN < attempts),
-        "month": F.trunc(day_bucket("hour_start"), "month"),
     }
+    month = F.trunc(day_bucket("hour_start"), "month").alias("month")
 
     def add(rows: DataFrame, number: int) -> None:
-        gains = rows.groupBy("hour_start").agg(
+        gains = rows.groupBy("hour_start", month).agg(
             F.count("*").alias("attempts"), F.count_if("succeeded").alias("successes")
         )
-        totals = table.plus_stored(gains, ["hour_start"])
+        totals = table.plus_stored(gains, ["hour_start", "month"])
         table.upsert_batch(number, totals.withColumns(health), ["hour_start"])
 
     run_batches(first_deliveries(timed), folder, add, interval)

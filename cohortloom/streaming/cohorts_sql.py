@@ -1,12 +1,21 @@
 """What the streamed cohort tables hold once all rows have arrived, in SQL."""
 
-from cohortloom.plans.inputs_sql import AGE, AGE_NOW, DEFINITIONS, HORIZON
+from cohortloom.plans.inputs_sql import AGE, AGE_NOW, DEFINITIONS, HORIZON, OPEN_WEEK
 from cohortloom.plans.matrices_sql import WEEKLY_MATRIX_BY_PRODUCT
 from cohortloom.plans.sizes_sql import COHORT_SIZES_BY_PRODUCT
 
 STREAM_COHORT_SIZES = COHORT_SIZES_BY_PRODUCT
 STREAM_WEEKLY_MATRIX = WEEKLY_MATRIX_BY_PRODUCT
 
+_LATEST_WEEK = """(
+    SELECT max(year_week_start) FROM calendar_days WHERE cal_date IN (
+        SELECT recorded_at::DATE FROM subscriptions UNION SELECT recorded_at::DATE FROM payments)
+)"""
+
+STREAM_MATRIX_WITH_LATE_SIGNUPS = f"""
+SELECT *, {_LATEST_WEEK} AS open_week
+FROM ({WEEKLY_MATRIX_BY_PRODUCT.replace(OPEN_WEEK, f"coalesce({_LATEST_WEEK}, 'infinity')")})"""
+
 _MILESTONES = ", ".join(
     f"if({AGE_NOW} < {k}, 0, count(*) FILTER ({AGE} <= {k})) AS paymentsRT{k}" for k in (1, 2, 3, 4)
 )

@@ -1,9 +1,11 @@
 """Running a stream batch by batch, and telling new rows from redelivered ones."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from threading import Lock
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,19 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
     return copies.agg((F.min("_seen") == F.max("_seen")).alias("_new")).filter("_new").drop("_new")
 
 
+def first_by_key(stream: DataFrame, key: str) -> DataFrame:
+    """As `first_deliveries`, for wide rows that `key` identifies: the state holds the keys alone.
+
+    Copies are thinned out where they are read, so that they cannot flood a task either.
+    """
+
+    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+
+
 def run_batches(
     stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
 ) -> None:

@@ -2,20 +2,20 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import day_bucket, hours, midnight, week_bucket
 from cohortloom.operators.charges import dated_successes, successes_from
 from cohortloom.operators.filters import with_known
 from cohortloom.operators.members import counted_signups
-from cohortloom.operators.skew import keep_keys
+from cohortloom.operators.skew import keep_keys, narrow_to
 from cohortloom.settings import AS_OF
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import cached, output_folder
+from cohortloom.sources.workspace import materialize, output_folder
 from cohortloom.streaming.runner import FILES_PER_BATCH, run_batches
-from cohortloom.streaming.sinks import BatchLog, StreamTable
+from cohortloom.streaming.sinks import StreamTable, stream_log, table_folder
 
 __all__ = ["stream_first_week_conversion", "stream_lapse_alerts"]
 
@@ -23,9 +23,12 @@ FIRST_WEEK_HOURS = 168
 LAPSE_HOURS = 336
 
 SIGNUP = ["request_id2", "product", "substartdate"]
-PAID_DAY = ["request_id2", "day"]
+SILENCE = ["request_id2", "since", "until"]
 LAPSE = ["request_id2", "last_paid_at"]
 
+# Where the silence before a first success begins, and where that after a last one ends.
+ALWAYS, NEVER = "-9999-01-01", "99999-01-01"
+
 
 def stream_first_week_conversion(
     spark: SparkSession,
@@ -49,7 +52,7 @@ def stream_first_week_conversion(
     feed = signups.unionByName(successes, allowMissingColumns=True)
 
     folder = output_folder(spark, output, "stream-conversion")
-    log = BatchLog(spark, folder, "successes", successes.schema, ["week"])
+    log = stream_log(spark, folder, "successes", successes.schema, "week")
     schema = f"{signups.schema.toDDL()}, payments bigint, first_paid_at timestamp_ntz"
     table = StreamTable(spark, folder, "conversions", schema, "week")
     week = timedelta(weeks=1)
@@ -64,8 +67,8 @@ def stream_first_week_conversion(
             paid_for = keep_keys(stored.select(*SIGNUP, "week"), paid, "request_id2")
             affected = affected.unionByName(paid_for)
         start_weeks = table.partitions_of(affected)
-        in_reach = F.col("week").isin(sorted(start_weeks | {day + week for day in start_weeks}))
-        theirs = keep_keys(log.read().filter(in_reach), affected, "request_id2")
+        in_reach = log.read(start_weeks | {day + week for day in start_weeks})
+        theirs = keep_keys(in_reach, affected, "request_id2")
         table.upsert_batch(number, _first_week_payments(affected, theirs), SIGNUP)
 
     run_batches(feed, folder, match, interval)
@@ -83,43 +86,32 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Keep an alert for every two weeks that a paying subscription went without a success.
 
-    Only the first and last success of a subscription's day can border a lapse, so only those are
-    stored. Each batch derives the lapses of the subscriptions it touches anew, which lets a late
-    payment withdraw, shorten or split an alert. Time ends with the day `as_of`; a run with another
-    day looks at all subscriptions once, since silence alone can make a lapse.
+    Beside the alerts, only each subscription's silences are stored: its long pauses, and the time
+    before its first success and after its last. A success can do no more than split the one that
+    it falls in, which withdraws, shortens or splits an alert, so no batch needs earlier payments.
+    Time ends with the day `as_of`; a run with another day looks at all silences once.
     """
     end = as_of + timedelta(days=1)
-    successes = dated_successes(Tables(spark, data).stream("payments", files_per_batch))
-    spans = _with_week(successes, "payment_date").select(
-        "request_id2",
-        day_bucket("payment_date").alias("day"),
-        "week",
-        F.col("payment_date").alias("first_at"),
-        F.col("payment_date").alias("last_at"),
-    )
+    feed = dated_successes(Tables(spark, data).stream("payments", files_per_batch)).drop("id")
     folder = output_folder(spark, output, "stream-lapses")
-    paid_days = StreamTable(spark, folder, "paid_days", spans.schema, "week")
-    alerts = PartitionedTable(spark, f"{folder}/alerts", _lapses(spans, end).schema, "week")
+    times = feed.select("request_id2", "payment_date", "payment_date")
+    shape = _with_week(times.toDF(*SILENCE), "since")
+    place = table_folder(spark, folder, "silences")
+    silences = PartitionedTable(spark, place, shape.schema, "week")
+    alerts = PartitionedTable(spark, f"{folder}/alerts", _lapses(shape, end).schema, "week")
     clock = {"end": end.isoformat()}
 
-    def correct(stored_alerts: DataFrame, days: DataFrame) -> None:
-        with cached(_lapses(days, end)) as lapses:
-            raised, withdrawn = lapses.subtract(stored_alerts), stored_alerts.subtract(lapses)
-            alerts.upsert(raised, LAPSE, clock, withdrawn)
-
-    def revise(rows: DataFrame, number: int) -> None:
-        arrived = _widest(rows)
-        stored = paid_days.read(paid_days.partitions_of(rows)).join(arrived, PAID_DAY, "left_semi")
-        paid_days.upsert_batch(number, _widest(stored.unionByName(arrived)), PAID_DAY)
-        ids = rows.select("request_id2").distinct()
-        correct(
-            alerts.read().join(ids, "request_id2", "left_semi"),
-            paid_days.read().join(ids, "request_id2", "left_semi"),
-        )
+    def revise(successes: DataFrame, number: int) -> None:
+        stored = narrow_to(silences.read(), successes, "request_id2")
+        broken = materialize(_broken_silences(stored, successes))
+        pieces, withdrawn = _pieces(broken), broken.filter(F.col("week").isNotNull())
+        # The silences change last. Until then a replay finds the same changes, and afterwards none.
+        alerts.upsert(_lapses(pieces, end), LAPSE, clock, _lapses(withdrawn, end))
+        silences.upsert(pieces, SILENCE, {"batch": number}, withdrawn)
 
     if alerts.progress not in (None, clock):
-        correct(alerts.read(), paid_days.read())
-    run_batches(spans, folder, revise, interval)
+        alerts.commit(_lapses(silences.read(), end), clock, replacing=alerts.partitions())
+    run_batches(feed, folder, revise, interval)
     return alerts.read().drop("week")
 
 
@@ -144,19 +136,48 @@ def _first_week_payments(signups: DataFrame, successes: DataFrame) -> DataFrame:
     )
 
 
-def _widest(spans: DataFrame) -> DataFrame:
-    return spans.groupBy(*PAID_DAY, "week").agg(
-        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at")
-    )
-
+def _broken_silences(stored: DataFrame, successes: DataFrame) -> DataFrame:
+    """The silences that `successes` fall in, with these as `breaks`. A new payer's has no week.
 
-def _lapses(paid_days: DataFrame, end: date) -> DataFrame:
-    resumed = F.lead("first_at").over(Window.partitionBy("request_id2").orderBy("day"))
-    gaps = paid_days.filter(F.col("day") < end).select(
+    Only the first and last success of a day can border a long pause, which bounds the breaks.
+    """
+    at = F.col("payment_date")
+    days = successes.groupBy("request_id2", day_bucket("payment_date"))
+    ends = days.agg(F.array(F.min(at), F.max(at)).alias("ends")).groupBy("request_id2")
+    payers = ends.agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("breaks"))
+    since, until = F.coalesce("since", _instant(ALWAYS)), F.coalesce("until", _instant(NEVER))
+    inside = F.filter("breaks", lambda time: (since < time) & (time < until))
+    met = payers.join(stored, "request_id2", "left")
+    broken = met.withColumns({"since": since, "until": until, "breaks": inside})
+    return broken.filter(F.size("breaks") > 0)
+
+
+def _pieces(broken: DataFrame) -> DataFrame:
+    """The long silences between the breaks, each in the week of its first real end."""
+    starts = F.concat(F.array("since"), "breaks").alias("since")
+    ends = F.concat("breaks", F.array("until")).alias("until")
+    edges = broken.select("request_id2", starts, ends)
+    pieces = edges.select("request_id2", F.inline(F.arrays_zip("since", "until")))
+    is_first = F.col("since") == _instant(ALWAYS)
+    week = F.when(is_first, week_bucket("until")).otherwise(week_bucket("since"))
+    return pieces.filter(F.col("until") > _lapsed_at()).withColumn("week", week)
+
+
+def _lapses(silences: DataFrame, end: date) -> DataFrame:
+    since, until = F.col("since"), F.col("until")
+    has_lapsed = (since > _instant(ALWAYS)) & (F.least(until, midnight(end)) > _lapsed_at())
+    return silences.filter(has_lapsed).select(
         "request_id2",
-        F.col("last_at").alias("last_paid_at"),
-        (F.col("last_at") + hours(LAPSE_HOURS)).alias("lapsed_at"),
-        resumed.alias("resumed_at"),
+        since.alias("last_paid_at"),
+        _lapsed_at().alias("lapsed_at"),
+        F.when(until < midnight(end), until).alias("resumed_at"),
         "week",
     )
-    return gaps.filter(F.coalesce("resumed_at", midnight(end)) > F.col("lapsed_at"))
+
+
+def _lapsed_at() -> Column:
+    return F.col("since") + hours(LAPSE_HOURS)
+
+
+def _instant(text: str) -> Column:
+    return F.lit(text).cast("timestamp_ntz")
