@@ -1,5 +1,6 @@
 """Running SQL statements in DuckDB and comparing results."""
 
+import os
 from collections.abc import Iterable
 from itertools import product
 from pathlib import Path
@@ -61,6 +62,21 @@ def data_files(folder: Path | str) -> dict[str, bytes]:
     return {str(path): (folder / path).read_bytes() for path in paths if path.parts[0][0] != "_"}
 
 
+def spoil(folder: Path | str, pattern: str = "**") -> int:
+    """Ruin the rows of the Parquet files under `pattern`, so that reading any fails; count them.
+
+    Their size, time and footer stay as they were, so they can still be listed and skipped.
+    """
+    files = list(Path(folder).glob(f"{pattern}/part-*.parquet"))
+    for file in files:
+        content, status = file.read_bytes(), file.stat()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        file.write_bytes(content[:4] + bytes(len(content) - 4 - footer) + content[-footer:])
+        os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
+        file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    return len(files)
+
+
 class Stopped(Exception):
     """Stands for a job that is killed."""
 

@@ -1,23 +1,36 @@
 """Reading from and writing to a database: the in-memory Derby that comes with Spark."""
 
+from contextlib import closing
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 import duckdb
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from cohortloom.operators.report import report_schema
-from cohortloom.plans import exports, exports_sql, matrices, matrices_sql
+from cohortloom.plans import (
+    close,
+    close_sql,
+    exports,
+    exports_sql,
+    matrices,
+    matrices_sql,
+    reports,
+    sizes,
+    sizes_sql,
+    steps,
+)
 from cohortloom.plans.ingest import IncompleteCopy, snapshot_database
 from cohortloom.sources.database import Database, range_conditions
 from cohortloom.sources.schemas import SchemaError, ddl
-from tests.support import assert_same, rows_of, run_sql
+from tests.support import assert_same, rows_of, run_sql, spoil
 
 # The credentials are made up for the test.
 PASSWORD = "not-a-real-password"
-TABLES = ("subscriptions", "payments", "calendar_days")
+TABLES = ("subscriptions", "payments", "calendar_days", "stored_cohort_sizes")
 
 
 @pytest.fixture(scope="module")
@@ -46,9 +59,40 @@ def test_tables_are_read_in_ranges_and_the_password_is_never_shown(spark, databa
     assert PASSWORD not in repr(database) + payments._jdf.queryExecution().toString()
 
 
-def test_a_table_with_text_ids_is_read_over_one_connection(spark, database):
-    database.append(spark.createDataFrame([("a", 1), ("b", 2)], ["ID", "DEAL"]), "entrances")
-    assert rows_of(database.scan_table(spark, "entrances")) == [("a", 1), ("b", 2)]
+@pytest.mark.parametrize(
+    ("table", "column", "values"),
+    [
+        ("entrances", "ID", [f"visit-{number:x}" for number in range(900)] + ["", "é", None]),
+        ("payments", "ID", [*range(0, 2_700, 3), -(2**63), 2**63 - 1, None]),
+        ("subscriptions", "REQUEST_ID2", [*range(900), 2**40]),
+    ],
+    ids=["text ids", "lumpy ids", "no arrival time"],
+)
+def test_tables_and_queries_are_read_in_even_parts(spark, database, table, column, values):
+    database = replace(database, tables={table: f"uneven_{table}"})
+    rows = spark.createDataFrame([(value,) for value in values], [column])
+    database.append(rows, table)
+    query = f"SELECT * FROM uneven_{table}"
+    for read in (database.scan_table(spark, table), database.scan_query(spark, query)):
+        assert rows_of(read) == rows_of(rows)
+        parts = read.groupBy(F.spark_partition_id()).count()
+        assert parts.agg(F.max("count")).first()[0] < 0.45 * len(values)
+
+
+def test_times_inserted_by_sql_are_read_unchanged_or_refused(spark, database):
+    java = spark._jvm.java
+    with closing(java.sql.DriverManager.getConnection(database.url, "analyst", PASSWORD)) as link:
+        link.createStatement().execute("CREATE TABLE moments (moment TIMESTAMP)")
+        link.createStatement().execute("INSERT INTO moments VALUES ('2015-06-01 00:30:00')")
+    zones, usual = java.util.TimeZone, java.util.TimeZone.getDefault()
+    try:
+        zones.setDefault(zones.getTimeZone("UTC"))
+        assert rows_of(database.scan_table(spark, "moments")) == [(datetime(2015, 6, 1, 0, 30),)]
+        zones.setDefault(zones.getTimeZone("Asia/Tokyo"))
+        with pytest.raises(RuntimeError, match="Asia/Tokyo"):
+            database.scan_table(spark, "moments")
+    finally:
+        zones.setDefault(usual)
 
 
 @pytest.mark.parametrize(
@@ -66,8 +110,9 @@ def test_every_row_is_in_exactly_one_range(values):
 def test_a_snapshot_equals_its_source_and_a_rerun_replaces_it(spark, database, awkward, tmp_path):
     snapshot_database(spark, database, output=tmp_path)
     summary = snapshot_database(spark, database, output=tmp_path, also=["calendar_days"])
-    for table in TABLES:
-        assert_same(*(spark.read.parquet(f"{at}/{table}.parquet") for at in (tmp_path, awkward)))
+    for table in TABLES[:3]:
+        copy, source = (spark.read.parquet(f"{at}/{table}.parquet") for at in (tmp_path, awkward))
+        assert_same(copy.drop("event_week"), source)
     payments_by_day = """
         SELECT 'payments' AS table_name, recorded_at::DATE AS arrival_day, count(*) AS row_count,
             count(DISTINCT request_id2) AS request_ids, count(*) - count(request_id2) AS null_ids,
@@ -76,6 +121,17 @@ def test_a_snapshot_equals_its_source_and_a_rerun_replaces_it(spark, database, a
     assert_same(summary.filter("table_name = 'payments'"), run_sql(payments_by_day, awkward))
 
 
+def test_date_bounds_read_only_their_weeks_of_a_snapshot(spark, database, awkward, tmp_path):
+    snapshot_database(spark, database, output=tmp_path, also=TABLES)
+    assert spoil(tmp_path, "*/event_week=2015-0[1-8]*") > 20
+    refreshed = sizes.refresh_cohort_sizes(spark, str(tmp_path))
+    assert_same(refreshed, run_sql(sizes_sql.REFRESH_COHORT_SIZES, awkward))
+    bounds = {"subscribed_from": date(2015, 9, 9), "paid_from": date(2015, 9, 15)}
+    assert_same(*(reports.export_report(spark, str(at), **bounds) for at in (tmp_path, awkward)))
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        reports.export_report(spark, str(tmp_path))
+
+
 def test_a_snapshot_fails_on_a_wrong_count_or_a_database_error(spark, database, monkeypatch):
     with pytest.raises((Py4JJavaError, PySparkException)):
         snapshot_database(spark, replace(database, tables={"payments": "nowhere"}))
@@ -84,11 +140,20 @@ def test_a_snapshot_fails_on_a_wrong_count_or_a_database_error(spark, database,
         snapshot_database(spark, database)
 
 
-def test_a_query_runs_in_the_database(spark, database, tmp_path):
-    query = "SELECT MIN(cal_date) AS first_day FROM calendar_days -- the whole calendar"
-    (tmp_path / "query.sql").write_text(query)
-    result = database.scan_query(spark, exports.read_query(tmp_path / "query.sql"))
-    assert result.dtypes == [("FIRST_DAY", "date")] and str(result.first()[0]) == "2014-01-01"
+def test_a_query_runs_in_the_database_with_its_date_bound(spark, database, tmp_path):
+    query = "SELECT MAX(cal_date) eve, ':as_of' word FROM calendar_days WHERE cal_date < :as_of"
+    (tmp_path / "query.sql").write_text(f"{query} -- it's :not a parameter")
+    result = steps.scan_query(spark, database, query_file=tmp_path / "query.sql")
+    assert result.columns == ["EVE", "WORD"] and rows_of(result) == [(date(2015, 10, 27), ":as_of")]
+    with pytest.raises(ValueError, match="unknown parameter :as_of"):
+        database.scan_query(spark, query)
+
+
+def test_sizes_are_kept_in_a_table_of_the_database(spark, database, awkward):
+    options = {"size_table": "database:kept_sizes", "size_database": database}
+    sizes.refresh_cohort_sizes(spark, awkward, **options)
+    report = close.weekly_close_run(spark, awkward, **options)
+    assert_same(report, run_sql(close_sql.WEEKLY_CLOSE_RUN, awkward))
 
 
 def test_the_report_is_loaded_into_a_database_table_by_name(spark, database, awkward):

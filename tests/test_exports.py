@@ -10,13 +10,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from cohortloom.operators.report import report_schema
-from cohortloom.plans import exports, reports
+from cohortloom.plans import exports, exports_sql, reports, reports_sql
+from cohortloom.plans.close import weekly_routine_all_sinks
 from cohortloom.plans.ingest import import_archive
 from cohortloom.sources.delimited import append_delimited, read_delimited, write_delimited
 from cohortloom.sources.markup import read_xml, write_xml
 from cohortloom.sources.schemas import SchemaError
 from cohortloom.sources.targets import write_table
-from tests.support import assert_same, data_files, rows_of
+from tests.support import assert_same, data_files, rows_of, run_sql
 
 COLUMNS = list(report_schema())
 TEXTS = ["", None, " a ", "a;b", '"', '""', 'a";"b', "\\", '\\"', "#x", "null", "\\N", "<&>]]>"]
@@ -76,6 +77,26 @@ def test_a_rerun_replaces_the_report(spark, awkward, tmp_path):
     assert report.filter("notes IS NOT NULL OR revenue <> payments").isEmpty()
 
 
+def test_a_rerun_of_the_two_runs_gives_the_same_rows(spark, awkward, tmp_path):
+    for _ in range(2):
+        both = exports.report_append_delimited(spark, awkward, output=tmp_path)
+    assert_same(both, run_sql(exports_sql.REPORT_APPEND_DELIMITED, awkward))
+
+
+def test_legacy_xml_and_table_hold_the_paid_rows_of_the_legacy_report(spark, awkward):
+    paid = run_sql(f"FROM ({reports_sql.WEEKLY_REPORT_LEGACY}) WHERE notes IS NULL", awkward)
+    assert_same(exports.report_load_table(spark, awkward, legacy=True), paid)
+    assert_same(exports.report_export_xml(spark, awkward, legacy=True), paid.drop_columns("notes"))
+
+
+def test_the_routine_gives_its_options_to_every_sink_that_is_on(spark, awkward, tmp_path):
+    (tmp_path / "query.sql").write_text(f"{ONE_CELL} UNION ALL {ONE_CELL.replace('Quiz', 'Other')}")
+    options = {"query_file": tmp_path / "query.sql", "products": ["QUIZ"], "to_table": False}
+    sinks = weekly_routine_all_sinks(spark, awkward, output=tmp_path / "out", **options)
+    expected = [("text", "quiz", 1), ("text", "quiz", 2), ("xml", "quiz", 1)]
+    assert rows_of(sinks, "sink", "product", "weeks") == expected
+
+
 def test_a_failed_write_raises(texts, tmp_path):
     (tmp_path / "file").touch()
     with pytest.raises(Py4JJavaError):

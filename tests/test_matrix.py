@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import current_week_start, last_complete_week
-from cohortloom.operators.charges import paid_periods
+from cohortloom.operators.charges import period_successes
 from cohortloom.operators.matrix import cohort_matrix
 from cohortloom.operators.members import cohort_members
 from cohortloom.plans import matrices
@@ -147,7 +147,7 @@ def test_weeks_start_on_monday_without_a_calendar(spark, example):
 
     def matrix(calendar):
         members = cohort_members(tables.subscriptions, calendar)
-        return cohort_matrix(members, paid_periods(tables.payments, calendar))
+        return cohort_matrix(members, period_successes(tables.payments, calendar))
 
     assert_same(matrix(None), matrix(tables.calendar))
     new_year = tables.subscriptions.withColumn("substartdate", F.lit(date(2016, 1, 1)))

@@ -6,13 +6,15 @@ from datetime import date, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from cohortloom.jobs import JOBS
 from cohortloom.models import anomalies, curves_sql, forecast, predictions, predictions_sql
 from cohortloom.models.fitting import fit_beta_geometric, fit_proportional_effects
 from cohortloom.models.forecast_sql import ACTUAL_PAYERS
+from cohortloom.models.scorecard import fit_scorecard, traits
 from cohortloom.plans.retention_sql import PAYER_SURVIVAL_CURVE
-from cohortloom.plans.traffic_sql import DEAL_CONVERSION_FUNNEL
+from cohortloom.plans.traffic_sql import DEAL_CONVERSION_FUNNEL, SOURCED_TRIALS
 from tests.extracts import at, awkward_rows, write_extract
 from tests.support import as_pandas, assert_same, data_files, run_sql, runs
 
@@ -32,7 +34,7 @@ def test_age_and_week_effects_reproduce_both_margins(result, data):
     assert np.allclose(cells.expected, cells.members * cells.age_effect * cells.week_effect)
     for factor, effect in (("age", "age_effect"), ("payWeek", "week_effect")):
         levels = cells.groupby(["product", factor])
-        assert np.isfinite(cells[effect]).all() and (cells[effect] >= 0).all()
+        assert cells[effect].between(0, 1_000).all()
         assert (levels[effect].nunique() == 1).all()
         observed = levels.paying_members.sum()
         assert ((levels.expected.sum() - observed).abs() <= (observed / 1000).clip(lower=0.1)).all()
@@ -45,6 +47,21 @@ def test_an_outage_shows_in_the_week_effect_alone():
     assert np.allclose(week_effect / week_effect[0], np.where(week == 5, 0.25, 1), atol=1e-3)
 
 
+def test_sparse_grids_keep_their_effects_in_range(data_root):
+    cells = as_pandas(run_sql(curves_sql.PAYERS_PER_COHORT_AND_WEEK, data_root / "sf0.1"))
+    for _, grid in cells.groupby("product"):
+        factors = grid.payWeek - grid.cohort, grid.payWeek
+        assert np.max(fit_proportional_effects(grid.members, grid.paying_members, *factors)) < 1_000
+
+
+def test_fits_that_do_not_converge_say_so(spark, tmp_path):
+    with pytest.raises(ArithmeticError):
+        fit_proportional_effects([9, 9], [1, 8], [1, 2], [1, 1], most_steps=1)
+    examples = spark.range(90).select("id", traits(third=F.col("id") % 3))
+    with pytest.warns(RuntimeWarning, match="not converged"):
+        fit_scorecard(examples, F.col("id") % 3, 3, str(tmp_path), most_iterations=1)
+
+
 def log_likelihood(lifetimes: pd.DataFrame, alpha, beta):
     surviving = [np.ones_like(alpha)]
     for week in range(lifetimes.lifetime.max()):
@@ -178,6 +195,52 @@ def test_early_value_uses_nothing_after_the_fourth_week(spark, tmp_path):
     assert stops.predicted == stays.predicted
 
 
+def test_old_history_and_a_second_source_reach_the_lapse_model(spark, tmp_path):
+    # Back in January, those with the second source "fickle" paid once and the others ten times.
+    paid_weeks = {request: range(1 if request % 2 else 10) for request in range(60)}
+    paid_weeks |= {100: [37], 101: [37]}
+    start = at("2015-01-05")
+    data = write_extract(
+        tmp_path,
+        subscriptions=[(request, "quiz", start, 1) for request in paid_weeks],
+        signup_transactions=[
+            (request, 1, source)
+            for request in paid_weeks
+            for source in ("", "fickle" if request % 2 else "loyal")
+        ],
+        payments=[
+            (100 * request + week, request, start + timedelta(weeks=week), 2)
+            for request, weeks in paid_weeks.items()
+            for week in weeks
+        ],
+    )
+    loyal, fickle = predictions.lapse_risk_model(spark, data).orderBy("request_id2").collect()
+    assert fickle.risk > loyal.risk + 0.2
+
+
+@runs("weekly_payer_forecast", on=["awkward"])
+def test_the_oldest_weeks_reach_the_forecast(spark, result, tmp_path):
+    rows, start = awkward_rows(), at("2014-02-03")
+    rows["subscriptions"].append((777, "retired", start, 1, start))
+    rows["payments"] += [(week, 777, start + timedelta(weeks=week), 2, start) for week in range(5)]
+    longer = as_pandas(forecast.weekly_payer_forecast(spark, write_extract(tmp_path, **rows)))
+    both = as_pandas(result).merge(longer, on=["product", "payWeek"])
+    assert not np.allclose(both.forecast_x, both.forecast_y)
+
+
+@runs("source_value_intervals")
+def test_intervals_are_those_of_a_plain_bootstrap(result, data):
+    found = as_pandas(result).set_index(["product", "source"])
+    pairs = as_pandas(run_sql(SOURCED_TRIALS, data)).groupby(["product", "source"])
+    assert len(found) == pairs.ngroups
+    for pair, members in pairs:
+        row, values = found.loc[pair], 2.4 * members.payments.to_numpy()
+        assert (row.members, row.rps) == pytest.approx((len(values), values.mean()))
+        means = np.random.default_rng(1).choice(values, (4_000, len(values))).mean(axis=1)
+        lowest, low, high, highest = np.quantile(means, [0.005, 0.06, 0.94, 0.995]).round(9)
+        assert lowest <= round(row.rps_low, 9) <= low and high <= round(row.rps_high, 9) <= highest
+
+
 @pytest.fixture(scope="module")
 def one_payment(tmp_path_factory) -> str:
     return write_extract(

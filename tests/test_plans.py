@@ -16,7 +16,7 @@ UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition",
 # Jobs that write no output, so that the plan of their result shows their joins and windows.
 MODULES = (matrices, series, retention, traffic, billing, states)
 PLANNED = [
-    *(name for module in MODULES for name in module.__all__),
+    *(name for module in MODULES for name in module.__all__ if not name.endswith("_log")),
     "split_source_revenue",
     "cohort_revenue_projection",
     "revenue_concentration",
@@ -66,3 +66,25 @@ def test_sizes_and_cells_share_one_read_of_each_large_table(spark, sample):
     scanned = re.findall(r"(\w+)\.parquet\]", executed)
     for table in ("subscriptions", "payments", "signup_transactions", "entrances"):
         assert scanned.count(table) == 1
+
+
+def test_the_matrix_shuffles_payments_once(spark, awkward):
+    plan = matrices.weekly_matrix_by_source(spark, awkward)._jdf.queryExecution().executedPlan()
+
+    def steps_above_payments(node) -> list[str] | None:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        if not children:
+            return [] if "payments.parquet" in node.toString() else None
+        paths = (path for path in map(steps_above_payments, children) if path is not None)
+        return next(([*path, node.nodeName()] for path in paths), None)
+
+    steps = steps_above_payments(plan.initialPlan())
+    assert steps[: steps.index("SortMergeJoin")].count("Exchange") == 1
+
+
+@pytest.mark.parametrize("job", [billing.double_charges, billing.retry_recovery])
+def test_a_timeline_scans_payments_once_beside_its_sample(spark, awkward, job):
+    result = job(spark, awkward)
+    result.collect()
+    executed = plan_of(result).split("== Initial Plan ==")[0]
+    assert "_carry" in executed and executed.count("payments.parquet]") == 1

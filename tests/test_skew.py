@@ -3,16 +3,23 @@
 import math
 import random
 from collections import Counter, defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from cohortloom.operators import components, skew
+from cohortloom.operators.attribution import Attribution
+from cohortloom.operators.matrix import join_payments, lay_out
 from cohortloom.operators.quantiles import BAND_WIDTH, exact_percentiles
 from cohortloom.operators.timeline import SLICE, Timeline
+from cohortloom.plans.estimates import approx_payer_matrix
 from cohortloom.plans.fraud import linked_subscription_groups
-from tests.extracts import write_extract
+from cohortloom.plans.inputs import matrix_inputs
+from cohortloom.settings import AS_OF
+from cohortloom.sources.tables import Tables
+from tests.extracts import at, write_extract
 from tests.support import assert_same, rows_of, run_sql
 
 ROWS = 60_000
@@ -53,6 +60,22 @@ def test_salted_join_spreads_hot_keys(spark, events, shuffled_joins, columns):
     assert max(sizes.values()) < ROWS / 4
 
 
+def test_an_id_with_many_starts_sources_and_payments_is_spread(spark, tmp_path, shuffled_joins):
+    weeks = [at("2015-06-01") + timedelta(weeks=week) for week in range(4)]
+    data = write_extract(
+        tmp_path,
+        subscriptions=[(request, "quiz", start, 1) for request in (1, 2) for start in weeks[:2]],
+        signup_transactions=[(1, 1, f"source {n}") for n in range(4_000)] + [(2, 1, "source 0")],
+        payments=[(n, 1 + (n == 0), weeks[n % 4], 2) for n in range(4_000)] * 2,
+    )
+    members, successes, hot = matrix_inputs(Tables(spark, data), Attribution.DECLARED, AS_OF)
+    joined = join_payments(*lay_out(members, successes, *hot))
+    tasks = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(tasks) < sum(tasks) / 4
+    cells = approx_payer_matrix(spark, data).groupBy("approx_payers", "approx_payments").count()
+    assert rows_of(cells) == [(1, 999, 7_998), (1, 1_000, 24_000), (2, 1_000, 2)]
+
+
 def test_heavy_keys_beyond_the_heaviest_are_joined_all_the_same(spark):
     keys = skew.MOST_HOT_KEYS + 200
     rows = keys * 2 * skew.HOT_ROWS
@@ -95,6 +118,7 @@ def test_timeline_equals_a_plain_window(events, look, direction):
 
 def test_timeline_with_as_many_cuts_as_a_large_cluster_takes(events, monkeypatch):
     monkeypatch.setattr(skew, "PIECES_PER_PARTITION", skew.MOST_PIECES)
+    monkeypatch.setattr(skew, "SAMPLE_FRACTION", 1.0)
     events = events.dropna(subset=["key"])
     looked = Timeline(events, "key", ["time", "id"]).look_back(events, totals={"place": F.lit(1)})
     place = F.row_number().over(Window.partitionBy("key").orderBy("time", "id")).cast("long") - 1

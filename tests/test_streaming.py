@@ -3,7 +3,7 @@
 import os
 import random
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, timedelta
 from decimal import Decimal
 from time import monotonic, sleep
 
@@ -11,13 +11,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortloom.jobs import JOBS
+from cohortloom.sources.batch_log import BatchLog
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.streaming.charges import stream_hourly_charge_health, stream_payment_landing
+from cohortloom.streaming.cohorts import stream_weekly_matrix
 from cohortloom.streaming.runner import STATE_SETTINGS
-from cohortloom.streaming.sinks import BatchLog, StreamTable
+from cohortloom.streaming.sinks import StreamTable
 from cohortloom.streaming.subscribers import stream_lapse_alerts
 from tests.extracts import at, awkward_rows, deliver, write_extract, write_rows
-from tests.support import assert_same, data_files, rows_of, run_sql, stop_at
+from tests.support import assert_same, data_files, rows_of, run_sql, spoil, stop_at
 from tests.test_statements import STATEMENTS
 
 # Each job's streamed tables, and a write after which it is stopped before its batch is recorded.
@@ -26,6 +28,7 @@ STREAMS = {
     "stream_hourly_charge_health": (["payments"], PartitionedTable, "commit"),
     "stream_cohort_sizes": (["subscriptions"], PartitionedTable, "partitions_of"),
     "stream_weekly_matrix": (["payments"], PartitionedTable, "commit"),
+    "stream_matrix_with_late_signups": (["subscriptions", "payments"], PartitionedTable, "commit"),
     "stream_cohort_milestones": (["payments"], PartitionedTable, "partitions_of"),
     "stream_first_week_conversion": (["subscriptions", "payments"], BatchLog, "write"),
     "stream_lapse_alerts": (["payments"], PartitionedTable, "commit"),
@@ -56,6 +59,35 @@ def test_shuffled_batches_with_redeliveries_and_a_stop(spark, tmp_path, monkeypa
     assert all(spark.conf.get(key, None) is None for key in STATE_SETTINGS)
 
 
+@pytest.mark.parametrize(
+    "name", ["stream_weekly_matrix", "stream_matrix_with_late_signups", "stream_lapse_alerts"]
+)
+def test_a_small_batch_reads_none_of_the_older_history(spark, tmp_path, name):
+    starts = [at("2015-01-05") + timedelta(weeks=3 * number) for number in range(13)]
+    signups = [(n, "quiz", start, 1, at("2015-10-28")) for n, start in enumerate(starts)]
+    payments = [(n, n, start, 2, start) for n, start in enumerate(starts)]
+    data, job = write_extract(tmp_path, subscriptions=signups, payments=payments), tmp_path / "job"
+    JOBS[name](spark, data, output=job)
+    files = {file: file.read_bytes() for file in job.glob("**/*=2015-0[1-8]-*/**/part-*")}
+    assert spoil(job, "**/*=2015-0[1-8]-*/**") >= 12
+
+    deliver(data, "payments", [(99, 12, at("2015-10-06"), 2, at("2015-10-06"))])
+    result = JOBS[name](spark, data, output=job)
+    for file, content in files.items():
+        file.write_bytes(content)
+    assert_same(result, run_sql(STATEMENTS[name], data))
+
+
+def test_a_matrix_with_fixed_members_ignores_later_signups(spark, tmp_path):
+    time = at("2015-06-01")
+    data = write_extract(tmp_path, subscriptions=[(1, "quiz", time, 1)], payments=[(1, 1, time, 2)])
+    stream_weekly_matrix(spark, data, output=tmp_path / "job")
+    deliver(data, "subscriptions", [(2, "quiz", time, 1)])
+    deliver(data, "payments", [(2, 1, at("2015-06-08"), 2), (3, 2, at("2015-06-08"), 2)])
+    matrix = stream_weekly_matrix(spark, data, output=tmp_path / "job")
+    assert rows_of(matrix, "originalSubscribers", "payments") == [(1, 1), (1, 1)]
+
+
 def test_unusable_attempts_are_quarantined_once_with_their_reason(spark, tmp_path):
     time = at("2015-06-01")
     attempts = [(1, None, time, 2, time), (2, 7, None, 2, time), (3, 7, time, None, time)]

@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from cohortloom.plans import audits, close, lateness_sql, merge_sql
 from cohortloom.plans.close_sql import WEEKLY_CLOSE_RUN
 from cohortloom.plans.lateness import report_history_backfill
-from cohortloom.plans.matrices import weekly_matrix_by_product
+from cohortloom.plans.matrices import payment_matrix, weekly_matrix_by_product
 from cohortloom.plans.merge import incremental_matrix_merge
 from cohortloom.plans.sizes import refresh_cohort_sizes
-from cohortloom.sources import partitioned
+from cohortloom.sources import batch_log, partitioned
+from cohortloom.sources.batch_log import BatchLog
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.sources.schemas import SchemaError
 from tests.extracts import at, deliver, write_extract
-from tests.support import Stopped, assert_same, data_files, rows_of, run_sql, stop_at
+from tests.support import Stopped, assert_same, data_files, rows_of, run_sql, spoil, stop_at
 
 WEEKS = [date(2015, 9, 14), date(2015, 9, 21), date(2015, 9, 28)]
 
@@ -128,6 +129,69 @@ def test_later_merges_rewrite_only_the_cohorts_that_change(spark, tmp_path):
     assert untouched and files_of(table, "2015-09-14") == untouched
 
 
+def test_merges_lose_no_row_however_it_is_dated_and_read_only_new_files(spark, tmp_path):
+    mark, paid = at("2015-10-27 12:00"), at("2015-10-05")
+    earlier, far = at("2015-10-27 11:00"), at("2037-01-01")
+    deliveries = [
+        ([(1, "quiz", paid, 1, mark)], [(1, 1, paid, 2, mark), (2, 2, paid, 2, at("2015-10-06"))]),
+        (
+            [(2, "quiz", paid, 1, earlier), (1, "QUIZ", paid, 1, far)],
+            [(3, 1, paid, 2, mark), (4, 1, paid, 2, earlier), (5, 1, paid, 2, far)],
+        ),
+        ([], [(1, 1, paid, 2, mark), (5, 1, paid, 2, far), (6, 2, paid, 2, at("2015-01-01"))]),
+    ]
+    data, table, cells = write_extract(tmp_path / "data"), tmp_path / "matrix", []
+    for signups, payments in deliveries:
+        deliver(data, "payments", payments)
+        if cells:
+            with pytest.MonkeyPatch.context() as patch, pytest.raises(Stopped):
+                stop_at(patch, PartitionedTable, "commit")
+                incremental_matrix_merge(spark, data, output=table)
+        deliver(data, "subscriptions", signups)
+        merged = incremental_matrix_merge(spark, data, output=table)
+        cells += rows_of(merged, "originalSubscribers", "payments", "merge_action")
+        spoil(data, "[ps][au]*.parquet")
+    assert cells == [(1, 1, "inserted"), (2, 5, "updated"), (2, 6, "updated")]
+
+
+def test_named_size_tables_survive_a_stop_and_a_second_run(spark, tmp_path, monkeypatch):
+    early, late = at("2015-09-15"), at("2015-10-01")
+    data = write_extract(
+        tmp_path,
+        subscriptions=[(1, "quiz", early, 1, early), (2, "quiz", early, 1, late)],
+        signup_transactions=[(1, 1, "net"), (2, 1, "net")],
+        payments=[(1, 2, early, 2, early)],
+    )
+    options = {"size_table": "catalog:by_source", "attribution": "declared"}
+    stop_at(monkeypatch, partitioned, "write_note", 2)
+    with pytest.raises(Stopped):
+        refresh_cohort_sizes(spark, data, first_known_before=WEEKS[2], **options)
+    for _ in range(2):
+        refresh_cohort_sizes(spark, data, **options)
+    assert rows_of(spark.table("by_source")) == [("quiz", "net", 1, WEEKS[0])]
+    matrix = payment_matrix(spark, data, **options)
+    assert rows_of(matrix, "originalSubscribers", "payments") == [(1, 1)]
+
+
+def test_a_batch_log_merges_its_small_batches_across_a_stop(spark, tmp_path, monkeypatch):
+    def batch(number: int):
+        return spark.sql(f"SELECT {number} AS request_id2, DATE '2015-06-01' AS week")
+
+    def log() -> BatchLog:
+        return BatchLog(spark, str(tmp_path), batch(0).schema, "week")
+
+    monkeypatch.setattr(batch_log, "MOST_BATCHES", 2)
+    for number in range(3):
+        log().write(number, batch(number))
+    stop_at(monkeypatch, batch_log, "write_note", 2)
+    with pytest.raises(Stopped):
+        log().write(3, batch(3))
+    for _ in range(2):
+        log().write(3, batch(3))
+    assert rows_of(log().read(), "request_id2") == [(0,), (1,), (2,), (3,)]
+    assert len(data_files(tmp_path)) == 2 and log().read(through=2).count() == 3
+
+
 def test_a_backfill_completes_missing_runs_and_replaces_one_alone(spark, awkward, tmp_path):
     expected = run_sql(lateness_sql.REPORT_HISTORY_BACKFILL, awkward)
     report_history_backfill(spark, awkward, output=tmp_path, first_run=WEEKS[0], last_run=WEEKS[2])
