@@ -128,3 +128,20 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     found = licenses.scan_licenses(read_input(spark, folder, "documents"))
     listed = (F.array_join(name, ",").alias(name) for name in ("licenses", "sentence_ids"))
     return found.select("doc_id", "category", *listed)
+
+
+JOBS = {
+    job.__name__: job
+    for job in (
+        url_verdicts,
+        main_texts,
+        quality_verdicts,
+        deduplicated_lines,
+        near_duplicates,
+        benchmark_leaks,
+        secret_findings,
+        document_licenses,
+        source_mix,
+        token_index,
+    )
+}

@@ -3,6 +3,7 @@ import hashlib
 import pytest
 
 import corpus_pipeline
+from cohortloom.llm import __main__ as command_line
 from cohortloom.llm import jobs, jobs_sql
 from cohortloom.llm.frames import read_input, scratch_tables
 from cohortloom.sources.files import list_folder
@@ -31,14 +32,16 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample):
     assert sum(row.kept for row in rows if not row.quality) <= 0.01 * len(rows)
 
 
-def test_secret_findings_digest_only_the_basic_kinds(spark, tmp_path):
+def test_secret_findings_digest_only_the_basic_kinds(spark, tmp_path, monkeypatch):
     # Both credentials are made up for the test.
     docs = table(spark, [(1, "token=" + "a" * 32 + " ftp://me:madeup@host")])
     docs.write.parquet(f"{tmp_path}/documents.parquet")
     basic = "assign:0:38,hex:6:38"
     digest = hashlib.sha256(basic.encode()).hexdigest()
     expected = (1, 1, 0, 1, digest, f"{basic},url_password:42:55")
-    assert listed(jobs.secret_findings(spark, str(tmp_path))) == [expected]
+    monkeypatch.setattr(command_line, "build_session", lambda name: spark)
+    command_line.main(["secret_findings", "--data", str(tmp_path), "--save", f"{tmp_path}/found"])
+    assert listed(spark.read.parquet(f"{tmp_path}/found")) == [expected]
 
 
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
