@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import or_empty, unused_name
 from cohortloom.llm.frames import Store, document_key, lookup_side, scratch_tables, with_key_among
-from cohortloom.llm.shingles import count_shingles, signatures, whole_sets
+from cohortloom.llm.shingles import PARITY_WORDS, count_shingles, signatures, whole_sets
 from cohortloom.operators.components import EDGES_IN_MEMORY, connected_components
 from cohortloom.operators.skew import HOT_ROWS, MOST_HOT_KEYS, salted_join
 from cohortloom.sources.workspace import materialize
@@ -29,6 +29,9 @@ VERIFY_COST = 0.1
 OPEN_PAIRS_PER_ENTRY = 2
 LEAST_PROGRESS = 0.25
 
+# A list with this many open pairs is spread over several tasks.
+HOT_PAIRS = 50_000
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -79,8 +82,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     with scratch_tables(docs.sparkSession) as store:
         index = PrefixIndex(docs, similarity, store)
         entries = index.entries.withColumn("group", F.col("node"))
-        pairs = index.candidates(entries, entries, F.col("node") > F.col("probe.node"))
-        links = index.verify(pairs)
+        entries = index.with_parities(entries)
+        wanted = (F.col("node") > F.col("probe.node")) & index.parities_agree()
+        links = index.verify(index.candidates(entries, entries, wanted, index.hot_tokens))
         for end in ("node", "other"):
             ids = index.nodes.select("node", "set_id").toDF(end, f"{end}_id")
             links = salted_join(links, ids, end)
@@ -132,8 +136,7 @@ class PrefixIndex:
         prefixes = self.rows.join(lookup_side(self.nodes.select("node")), "node", "left_semi")
         posted = prefixes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
         lists = store(posted.groupBy("token").count().filter(F.col("count") > 1))
-        longest = lists.filter(F.col("count") >= HOT_ROWS).orderBy(F.desc("count"), "token")
-        self.hot_tokens = dict(longest.limit(MOST_HOT_KEYS).collect())
+        self.hot_tokens = _heaviest(lists, HOT_ROWS)
         self.entries = store(self._adapt(self.join_lists(posted, lists.hint("shuffle_hash"))))
 
         needed = store(self.nodes.join(self.entries.select("node").distinct(), "node", "left_semi"))
@@ -144,17 +147,29 @@ class PrefixIndex:
         """Join on `token`, with long lists spread over many tasks."""
         return salted_join(entries, by_token, "token", hot=self.hot_tokens)
 
+    def with_parities(self, entries: DataFrame) -> DataFrame:
+        """Add the `parity` of each entry's set."""
+        return entries.join(self._sets.select("node", "parity"), "node")
+
+    def parities_agree(self) -> Column:
+        """Whether the parities of an entry and a `probe` leave room for a link."""
+        own, other = F.col("parity"), F.col("probe.parity")
+        sizes = F.col("size") + F.col("probe.size")
+        differing = sum(F.bit_count(own[n].bitwiseXOR(other[n])) for n in range(PARITY_WORDS))
+        return differing <= sizes - 2 * self._least_overlap(sizes)
+
     def in_prefix(self, position: Column, size: Column, other: Column, matches: Column) -> Column:
         """Whether a shingle can be among the first `matches` shared with a set of size `other`."""
-        overlap = _ceiling(size + other, self._threshold / (1 + self._threshold))
-        return position < size - overlap + matches
+        return position < size - self._least_overlap(size + other) + matches
 
-    def candidates(self, entries: DataFrame, probes: DataFrame, wanted: Column) -> DataFrame:
+    def candidates(
+        self, entries: DataFrame, probes: DataFrame, wanted: Column, hot: dict
+    ) -> DataFrame:
         """The pairs (node, other) of an entry and a `probe` that share enough of their prefixes."""
         probe, size = F.col("probe"), F.col("size")
-        described = F.struct("node", "group", "size", "position", "matches").alias("probe")
+        described = probes.select("token", F.struct("*").alias("probe"))
         matches = F.least("matches", probe.matches).alias("needed")
-        met = self.join_lists(entries, probes.select("token", described)).filter(
+        met = salted_join(entries, described, "token", hot=hot).filter(
             wanted
             & (F.least(size, probe.size) >= _ceiling(F.greatest(size, probe.size), self._threshold))
             & self.in_prefix(F.col("position"), size, probe.size, matches)
@@ -171,7 +186,7 @@ class PrefixIndex:
     def verify(self, pairs: DataFrame) -> DataFrame:
         """The `pairs` whose whole sets reach the threshold, with their `jaccard`."""
         ends = pairs.select(F.explode(F.array("node", "other")).alias("node")).distinct()
-        sets = self._sets.join(lookup_side(materialize(ends)), "node", "left_semi")
+        sets = self._sets.drop("parity").join(lookup_side(materialize(ends)), "node", "left_semi")
         half = salted_join(pairs, sets.toDF("other", "other_shingles"), "other")
         both = half.join(sets, "node")
         sizes = (F.size("shingles") + F.size("other_shingles")).cast("long").alias("sizes")
@@ -181,6 +196,9 @@ class PrefixIndex:
         linked = measured.filter(common >= _ceiling(union, self._threshold))
         return linked.select("node", "other", (common / union).alias("jaccard"))
 
+    def _least_overlap(self, sizes: Column) -> Column:
+        return _ceiling(sizes, self._threshold / (1 + self._threshold))
+
     def _adapt(self, entries: DataFrame) -> DataFrame:
         """Give each node its cheapest number of `matches`, and cut its prefix to fit.
 
@@ -230,11 +248,14 @@ def _connect(index: PrefixIndex, store: Store) -> DataFrame:
             return components
         last = open_pairs <= affordable or open_pairs > (1 - LEAST_PROGRESS) * previous
         if last:
-            pairs = index.candidates(entries, outsiders, ~outside | (group > probe.group))
+            hot = _heaviest(outsiders.groupBy("token").agg(F.sum("length")), HOT_PAIRS)
+            wanted = (~outside | (group > probe.group)) & index.parities_agree()
+            entries = index.with_parities(entries)
+            pairs = index.candidates(entries, entries.filter(outside), wanted, hot)
         else:
             best = F.max(F.struct("pull", "node", "group", "size", "position", "matches"))
             hubs = outsiders.groupBy("token").agg(best.alias("hub")).select("token", "hub.*")
-            pairs = index.candidates(entries, hubs, group != probe.group)
+            pairs = index.candidates(entries, hubs, group != probe.group, index.hot_tokens)
         found = index.verify(pairs).select("node", "other")
         if not found.isEmpty():
             links = links.union(found)
@@ -261,6 +282,12 @@ def _open_entries(index: PrefixIndex, entries: DataFrame) -> DataFrame:
     return joined.filter(useful).drop("groups", "least_size")
 
 
+def _heaviest(weights: DataFrame, least: int) -> dict:
+    """The boundedly many tokens of `weights` (token, weight) that are worth salting."""
+    heavy = weights.toDF("token", "weight").filter(F.col("weight") >= least)
+    return dict(heavy.orderBy(F.desc("weight"), "token").limit(MOST_HOT_KEYS).collect())
+
+
 def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:
     joined = rows.join(components, "node", "left")
     return joined.withColumn("group", F.coalesce("component", "node")).drop("component")

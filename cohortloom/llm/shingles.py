@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 
 from cohortloom.llm.batches import Batches, hash_words, scramble, slices, sum_over_tasks
 
+PARITY_WORDS = 8
+
 _KEY = "key struct<doc_id: long, digest: long>"
 
 
@@ -71,14 +73,23 @@ def signatures(
 
 
 def whole_sets(texts: DataFrame, width: int) -> DataFrame:
-    """For each (node, text) all its `shingles`."""
+    """For each (node, text) all its `shingles`, and their `parity`.
+
+    Each shingle flips one bit of the parity, so two sets differ in at least as many shingles as
+    their parities do in bits (Sandes, Teodoro and Melo, 2020).
+    """
+    bits, longs = 64 * PARITY_WORDS, pa.list_(pa.int64())
+
+    def parity(shingles: np.ndarray) -> np.ndarray:
+        return np.packbits(np.bincount(shingles % bits, minlength=bits) & 1).view(np.int64)
 
     def expand(batches: Batches) -> Batches:
         for batch in slices(batches, "text"):
-            sets = pa.array(list(shingle_sets(batch["text"], width)), pa.list_(pa.int64()))
-            yield pa.record_batch({"node": batch["node"], "shingles": sets})
+            sets = list(shingle_sets(batch["text"], width))
+            columns = [batch["node"], pa.array(sets, longs), pa.array(map(parity, sets), longs)]
+            yield pa.record_batch(columns, ["node", "shingles", "parity"])
 
-    return texts.mapInArrow(expand, "node long, shingles array<long>")
+    return texts.mapInArrow(expand, "node long, shingles array<long>, parity array<long>")
 
 
 def _is_white_space(data: np.ndarray) -> np.ndarray:
