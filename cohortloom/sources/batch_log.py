@@ -32,10 +32,11 @@ class BatchLog:
         if note := read_note(spark, self._note):
             self._replace_batches(**note)
 
-    def write(self, number: int, rows: DataFrame) -> None:
-        """Store `rows`, which are read twice, as those of batch `number`."""
-        for day in dates_in(rows, self.partition_by) & self._dates():
-            self._compact(day, number - 1)
+    def write(self, number: int, rows: DataFrame, days: Collection[date] | None = None) -> None:
+        """Store `rows` as those of batch `number`. Pass their `days` if these are known already."""
+        if stored := self._dates():
+            for day in stored & set(dates_in(rows, self.partition_by) if days is None else days):
+                self._compact(day, number - 1)
         spread = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, "request_id2")
         writer = ordered.withColumn("batch", F.lit(number)).write.mode("overwrite")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from cohortloom.sources.files import replacing_writer
+from cohortloom.sources.schemas import named
 
 ROOT_TAG = "data"
 ROW_TAG = "row"
@@ -19,7 +20,7 @@ def write_xml(rows: DataFrame, folder: str) -> None:
     spark = rows.sparkSession
     texts = [name for name, kind in rows.dtypes if kind == "string"]
     writable = rows.withColumns(
-        {name: F.regexp_replace(name, FORBIDDEN_CHARACTERS, REPLACEMENT) for name in texts}
+        {name: F.regexp_replace(named(name), FORBIDDEN_CHARACTERS, REPLACEMENT) for name in texts}
     )
     replacing_writer(writable, folder).xml(folder, rootTag=ROOT_TAG, rowTag=ROW_TAG)
     if read_xml(spark, folder, rows.schema).isEmpty():

@@ -92,7 +92,8 @@ def test_legacy_xml_and_table_hold_the_paid_rows_of_the_legacy_report(spark, awk
 def test_the_routine_gives_its_options_to_every_sink_that_is_on(spark, awkward, tmp_path):
     (tmp_path / "query.sql").write_text(f"{ONE_CELL} UNION ALL {ONE_CELL.replace('Quiz', 'Other')}")
     options = {"query_file": tmp_path / "query.sql", "products": ["QUIZ"], "to_table": False}
-    sinks = weekly_routine_all_sinks(spark, awkward, output=tmp_path / "out", **options)
+    folder = tmp_path / "routine"
+    sinks = weekly_routine_all_sinks(spark, awkward, output=folder, legacy=False, **options)
     expected = [("text", "quiz", 1), ("text", "quiz", 2), ("xml", "quiz", 1)]
     assert rows_of(sinks, "sink", "product", "weeks") == expected
 
