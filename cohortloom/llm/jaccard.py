@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from fractions import Fraction
 from math import inf
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import or_empty, unused_name
@@ -205,25 +205,26 @@ class PrefixIndex:
         A candidate takes up `matches` of the entries that are read, which bounds their number. A
         node that shares fewer shingles than it asks for has no link and leaves the index.
         """
-        own, size = Window.partitionBy("node"), F.col("size")
+        size, options = F.col("size"), range(1, self._most_matches + 1)
         overlap = _ceiling(size, self._threshold)
-        beyond = F.col("position") - (size - overlap)
-
-        def estimate(matches: int) -> Column:
-            lists = F.count_if(beyond < matches).over(own)
-            reads = F.sum(F.when(beyond < matches, F.col("count") - 1).otherwise(0)).over(own)
-            candidates = F.when(lists >= matches, reads / matches).otherwise(0)
-            plan = F.struct(
-                (reads + VERIFY_COST * size * candidates).alias("cost"),
-                F.lit(matches).alias("matches"),
-                candidates.alias("candidates"),
-            )
-            return F.when(overlap >= matches, plan)
-
-        cheapest = F.array_min(F.array(*map(estimate, range(1, self._most_matches + 1))))
-        pull = F.sum("count").over(own) / (size - overlap + self._most_matches)
-        planned = entries.withColumns({"plan": cheapest, "pull": pull.cast("float")})
-        kept = planned.filter((F.col("plan.candidates") > 0) & (beyond < F.col("plan.matches")))
+        entries = self._store(entries.withColumn("beyond", F.col("position") - (size - overlap)))
+
+        def option(matches: int) -> Column:
+            inside = F.col("beyond") < matches
+            reads = F.sum(F.when(inside, F.col("count") - 1).otherwise(0)).alias("reads")
+            lists = F.count_if(inside).alias("lists")
+            return F.struct(F.lit(matches).alias("matches"), lists, reads)
+
+        pull = (F.sum("count") / (size - overlap + self._most_matches)).cast("float").alias("pull")
+        each = F.array(*map(option, options)).alias("each")
+        nodes = entries.groupBy("node", size).agg(pull, each)
+        matches, reads = F.col("matches"), F.col("reads")
+        candidates = F.when(F.col("lists") >= matches, reads / matches).otherwise(0)
+        cost = reads + VERIFY_COST * size * candidates
+        offered = nodes.select("node", size, "pull", F.inline("each")).filter(matches <= overlap)
+        cheapest = F.min(F.struct(cost, matches, candidates.alias("candidates"))).alias("plan")
+        plans = offered.groupBy("node", size, "pull").agg(cheapest).filter("plan.candidates > 0")
+        kept = entries.join(plans, ["node", "size"]).filter(F.col("beyond") < F.col("plan.matches"))
         return kept.select("token", "node", "size", "position", "plan.matches", "pull")
 
 
