@@ -12,6 +12,7 @@ Batches = Iterable[pa.RecordBatch]
 
 # A task works on this much text at a time, or on one longer text, which bounds its memory.
 SLICE_BYTES = 1 << 21
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * SLICE_BYTES
 CHUNK_CELLS = 1 << 14
 
 # Longer words are hashed one by one.
@@ -22,6 +23,17 @@ _MULTIPLIERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema: str) -> DataFrame:
+    """`mapInArrow` for wide rows. Unless the session has chosen a batch size, it gets a small one.
+
+    A batch is held several times over, outside the heap and in Python, in every running task.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
+    return rows.mapInArrow(function, schema)
+
+
 def slices(batches: Batches, column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """The rows of `batches` in slices that hold about `size` bytes of `column`."""
     for batch in batches:
@@ -128,7 +140,7 @@ def sum_over_tasks(
     # Each task emits a whole array however little it read, so few and large tasks are cheapest.
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     tasks = max(spark.sparkContext.defaultParallelism, partitions // 4)
-    partials = rows.coalesce(tasks).mapInArrow(partial, schema)
+    partials = map_batches(rows.coalesce(tasks), partial, schema)
     total = np.zeros(shape, dtype)
     for start, cells in partials.repartition("chunk").mapInArrow(combine, schema).collect():
         total.ravel()[start : start + CHUNK_CELLS] = np.frombuffer(cells, dtype)

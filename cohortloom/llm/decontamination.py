@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import Batches, hash_words, pack, slices, unpack
+from cohortloom.llm.batches import Batches, hash_words, map_batches, pack, slices, unpack
 from cohortloom.llm.columns import or_empty
 from cohortloom.llm.frames import document_key, prefix_sums, scratch_tables, with_key_among
 from cohortloom.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, fit_latent_space
@@ -203,7 +203,7 @@ def _search(
                 yield found.set_column(0, "key", batch["key"].take(found["row"]))
 
     key = corpus.schema["key"].dataType.simpleString()
-    return corpus.mapInArrow(scan, f"key {key}, item_id long, overlap double, has_answer boolean")
+    return map_batches(corpus, scan, f"key {key}, item_id long, overlap double, has_answer boolean")
 
 
 def _hash_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -219,7 +219,7 @@ def _hash_texts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
             yield batch
 
     kinds = (f"{name} {'binary' if name in columns else kind}" for name, kind in rows.dtypes)
-    return rows.mapInArrow(convert, ", ".join(kinds))
+    return map_batches(rows, convert, ", ".join(kinds))
 
 
 def _separates(data: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import Batches, pack, slices, unpack
+from cohortloom.llm.batches import Batches, map_batches, pack, slices, unpack
 from cohortloom.llm.columns import or_empty
 from cohortloom.llm.extraction.boosting import BoostedTrees, fit_boosted_trees
 from cohortloom.llm.extraction.dom import Forest
@@ -66,7 +66,7 @@ def train_extractor(
     pages = labelled.select(F.xxhash64(html), html, or_empty()).toDF("page", "html", "text")
     schema = "page long, place long, label boolean, features binary"
     with scratch_tables(labelled.sparkSession) as store:
-        nodes = store(pages.dropDuplicates(["page"]).mapInArrow(describe, schema))
+        nodes = store(map_batches(pages.dropDuplicates(["page"]), describe, schema))
         count = nodes.count()
         if not count:
             raise ValueError("Training needs at least one labelled page.")
@@ -94,7 +94,7 @@ def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
 
     ids = (F.col("page_id").cast("long"), F.col("url").cast("string"))
     whole = pages.select(*ids, or_empty("html").alias("html"))
-    return whole.mapInArrow(extract, "page_id long, url string, text string")
+    return map_batches(whole, extract, "page_id long, url string, text string")
 
 
 def main_texts(htmls: Sequence[str], model: BoostedTrees) -> list[str]:

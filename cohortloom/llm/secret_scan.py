@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.automaton import BOUNDARY, compile_automaton
-from cohortloom.llm.batches import Batches, slices, unpack
+from cohortloom.llm.batches import Batches, map_batches, slices, unpack
 from cohortloom.llm.columns import or_empty
 
 
@@ -124,7 +124,7 @@ def scan_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES) -> DataFr
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
     schema = "doc_id long, spans array<struct<kind: string, start: long, end: long>>"
-    return texts.mapInArrow(scan, schema)
+    return map_batches(texts, scan, schema)
 
 
 def _code_points(encoded: bytes) -> int:

@@ -8,7 +8,14 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
-from cohortloom.llm.batches import Batches, hash_words, scramble, slices, sum_over_tasks
+from cohortloom.llm.batches import (
+    Batches,
+    hash_words,
+    map_batches,
+    scramble,
+    slices,
+    sum_over_tasks,
+)
 
 PARITY_WORDS = 8
 
@@ -69,7 +76,7 @@ def signatures(
                 }
             )
 
-    return texts.mapInArrow(sign, f"{_KEY}, size long, fingerprint string, prefix array<long>")
+    return map_batches(texts, sign, f"{_KEY}, size long, fingerprint string, prefix array<long>")
 
 
 def whole_sets(texts: DataFrame, width: int) -> DataFrame:
@@ -89,7 +96,7 @@ def whole_sets(texts: DataFrame, width: int) -> DataFrame:
             columns = [batch["node"], pa.array(sets, longs), pa.array(map(parity, sets), longs)]
             yield pa.record_batch(columns, ["node", "shingles", "parity"])
 
-    return texts.mapInArrow(expand, "node long, shingles array<long>, parity array<long>")
+    return map_batches(texts, expand, "node long, shingles array<long>, parity array<long>")
 
 
 def _is_white_space(data: np.ndarray) -> np.ndarray:

@@ -21,7 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import Batches, offsets_of, pack, slices, sum_over_tasks, unpack
+from cohortloom.llm.batches import (
+    Batches,
+    map_batches,
+    offsets_of,
+    pack,
+    slices,
+    sum_over_tasks,
+    unpack,
+)
 from cohortloom.llm.columns import or_empty
 from cohortloom.llm.frames import prefix_sums, scratch_tables
 from cohortloom.llm.huffman import HuffmanCode, code_lengths
@@ -91,7 +99,7 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
             yield batch.select(["place", "doc_id", "n_tokens"]).append_column("ids", packed)
 
     records = spark.read.schema(f"place long, {RECORD}").parquet(folder)
-    return records.mapInArrow(decode, "place long, doc_id long, n_tokens long, ids binary")
+    return map_batches(records, decode, "place long, doc_id long, n_tokens long, ids binary")
 
 
 def with_starts(records: DataFrame) -> DataFrame:
@@ -115,7 +123,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
     texts = docs.select(F.col("doc_id").cast("long"), or_empty().alias("text"))
-    return texts.mapInArrow(tokenize, "doc_id long, ids binary")
+    return map_batches(texts, tokenize, "doc_id long, ids binary")
 
 
 def _in_shards(tokens: DataFrame, dtype, lengths: np.ndarray, block_size: int) -> DataFrame:
@@ -141,5 +149,5 @@ def _in_shards(tokens: DataFrame, dtype, lengths: np.ndarray, block_size: int) -
                 }
             )
 
-    records = tokens.mapInArrow(encode, f"shard int, {RECORD}").repartitionById(shards, "shard")
+    records = map_batches(tokens, encode, f"shard int, {RECORD}").repartitionById(shards, "shard")
     return records.sortWithinPartitions("doc_id", "payload").drop("shard")
