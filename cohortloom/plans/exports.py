@@ -41,7 +41,7 @@ def report_export_xml(
     spark: SparkSession, data: Location, *, output: str | None = None, **report_options
 ) -> DataFrame:
     """Export the report's paid rows as XML, replacing the export in `output`."""
-    report = build_report(spark, data, **report_options)
+    report = _report_for_paid_rows(spark, data, report_options)
     return export_xml(report, output_folder(spark, output, "report-xml"))
 
 
@@ -58,7 +58,7 @@ def report_load_table(
     The table is in `target_database` if one is given, else in the session's catalog. Without a
     `target` the rows go to a new catalog table.
     """
-    return load_table(build_report(spark, data, **report_options), target, target_database)
+    return load_table(_report_for_paid_rows(spark, data, report_options), target, target_database)
 
 
 def report_from_query(spark: SparkSession, data: Location, **options) -> DataFrame:
@@ -89,6 +89,10 @@ def load_table(report: DataFrame, target: str | None, database: Database | None)
     return write_table(_paid_rows(report), target, database)
 
 
+def _report_for_paid_rows(spark: SparkSession, data: Location, options: dict) -> DataFrame:
+    """Only a legacy report needs filling, because its added rows can set milestones."""
+    return build_report(spark, data, **options | ({} if options.get("legacy") else {"fill": False}))
+
+
 def _paid_rows(report: DataFrame) -> DataFrame:
-    """They are picked from the filled report, as in a legacy one added rows can set milestones."""
     return report.filter(F.col("notes").isNull())

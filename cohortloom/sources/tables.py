@@ -151,6 +151,8 @@ class Tables:
         return self.spark.read.parquet(f"{self.location}/{name}.parquet")
 
     def _exists(self, name: str) -> bool:
+        if isinstance(self.location, Database):
+            return True
         if isinstance(self.location, Namespace):
             return self.spark.catalog.tableExists(f"{self.location.name}.{name}")
         return bool(list_folder(self.spark, f"{self.location}/{name}.parquet"))

@@ -149,6 +149,10 @@ def test_a_query_runs_in_the_database_with_its_date_bound(spark, database, tmp_p
         database.scan_query(spark, query)
 
 
+def test_the_bundled_query_runs_in_spark_on_the_tables_of_a_database(spark, database, awkward):
+    assert_same(steps.scan_query(spark, database), steps.scan_query(spark, awkward))
+
+
 def test_sizes_are_kept_in_a_table_of_the_database(spark, database, awkward):
     options = {"size_table": "database:kept_sizes", "size_database": database}
     sizes.refresh_cohort_sizes(spark, awkward, **options)
