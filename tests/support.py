@@ -19,10 +19,10 @@ def runs(*jobs: str, on: Iterable[str] = ("awkward", "sample")):
     return pytest.mark.parametrize(("job", "extract"), list(product(jobs, on)))
 
 
-def run_sql(statement: str, folder: str) -> pa.Table:
+def run_sql(statement: str, folder: str, tables: Iterable[str] = INPUT_SCHEMAS) -> pa.Table:
     """The result of `statement` over the extract in `folder`."""
     with duckdb.connect() as connection:
-        for table in INPUT_SCHEMAS:
+        for table in tables:
             path = Path(folder) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {table} AS FROM '{files}'")
