@@ -95,7 +95,10 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """One row of `docs` for each of `near_duplicate_groups`: that with the least id."""
+    """One row of `docs` for each of `near_duplicate_groups`: that with the least id.
+
+    Repeated rows come once. If that id has several different texts in the group, each stays.
+    """
     groups = near_duplicate_groups(docs, similarity)
     leaders = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
     leaders = materialize(leaders.groupBy("key").count())

@@ -21,9 +21,12 @@ SAMPLE_SIZE = 1_000
 # Times below this are noise.
 LEAST_SECONDS = 1e-3
 
+# A word that the next one on its line repeats.
+_STUTTER = rf"(?<!{NON_SPACE})({NON_SPACE}++)[ \t]++(?=\1(?!{NON_SPACE}))"
 
-def _characters(text: Column, kind: str) -> Column:
-    return F.length(text) - F.length(F.regexp_replace(text, f"{kind}+", ""))
+
+def _characters(text: Column, pattern: str) -> Column:
+    return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
 def _lines(text: Column) -> Column:
@@ -66,9 +69,10 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
 SIGNALS: Mapping[str, Callable[[Column], Column]] = {
     "n_words": word_count,
     "word_chars": lambda text: F.length(F.regexp_replace(text, f"{SPACE}+", "")),
-    "n_symbols": lambda text: _characters(text, r"[#*$%&|<>]"),
-    "n_capitals": lambda text: _characters(text, r"\p{Lu}"),
-    "n_non_letters": lambda text: _characters(text, r"[^\p{L}\p{M}\x20\x09-\x0D]"),
+    "n_symbols": lambda text: _characters(text, r"[#*$%&|<>]+"),
+    "n_capitals": lambda text: _characters(text, r"\p{Lu}+"),
+    "n_non_letters": lambda text: _characters(text, r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
+    "stutter_chars": lambda text: _characters(text, _STUTTER),
     "n_code_points": F.length,
     "n_lines": lambda text: F.size(_lines(text)),
     "n_dup_lines": lambda text: _repeats(_lines(text)),
@@ -110,6 +114,7 @@ RULES = (
     TOO_SHORT,
     REPEATED_PASSAGES,
     ratio_rule("repeated_lines", "n_dup_lines", "n_lines", 50),
+    ratio_rule("stuttering", "stutter_chars", "n_code_points", 40),
     ratio_rule("many_symbols", "n_symbols", "n_code_points", 4),
     ratio_rule("shouting", "n_capitals", "n_code_points", 40),
     ratio_rule("few_letters", "n_non_letters", "n_code_points", 60),

@@ -15,6 +15,7 @@ JUNK = {
     "too_short": " ".join(WORDS[:19]),
     "repeated_passages": " ".join(WORDS[:84] + WORDS[:15]),
     "repeated_lines": "".join(f"{word} {n}\nsame\nsame\nsame\n" for n, word in enumerate(WORDS)),
+    "stuttering": " ".join(f"{word} " * 3 for word in dict.fromkeys(WORDS)),
     "many_symbols": " | ".join(WORDS),
     "shouting": "!! ".join(WORDS).upper(),
     "few_letters": " ".join(map(str, range(1_000, 1_100))),
@@ -48,7 +49,7 @@ def test_each_rule_rejects_its_junk_in_any_order(spark):
     docs = table(spark, list(enumerate([*JUNK.values(), *CLEAN])))
     reasons = (quality.first_rejection(rules) for rules in (quality.RULES, quality.RULES[::-1]))
     expected = [(n, name, name) for n, name in enumerate([*JUNK, None, None, None])]
-    assert listed(docs.select("doc_id", *reasons).collect()) == expected
+    assert listed(docs.select("doc_id", *reasons).collect()) == listed(expected)
 
 
 def test_the_filter_keeps_clean_rows_whole(spark):
@@ -66,7 +67,7 @@ def test_no_rule_runs_after_a_rejection(spark):
 def test_rules_are_ordered_by_rejections_per_cost(spark):
     docs = table(spark, [(1, "short"), (2, "short"), (3, JUNK["shouting"]), (4, CLEAN[0])])
     profiles = {one.rule.name: one for one in quality.profile_rules(docs)}
-    assert [profiles[name].rejected_share for name in JUNK] == [0.5, 0, 0, 0, 0.25, 0, 0]
+    assert [profiles[name].rejected_share for name in JUNK] == [0.5, 0, 0, 0, 0, 0.25, 0, 0]
     a, b, c, d = quality.RULES[:4]
     made = [(a, 0.0, 2.0), (b, 0.5, 10.0), (c, 0.1, 1.0), (d, 0.0, 1.0)]
     assert quality.order_rules([quality.RuleProfile(*one) for one in made]) == [c, b, d, a]
