@@ -36,8 +36,13 @@ def broadcast_if_small(rows: DataFrame, limit: int = BROADCAST_BYTES) -> DataFra
 
     Otherwise the join is planned as a shuffle, which Spark revises once it has seen the true size.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(rows) if int(str(size)) <= limit else rows
+    return F.broadcast(rows) if _size_of(rows) <= limit else rows
+
+
+def can_crowd_a_task(rows: DataFrame) -> bool:
+    """Whether `rows` may be more than Spark would hand to every task anyway, by broadcast."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _size_of(rows) > settings.autoBroadcastJoinThreshold()
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
@@ -53,11 +58,11 @@ def draw_sample(rows: DataFrame) -> DataFrame:
     return rows.sample(SAMPLE_FRACTION, seed=SAMPLE_SEED)
 
 
-def hot_in_sample(sample: DataFrame, key: Column | str) -> dict:
-    """The `hot_keys` of the rows that `sample` was drawn from."""
-    heavy = sample.groupBy(key).count().filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
+def hot_in_sample(sample: DataFrame, *key: str) -> dict:
+    """The `hot_keys` of the rows that `sample` was drawn from; tuples for several columns."""
+    heavy = sample.groupBy(*key).count().filter(F.col("count") >= HOT_ROWS * SAMPLE_FRACTION)
     heaviest = heavy.orderBy(F.desc("count")).limit(MOST_HOT_KEYS).collect()
-    return {value: count / SAMPLE_FRACTION for value, count in heaviest}
+    return {row[:-1] if key[1:] else row[0]: row[-1] / SAMPLE_FRACTION for row in heaviest}
 
 
 def is_among(key: str, values: Collection) -> Column:
@@ -141,6 +146,10 @@ def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
     return salted_join(facts, keys, key, "left_semi")
 
 
+def _size_of(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def _salt_count(key: str, hot: Mapping, pieces: int) -> Column:
     if not hot:
         return F.lit(1)

@@ -32,7 +32,7 @@ from cohortloom.operators.filters import (
 )
 from cohortloom.operators.matrix import payments_per_cell
 from cohortloom.operators.members import MEMBER, cohort_members, cohort_signups
-from cohortloom.operators.skew import draw_sample, hot_in_sample, salted_join
+from cohortloom.operators.skew import can_crowd_a_task, draw_sample, hot_in_sample, salted_join
 from cohortloom.sources.tables import Tables
 
 
@@ -47,16 +47,20 @@ def deals_reached(tables: Tables) -> DataFrame:
 
 
 def hot_ids(*tables: DataFrame | None) -> tuple[dict, ...]:
-    """The `hot_keys` among the subscription ids of each table, from one job; None has none."""
+    """The `hot_keys` among the subscription ids of each table, from at most one job.
+
+    A table that is None, or too small to crowd a task, has none.
+    """
     samples = [
         draw_sample(rows.select(F.lit(place).alias("place"), "request_id2"))
         for place, rows in enumerate(tables)
-        if rows is not None
+        if rows is not None and can_crowd_a_task(rows.select("request_id2"))
     ]
-    known = reduce(DataFrame.union, samples).filter(F.col("request_id2").isNotNull())
     found = tuple({} for _ in tables)
-    for (place, request), rows in hot_in_sample(known, F.struct("place", "request_id2")).items():
-        found[place][request] = rows
+    if samples:
+        known = reduce(DataFrame.union, samples).filter(F.col("request_id2").isNotNull())
+        for (place, request), rows in hot_in_sample(known, "place", "request_id2").items():
+            found[place][request] = rows
     return found
 
 
