@@ -43,6 +43,9 @@ RECORD = "doc_id long, n_tokens long, checkpoints array<long>, payload binary"
 # Encoding makes several words of each id, so it works on less at a time.
 ENCODE_BYTES = 1 << 17
 
+# The bounds between shards are drawn from about this many ids per shard.
+SAMPLED_IDS = 100
+
 
 def write_tokens(
     docs: DataFrame,
@@ -58,7 +61,7 @@ def write_tokens(
     is one shard per shuffle partition, and an earlier output in `folder` is replaced.
 
     A null or empty text gives the end id alone. Null ids come first. Rows with the same id are all
-    written, in the order of their payloads. Other columns are ignored, and no rows give a folder
+    written, ordered by a hash of their tokens. Other columns are ignored, and no rows give a folder
     that reads back empty.
     """
     spark = docs.sparkSession
@@ -129,8 +132,7 @@ def _tokenize(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
 def _in_shards(tokens: DataFrame, dtype, lengths: np.ndarray, block_size: int) -> DataFrame:
     """The sorted records. They are encoded first, so that only compressed bytes are shuffled."""
     shards = int(tokens.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    quantiles = F.percentile_approx("doc_id", [n / shards for n in range(shards)], 100 * shards)
-    bounds = np.array(tokens.agg(quantiles).first()[0] or [], np.int64)[1:]
+    bounds = _shard_bounds(tokens, shards)
 
     def encode(batches: Batches) -> Batches:
         code = HuffmanCode(lengths, block_size)
@@ -138,10 +140,10 @@ def _in_shards(tokens: DataFrame, dtype, lengths: np.ndarray, block_size: int) -
             ids, offsets = unpack(batch["ids"], dtype)
             data, data_offsets, checkpoints = code.encode(ids, offsets)
             blocks = offsets_of(code.block_counts(np.diff(offsets))).astype(np.int32)
-            doc_ids = batch["doc_id"].fill_null(np.iinfo(np.int64).min).to_numpy()
             yield pa.record_batch(
                 {
-                    "shard": np.searchsorted(bounds, doc_ids).astype(np.int32),
+                    "shard": _shard_of(batch["doc_id"], batch["lot"].to_numpy(), bounds),
+                    "lot": batch["lot"],
                     "doc_id": batch["doc_id"],
                     "n_tokens": np.diff(offsets),
                     "checkpoints": pa.ListArray.from_arrays(blocks, checkpoints),
@@ -149,5 +151,24 @@ def _in_shards(tokens: DataFrame, dtype, lengths: np.ndarray, block_size: int) -
                 }
             )
 
-    records = map_batches(tokens, encode, f"shard int, {RECORD}").repartitionById(shards, "shard")
-    return records.sortWithinPartitions("doc_id", "payload").drop("shard")
+    drawn = tokens.withColumn("lot", F.hash("ids"))
+    records = map_batches(drawn, encode, f"shard int, lot int, {RECORD}")
+    sharded = records.repartitionById(shards, "shard")
+    return sharded.sortWithinPartitions("doc_id", "lot", "payload").drop("shard", "lot")
+
+
+def _shard_bounds(tokens: DataFrame, shards: int) -> pa.Array:
+    """The ids, null first, at which each shard meets the next. A hot id is there several times."""
+    fraction = min(1.0, SAMPLED_IDS * shards / max(tokens.count(), 1))
+    sample = tokens.select("doc_id").sample(fraction, seed=0).toArrow()["doc_id"].combine_chunks()
+    places = np.arange(1, shards if len(sample) else 1) * len(sample) // shards
+    return sample.sort(null_placement="at_start").take(places)
+
+
+def _shard_of(doc_ids: pa.Array, lots: np.ndarray, bounds: pa.Array) -> np.ndarray:
+    """Each row's shard. The rows of an id go to all shards that it bounds, by their 32-bit lots."""
+    ids, known = doc_ids.fill_null(0).to_numpy(), doc_ids.is_valid().to_numpy(zero_copy_only=False)
+    nulls, later = bounds.null_count, bounds.drop_null().to_numpy()
+    first = np.where(known, nulls + np.searchsorted(later, ids, "left"), 0)
+    last = np.where(known, nulls + np.searchsorted(later, ids, "right"), nulls)
+    return (first + ((lots.astype(np.int64) + 2**31) * (last - first + 1) >> 32)).astype(np.int32)
