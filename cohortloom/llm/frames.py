@@ -8,10 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import or_empty, unused_name
+from cohortloom.operators.skew import hot_keys, hot_pieces
 from cohortloom.sources.workspace import materialize, output_folder
 
-# The most narrow rows, of under 100 bytes each, that are ever marked for broadcast.
+# The most narrow rows, of under NARROW_BYTES each, that are ever marked for broadcast.
 BROADCAST_ROWS = 500_000
+NARROW_BYTES = 100
 
 # Writers and readers hold a row group in memory.
 ROW_GROUP_BYTES = 16 << 20
@@ -56,6 +58,35 @@ def lookup_side(rows: DataFrame, size: int | None = None) -> DataFrame:
     return F.broadcast(rows) if size <= BROADCAST_ROWS else rows.hint("shuffle_hash")
 
 
+def look_up(
+    rows: DataFrame,
+    entries: DataFrame,
+    on: Column,
+    skewed: tuple[Column, Column],
+    how: str = "inner",
+    size: int | None = None,
+) -> DataFrame:
+    """Join `rows` with the `lookup_side` of `entries`, staying balanced where that is shuffled.
+
+    `skewed` is a value of `rows` and one of `entries` that are equal wherever `on` holds. Rows with
+    a hot value are salted by the partition that they come from, and its entries are repeated.
+    """
+    size = entries.count() if size is None else size
+    own, other = (F.xxhash64(value) for value in skewed)
+    hot = list(hot_keys(rows.select(own.alias("hash")), "hash")) if size > BROADCAST_ROWS else []
+    if not hot:
+        return rows.join(lookup_side(entries, size), on, how)
+
+    def salts(value: Column) -> Column:
+        return F.when(value.isin(hot), hot_pieces(rows)).otherwise(1)
+
+    salt, entry_salt = unused_name(rows, "salt"), unused_name(rows, "entry_salt")
+    spread = rows.withColumn(salt, F.spark_partition_id() % salts(own))
+    repeated = entries.withColumn(entry_salt, F.explode(F.sequence(F.lit(0), salts(other) - 1)))
+    salted = on & (F.col(salt) == F.col(entry_salt))
+    return spread.join(lookup_side(repeated, size), salted, how).drop(salt, entry_salt)
+
+
 def document_key() -> Column:
     """What a decision about a document is filed under. It tells texts apart if ids do not."""
     doc_id = F.col("doc_id").cast("long").alias("doc_id")
@@ -65,7 +96,9 @@ def document_key() -> Column:
 def with_key_among(docs: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
     """The `docs` whose `document_key` is, or for left_anti is not, in the stored column `key`."""
     name = unused_name(docs, "key")
-    return docs.join(lookup_side(keys.select("key").toDF(name)), document_key() == F.col(name), how)
+    own, listed = document_key(), F.col(name)
+    skewed = own.doc_id, listed.doc_id
+    return look_up(docs, keys.select("key").toDF(name), own == listed, skewed, how)
 
 
 def prefix_sums(
@@ -73,11 +106,14 @@ def prefix_sums(
 ) -> DataFrame:
     """Add `before`: the sum of `value` over the earlier rows, in `order`, of the same group.
 
-    The rows are cut into ranges of even size, so a large group spans many tasks. Each range is
-    summed on its own and shifted by the total of the earlier ones. Only the first group of a range
-    can have begun earlier, so there is at most one shift per shuffle partition to broadcast.
+    The rows are cut into ranges of even size, so a large group spans many tasks, and so do many
+    rows that tie. Each range is summed on its own and shifted by the total of the earlier ones.
+    Only the first group of a range can have begun earlier, so there is at most one shift per
+    shuffle partition to broadcast.
     """
-    ranged = rows.repartitionByRange(*by, *order).withColumn("_range", F.spark_partition_id())
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    ranged = traced.repartitionByRange(*by, *order, "_origin").drop("_origin")
+    ranged = ranged.withColumn("_range", F.spark_partition_id())
     # Range bounds come from a sample, so a second evaluation could draw others.
     ranged = materialize(ranged).withColumn("_piece", F.struct("_range", *by))
     earlier = Window.rowsBetween(Window.unboundedPreceding, -1)

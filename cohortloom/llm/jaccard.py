@@ -16,7 +16,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import or_empty, unused_name
-from cohortloom.llm.frames import Store, document_key, lookup_side, scratch_tables, with_key_among
+from cohortloom.llm.frames import (
+    Store,
+    document_key,
+    look_up,
+    lookup_side,
+    scratch_tables,
+    with_key_among,
+)
 from cohortloom.llm.shingles import PARITY_WORDS, count_shingles, signatures, whole_sets
 from cohortloom.operators.components import EDGES_IN_MEMORY, connected_components
 from cohortloom.operators.skew import HOT_ROWS, MOST_HOT_KEYS, salted_join
@@ -143,7 +150,10 @@ class PrefixIndex:
         self.entries = store(self._adapt(self.join_lists(posted, lists.hint("shuffle_hash"))))
 
         needed = store(self.nodes.join(self.entries.select("node").distinct(), "node", "left_semi"))
-        reread = texts.join(lookup_side(needed.select("key", "node")), "key").select("node", "text")
+        own, listed = F.col("key"), F.col("listed")
+        asked = needed.select(own.alias("listed"), "node")
+        reread = look_up(texts, asked, own == listed, (own.doc_id, listed.doc_id))
+        reread = reread.select("node", "text")
         self._sets = store(whole_sets(reread.dropDuplicates(["node"]), similarity.width))
 
     def join_lists(self, entries: DataFrame, by_token: DataFrame) -> DataFrame:

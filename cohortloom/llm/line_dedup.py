@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import WHITE_SPACE, ascii_lower, or_empty
-from cohortloom.llm.frames import document_key, lookup_side, scratch_tables
+from cohortloom.llm.frames import document_key, look_up, scratch_tables
 from cohortloom.operators.skew import hot_keys, hot_pieces, is_among
 from cohortloom.sources.workspace import materialize
 
@@ -51,8 +51,9 @@ def keep_bitmaps(
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     """doc_id, n_lines, n_dropped and the `text` that is left, for every row of `docs`."""
     words = bitmaps.agg(F.sum(F.size("keep"))).first()[0] or 0
-    keyed = docs.select("doc_id", or_empty().alias("text"), document_key().alias("key"))
-    joined = keyed.join(lookup_side(bitmaps, words), "key", "left")
+    keyed = docs.select("doc_id", or_empty().alias("text"), document_key().alias("own"))
+    own, listed = F.col("own"), F.col("key")
+    joined = look_up(keyed, bitmaps, own == listed, (own.doc_id, listed.doc_id), "left", words)
     split = joined.select("doc_id", "keep", F.split("text", "\n").alias("lines"))
 
     def stays(_, position):

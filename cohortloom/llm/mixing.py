@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import NON_SPACE, SPACE, or_empty, unused_name, word_count
-from cohortloom.llm.frames import lookup_side, prefix_sums
+from cohortloom.llm.frames import look_up, prefix_sums
 from cohortloom.sources.workspace import materialize
 
 # By source name, or as a pattern that repeats over the sources in code point order, null last.
@@ -115,8 +115,9 @@ def _targets(sources: DataFrame, share: float, max_epochs: int) -> DataFrame:
 
 def _join_source(rows: DataFrame, per_source: DataFrame, name: str) -> DataFrame:
     """Add each row's entry of `per_source` as the struct `name`."""
-    entries = lookup_side(per_source.select(F.struct("*").alias(name)))
-    return rows.join(entries, F.col("source").eqNullSafe(F.col(name).source))
+    entries = per_source.select(F.struct("*").alias(name))
+    own, listed = F.col("source"), F.col(name).source
+    return look_up(rows, entries, own.eqNullSafe(listed), (own, listed))
 
 
 def _first_words(text: Column, count: Column, size: Column) -> Column:

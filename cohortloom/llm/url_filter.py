@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from cohortloom.llm import urls
 from cohortloom.llm.columns import ascii_lower, or_empty
-from cohortloom.llm.frames import Store, scratch_tables
-from cohortloom.operators.skew import broadcast_if_small, hot_keys, salted_join
+from cohortloom.llm.frames import NARROW_BYTES, Store, look_up, scratch_tables
+from cohortloom.operators.skew import hot_keys, salted_join
 from cohortloom.sources.workspace import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -119,21 +119,26 @@ def alias_groups(links: DataFrame, store: Store) -> DataFrame:
 
 
 def _apply_rules(distinct_urls: DataFrame, rules: DataFrame) -> DataFrame:
-    """Each url with its address, the `rule` that decides it and that rule's `ruling`, or nulls."""
+    """Each url with its address, the `rule` that decides it and that rule's `ruling`, or nulls.
+
+    Every url asks for each ending of its host, so an ending like `com` is a hot key.
+    """
     rules = rules.filter(F.col("verdict").isin(ALLOW, BLOCK) & (F.col("host") != "")).select(
         ascii_lower(F.col("host")).alias("rule_host"),
         or_empty("path").alias("rule_path"),
         F.col("verdict").alias("ruling"),
     )
-    most_labels = rules.agg(F.max(F.size(F.split("rule_host", r"\.")))).first()[0] or 1
-    url = F.col("url")
+    url, rule = F.col("url"), F.concat("rule_host", "rule_path")
+    measures = F.max(F.size(F.split("rule_host", r"\."))), F.sum(F.octet_length(rule)), F.count("*")
+    most_labels, rule_bytes, rule_count = (value or 1 for value in rules.agg(*measures).first())
     endings = (F.substring_index("host", ".", -labels) for labels in range(1, most_labels + 1))
     domains = distinct_urls.withColumn("host", urls.host(url))
     domains = domains.select(url, F.explode(F.array_distinct(F.array(*endings))).alias("domain"))
 
-    fits = (F.col("domain") == F.col("rule_host")) & urls.path(url).startswith(F.col("rule_path"))
-    rule = F.concat("rule_host", "rule_path")
+    own, listed = F.col("domain"), F.col("rule_host")
+    fits = (own == listed) & urls.path(url).startswith(F.col("rule_path"))
     ranked = F.struct(F.length(rule), F.col("ruling") == ALLOW, rule.alias("rule"), "ruling")
-    fitted = domains.join(broadcast_if_small(rules), fits, "left")
+    size = rule_count + rule_bytes // NARROW_BYTES
+    fitted = look_up(domains, rules, fits, (own, listed), "left", size)
     best = fitted.groupBy(url).agg(F.max(ranked).alias("best"))
     return best.select(url, urls.address(url).alias("address"), "best.rule", "best.ruling")

@@ -1,7 +1,7 @@
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from cohortloom.llm import urls
+from cohortloom.llm import frames, urls
 from cohortloom.llm.frames import scratch_tables
 from cohortloom.llm.jobs import ALLOWED_URLS, BLOCKED_URLS
 from cohortloom.llm.url_filter import alias_groups, judge_urls, rule_table
@@ -55,6 +55,14 @@ def test_rules_decide_first_and_blocks_reach_all_aliases(spark):
     assert listed(chain, "page_id") == [(12,), (13,), (14,), (15,)]
 
 
+def test_rules_too_many_to_broadcast_judge_a_hot_domain(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_ROWS", 0)
+    rows = [(n, f"http://h{n}.net/{('es', 'de', 'it')[n % 3]}/") for n in range(6_000)]
+    judged = judge_urls(table(spark, rows, PAGE), rule_table(spark, ["h0.net/es/"], BLOCKED_URLS))
+    expected = [("h0.net/es/", "allow", 1), ("net/es/", "block", 1_999), (None, "allow", 4_000)]
+    assert listed(judged.groupBy("rule", "verdict").count()) == listed(expected)
+
+
 def test_no_pages_and_no_rules(spark):
     assert judge_urls(table(spark, [], PAGE), rule_table(spark, [], [])).isEmpty()
 
