@@ -104,13 +104,14 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """One row of `docs` for each of `near_duplicate_groups`: that with the least id.
 
-    Repeated rows come once. If that id has several different texts in the group, each stays.
+    Repeated rows come once. If that id has several different texts in the group, each stays. The
+    texts meet only the keys of the duplicates, which are usually far fewer than those that stay.
     """
-    groups = near_duplicate_groups(docs, similarity)
-    leaders = groups.filter(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    leaders = materialize(leaders.groupBy("key").count())
-    kept = with_key_among(docs, leaders.filter(F.col("count") == 1))
-    repeated = leaders.filter(F.col("count") > 1)
+    leads = F.col("doc_id").eqNullSafe(F.col("component_id")).alias("leads")
+    counted = near_duplicate_groups(docs, similarity).groupBy("key", leads).count()
+    duplicates = materialize(counted.filter(~F.col("leads") | (F.col("count") > 1)))
+    kept = with_key_among(docs, duplicates, "left_anti")
+    repeated = duplicates.filter("leads")
     if repeated.isEmpty():
         return kept
     name = unused_name(docs, "key")
