@@ -28,11 +28,10 @@ from cohortloom.models.scorecard import (
     traits,
 )
 from cohortloom.operators.attribution import source_codes
-from cohortloom.operators.charges import attempt_outcomes
+from cohortloom.operators.charges import attempt_histories, attempt_outcomes, charge_timeline
 from cohortloom.operators.filters import paid_before
 from cohortloom.operators.members import MEMBER, SUBSCRIBER, cohort_signups, product_subscribers
 from cohortloom.operators.skew import salted_join
-from cohortloom.operators.timeline import Timeline
 from cohortloom.plans.inputs import closed_tried_weeks
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Location, Tables
@@ -189,21 +188,8 @@ def charge_success_model(
     """
     tables = Tables(spark, data)
     attempts = attempt_outcomes(paid_before(tables.payments, current_week_start(as_of)))
-
-    # An attempt is asked about first and settled afterwards. At one instant all questions sort
-    # before all answers, so an attempt sees neither its own outcome nor that of a simultaneous one.
-    def in_two_steps(rows: DataFrame) -> DataFrame:
-        return rows.withColumn("settled", F.explode(F.lit([False, True])))
-
-    timeline = Timeline(in_two_steps(attempts), "request_id2", ["payment_date", "settled", "id"])
-    at, settled = F.col("payment_date"), F.col("settled")
-    paid = settled & F.col("succeeded")
-    histories = timeline.look_back(
-        in_two_steps(attempts.distinct()),
-        nearest={"tried_at": F.when(settled, at), "paid_at": F.when(paid, at)},
-        totals={"tries": settled.cast("long"), "successes": paid.cast("long")},
-    )
-    asked = histories.filter(~settled).withColumns(
+    timeline, at = charge_timeline(attempts), F.col("payment_date")
+    asked = attempt_histories(attempts, timeline).withColumns(
         {
             "untried": seconds_between(F.col("tried_at"), at) / 3600,
             "unpaid": seconds_between(F.col("paid_at"), at) / 3600,

@@ -61,6 +61,22 @@ def charge_timeline(attempts: DataFrame) -> Timeline:
     return Timeline(attempts, "request_id2", ["payment_date", "id"])
 
 
+def attempt_histories(attempts: DataFrame, timeline: Timeline) -> DataFrame:
+    """Each distinct row of `attempt_outcomes` with what its subscription did strictly before it.
+
+    Adds the latest `tried_at` and `paid_at`, and the numbers of `tries` and `successes`. The first
+    attempt of an instant hands its history to the others, so none sees a simultaneous outcome.
+    """
+    at, succeeded = F.col("payment_date"), F.col("succeeded")
+    nearest = {"tried_at": at, "paid_at": F.when(succeeded, at)}
+    totals = {"tries": F.lit(1), "successes": succeeded.cast("long")}
+    looked = timeline.look_back(attempts.distinct(), nearest, totals)
+    own = F.when(~at.eqNullSafe(F.col("tried_at")), F.struct(*nearest, *totals))
+    handed = timeline.look_back(looked.withColumn("own", own), {"handed": F.col("own")})
+    histories = handed.withColumn("history", F.coalesce("own", "handed"))
+    return histories.select(*attempts.columns, "history.*")
+
+
 def successes_from(moments: DataFrame, successes: DataFrame) -> DataFrame:
     """For each distinct row of `moments`, its subscription's successes at or after the time `at`.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cohortloom.operators import components, skew
 from cohortloom.operators.attribution import Attribution
+from cohortloom.operators.charges import attempt_histories, charge_timeline
 from cohortloom.operators.matrix import join_payments, lay_out
 from cohortloom.operators.quantiles import BAND_WIDTH, exact_percentiles
 from cohortloom.operators.timeline import SLICE, Timeline
@@ -127,6 +128,23 @@ def test_timeline_with_as_many_cuts_as_a_large_cluster_takes(events, monkeypatch
     assert len(result[SLICE].unique()) > skew.MOST_PIECES / 2
 
 
+def test_histories_leave_out_simultaneous_attempts_across_slices(events):
+    columns = ("key", "time", "id", F.col("id") % 7 == 0)
+    attempts = events.dropna(subset=["key"]).select(*columns)
+    attempts = attempts.toDF("request_id2", "payment_date", "id", "succeeded")
+    at, succeeded = F.col("payment_date"), F.col("succeeded")
+    in_order = Window.partitionBy("request_id2").orderBy(at)
+    before = in_order.rangeBetween(Window.unboundedPreceding, -1)
+    plain = {
+        "tried_at": F.max(at).over(before),
+        "paid_at": F.max(F.when(succeeded, at)).over(before),
+        "tries": F.count("*").over(before),
+        "successes": F.count_if(succeeded).over(before),
+    }
+    repeated = attempts.union(attempts)
+    assert_same(attempt_histories(repeated, charge_timeline(repeated)), attempts.withColumns(plain))
+
+
 def lose_half_of_all_shuffle_files(spark) -> None:
     """Does to the bookkeeping of shuffles what the loss of one of two executors does."""
     environment = spark._jsc.sc().env()
