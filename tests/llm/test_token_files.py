@@ -15,7 +15,7 @@ from cohortloom.llm import tokenizing
 from cohortloom.llm.batches import offsets_of
 from cohortloom.llm.huffman import HuffmanCode, code_lengths
 from cohortloom.llm.jobs import TOKENIZER_NAME, export_tokens
-from cohortloom.llm.token_files import read_tokens
+from cohortloom.llm.token_files import _shard_of, read_tokens
 from tests.llm.support import listed, odd_rows, prose, table
 
 PIECES = [*"aZ7.,!?'s \n\r\té×÷ß\xa0\x85 中😀\0", " ", "\n", "word" * 6, "<|endoftext|>"]
@@ -90,6 +90,14 @@ def test_files_hold_every_document_in_order(spark, tmp_path):
     assert sum(map(len, shards["payload"].to_pylist())) < 1.25 * sum(row.n_tokens for row in index)
 
 
+def test_hot_and_null_ids_fill_several_shards_in_order():
+    doc_ids = pa.array([None, None, None, -(2**63), 7, 7, 7, 8], pa.int64())
+    low, high = -(2**31), 2**31 - 1
+    lots = np.array([low, 0, high, low, low, 0, high, high], np.int32)
+    bounds = pa.array([None, None, 7, 7], pa.int64())
+    assert _shard_of(doc_ids, lots, bounds).tolist() == [0, 1, 2, 2, 2, 3, 4, 4]
+
+
 def test_no_rows_and_an_incomplete_folder(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_tokens(spark, str(tmp_path))
