@@ -1,13 +1,16 @@
 """Finding benchmark items in a corpus, also where they have been reworded.
 
 Passages of the corpus and of the benchmark are placed in one latent space. A corpus passage that
-points the way of an item's passage is a candidate, and the words around it are then compared with
-the item's by their longest common subsequence and by whether they hold its answer.
+points the way of an item's passage is a candidate. A short quotation barely turns its passage, so
+literal runs of an item's words are looked up exactly and are candidates too. The words around a
+candidate are then compared with the item's by their longest common subsequence and by whether they
+hold its answer.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import Batches, hash_words, map_batches, pack, slices, unpack
+from cohortloom.llm.batches import Batches, hash_words, map_batches, pack, ranges, slices, unpack
 from cohortloom.llm.columns import or_empty
 from cohortloom.llm.frames import document_key, prefix_sums, scratch_tables, with_key_among
 from cohortloom.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, fit_latent_space
@@ -24,9 +27,12 @@ from cohortloom.sources.workspace import materialize
 # Where an item states no answer, its last words stand for one.
 CLOSING_WORDS = 4
 
-# Cosines are computed for this many pairs of passages at a time.
+# This many pairs of passages, or of equal runs, are handled at a time.
 SCORED_PAIRS = 1 << 18
 
+# Odd, so that every word of a run counts in its hash.
+_RUN_MULTIPLIER = np.uint32(0x9E3779B1)
+
 _LEAK = pa.schema(
     {"row": pa.int64(), "item_id": pa.int64(), "overlap": pa.float64(), "has_answer": pa.bool_()}
 )
@@ -37,7 +43,8 @@ class LeakSearch:
     """How candidates are found, and which of them are leaks.
 
     A passage is a candidate if its cosine with an item passage's image in the space of `rank`
-    dimensions is at least `relative_cosine` of what a literal copy would reach.
+    dimensions is at least `relative_cosine` of what a literal copy would reach. Whatever the
+    cosine, so are any `quoted_words` of an item in a row, and a shorter item quoted whole.
 
     It is a leak if the text around it holds `copy_overlap` of the item's words in order, or
     `paraphrase_overlap` of them and the answer, or `quoted_words` of them in a row. Fewer than
@@ -142,14 +149,49 @@ class Item:
         return (overlap, answered) if leaks else None
 
 
+class RunIndex:
+    """The hashes of every run of `quoted_words` in a block of items, and of shorter items whole."""
+
+    def __init__(self, words: np.ndarray, offsets: np.ndarray, quoted_words: int):
+        sizes = np.diff(offsets)
+        lengths = np.minimum(sizes, quoted_words)
+        # A sparse table of the hashes' low bits spares most runs of a text the binary search.
+        self._mask = (1 << min((16 * len(words)).bit_length(), 24)) - 1
+        self._occupied, self._runs = np.zeros(self._mask + 1, bool), {}
+        for length, hashes in _hash_runs(words, set(lengths.tolist())):
+            items = np.flatnonzero(lengths == length)
+            counts = sizes[items] - length + 1
+            held = hashes[ranges(offsets[items], counts)]
+            self._occupied[held & self._mask] = True
+            pairs = np.unique(held.astype(np.int64) * len(sizes) + np.repeat(items, counts))
+            self._runs[length] = np.divmod(pairs, len(sizes))
+
+    def matches(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """Arrays (row, start, item) of the runs in these texts that hash like one of an item."""
+        for length, hashes in _hash_runs(words, set(self._runs)):
+            known, owners = self._runs[length]
+            places = np.flatnonzero(self._occupied.take(hashes & self._mask))
+            firsts = np.searchsorted(known, hashes[places])
+            counts = np.searchsorted(known, hashes[places], "right") - firsts
+            rows = np.searchsorted(offsets, places, "right") - 1
+            hits = np.flatnonzero((counts > 0) & (places + length <= offsets[rows + 1]))
+            step = SCORED_PAIRS // counts.max(initial=1) + 1
+            for first in range(0, len(hits), step):
+                some = hits[first : first + step]
+                each = np.repeat(some, counts[some])
+                items = owners[ranges(firsts[some], counts[some])]
+                yield rows[each], places[each] - offsets[rows[each]], items
+
+
 class ItemIndex:
-    """The passages of a block of items in the latent space."""
+    """The passages of a block of items in the latent space, and their literal runs."""
 
     def __init__(self, items: pa.Table, space: LatentSpace, search: LeakSearch):
         self._table, self._space, self._search, self._prepared = items, space, search, {}
         words, offsets = unpack(items["words"].combine_chunks(), np.uint32)
         passages = Passages.of(words, offsets)
         self._sizes, self._owners = np.diff(offsets), passages.row
+        self._runs = RunIndex(words, offsets, search.quoted_words)
         images = space.embed(passages)
         own_cosines = np.linalg.norm(images, axis=1)
         self._directions = (images / np.maximum(own_cosines, 1e-30)[:, None]).T
@@ -160,26 +202,31 @@ class ItemIndex:
 
     def leaks(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """(row, item_id, overlap, has_answer) for each stretch of these texts that is a leak."""
-        for row, number, start, end in self.candidates(Passages.of(words, offsets)):
+        for row, number, start, end in self.candidates(words, offsets):
             text = words[offsets[row] : offsets[row + 1]][start:end].tolist()
             if leak := self._item(number).leak(text, self._search):
                 yield row, self._table["item_id"][number].as_py(), *leak
 
-    def candidates(self, passages: Passages) -> Iterator[tuple[int, int, int, int]]:
-        """(row, item, start, end) of the stretches around passages that resemble an item."""
+    def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
+        """(row, item, start, end) of the stretches around places that resemble or quote an item."""
+        similar = self._similar(Passages.of(words, offsets))
+        for rows, places, items in chain(similar, self._runs.matches(words, offsets)):
+            sizes = self._sizes[items]
+            # Neighbouring places share a stretch, which reaches an item's length to either side.
+            grid = np.maximum(sizes // 2, STRIDE)
+            cells = places // grid * grid
+            starts, ends = np.maximum(cells - sizes, 0), cells + grid + STRIDE + sizes
+            yield from set(zip(*(column.tolist() for column in (rows, items, starts, ends))))
+
+    def _similar(self, passages: Passages) -> Iterator[tuple]:
+        """Arrays (row, start, item) of the passages that point the way of one of an item."""
         embedded = self._space.embed(passages)
         step = SCORED_PAIRS // max(len(self._owners), 1) + 1
         for first in range(0, len(embedded), step):
             near = embedded[first : first + step] @ self._directions >= self._least
             passage, item_passage = np.divmod(np.flatnonzero(near), near.shape[1])
-            items = self._owners[item_passage]
-            sizes = self._sizes[items]
-            # Neighbouring passages share a stretch, which reaches an item's length to either side.
-            grid = np.maximum(sizes // 2, STRIDE)
-            cells = passages.start[first + passage] // grid * grid
-            starts, ends = np.maximum(cells - sizes, 0), cells + grid + STRIDE + sizes
-            columns = (passages.row[first + passage], items, starts, ends)
-            yield from set(zip(*(column.tolist() for column in columns)))
+            passage += first
+            yield passages.row[passage], passages.start[passage], self._owners[item_passage]
 
     def _item(self, number: int) -> Item:
         if number not in self._prepared:
@@ -232,6 +279,16 @@ def _separates(data: np.ndarray) -> np.ndarray:
     return between
 
 
+def _hash_runs(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """Each of `lengths` but 0, with a hash of the run of that length from every word on."""
+    hashes = words
+    for length in range(1, max(lengths, default=0) + 1):
+        if length > 1:
+            hashes = hashes[:-1] * _RUN_MULTIPLIER + words[length - 1 :]
+        if length in lengths:
+            yield length, hashes
+
+
 def _share_run(text: list[int], words: list[int], length: int | None = None) -> bool:
     """Whether `text` holds `length` of `words` in a row; by default all of them."""
 

@@ -10,7 +10,13 @@ from hypothesis import strategies as st
 
 from cohortloom.llm import latent
 from cohortloom.llm.batches import offsets_of, pack
-from cohortloom.llm.decontamination import Item, LeakSearch, drop_contaminated, flag_contaminated
+from cohortloom.llm.decontamination import (
+    Item,
+    LeakSearch,
+    drop_contaminated,
+    find_leaks,
+    flag_contaminated,
+)
 from tests.llm.support import ODD_TEXTS, listed, odd_rows, prose, table
 
 ITEM = pa.schema({"item_id": pa.int64(), "text": pa.string(), "answer": pa.string()})
@@ -26,6 +32,12 @@ def reworded(seed: int, words: list[str], share: float) -> list[str]:
     return [f"other{seed}x{at}" if at in changed else word for at, word in enumerate(words)]
 
 
+def found_pairs(spark, texts: list[str], items: list[list[str]], search: LeakSearch) -> set[tuple]:
+    benchmark = table(spark, list(enumerate(map(" ".join, items))), ITEM)
+    leaks = find_leaks(table(spark, list(enumerate(texts))), benchmark, search)
+    return set(listed(leaks, "key.doc_id", "item_id"))
+
+
 def test_recall_against_comparing_every_item_with_every_document(spark):
     items = [prose(n, 15 + n % 45) for n in range(120)]
     texts = [planted(n, reworded(n, items[n % 120], n // 120 * 0.15)) for n in range(360)]
@@ -45,6 +57,30 @@ def test_recall_against_comparing_every_item_with_every_document(spark):
     assert all(doc_id < 360 and item_id == doc_id % 120 for doc_id, item_id in found.items())
 
 
+def test_every_quotation_and_short_item_is_found(spark):
+    opening = prose(999, 13)
+    items = [prose(n, 60) for n in range(100)] + [opening + prose(n, 50) for n in (100, 101)]
+    items += [prose(200 + size, size) for size in range(1, 13)]
+    quotes = [items[n % 100][n % 41 :][: 13 + n % 8] for n in range(400)]
+    quotes += [opening, *items[102:]]
+    texts = [planted(n, quote) for n, quote in enumerate(quotes)]
+    texts += [" ".join(items[n][:13] + prose(300 + n, 40 + n)) for n in range(16)]
+    texts += [" ".join(prose(300 + n, 40 + n) + items[n][-13:]) for n in range(16)]
+    quoting = set(range(len(texts)))
+    texts += [planted(n, items[n][20:32]) for n in range(50)]
+    texts += [" ".join(items[0][at : at + 10]) for at in range(0, 60, 10)]
+    search = LeakSearch()
+    prepared = [Item(words, []) for words in items]
+    leaking = {
+        (doc_id, item_id)
+        for doc_id, words in enumerate(map(str.split, texts))
+        for item_id, item in enumerate(prepared)
+        if item.leak(words, search)
+    }
+    assert quoting <= {doc_id for doc_id, _ in leaking}
+    assert found_pairs(spark, texts, items, search) == leaking
+
+
 def test_answers_quotations_and_odd_rows_in_several_blocks(spark):
     question, long, short = prose(1, 40), prose(2, 3_000), ["three", "rare", "words"]
     half = reworded(0, question, 0.45)
