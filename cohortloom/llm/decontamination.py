@@ -213,9 +213,10 @@ class ItemIndex:
         for rows, places, items in chain(similar, self._runs.matches(words, offsets)):
             sizes = self._sizes[items]
             # Neighbouring places share a stretch, which reaches an item's length to either side.
+            # A text's last passage can start anywhere in its cell, and must fit in whole.
             grid = np.maximum(sizes // 2, STRIDE)
             cells = places // grid * grid
-            starts, ends = np.maximum(cells - sizes, 0), cells + grid + STRIDE + sizes
+            starts, ends = np.maximum(cells - sizes, 0), cells + grid + PASSAGE_WORDS + sizes
             yield from set(zip(*(column.tolist() for column in (rows, items, starts, ends))))
 
     def _similar(self, passages: Passages) -> Iterator[tuple]:

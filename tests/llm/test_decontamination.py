@@ -81,6 +81,18 @@ def test_every_quotation_and_short_item_is_found(spark):
     assert found_pairs(spark, texts, items, search) == leaking
 
 
+def test_short_items_that_close_texts_of_every_length(spark):
+    items = [[f"item{size}x{at}" for at in range(size)] for size in range(8, 12)]
+    closings = [*items, *([*words[:4], "inserted", *words[4:]] for words in items)]
+    texts = [
+        " ".join(prose(length, length - len(closing)) + closing)
+        for length in range(latent.PASSAGE_WORDS, latent.PASSAGE_WORDS + latent.STRIDE)
+        for closing in closings
+    ]
+    expected = {(doc_id, doc_id % len(items)) for doc_id in range(len(texts))}
+    assert found_pairs(spark, texts, items, LeakSearch()) == expected
+
+
 def test_answers_quotations_and_odd_rows_in_several_blocks(spark):
     question, long, short = prose(1, 40), prose(2, 3_000), ["three", "rare", "words"]
     half = reworded(0, question, 0.45)
