@@ -21,10 +21,11 @@ class LicenseRule(NamedTuple):
     sequence: tuple[str, ...]
 
 
-# Every known sentence holds one of these before it is normalised.
+# Every known sentence holds one of these before it is normalised. The fragments "2 or later", "2+"
+# and "c 2020" are common outside notices, so they count only in a sentence that has a cue.
 CUES = (
     r"(?i)licen[cs]|copyright|©|\(c\)|rights|distribut|permission|warrant|domain|software|endorse"
-    r"|under\s|advertising|altered"
+    r"|under(?![a-z])|governed|subject|advertising|altered|later[^a-z]+version"
 )
 
 _GRANT = (

@@ -52,5 +52,24 @@ def test_notices_and_odd_rows(spark):
     assert found[-1].sentence_ids == ["mit_grant", "mit_notice", "as_is"]
 
 
+def test_the_cues_let_every_grant_through(spark):
+    verbs = "licensed released distributed available published provided".split()
+    grants = [f"This work is {verb} under" for verb in verbs]
+    grants += ["You may modify it under", "You may redistribute it under", "License:"]
+    grants += ["Its use is governed by", "This file is subject to", "SPDX-License-Identifier:"]
+    names = [
+        ("the terms of the GNU GPL v2.", ["GPL-2.0"], "copyleft"),
+        ("CC BY-NC 4.0.", ["CC-BY-NC-4.0"], "restricted"),
+        ("GPL v3. Or, at your option, any later version.", ["GPL-3.0-or-later"], "copyleft"),
+    ]
+    openings = [grant + gap for grant in grants for gap in (" ", ": ", "\N{NO-BREAK SPACE}", "_ ")]
+    cases = [(opening + name, *rest) for opening in openings for name, *rest in names]
+    docs = table(spark, [(number, case[0]) for number, case in enumerate(cases)])
+    expected = [(number, *case[1:]) for number, case in enumerate(cases)]
+    found = scan_licenses(docs).collect()
+    assert listed([(row.doc_id, row.licenses, row.category) for row in found]) == listed(expected)
+    assert listed(found) == listed(scan_licenses(docs, cues=""))
+
+
 def test_no_rows(spark):
     assert scan_licenses(table(spark, [])).isEmpty()
