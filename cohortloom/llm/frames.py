@@ -18,6 +18,8 @@ NARROW_BYTES = 100
 # Writers and readers hold a row group in memory.
 ROW_GROUP_BYTES = 16 << 20
 
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -48,7 +50,21 @@ def scratch_tables(spark: SparkSession, compression: str = "snappy") -> Iterator
         made.getFileSystem(spark._jsc.hadoopConfiguration()).delete(made, True)
 
 
-def lookup_side(rows: DataFrame, size: int | None = None) -> DataFrame:
+@contextmanager
+def freed_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Within the block Spark frees a query's shuffle files when it ends, not some time later.
+
+    A chain of stored steps then needs the disk of its largest step, not that of all together.
+    """
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
+
+
+def lookup_side(rows: DataFrame, size: float | None = None) -> DataFrame:
     """Mark stored narrow `rows` as the side that a join with whole texts looks up.
 
     They are broadcast if their counted `size` is small. Otherwise both sides are shuffled and these
@@ -64,12 +80,13 @@ def look_up(
     on: Column,
     skewed: tuple[Column, Column],
     how: str = "inner",
-    size: int | None = None,
+    size: float | None = None,
 ) -> DataFrame:
     """Join `rows` with the `lookup_side` of `entries`, staying balanced where that is shuffled.
 
     `skewed` is a value of `rows` and one of `entries` that are equal wherever `on` holds. Rows with
     a hot value are salted by the partition that they come from, and its entries are repeated.
+    Entries that are not narrow must be given an infinite `size`.
     """
     size = entries.count() if size is None else size
     own, other = (F.xxhash64(value) for value in skewed)

@@ -1,5 +1,6 @@
 """Small corpora for the tests. All text here is made up for them."""
 
+from math import inf, nan
 from random import Random
 
 import duckdb
@@ -8,11 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DOCUMENT = pa.schema({"doc_id": pa.int64(), "text": pa.string(), "source": pa.string()})
+EMBEDDING = pa.schema(
+    {"vec_id": pa.int64(), "embedding": pa.list_(pa.float32()), "label": pa.int32()}
+)
 PAGE = pa.schema({"page_id": pa.int64(), "url": pa.string(), "html": pa.string()})
 
 # Names that the operators use for their own columns and results.
 CLASHING = """key size count before draw cut copy node group component_id n_words kept rule verdict
-host path spans line position target taken licenses sequence words ids start item_id""".split()
+host path spans line position target taken licenses sequence words ids start item_id digest bytes
+anchor kept_bytes vector cluster distance rank score""".split()
 
 ODD_TEXTS = [None, "", " \t\r\n\v\f", "\n", "x", "İSTANBUL ſ K Éé    😀 \0 end"]
 
@@ -31,6 +36,12 @@ def odd_rows(first_id: int, text: str) -> list[tuple]:
     return [*rows, *twice, (None, text)]
 
 
+def odd_vectors(first_id: int, vector: list[float]) -> list[tuple]:
+    """Rows that have no usable vector: a null one, or one with a null or non-finite component."""
+    spoilt = [[*vector[1:], component] for component in (None, nan, inf, -inf)]
+    return [(first_id + number, one, 0) for number, one in enumerate([None, *spoilt])]
+
+
 def prose(seed: int, count: int) -> list[str]:
     """`count` words of which a few are common and most are rare."""
     random = Random(seed)
@@ -46,7 +57,8 @@ def listed(rows: DataFrame | list, *columns: str) -> list[tuple]:
 
 
 def run_statement(statement: str, folder: str) -> list[tuple]:
-    """The `listed` result of DuckDB SQL over a corpus folder's documents."""
+    """The `listed` result of DuckDB SQL over a corpus folder's documents and embeddings."""
     with duckdb.connect() as connection:
-        connection.read_parquet(f"{folder}/documents.parquet").create_view("documents")
+        for name in ("documents", "embeddings"):
+            connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         return listed(connection.sql(statement).fetchall())
