@@ -1,7 +1,7 @@
 """Each operator with its production settings, applied to a corpus folder.
 
-The folder holds the Parquet tables `documents` (doc_id, text, source), `pages` (page_id, url, html)
-and `benchmark` (item_id, text). A job returns one row per document or page.
+The folder holds the Parquet tables `documents` (doc_id, text, source), `pages` (page_id, url,
+html), `benchmark` (item_id, text) and `embeddings` (vec_id, embedding, label).
 """
 
 import os
@@ -10,13 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.llm import (
+    clustering,
     decontamination,
     jaccard,
     licenses,
     line_dedup,
     mixing,
+    negatives,
     quality,
     secret_scan,
+    substring_dedup,
     token_files,
     url_filter,
 )
@@ -28,6 +31,8 @@ ALLOWED_URLS = ("com/", "www.example.com/en/")
 BLOCKED_URLS = ("example.com/en/", "net/es/", "net/fr/")
 SOURCE_WEIGHTS = (5, 2, 1)
 CLOSE_COPIES = jaccard.Similarity(width=4, threshold=0.85)
+TOPICS = clustering.Clustering(dimensions=64)
+ANCHOR_SPACING = 50
 TOKENIZER_NAME = "byte_bpe_50k.json"
 REPORTED_SIGNALS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -130,6 +135,42 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "category", *listed)
 
 
+def deduplicated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses as copies of earlier text, and a digest of the rest."""
+    cut = substring_dedup.remove_repeats(read_input(spark, folder, "documents"))
+    removed = F.aggregate("spans", F.lit(0), lambda total, span: total + span.end - span.start)
+    return cut.select(
+        "doc_id",
+        (F.length("kept_bytes") + removed).cast("long").alias("n_bytes"),
+        removed.cast("long").alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of each embedding, with the inertias and a digest of its centroid."""
+    found = clustering.cluster_vectors(read_input(spark, folder, "embeddings"), TOPICS)
+    described = found.centroids.select(
+        "cluster",
+        F.col("inertia").alias("cluster_inertia"),
+        F.lit(found.inertia).cast("long").alias("inertia"),
+        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"),
+    )
+    joined = found.members.join(F.broadcast(described), "cluster")
+    return joined.select("vec_id", "cluster", "distance", *described.columns[1:])
+
+
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Training triplets for every fiftieth embedding: its positives and their hard negatives."""
+    return spaced_triplets(read_input(spark, folder, "embeddings"))
+
+
+def spaced_triplets(embeddings: DataFrame) -> DataFrame:
+    """The triplets of the anchors whose id is a multiple of `ANCHOR_SPACING`, against all rows."""
+    return negatives.mine_negatives(embeddings, F.col("vec_id") % ANCHOR_SPACING == 0)
+
+
 JOBS = {
     job.__name__: job
     for job in (
@@ -137,11 +178,14 @@ JOBS = {
         main_texts,
         quality_verdicts,
         deduplicated_lines,
+        deduplicated_substrings,
         near_duplicates,
         benchmark_leaks,
         secret_findings,
         document_licenses,
         source_mix,
         token_index,
+        vector_clusters,
+        hard_negatives,
     )
 }

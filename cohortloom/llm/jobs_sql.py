@@ -47,3 +47,95 @@ reached AS (
 SELECT doc_id, size AS n_shingles, min(other) AS component_id
 FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
+
+# Bytes are spelled as two hexadecimal digits each, so that text functions can cut them.
+DEDUPLICATED_SUBSTRINGS = """
+WITH spelled AS (
+    SELECT DISTINCT doc_id, hex(coalesce(text, '')) AS digits FROM documents),
+placed AS (
+    SELECT doc_id, unnest(regexp_extract_all(digits, '..')) AS byte,
+        unnest(range(strlen(digits) // 2)) AS place
+    FROM spelled),
+heads AS (
+    SELECT *, string_agg(byte, '') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 99 FOLLOWING) AS head
+    FROM placed),
+copies AS (
+    SELECT doc_id, place, byte, strlen(head) = 200
+        AND row_number() OVER (PARTITION BY head ORDER BY doc_id, place) > 1 AS is_later
+    FROM heads),
+covered AS (
+    SELECT *, bool_or(is_later) OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN 99 PRECEDING AND CURRENT ROW) AS removed
+    FROM copies),
+marked AS (
+    SELECT *, removed AND NOT lag(removed, 1, false) OVER (PARTITION BY doc_id ORDER BY place)
+        AS opens
+    FROM covered),
+totals AS (
+    SELECT doc_id, count(*) AS n_bytes, count(*) FILTER (removed) AS n_removed,
+        count(*) FILTER (opens) AS n_spans,
+        string_agg(byte, '' ORDER BY place) FILTER (NOT removed) AS kept
+    FROM marked GROUP BY doc_id)
+SELECT doc_id, coalesce(n_bytes, 0) AS n_bytes, coalesce(n_removed, 0) AS n_removed,
+    coalesce(n_spans, 0) AS n_spans, sha256(unhex(coalesce(kept, ''))) AS kept_sha256
+FROM documents LEFT JOIN totals USING (doc_id)
+"""
+
+_FINITE = "len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)"
+_WHOLE_NUMBERS = "list_transform(embedding, lambda x: floor({} * x::DOUBLE)::BIGINT)"
+
+_ASSIGNED = """
+assigned_{step} AS (
+    SELECT vec_id, vector, cluster, centroid, list_sum(list_transform(
+        vector, lambda x, i: (x - centroid[i]) * (x - centroid[i])))::BIGINT AS distance
+    FROM vectors, centroids_{step}
+    QUALIFY row_number() OVER (PARTITION BY vec_id ORDER BY distance, cluster) = 1)"""
+
+_MOVED = """
+centroids_{next} AS (
+    SELECT cluster, coalesce(mean, centroid) AS centroid
+    FROM centroids_{step} LEFT JOIN (
+        SELECT cluster, list((total - (total % n + n) % n) // n ORDER BY i)::BIGINT[] AS mean
+        FROM (
+            SELECT cluster, i, sum(vector[i]) AS total, count(*) AS n
+            FROM assigned_{step}, range(1, 65) AS dimensions(i) GROUP BY ALL)
+        GROUP BY cluster) USING (cluster))"""
+
+VECTOR_CLUSTERS = f"""
+WITH vectors AS (
+    SELECT vec_id, {_WHOLE_NUMBERS.format(64)} AS vector
+    FROM embeddings WHERE len(embedding) = 64 AND {_FINITE}),
+centroids_0 AS (
+    SELECT (row_number() OVER (ORDER BY sha256('1:' || vec_id)) - 1)::INT AS cluster,
+        vector AS centroid
+    FROM vectors QUALIFY cluster < 16),
+{"".join(f"{_ASSIGNED},{_MOVED},".format(step=step, next=step + 1) for step in range(3))}
+{_ASSIGNED.format(step=3)}
+SELECT vec_id, cluster, distance,
+    (sum(distance) OVER (PARTITION BY cluster))::BIGINT AS cluster_inertia,
+    (sum(distance) OVER ())::BIGINT AS inertia,
+    sha256(array_to_string(centroid, ',')) AS centroid_sha256
+FROM assigned_3
+"""
+
+HARD_NEGATIVES = f"""
+WITH vectors AS (
+    SELECT vec_id, label, {_WHOLE_NUMBERS.format(256)} AS vector
+    FROM embeddings WHERE label IS NOT NULL AND {_FINITE}),
+scores AS (
+    SELECT a.vec_id AS anchor_id, b.vec_id, a.label = b.label AS is_alike,
+        coalesce(list_sum(list_transform(a.vector, lambda x, i: x * b.vector[i])), 0)::BIGINT
+            AS score
+    FROM vectors a, vectors b WHERE a.vec_id % 50 = 0 AND a.vec_id <> b.vec_id),
+positives AS (
+    SELECT * FROM scores WHERE is_alike
+    QUALIFY row_number() OVER (PARTITION BY anchor_id ORDER BY score DESC, vec_id) <= 5)
+SELECT anchor_id, p.vec_id AS positive_id,
+    (row_number() OVER (PARTITION BY anchor_id, p.vec_id ORDER BY n.score DESC, n.vec_id))::INT
+        AS rank,
+    n.vec_id AS negative_id, p.score AS positive_score, n.score AS negative_score
+FROM positives p JOIN scores n USING (anchor_id)
+WHERE NOT n.is_alike AND 100 * n.score BETWEEN 50 * p.score AND 95 * p.score
+QUALIFY rank <= 3
+"""

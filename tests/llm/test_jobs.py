@@ -17,8 +17,11 @@ from tests.llm.test_decontamination import ITEM
     [
         (jobs.deduplicated_lines, jobs_sql.DEDUPLICATED_LINES),
         (jobs.near_duplicates, jobs_sql.NEAR_DUPLICATES),
+        (jobs.deduplicated_substrings, jobs_sql.DEDUPLICATED_SUBSTRINGS),
+        (jobs.vector_clusters, jobs_sql.VECTOR_CLUSTERS),
+        (jobs.hard_negatives, jobs_sql.HARD_NEGATIVES),
     ],
-    ids=["lines", "near_duplicates"],
+    ids=["lines", "near_duplicates", "substrings", "clusters", "negatives"],
 )
 def test_jobs_give_what_their_statements_give(spark, sample, job, statement):
     assert listed(job(spark, sample)) == run_statement(statement, sample)
