@@ -10,7 +10,6 @@ Equal sets are one node from the start. Shingles are compared by their 64-bit ha
 
 from dataclasses import dataclass
 from fractions import Fraction
-from math import inf
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +18,19 @@ from cohortloom.llm.columns import or_empty, unused_name
 from cohortloom.llm.frames import (
     Store,
     document_key,
+    freed_shuffles,
     look_up,
     lookup_side,
     scratch_tables,
     with_key_among,
 )
-from cohortloom.llm.shingles import PARITY_WORDS, count_shingles, signatures, whole_sets
+from cohortloom.llm.shingles import (
+    PARITY_WORDS,
+    count_shingles,
+    fitting_bits,
+    signatures,
+    whole_sets,
+)
 from cohortloom.operators.components import EDGES_IN_MEMORY, connected_components
 from cohortloom.operators.skew import HOT_ROWS, MOST_HOT_KEYS, salted_join
 from cohortloom.sources.workspace import materialize
@@ -32,30 +38,33 @@ from cohortloom.sources.workspace import materialize
 # What verifying one shingle of a candidate costs, in list entries read.
 VERIFY_COST = 0.1
 
-# Hubs are tried until this few pairs per list entry are open, or until they close too few of them.
-OPEN_PAIRS_PER_ENTRY = 2
-LEAST_PROGRESS = 0.25
+# Long lists are dealt into parts of about this many entries, which are joined one by one.
+PART_ENTRIES = 256
 
-# A list with this many open pairs is spread over several tasks.
-HOT_PAIRS = 50_000
+# Lists are summarised in bands of set sizes, this many for each doubling.
+BANDS_PER_DOUBLING = 4
 
 
 @dataclass(frozen=True)
 class Similarity:
     """Documents link if their sets of `width`-word shingles have a Jaccard index of `threshold`.
 
-    The other two settings change only the cost: `most_matches` is the most shared prefix shingles
-    that a document may ask for, and rarity is counted in a table of `2 ** count_bits` cells.
+    The other settings change only the cost. `most_matches` is the most shared prefix shingles that
+    a document may ask for. Rarity is counted in a table of `2 ** count_bits` cells, by default one
+    that fits the corpus. Families of copies are gathered in `hub_passes` before the rest is paired.
     """
 
     width: int = 5
     threshold: float = 0.8
     most_matches: int = 4
-    count_bits: int = 22
+    count_bits: int | None = None
+    hub_passes: int = 2
 
     def __post_init__(self):
-        if not (0 < self.threshold <= 1 and min(self.width, self.most_matches) >= 1):
-            raise ValueError("threshold must be in (0, 1], width and most_matches at least 1.")
+        if not 0 < self.threshold <= 1:
+            raise ValueError("threshold must be in (0, 1].")
+        if min(self.width, self.most_matches, self.hub_passes) < 1:
+            raise ValueError("width, most_matches and hub_passes must be at least 1.")
 
 
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -69,9 +78,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     even if its id repeats. A null id links like any other, and names a group only if the group has
     no other. Other columns are ignored, and no rows give none.
     """
-    with scratch_tables(docs.sparkSession) as store:
+    with scratch_tables(docs.sparkSession) as store, freed_shuffles(docs.sparkSession):
         index = PrefixIndex(docs, similarity, store)
-        grouped = _with_groups(index.nodes, _connect(index, store))
+        components = _connect(index, similarity.hub_passes, store)
+        grouped = store(_with_groups(index.nodes.drop("key"), components))
         names = grouped.groupBy("group").agg(F.min("set_id").alias("component_id"))
         named = salted_join(grouped, names, "group").select("fingerprint", "component_id", "set_id")
         rows = index.rows.select("key", "key.doc_id", "size", "fingerprint")
@@ -88,10 +98,9 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     """
     with scratch_tables(docs.sparkSession) as store:
         index = PrefixIndex(docs, similarity, store)
-        entries = index.entries.withColumn("group", F.col("node"))
-        entries = index.with_parities(entries)
+        entries = index.with_parities(index.entries)
         wanted = (F.col("node") > F.col("probe.node")) & index.parities_agree()
-        links = index.verify(index.candidates(entries, entries, wanted, index.hot_tokens))
+        links = index.verify(index.candidates(entries, entries, wanted, F.col("parts")))
         for end in ("node", "other"):
             ids = index.nodes.select("node", "set_id").toDF(end, f"{end}_id")
             links = salted_join(links, ids, end)
@@ -123,7 +132,8 @@ class PrefixIndex:
     """The inverted lists of a corpus's prefixes, and the sets that are needed to verify pairs.
 
     `rows` has each document's signature and `nodes` each distinct set. `entries` has one row for
-    each prefix shingle (`token`) that a node shares with some other node.
+    each prefix shingle (`token`) that a node shares with some other node, with the number of
+    `parts` that its list is dealt into.
     """
 
     def __init__(self, docs: DataFrame, similarity: Similarity, store: Store):
@@ -135,7 +145,8 @@ class PrefixIndex:
         def longest_prefix(size: int) -> int:
             return size * spare // whole + similarity.most_matches
 
-        counts = count_shingles(texts, similarity.width, similarity.count_bits)
+        bits = similarity.count_bits or fitting_bits(texts)
+        counts = count_shingles(texts, similarity.width, bits)
         signed = signatures(texts, similarity.width, counts, longest_prefix)
         self.rows = store(signed.withColumn("node", F.monotonically_increasing_id()))
         equals = self.rows.filter(F.col("size") > 0).groupBy("fingerprint")
@@ -147,8 +158,10 @@ class PrefixIndex:
         prefixes = self.rows.join(lookup_side(self.nodes.select("node")), "node", "left_semi")
         posted = prefixes.select("node", "size", F.posexplode("prefix").alias("position", "token"))
         lists = store(posted.groupBy("token").count().filter(F.col("count") > 1))
-        self.hot_tokens = _heaviest(lists, HOT_ROWS)
-        self.entries = store(self._adapt(self.join_lists(posted, lists.hint("shuffle_hash"))))
+        longest = lists.filter(F.col("count") >= HOT_ROWS).orderBy(F.desc("count"), "token")
+        hot = dict(longest.limit(MOST_HOT_KEYS).collect())
+        listed = salted_join(posted, lists.hint("shuffle_hash"), "token", hot=hot)
+        self.entries = store(self._adapt(listed))
 
         needed = store(self.nodes.join(self.entries.select("node").distinct(), "node", "left_semi"))
         own, listed = F.col("key"), F.col("listed")
@@ -157,10 +170,6 @@ class PrefixIndex:
         reread = reread.select("node", "text")
         self._sets = store(whole_sets(reread.dropDuplicates(["node"]), similarity.width))
 
-    def join_lists(self, entries: DataFrame, by_token: DataFrame) -> DataFrame:
-        """Join on `token`, with long lists spread over many tasks."""
-        return salted_join(entries, by_token, "token", hot=self.hot_tokens)
-
     def with_parities(self, entries: DataFrame) -> DataFrame:
         """Add the `parity` of each entry's set."""
         return entries.join(self._sets.select("node", "parity"), "node")
@@ -176,14 +185,32 @@ class PrefixIndex:
         """Whether a shingle can be among the first `matches` shared with a set of size `other`."""
         return position < size - self._least_overlap(size + other) + matches
 
+    def reach(self) -> Column:
+        """The largest set with which an entry's shingle can be the first that a link shares."""
+        factor = (1 + self._threshold) / self._threshold
+        scaled = (F.col("size") - F.col("position")) * factor.numerator
+        return F.call_function("div", scaled, F.lit(factor.denominator)) - F.col("size")
+
     def candidates(
-        self, entries: DataFrame, probes: DataFrame, wanted: Column, hot: dict
+        self,
+        entries: DataFrame,
+        probes: DataFrame,
+        wanted: Column,
+        probe_parts: Column | None = None,
     ) -> DataFrame:
-        """The pairs (node, other) of an entry and a `probe` that share enough of their prefixes."""
+        """The pairs (node, other) of an entry and a `probe` that share enough of their prefixes.
+
+        Where a list can have many probes, they are dealt into `probe_parts` as well.
+        """
         probe, size = F.col("probe"), F.col("size")
-        described = probes.select("token", F.struct("*").alias("probe"))
+        key, probes = ["token", "part"], probes.withColumn("probe", F.struct("*"))
+        if probe_parts is not None:
+            entries = entries.withColumn("probe_part", _every_part(probe_parts))
+            probes = probes.withColumn("probe_part", _own_part(probe_parts))
+            key.append("probe_part")
+        entries, probes = _in_parts(entries, probes)
         matches = F.least("matches", probe.matches).alias("needed")
-        met = salted_join(entries, described, "token", hot=hot).filter(
+        met = entries.join(probes.select(*key, "probe"), key).filter(
             wanted
             & (F.least(size, probe.size) >= _ceiling(F.greatest(size, probe.size), self._threshold))
             & self.in_prefix(F.col("position"), size, probe.size, matches)
@@ -239,68 +266,114 @@ class PrefixIndex:
         cheapest = F.min(F.struct(cost, matches, candidates.alias("candidates"))).alias("plan")
         plans = offered.groupBy("node", size, "pull").agg(cheapest).filter("plan.candidates > 0")
         kept = entries.join(plans, ["node", "size"]).filter(F.col("beyond") < F.col("plan.matches"))
-        return kept.select("token", "node", "size", "position", "plan.matches", "pull")
+        parts = F.ceil(F.col("count") / PART_ENTRIES).alias("parts")
+        return kept.select("token", parts, "node", "size", "position", "plan.matches", "pull")
 
 
-def _connect(index: PrefixIndex, store: Store) -> DataFrame:
+def _connect(index: PrefixIndex, hub_passes: int, store: Store) -> DataFrame:
     """The `component` of each `node` that has a link.
 
     In a list, only pairs from different groups are open, and each has an end outside the list's
-    largest group. While there are many, each list is probed by one hub alone: the outsider with the
-    most widely shared prefix, which tends to be the original of the copies. At last all outsiders
-    probe, so every pair has then been ruled out, verified, or connected some other way.
+    largest group. In the first passes each list is probed by one hub alone: the outsider with the
+    most widely shared prefix, which tends to be the original of the copies. In the last all
+    outsiders probe, so every pair has then been ruled out, verified, or connected some other way.
     """
     links = index.nodes.select("node", F.col("node").alias("other")).limit(0)
     components = links.toDF("node", "component")
-    entries, group, probe = index.entries, F.col("group"), F.col("probe")
-    affordable, previous = OPEN_PAIRS_PER_ENTRY * entries.count(), inf
-    outside = group != F.col("main")
-    while True:
-        entries = store(_open_entries(index, _with_groups(entries.drop("group"), components)))
-        outsiders = entries.filter(outside)
-        open_pairs = outsiders.agg(F.sum("length")).first()[0]
-        if not open_pairs:
-            return components
-        last = open_pairs <= affordable or open_pairs > (1 - LEAST_PROGRESS) * previous
-        if last:
-            hot = _heaviest(outsiders.groupBy("token").agg(F.sum("length")), HOT_PAIRS)
-            wanted = (~outside | (group > probe.group)) & index.parities_agree()
-            entries = index.with_parities(entries)
-            pairs = index.candidates(entries, entries.filter(outside), wanted, hot)
-        else:
-            best = F.max(F.struct("pull", "node", "group", "size", "position", "matches"))
-            hubs = outsiders.groupBy("token").agg(best.alias("hub")).select("token", "hub.*")
-            pairs = index.candidates(entries, hubs, group != probe.group, index.hot_tokens)
+    group, outside, probe = F.col("group"), F.col("outside"), F.col("probe")
+
+    def follow(pairs: DataFrame) -> None:
+        nonlocal links, components
         found = index.verify(pairs).select("node", "other")
         if not found.isEmpty():
             links = links.union(found)
             blocks = links.count() // EDGES_IN_MEMORY + 1
             components = store(connected_components(links.coalesce(blocks)))
-        if last:
+
+    entries = index.entries.withColumns({"group": F.col("node"), "outside": F.lit(True)})
+    for _ in range(hub_passes):
+        best = F.max(F.struct("pull", "node", "group", "size", "position", "matches")).alias("hub")
+        hubs = entries.filter(outside).groupBy("token", "parts").agg(best)
+        hubs = hubs.select("token", "parts", "hub.*")
+        follow(index.candidates(entries, hubs, group != probe.group))
+        grouped = store(_with_groups(entries.select(*index.entries.columns), components))
+        hopeful = store(grouped.join(_hopeful_nodes(index, grouped), "node", "left_semi"))
+        entries = store(_open_entries(index, hopeful))
+        if entries.isEmpty():
             return components
-        entries, previous = entries.drop("main", "length"), open_pairs
+
+    entries = index.with_parities(entries)
+    wanted = (~outside | (group > probe.group)) & index.parities_agree()
+    probe_parts = F.ceil(F.col("outsiders") / PART_ENTRIES)
+    follow(index.candidates(entries, entries.filter(outside), wanted, probe_parts))
+    return components
+
+
+def _hopeful_nodes(index: PrefixIndex, entries: DataFrame) -> DataFrame:
+    """The nodes with an entry that could be the first shingle of a link to another group.
+
+    An entry meets no other entries here, only summaries of its list: by band of size, one for each
+    large group and one for all small ones. So two families that fall just short of each other are
+    told apart at the cost of their members, not of their pairs.
+    """
+    size, band = F.col("size"), F.floor(BANDS_PER_DOUBLING * F.log2("size")).alias("band")
+    groups = entries.groupBy("token", "parts", band, "group").agg(
+        F.count("*").alias("members"),
+        F.min(size).alias("size"),
+        F.max(index.reach()).alias("reach"),
+    )
+    if_large = F.when(F.col("members") >= PART_ENTRIES, F.col("group")).alias("large")
+    summary = F.struct(
+        F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
+        F.min(size).alias("size"),
+        F.max("reach").alias("reach"),
+    )
+    summaries = groups.groupBy("token", "parts", "band", if_large).agg(summary.alias("others"))
+    entries, summaries = _in_parts(entries, summaries)
+    summaries = summaries.select("token", "part", "others").toDF("listed", "listed_part", "others")
+    others = F.col("others")
+    could_link = (
+        (F.col("token") == F.col("listed"))
+        & (F.col("part") == F.col("listed_part"))
+        & ~F.col("group").eqNullSafe(others.only_group)
+        & (others.size <= index.reach())
+        & (size <= others.reach)
+    )
+    return entries.join(summaries, could_link, "left_semi").select("node").distinct()
 
 
 def _open_entries(index: PrefixIndex, entries: DataFrame) -> DataFrame:
-    """The entries that may still link two groups, with their list's `length` and `main` group."""
-    groups = entries.groupBy("token", "group").agg(
+    """The entries that may still link two groups.
+
+    Each says whether it is `outside` its list's largest group, and how many `outsiders` there are.
+    """
+    groups = entries.groupBy("token", "parts", "group").agg(
         F.count("*").alias("members"), F.min("size").alias("size"), F.max("pull").alias("pull")
     )
-    lists = groups.groupBy("token").agg(
-        F.count("*").alias("groups"),
-        F.sum("members").alias("length"),
+    lists = groups.groupBy("token", "parts").agg(
+        (F.sum("members") - F.max("members")).alias("outsiders"),
         F.min("size").alias("least_size"),
-        F.max(F.struct("members", -F.col("pull"), "group")).group.alias("main"),
+        F.max(F.struct("members", "pull", "group")).group.alias("main"),
     )
-    joined = index.join_lists(entries, lists.filter(F.col("groups") > 1))
+    entries, lists = _in_parts(entries, lists.filter(F.col("outsiders") > 0))
     useful = index.in_prefix(*map(F.col, ("position", "size", "least_size", "matches")))
-    return joined.filter(useful).drop("groups", "least_size")
+    joined = entries.join(lists.drop("parts"), ["token", "part"]).filter(useful)
+    marked = joined.withColumn("outside", F.col("group") != F.col("main"))
+    return marked.drop("part", "least_size", "main")
+
+
+def _in_parts(entries: DataFrame, of_lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each entry in its own `part` of its list, and each row `of_lists` in every part."""
+    own, every = _own_part(F.col("parts")), _every_part(F.col("parts"))
+    return entries.withColumn("part", own), of_lists.withColumn("part", every)
+
+
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
 
 
-def _heaviest(weights: DataFrame, least: int) -> dict:
-    """The boundedly many tokens of `weights` (token, weight) that are worth salting."""
-    heavy = weights.toDF("token", "weight").filter(F.col("weight") >= least)
-    return dict(heavy.orderBy(F.desc("weight"), "token").limit(MOST_HOT_KEYS).collect())
+def _every_part(parts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), parts - 1))
 
 
 def _with_groups(rows: DataFrame, components: DataFrame) -> DataFrame:

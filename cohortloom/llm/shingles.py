@@ -7,6 +7,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from cohortloom.llm.batches import (
     Batches,
@@ -19,6 +20,11 @@ from cohortloom.llm.batches import (
 
 PARITY_WORDS = 8
 
+# By default shingles are counted in one cell per this many bytes of text. Every task holds the
+# whole table, which sets its greatest size.
+BYTES_PER_CELL = 256
+LEAST_COUNT_BITS, MOST_COUNT_BITS = 16, 24
+
 _KEY = "key struct<doc_id: long, digest: long>"
 
 
@@ -39,6 +45,12 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
         yield ordered[is_new]
 
 
+def fitting_bits(texts: DataFrame) -> int:
+    """The bits of a table of counts that has room for the shingles of `texts`."""
+    cells = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_CELL
+    return min(max(cells.bit_length(), LEAST_COUNT_BITS), MOST_COUNT_BITS)
+
+
 def count_shingles(texts: DataFrame, width: int, bits: int) -> np.ndarray:
     """In how many of all `texts` the shingles occur, summed by the last `bits` bits of the hash."""
 
