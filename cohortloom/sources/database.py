@@ -1,29 +1,33 @@
 """A relational database, reached over JDBC."""
 
-import re
-from collections.abc import Mapping
+from collections.abc import Collection, Iterable, Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
-from datetime import date
-from itertools import pairwise
-from string import ascii_lowercase, digits
+from datetime import date, timedelta
+from functools import reduce
+from itertools import groupby, pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.schemas import IDENTIFIERS
+from cohortloom.sources.key_ranges import Key, even_ranges
+from cohortloom.sources.schemas import IDENTIFIERS, require_columns
+from cohortloom.sources.statements import (
+    NUMBER_TYPES,
+    TEXT_TYPES,
+    TIME_TYPES,
+    Connection,
+    as_subquery,
+    bind_parameters,
+    dialect_of,
+)
+from cohortloom.sources.workspace import materialize
 
 # The column of each growing table that rises steadily, so that an index can serve ranges of it.
 SPLIT_COLUMNS = {"subscriptions": "recorded_at", "payments": "id", "entrances": "id"}
 SMALL_TABLES = ("calendar_days", "traffic_rates")
 
-# Ranges are given up if one holds more than this many times its share of the rows.
-MOST_IMBALANCE = 1.5
-
-# Remainders are taken by a prime first, so that ids with a common stride still spread.
-MIXING_PRIME = 1009
-WHOLE_NUMBER = re.compile(r"(small|big)?int|decimal\(\d+,0\)")
-
+ROW_NUMBER = "cohortloom_row"
 ROWS_PER_TRIP = 10_000
 
 
@@ -36,6 +40,10 @@ class Database:
     `connections` is how many parts are read, or partitions written, at once. `options` go to
     Spark's JDBC source as they are.
 
+    Staging tables and the ledger of loads are made in `work_schema`, or else beside the others. On
+    a `read_only` connection, such as a replica's, a query's result is fetched in one piece instead.
+    `checksum` is SQL that makes a whole number of the text `{}`, for dialects that have none known.
+
     JDBC passes times through the JVM's zone and would shift them, so tables with times are refused
     unless the JVMs run in UTC.
     """
@@ -47,78 +55,134 @@ class Database:
     split_columns: Mapping[str, str] = field(default_factory=dict)
     connections: int = 8
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    work_schema: str | None = None
+    read_only: bool = False
+    checksum: str | None = None
+
+    @property
+    def can_checksum(self) -> bool:
+        """Whether the database can compute `daily_checksums`."""
+        return bool(self.checksum or dialect_of(self.url).checksum)
+
+    def connect(self, spark: SparkSession) -> closing[Connection]:
+        """A connection for short statements, to be used in a `with` block."""
+        prefix = f"{self.work_schema}." if self.work_schema else ""
+        return closing(Connection(spark, self.url, self._properties(), prefix))
+
+    def table_name(self, name: str) -> str:
+        """What the database calls a table."""
+        return self.tables.get(name, name)
 
-    def scan_table(self, spark: SparkSession, name: str) -> DataFrame:
-        """A whole table, read in even parts: by ranges where these are even, else by remainders."""
-        if name in SMALL_TABLES:
-            return self._read(spark, self._table(name))
-        column = self.split_columns.get(name) or SPLIT_COLUMNS.get(name, "")
-        return self._read_in_parts(spark, self._table(name), column)
+    def scan_table(self, spark: SparkSession, name: str, where: str = "1 = 1") -> DataFrame:
+        """A table, or its rows that meet an SQL condition, read in ranges of equal size.
+
+        The ranges are of its split column, or else of its ids or any column that can be ordered.
+        A table that has none is read like the result of a query.
+        """
+        table = self.table_name(name)
+        _require_utc(self._read(spark, table))
+        if name in SMALL_TABLES or self.connections < 2:
+            return self._read(spark, table, [where])
+        with self.connect(spark) as connection:
+            if keys := self._keys(connection, name):
+                parts = even_ranges(connection, table, keys, self.connections, f"({where})")
+                return self._read(spark, table, parts)
+        return self._run_once(spark, f"SELECT * FROM {table} WHERE {where}")
+
+    def scan_days(
+        self, spark: SparkSession, name: str, time: str, days: Collection[date | None]
+    ) -> DataFrame:
+        """The rows of a table whose `time` falls on one of `days`, or is null if None is one."""
+        with self.connect(spark) as connection:
+            column = _quoted(connection, self.table_name(name), [time])[time]
+        return self.scan_table(spark, name, _on_days(column, days))
 
     def scan_query(self, spark: SparkSession, sql: str, **parameters) -> DataFrame:
         """The result of a query that the database runs, with `:name` for each of the `parameters`.
 
-        Every connection runs the query and keeps its own part, so it must give the same rows each
-        time. The columns come from its metadata.
+        It runs once, into a staging table with numbered rows. That is fetched in equal ranges into
+        the shared folder and dropped, so neither a retried task nor a second use of the result
+        asks again. The columns come from the query's metadata.
         """
-        return self._read_in_parts(spark, as_subquery(bind_parameters(sql, parameters)))
+        return self._run_once(spark, bind_parameters(sql, parameters))
+
+    def daily_checksums(
+        self,
+        spark: SparkSession,
+        name: str,
+        time: str,
+        columns: Iterable[str],
+        days: Collection[date | None] | None = None,
+    ) -> dict[date | None, list[int]]:
+        """Per day of `time`, a table's rows and the sum of a hash of their `columns`.
+
+        The database computes both, so one row per day leaves it. Only `days` are read if given.
+        """
+        table, checksum = self.table_name(name), self.checksum or dialect_of(self.url).checksum
+        with self.connect(spark) as connection:
+            kinds = {name.lower(): kind for name, kind in connection.column_types(table).items()}
+            quoted = _quoted(connection, table, [time, *columns])
+            fields = (_spelled(column, kinds[name]) for name, column in quoted.items())
+            hashed = checksum.format(reduce(_concatenated, fields))
+            where = "1 = 1" if days is None else _on_days(quoted[time], days)
+            found = connection.ask(
+                f"""SELECT dated, COUNT(*), SUM(hashed) FROM (
+                    SELECT CAST({quoted[time]} AS DATE) AS dated,
+                        CAST({hashed} AS DECIMAL(31)) AS hashed
+                    FROM {table} WHERE {where}) hashes GROUP BY dated"""
+            )
+        return {day and date.fromisoformat(day[:10]): list(map(int, rest)) for day, *rest in found}
 
     def columns(self, spark: SparkSession, name: str) -> list[str]:
         """The column names of a table, without reading a row."""
-        return self._read(spark, self._table(name)).columns
+        return self._read(spark, self.table_name(name)).columns
+
+    def has_table(self, spark: SparkSession, name: str) -> bool:
+        """Whether there is such a table."""
+        with self.connect(spark) as connection:
+            return connection.exists(self.table_name(name))
 
     def count_rows(self, spark: SparkSession, name: str) -> int:
         """A table's row count as the database itself gives it."""
-        return int(self._aggregate(spark, self._table(name), "COUNT(*)")[0])
+        with self.connect(spark) as connection:
+            return connection.count(self.table_name(name))
 
     def append(self, rows: DataFrame, name: str) -> None:
-        """Insert `rows` into a table by column name, in one transaction per connection."""
+        """Insert `rows` into a table by column name, creating it if need be.
+
+        Each connection commits on its own and a retried task inserts again; see `load_rows`.
+        """
         _require_utc(rows)
         writer = rows.write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, self._table(name), mode="append", properties=self._properties())
-
-    def delete_from(self, spark: SparkSession, name: str, column: str, start: date) -> None:
-        """Delete the rows of a table whose `column` is `start` or later."""
-        (stored,) = (one for one in self.columns(spark, name) if one.lower() == column.lower())
-        dialect, table = self._dialect(spark), self._table(name)
-        statement = f"DELETE FROM {table} WHERE {dialect.quoteIdentifier(stored)} >= :start"
-        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
-        properties = spark._jvm.PythonUtils.toScalaMap(self._properties())
-        connect = dialect.createConnectionFactory(jdbc.JDBCOptions(self.url, table, properties))
-        with closing(connect.apply(-1)) as connection:
-            connection.createStatement().executeUpdate(bind_parameters(statement, {"start": start}))
+        writer.jdbc(self.url, self.table_name(name), mode="append", properties=self._properties())
 
     def _read(self, spark: SparkSession, table: str, parts: list[str] | None = None) -> DataFrame:
         return spark.read.jdbc(self.url, table, predicates=parts, properties=self._properties())
 
-    def _aggregate(self, spark: SparkSession, table: str, *values: str) -> tuple:
-        listed = ", ".join(f"{value} AS value_{place}" for place, value in enumerate(values))
-        return self._read(spark, as_subquery(f"SELECT {listed} FROM {table}")).first()
-
-    def _read_in_parts(self, spark: SparkSession, table: str, column: str = "") -> DataFrame:
-        whole = self._read(spark, table)
-        _require_utc(whole)
-        if self.connections < 2:
-            return whole
-        quote = self._dialect(spark).quoteIdentifier
-        for name, kind in whole.dtypes:
-            if name.lower() == column.lower() and kind != "string":
-                if ranges := self._even_ranges(spark, table, quote(name)):
-                    return self._read(spark, table, ranges)
-        keys = {quote(name): kind for name, kind in _naming_columns(whole)}
-        return self._read(spark, table, remainder_conditions(keys, self.connections))
-
-    def _even_ranges(self, spark: SparkSession, table: str, column: str) -> list[str] | None:
-        bounds = self._aggregate(spark, table, f"MIN({column})", f"MAX({column})")
-        ranges = range_conditions(column, *bounds, self.connections)
-        sizes = self._aggregate(spark, table, *(f"COUNT(CASE WHEN {r} THEN 1 END)" for r in ranges))
-        return ranges if max(sizes) * self.connections <= MOST_IMBALANCE * int(sum(sizes)) else None
-
-    def _table(self, name: str) -> str:
-        return self.tables.get(name, name)
-
-    def _dialect(self, spark: SparkSession):
-        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+    def _run_once(self, spark: SparkSession, sql: str) -> DataFrame:
+        in_one_piece = self._read(spark, as_subquery(sql))
+        _require_utc(in_one_piece)
+        if self.read_only or self.connections < 2:
+            return materialize(in_one_piece)
+        columns = f"ROW_NUMBER() OVER () AS {ROW_NUMBER}, query_result.*"
+        numbered = f"SELECT {columns} FROM {as_subquery(sql)}"
+        with self.connect(spark) as connection, connection.staging_table() as staging:
+            create = connection.dialect.create_empty
+            connection.execute(create.format(table=staging, query=numbered))
+            count = connection.execute(f"INSERT INTO {staging} {numbered}")
+            connection.index(staging, ROW_NUMBER)
+            cuts = (count * part // self.connections for part in range(self.connections + 1))
+            parts = [f"{ROW_NUMBER} BETWEEN {done + 1} AND {last}" for done, last in pairwise(cuts)]
+            staged = self._read(spark, staging, parts)
+            return materialize(staged.drop(staged.columns[0]))
+
+    def _keys(self, connection: Connection, name: str) -> list[Key]:
+        """A table's columns that can be ordered: its split column, its ids, and the others."""
+        chosen = (self.split_columns.get(name) or SPLIT_COLUMNS.get(name, "")).lower()
+        kinds = connection.column_types(self.table_name(name))
+        usable = [one for one in kinds if kinds[one] in NUMBER_TYPES + TEXT_TYPES + TIME_TYPES]
+        usable.sort(key=lambda one: (one.lower() != chosen, one.lower() not in IDENTIFIERS))
+        return [(connection.quote(one), kinds[one]) for one in usable]
 
     def _properties(self) -> dict[str, str]:
         settings = {
@@ -132,72 +196,31 @@ class Database:
         return {key: str(value) for key, value in settings.items() if value is not None}
 
 
-def as_subquery(sql: str) -> str:
-    """A query in the form in which it can follow FROM."""
-    # The line break keeps a trailing comment from swallowing the closing parenthesis.
-    return f"({sql.strip().removesuffix(';')}\n) query_result"
+def _quoted(connection: Connection, table: str, columns: Iterable[str]) -> dict[str, str]:
+    stored, columns = connection.quoted_columns(table), list(columns)
+    require_columns(stored, columns, f"Table {table}")
+    return {name: stored[name] for name in columns}
 
 
-def bind_parameters(sql: str, parameters: Mapping[str, date | int]) -> str:
-    """`sql` with a JDBC literal in place of each `:name` outside its quotes and comments."""
+def _on_days(time: str, days: Collection[date | None]) -> str:
+    """An SQL condition with one range of `time` for each run of consecutive `days`."""
+    conditions = [f"{time} IS NULL" if None in days else "1 = 0"]
+    numbered = enumerate(sorted(day for day in days if day))
+    for _, run in groupby(numbered, lambda one: one[1].toordinal() - one[0]):
+        run = [day for _, day in run]
+        start, end = (f"{{ts '{day} 00:00:00'}}" for day in (run[0], run[-1] + timedelta(days=1)))
+        conditions.append(f"{time} >= {start} AND {time} < {end}")
+    return " OR ".join(conditions)
 
-    def literal(match: re.Match) -> str:
-        if match[1] is None:
-            return match[0]
-        if match[1] not in parameters:
-            raise ValueError(f"The query has the unknown parameter :{match[1]}.")
-        value = parameters[match[1]]
-        return f"{{d '{value}'}}" if isinstance(value, date) else f"{value:d}"
 
-    passed_over = r"""'[^']*'|"[^"]*"|`[^`]*`|(?:--|\#)[^\n]*|/\*.*?\*/|::"""
-    return re.sub(rf"(?s){passed_over}|:([A-Za-z_]\w*)", literal, sql)
+def _spelled(column: str, kind: int) -> str:
+    """SQL for a value as text, closed by a mark that tells a null from an empty text."""
+    text = f"RTRIM(CAST({column} AS CHAR(40)))" if kind in NUMBER_TYPES + TIME_TYPES else column
+    return f"COALESCE({_concatenated(text, "'|'")}, '~')"
 
 
-def range_conditions(column: str, low, high, parts: int) -> list[str]:
-    """SQL conditions that cut a numeric or time column into up to `parts` equal ranges.
-
-    Every row meets exactly one: the outer ranges are open-ended and nulls have their own.
-    """
-    if low is None or low == high or parts < 2:
-        return ["1 = 1"]
-    cuts = sorted({low + (high - low) * part // parts for part in range(1, parts)})
-    literals = [f"'{cut}'" if isinstance(cut, date) else str(cut) for cut in cuts]
-    return [
-        f"{column} IS NULL",
-        f"{column} < {literals[0]}",
-        *(f"{column} >= {start} AND {column} < {end}" for start, end in pairwise(literals)),
-        f"{column} >= {literals[-1]}",
-    ]
-
-
-def remainder_conditions(columns: Mapping[str, str], parts: int) -> list[str]:
-    """SQL conditions that deal rows into `parts` by a number made of their `columns` of any type.
-
-    Every row meets exactly one. Dialects share no hash function, so a text or a date contributes
-    its last character.
-    """
-
-    def number(column: str, kind: str) -> str:
-        if WHOLE_NUMBER.fullmatch(kind):
-            return f"COALESCE(ABS(MOD({column}, {MIXING_PRIME})), 0)"
-        text = column if kind == "string" else f"CAST({column} AS CHAR(10))"
-        last = f"LOWER(CAST(SUBSTR({text}, LENGTH({text})) AS CHAR(1)))"
-        codes = " ".join(f"WHEN '{one}' THEN {n}" for n, one in enumerate(digits + ascii_lowercase))
-        return f"CASE WHEN LENGTH({text}) > 0 THEN CASE {last} {codes} ELSE 0 END ELSE 0 END"
-
-    if not columns:
-        return ["1 = 1"]
-    terms = (f"{31 * n + 1} * {number(*column)}" for n, column in enumerate(columns.items()))
-    mixed = f"MOD({' + '.join(terms)}, {MIXING_PRIME})"
-    return [f"MOD({mixed}, {parts}) = {part}" for part in range(parts)]
-
-
-def _naming_columns(rows: DataFrame) -> list[tuple[str, str]]:
-    """The columns least likely to change between reads: ids, else texts and dates, else counts."""
-    labels = [(name, kind) for name, kind in rows.dtypes if kind in ("string", "date")]
-    numbers = [(name, kind) for name, kind in rows.dtypes if WHOLE_NUMBER.fullmatch(kind)]
-    ids = [(name, kind) for name, kind in labels + numbers if name.lower() in IDENTIFIERS]
-    return ids or labels or numbers
+def _concatenated(left: str, right: str) -> str:
+    return f"{{fn CONCAT({left}, {right})}}"
 
 
 def _require_utc(rows: DataFrame) -> None:

@@ -43,6 +43,9 @@ EVENT_TIMES = {"subscriptions": "substartdate", "payments": "payment_date"}
 # A fact table may be partitioned by the Monday of that time's week, or by its day.
 EVENT_WEEK, EVENT_DAY = "event_week", "event_day"
 
+# When a row of a fact table arrived, and the partition column for the day of that.
+ARRIVAL_TIME, ARRIVAL_DAY = "recorded_at", "arrival_day"
+
 # Only the late-data and payback jobs need these; the reports run on tables that lack them.
 OPTIONAL_COLUMNS = frozenset({"recorded_at", "payout"})
 
@@ -85,6 +88,12 @@ def conform(rows: DataFrame, schema: Mapping[str, str], what: str) -> DataFrame:
     )
 
 
+def converted(rows: DataFrame, name: str, stated: str) -> Column:
+    """One column of `rows` in its `stated` type."""
+    require_columns(rows.columns, [name], "The table")
+    return _convert(name, rows.select(name).dtypes[0][1], stated)
+
+
 def _convert(name: str, stored: str, stated: str) -> Column:
     if stored == stated or (stored == "string" and name in IDENTIFIERS):
         return F.col(name)

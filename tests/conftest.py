@@ -1,12 +1,14 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow as pa
 import pytest
 
 from cohortloom.jobs import JOBS
 from cohortloom.session import build_session
+from cohortloom.sources.database import Database
 from tests.extracts import awkward_rows, write_extract
 
 # The jobs here are too small to repay the optimizing compiler, and JDBC needs a JVM in UTC.
@@ -62,6 +64,19 @@ def empty(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def derby(spark) -> Database:
+    """A new, empty database in the in-memory Derby that comes with Spark."""
+    return Database(f"jdbc:derby:memory:test_{uuid4().hex};create=true", connections=4)
+
+
+@pytest.fixture
+def connection(spark, derby):
+    """An open connection to `derby`."""
+    with derby.connect(spark) as opened:
+        yield opened
+
+
 @pytest.fixture
 def data(request, extract) -> str:
     """The folder of the extract that a test marked with `runs` is given."""

@@ -56,18 +56,31 @@ def rows_of(rows: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def steps_above(rows: DataFrame, scanned: str) -> list[str]:
+    """The names of the steps of a plan, from the scan that mentions `scanned` up to the result."""
+
+    def path_to(node) -> list[str] | None:
+        children = [node.children().apply(place) for place in range(node.children().size())]
+        if not children:
+            return [] if scanned in node.toString() else None
+        paths = (path for path in map(path_to, children) if path is not None)
+        return next(([*path, node.nodeName()] for path in paths), None)
+
+    return path_to(rows._jdf.queryExecution().executedPlan().initialPlan())
+
+
 def data_files(folder: Path | str) -> dict[str, bytes]:
     """The content of every data file under `folder`, by relative path."""
     paths = (path.relative_to(folder) for path in sorted(Path(folder).rglob("part-*")))
     return {str(path): (folder / path).read_bytes() for path in paths if path.parts[0][0] != "_"}
 
 
-def spoil(folder: Path | str, pattern: str = "**") -> int:
+def spoil(folder: Path | str, pattern: str = "**", name: str = "part-*") -> int:
     """Ruin the rows of the Parquet files under `pattern`, so that reading any fails; count them.
 
     Their size, time and footer stay as they were, so they can still be listed and skipped.
     """
-    files = list(Path(folder).glob(f"{pattern}/part-*.parquet"))
+    files = list(Path(folder).glob(f"{pattern}/{name}.parquet"))
     for file in files:
         content, status = file.read_bytes(), file.stat()
         footer = 8 + int.from_bytes(content[-8:-4], "little")
