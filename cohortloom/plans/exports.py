@@ -1,13 +1,15 @@
 """Other ways into and out of the report: a supplied query, appended text, XML and tables."""
 
+from collections.abc import Mapping
 from datetime import date, timedelta
-from uuid import uuid4
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.plans.reports import BUNDLED_QUERY, build_report, export_report
 from cohortloom.settings import AS_OF
+from cohortloom.sources.catalog import new_table
 from cohortloom.sources.database import Database
 from cohortloom.sources.delimited import DELIMITER
 from cohortloom.sources.markup import read_xml, write_xml
@@ -51,14 +53,16 @@ def report_load_table(
     *,
     target: str | None = None,
     target_database: Database | None = None,
+    load_id: str | None = None,
     **report_options,
 ) -> DataFrame:
     """Insert the report's paid rows into the existing table `target`, matching columns by name.
 
     The table is in `target_database` if one is given, else in the session's catalog. Without a
-    `target` the rows go to a new catalog table.
+    `target` the rows go to a new catalog table. Under a `load_id` they are inserted only once.
     """
-    return load_table(_report_for_paid_rows(spark, data, report_options), target, target_database)
+    report = _report_for_paid_rows(spark, data, report_options)
+    return load_table(report, target, target_database, load_id)
 
 
 def report_from_query(spark: SparkSession, data: Location, **options) -> DataFrame:
@@ -78,15 +82,21 @@ def export_xml(report: DataFrame, folder: str) -> DataFrame:
     return read_xml(report.sparkSession, folder, rows.schema)
 
 
-def load_table(report: DataFrame, target: str | None, database: Database | None) -> DataFrame:
+def load_table(
+    report: DataFrame, target: str | None, database: Database | None, load_id: str | None = None
+) -> DataFrame:
     """Insert the paid rows of `report` into a table and read the table back."""
     if target is None:
         if database is not None:
             raise ValueError("Loading into a database needs the name of the target table.")
-        target = f"cohort_report_{uuid4().hex}"
-        folder = output_folder(report.sparkSession, None, "report-table")
-        report.limit(0).write.saveAsTable(target, format="parquet", path=folder)
-    return write_table(_paid_rows(report), target, database)
+        target = new_table(report.sparkSession, "cohort_report", report.schema)
+    return write_table(_paid_rows(report), target, database, load_id)
+
+
+def by_sink(contents: Mapping[str, DataFrame]) -> DataFrame:
+    """What several sinks hold, as one table with the name of each row's `sink`."""
+    labelled = (rows.select(F.lit(sink).alias("sink"), "*") for sink, rows in contents.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
 
 def _report_for_paid_rows(spark: SparkSession, data: Location, options: dict) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cohortloom.sources.files import list_folder, replacing_writer
+from cohortloom.sources.loads import publish_files
 from cohortloom.sources.schemas import SchemaError
 
 DELIMITER = ";"
@@ -19,11 +20,14 @@ def write_delimited(rows: DataFrame, folder: str, delimiter: str = DELIMITER) ->
     replacing_writer(rows, folder).options(**_format(delimiter)).csv(folder)
 
 
-def append_delimited(rows: DataFrame, folder: str, delimiter: str = DELIMITER) -> None:
+def append_delimited(
+    rows: DataFrame, folder: str, delimiter: str = DELIMITER, load_id: str | None = None
+) -> None:
     """Add `rows` to an export as new files, leaving the earlier ones untouched.
 
     The new files start with the header as well. Readers skip the first line of every file, so no
-    header turns up among the data and no row is taken for a header.
+    header turns up among the data and no row is taken for a header. Under a `load_id` the rows are
+    added once, however often this is stopped and called again.
     """
     earlier = [name for name in list_folder(rows.sparkSession, folder) if name.startswith("part-")]
     if earlier:
@@ -31,7 +35,11 @@ def append_delimited(rows: DataFrame, folder: str, delimiter: str = DELIMITER) -
         header = reader.csv(f"{folder}/{min(earlier)}").columns
         if header != rows.columns:
             raise SchemaError(f"The export in {folder} has other columns or another delimiter.")
-    rows.write.mode("append").options(**_format(delimiter)).csv(folder)
+    writer = rows.write.mode("append").options(**_format(delimiter))
+    if load_id is None:
+        writer.csv(folder)
+    else:
+        publish_files(rows.sparkSession, folder, load_id, writer.csv)
 
 
 def read_delimited(

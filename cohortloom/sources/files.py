@@ -45,6 +45,23 @@ def write_note(spark: SparkSession, file: str, content: dict) -> None:
     hadoop.FileUtil.rename(system, draft, hadoop.Path(file), flags)
 
 
+def move_data_files(spark: SparkSession, staged: str, folder: str) -> None:
+    """Move the data files that a job wrote under `staged` to the same places under `folder`."""
+    system, root = _locate(spark, staged)
+    for status in system.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith((".", "_")) and "=" not in name:
+            continue
+        if status.isDirectory():
+            move_data_files(spark, f"{staged}/{name}", f"{folder}/{name}")
+            continue
+        destination = _locate(spark, f"{folder}/{name}")[1]
+        system.mkdirs(destination.getParent())
+        # An object store moves by copying, so a stop can leave a whole file in both places.
+        if not (system.exists(destination) or system.rename(status.getPath(), destination)):
+            raise OSError(f"Could not move {name} into {folder}")
+
+
 def replacing_writer(rows: DataFrame, folder: str) -> DataFrameWriter:
     """A writer that replaces an earlier output in `folder`.
 

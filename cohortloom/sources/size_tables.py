@@ -1,11 +1,12 @@
 """Where cohort sizes are kept: in a folder, a table of the catalog, or a table of a database."""
 
-from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortloom.sources.catalog import table_details
 from cohortloom.sources.database import Database
+from cohortloom.sources.database_loads import load_rows
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.sources.schemas import INPUT_SCHEMAS, conform, ddl
 from cohortloom.sources.workspace import output_folder
@@ -61,17 +62,17 @@ class CatalogSizes:
         catalog.recoverPartitions(self._name)
 
     def _files(self) -> FolderSizes:
-        described = self._spark.sql("DESCRIBE EXTENDED IDENTIFIER(:name)", {"name": self._name})
-        details = {row[0]: row[1] for row in described.collect()}
-        columns = self._spark.catalog.listColumns(self._name)
-        partitioning = [column.name for column in columns if column.isPartition]
-        if details.get("Provider", "").lower() != "parquet" or partitioning != ["cohort"]:
+        details = table_details(self._spark, self._name)
+        if (details.provider, details.partitioning) != ("parquet", ["cohort"]):
             raise ValueError(f"{self._name} is not a Parquet table partitioned by cohort.")
-        return FolderSizes(self._spark, details["Location"])
+        return FolderSizes(self._spark, details.folder)
 
 
 class DatabaseSizes:
-    """A table of a database, which is created if it does not exist."""
+    """A table of a database, which is created if it does not exist.
+
+    New sizes are counted and staged first, and take the place of the old in one transaction.
+    """
 
     def __init__(self, spark: SparkSession, database: Database, name: str):
         self._spark, self._database, self._name = spark, database, name
@@ -85,12 +86,7 @@ class DatabaseSizes:
         return self._database.count_rows(self._spark, self._name) == 0
 
     def replace_from(self, first_cohort: date, sizes: DataFrame) -> None:
-        # A first filling is one transaction, as half of one would later pass for the whole.
-        if self.is_new():
-            replace(self._database, connections=1).append(sizes, self._name)
-        else:
-            self._database.delete_from(self._spark, self._name, "cohort", first_cohort)
-            self._database.append(sizes, self._name)
+        load_rows(sizes, self._database, self._name, replacing=("cohort", first_cohort))
 
 
 def open_size_table(

@@ -1,27 +1,55 @@
 """Loading rows into an existing table of the session's catalog or of a database."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from cohortloom.sources.catalog import FILE_PROVIDERS, insert_by_name, table_details
 from cohortloom.sources.database import Database
-from cohortloom.sources.schemas import named, require_columns
+from cohortloom.sources.database_loads import load_rows
+from cohortloom.sources.loads import publish_files
+from cohortloom.sources.schemas import require_columns
 
 
-def write_table(rows: DataFrame, table: str, database: Database | None = None) -> DataFrame:
+def write_table(
+    rows: DataFrame, table: str, database: Database | None = None, load_id: str | None = None
+) -> DataFrame:
     """Add `rows` to `table` by column name and return the table as read back.
 
     The table keeps the rows it has. Nothing is inserted if it lacks a column of `rows`; columns
-    that only the table has are left null.
+    that only the table has are left null. Under a `load_id` the rows are added once, however often
+    this is stopped and called again; a table of the catalog must then be one of plain files.
     """
     spark = rows.sparkSession
     if database is not None:
-        require_columns(database.columns(spark, table), rows.columns, f"Table {table}")
-        database.append(rows, table)
+        load_rows(rows, database, table, load_id)
         return database.scan_table(spark, table)
 
-    target = spark.table(table).columns
-    require_columns(target, rows.columns, f"Table {table}")
-    given = {name.lower() for name in rows.columns}
-    in_target_order = [named(name) if name.lower() in given else F.lit(None) for name in target]
-    rows.select(*in_target_order).write.insertInto(table)
+    require_columns(spark.table(table).columns, rows.columns, f"Table {table}")
+    if load_id is None:
+        insert_by_name(rows, table)
+    else:
+        _publish(rows, table, load_id)
     return spark.table(table)
+
+
+def _publish(rows: DataFrame, table: str, load_id: str) -> None:
+    """Write `rows` to a twin of `table`, with its format and partitions; then move the files."""
+    spark = rows.sparkSession
+    details = table_details(spark, table)
+    if details.provider not in FILE_PROVIDERS:
+        raise ValueError(f"A load id needs a table of plain files; {table} is {details.provider}.")
+
+    def write(folder: str) -> None:
+        twin = f"`{details.schema}`.staged_{uuid4().hex}"
+        like = f"LIKE `{details.schema}`.`{details.name}`"
+        spark.sql(f"CREATE TABLE {twin} {like} LOCATION :folder", {"folder": folder})
+        try:
+            insert_by_name(rows, twin)
+        finally:
+            spark.sql(f"DROP TABLE {twin}")
+
+    publish_files(spark, details.folder, load_id, write)
+    if details.partitioning:
+        spark.catalog.recoverPartitions(table)
+    spark.catalog.refreshTable(table)
