@@ -20,15 +20,19 @@ IS_LAST = "_is_last"
 MISSING = "_missing"
 OFFSET = "_offset"
 
+# The number of the range of series that a row was dealt to, where the output is sorted.
+RANGE = "_range"
 
-def series_window() -> WindowSpec:
-    """The rows of a series in order of pay period."""
-    return Window.partitionBy(*SERIES).orderBy("payWeek")
 
+def series_window(rows: DataFrame | None = None) -> WindowSpec:
+    """The rows of a series in order of pay period. `rows` in ranges stay where they are."""
+    placed = [RANGE] if rows is not None and RANGE in rows.columns else []
+    return Window.partitionBy(*placed, *SERIES).orderBy("payWeek")
 
-def starts_series() -> Column:
+
+def starts_series(rows: DataFrame | None = None) -> Column:
     """Whether a row is the first of its series."""
-    return F.row_number().over(series_window()) == 1
+    return F.row_number().over(series_window(rows)) == 1
 
 
 def last_reported_period(horizon: date) -> Column:
@@ -41,7 +45,7 @@ def detect_gaps(matrix: DataFrame, horizon: date | None, grain: Grain = Grain.WE
 
     After a series' last cell these are the periods through `horizon`; None leaves the end open.
     """
-    next_period = F.lead("payWeek").over(series_window())
+    next_period = F.lead("payWeek").over(series_window(matrix))
     interior = periods_between("payWeek", next_period, grain) - 1
     trailing = periods_between("payWeek", F.lit(horizon).cast("date"), grain)
     missing = F.greatest(F.coalesce(interior, trailing), F.lit(0))

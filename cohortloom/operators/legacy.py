@@ -37,24 +37,23 @@ def legacy_milestones(rows: DataFrame, ages: Sequence[int] = MILESTONE_AGES) ->
     """
     age, size, is_cell = F.col("weeks"), F.col("originalSubscribers"), F.col(OFFSET) == 0
     unprorated = F.when(is_cell, F.col("possiblePayments")).otherwise(size * age)
-    rows = rows.withColumns({"possiblePayments": unprorated, "_is_first": starts_series()})
+    rows = rows.withColumns({"possiblePayments": unprorated, "_is_first": starts_series(rows)})
     is_first = F.col("_is_first")
     paid_at_age_one = is_cell & (age == 1)
 
+    def held(total: str, sets_it: Column) -> Column:
+        latest = F.last(F.when(sets_it, F.col(total)), ignorenulls=True).over(series_so_far(rows))
+        return F.coalesce(latest, F.lit(0))
+
     setters = {k: ~is_first & (age == k) for k in ages}
     setters[1] = is_first | (age == 1)
     setters[2] = ~is_first & ((age == 2) | paid_at_age_one)
     columns = {}
     for k in ages:
-        columns[f"paymentsRT{k}"] = _held("paymentsRT", setters[k])
-        columns[f"possiblePaymentsRT{k}"] = _held("possiblePayments", setters[k])
+        columns[f"paymentsRT{k}"] = held("paymentsRT", setters[k])
+        columns[f"possiblePaymentsRT{k}"] = held("possiblePayments", setters[k])
     if 1 in ages:
         added_since_age_one = (age >= 1) & (age - F.col(OFFSET) < 1)
-        from_cells = _held("possiblePayments", is_first | paid_at_age_one)
+        from_cells = held("possiblePayments", is_first | paid_at_age_one)
         columns["possiblePaymentsRT1"] = F.when(added_since_age_one, size).otherwise(from_cells)
     return rows.withColumns(columns).drop("_is_first")
-
-
-def _held(total: str, sets_it: Column) -> Column:
-    latest = F.last(F.when(sets_it, F.col(total)), ignorenulls=True).over(series_so_far())
-    return F.coalesce(latest, F.lit(0))

@@ -3,17 +3,16 @@
 from collections.abc import Sequence
 from datetime import date
 from decimal import Decimal
-from math import isqrt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import default_blank_source, fold_key
-from cohortloom.functions.periods import Grain, last_complete_week
-from cohortloom.operators.fill import detect_gaps, fill_gaps, without_gaps
+from cohortloom.functions.periods import Grain, last_complete_week, periods_between
+from cohortloom.operators.fill import detect_gaps, fill_gaps, last_reported_period, without_gaps
 from cohortloom.operators.legacy import legacy_endings, legacy_milestones
 from cohortloom.operators.matrix import CELL, MATRIX_COLUMNS
-from cohortloom.operators.members import SERIES
+from cohortloom.operators.ranges import in_even_ranges
 from cohortloom.operators.running import milestones, running_payments, running_revenue
 from cohortloom.settings import MILESTONE_AGES, PRICE
 from cohortloom.sources.schemas import named, require_columns
@@ -73,21 +72,21 @@ def cohort_report(
 
     With `ordered`, rows come sorted by product, source, cohort and pay period. The cells are then
     spread over tasks by range of series, which serves the windows and the sort alike: the added
-    rows, which can far outnumber the cells, are never shuffled.
+    rows, which can far outnumber the cells, are never shuffled. The ranges are even in those rows.
     """
-    grain = Grain(grain)
+    grain, horizon = Grain(grain), last_complete_week(as_of)
     if ordered or legacy:
         matrix = materialize(matrix)
-    rows = running_payments(_in_ranges(matrix) if ordered else matrix, ages)
+    weight = _filled_length(horizon, grain) if fill else F.count("*")
+    rows = running_payments(in_even_ranges(matrix, weight) if ordered else matrix, ages)
     if fill:
-        horizon = last_complete_week(as_of)
         gaps = detect_gaps(rows, horizon, grain)
         rows = fill_gaps(legacy_endings(gaps, matrix, horizon) if legacy else gaps, grain)
     else:
         rows = without_gaps(rows)
     rows = legacy_milestones(rows, ages) if legacy else milestones(rows, grain, ages)
     if ordered:
-        rows = rows.orderBy(*CELL)
+        rows = rows.sortWithinPartitions(*CELL)
     shown = running_revenue(rows, price).withColumns(
         # Possible payments are counted from the cohort's start, so they are a running total as is.
         {"possiblePaymentsRT": F.col("possiblePayments"), "source": default_blank_source()}
@@ -122,9 +121,6 @@ def accept_matrix(result: DataFrame, grain: Grain = Grain.WEEK) -> DataFrame:
     return matrix
 
 
-def _in_ranges(matrix: DataFrame) -> DataFrame:
-    """The cells in ranges of whole series; the ranges grow in number and in size with the matrix.
-
-    Left to itself Spark would size them for the few cells, not for the rows that these become.
-    """
-    return matrix.repartitionByRange(1 + isqrt(matrix.count() // 400), *SERIES)
+def _filled_length(horizon: date, grain: Grain) -> Column:
+    """Aggregate: the rows that a series has once it is filled."""
+    return periods_between(F.min("payWeek"), last_reported_period(horizon), grain) + 1

@@ -20,9 +20,9 @@ from cohortloom.operators.members import SERIES
 from cohortloom.settings import MILESTONE_AGES, PRICE
 
 
-def series_so_far() -> WindowSpec:
+def series_so_far(rows: DataFrame | None = None) -> WindowSpec:
     """The rows of a series up to and including the current one."""
-    return series_window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return series_window(rows).rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
 def running_payments(matrix: DataFrame, ages: Sequence[int] = MILESTONE_AGES) -> DataFrame:
@@ -35,7 +35,7 @@ def running_payments(matrix: DataFrame, ages: Sequence[int] = MILESTONE_AGES) ->
         "paymentsRT": F.sum("payments"),
         **{f"paymentsRT{age}": sum_where(F.col("weeks") <= age, "payments") for age in ages},
     }
-    so_far = series_so_far()
+    so_far = series_so_far(matrix)
     return matrix.withColumns({name: total.over(so_far) for name, total in totals.items()})
 
 

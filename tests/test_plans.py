@@ -10,6 +10,7 @@ from cohortloom.operators import skew
 from cohortloom.operators.report import cohort_report
 from cohortloom.plans import billing, matrices, retention, series, traffic
 from cohortloom.settings import AS_OF
+from tests.support import steps_above
 
 UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "SinglePartition", "Python", "Pandas")
 
@@ -56,7 +57,7 @@ def test_the_sorted_report_shuffles_its_cells_once_and_its_added_rows_never(spar
     matrix = matrices.weekly_matrix_by_product(spark, awkward)
     plan = plan_of(cohort_report(matrix, AS_OF, ordered=True, legacy=legacy))
     steps = re.findall(r"Generate|Exchange \w+", plan)
-    assert steps == ["Generate", "Exchange rangepartitioning"]
+    assert steps == ["Generate", "Exchange shufflepartitionidpassthrough"]
 
 
 def test_sizes_and_cells_share_one_read_of_each_large_table(spark, sample):
@@ -69,16 +70,7 @@ def test_sizes_and_cells_share_one_read_of_each_large_table(spark, sample):
 
 
 def test_the_matrix_shuffles_payments_once(spark, awkward):
-    plan = matrices.weekly_matrix_by_source(spark, awkward)._jdf.queryExecution().executedPlan()
-
-    def steps_above_payments(node) -> list[str] | None:
-        children = [node.children().apply(place) for place in range(node.children().size())]
-        if not children:
-            return [] if "payments.parquet" in node.toString() else None
-        paths = (path for path in map(steps_above_payments, children) if path is not None)
-        return next(([*path, node.nodeName()] for path in paths), None)
-
-    steps = steps_above_payments(plan.initialPlan())
+    steps = steps_above(matrices.weekly_matrix_by_source(spark, awkward), "payments.parquet")
     assert steps[: steps.index("SortMergeJoin")].count("Exchange") == 1
 
 
