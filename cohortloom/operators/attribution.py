@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.functions.labels import cell_channel, classify_channel, fold_key
+from cohortloom.operators.bloom import may_join
 from cohortloom.operators.filters import with_known
 from cohortloom.operators.skew import broadcast_if_small, salted_join
 
@@ -48,14 +49,15 @@ def deals(rates: DataFrame) -> DataFrame:
 def join_visits(rows: DataFrame, entrances: DataFrame, how: str = "inner") -> DataFrame:
     """Add the `deal_id` of each row's visit `vid`, and `visited` where the visit is known.
 
-    Broken tracking can put a large share of all sign-ups on one visit, hence the salting.
+    Most visits lead to no sign-up, and are dropped before the shuffle. Broken tracking can put a
+    large share of all sign-ups on one visit, hence the salting.
     """
     visits = entrances.select(
         F.col("id").alias("vid"),
         F.col("trafficrateid").alias("deal_id"),
         F.lit(True).alias("visited"),
     )
-    return salted_join(rows, visits, "vid", how)
+    return salted_join(rows, may_join(visits, "vid", rows), "vid", how)
 
 
 def join_deals(rows: DataFrame, entrances: DataFrame, rates: DataFrame) -> DataFrame:

@@ -60,8 +60,13 @@ def join_payments(members: DataFrame, paid: DataFrame, grain: Grain = Grain.WEEK
 
 def payments_per_cell(members: DataFrame, paid: DataFrame) -> DataFrame:
     """The `payments` of each cell, and its one channel label where members have channels."""
-    channel = [cell_channel().alias("A_W")] if "A_W" in members.columns else []
-    by_cell = join_payments(members, paid).groupBy(*series_key(members), "payWeek")
+    return sum_cells(join_payments(members, paid))
+
+
+def sum_cells(rows: DataFrame) -> DataFrame:
+    """One row per cell from `rows` that each hold a part of its `payments`."""
+    channel = [cell_channel().alias("A_W")] if "A_W" in rows.columns else []
+    by_cell = rows.groupBy(*series_key(rows), "payWeek")
     return by_cell.agg(F.sum("payments").alias("payments"), *channel)
 
 
@@ -126,12 +131,23 @@ def cohort_matrix(
     legacy: bool = False,
     hot: tuple[Mapping, Mapping] = ({}, {}),
 ) -> DataFrame:
-    """The matrix of `members` and their `period_successes`; for `hot` see `lay_out`.
+    """The `sized_matrix` of `members` and their `period_successes`; for `hot` see `lay_out`."""
+    cells = payments_per_cell(*lay_out(members, successes, *hot))
+    return sized_matrix(cells, members, grain, sizes, legacy)
 
-    Cohort sizes are counted unless a table of `sizes` is given. With `legacy`, a cell of a source
-    counts its payments once per row of that table, as figures published earlier did.
+
+def sized_matrix(
+    cells: DataFrame,
+    members: DataFrame,
+    grain: Grain = Grain.WEEK,
+    sizes: DataFrame | None = None,
+    legacy: bool = False,
+) -> DataFrame:
+    """The matrix of `cells` that have their payments.
+
+    Cohort sizes are counted from `members` unless a table of `sizes` is given. With `legacy`, a
+    cell of a source counts its payments once per row of that table, as earlier figures did.
     """
-    cells = payments_per_cell(*lay_out(members, successes, *hot))
     if sizes is None:
         return matrix_measures(join_member_counts(cells, members), grain)
     sized = join_cohort_sizes(cells, sizes)

@@ -15,6 +15,7 @@ from cohortloom.operators.attribution import (
     reached_deals,
     tracked_sources,
 )
+from cohortloom.operators.bloom import may_join
 from cohortloom.operators.charges import (
     count_payments,
     paid_periods,
@@ -30,10 +31,14 @@ from cohortloom.operators.filters import (
     subscribed_since,
     successful_payments,
 )
-from cohortloom.operators.matrix import payments_per_cell
+from cohortloom.operators.matrix import lay_out, payments_per_cell, sum_cells
 from cohortloom.operators.members import MEMBER, cohort_members, cohort_signups
 from cohortloom.operators.skew import can_crowd_a_task, draw_sample, hot_in_sample, salted_join
 from cohortloom.sources.tables import Tables
+from cohortloom.sources.workspace import materialize
+
+# The table that names the sources of each attribution.
+SOURCE_TABLES = {Attribution.DECLARED: "signup_transactions", Attribution.TRACKED: "traffic_rates"}
 
 
 def calendar_for(tables: Tables, grain: Grain) -> DataFrame | None:
@@ -41,6 +46,19 @@ def calendar_for(tables: Tables, grain: Grain) -> DataFrame | None:
     return tables.calendar if grain == Grain.WEEK else None
 
 
+def scan_since(tables: Tables, name: str, since: date | None, grain: Grain) -> DataFrame:
+    """A fact table without the partitions and files that have no period from `since` on."""
+    return tables.scan_in_calendar(name, since) if grain == Grain.WEEK else tables.scan(name, since)
+
+
+def comparable_sizes(tables: Tables, sizes: DataFrame, attribution: Attribution) -> DataFrame:
+    """A size table with its names spelled as the members' are under the collation, if any."""
+    if tables.collation:
+        for name in filter(None, ["subscriptions", SOURCE_TABLES.get(attribution)]):
+            sizes = tables.spellings(name).respell_others(sizes)
+    return sizes
+
+
 def deals_reached(tables: Tables) -> DataFrame:
     """Each subscription id's sign-up steps with the deals they lead to, repeats included."""
     return reached_deals(tables.transactions, tables.entrances, tables.rates)
@@ -81,10 +99,11 @@ def members_of(
     `known_before` leaves out the sign-ups recorded from that day on. Pass the `hot` ids of the
     sign-up steps if they are known already.
     """
-    signups = subscribed_since(tables.scan("subscriptions", subscribed_from), subscribed_from)
+    signups = scan_since(tables, "subscriptions", subscribed_from, grain)
+    signups = subscribed_since(signups, subscribed_from)
     if known_before is not None:
         signups = signups.filter(F.col("recorded_at") < midnight(known_before))
-    chosen = filter_products(signups, products)
+    chosen = filter_products(signups, tables.spelled("subscriptions", products))
     members = cohort_members(chosen, calendar_for(tables, grain), grain)
     if through is not None:
         members = members.filter(F.col("cohort") <= through)
@@ -92,10 +111,17 @@ def members_of(
         if sources is not None:
             raise ValueError("A list of sources needs declared or tracked attribution.")
         return members
+    sources = tables.spelled(SOURCE_TABLES[attribution], sources)
+    steps = tables.transactions
+    if (products is not None or subscribed_from) and not tables.is_bucketed:
+        steps = may_join(steps, "request_id2", chosen)
     if attribution == Attribution.DECLARED:
-        sourced = declared_sources(tables.transactions)
+        sourced = declared_sources(steps)
     else:
-        sourced = tracked_sources(deals_reached(tables))
+        visits, rates = tables.entrances, filter_sources(tables.rates, sources)
+        if sources is not None:
+            visits = may_join(visits, "trafficrateid", rates, "id")
+        sourced = tracked_sources(reached_deals(steps, visits, rates))
     hot = hot_ids(tables.transactions)[0] if hot is None else hot
     joined = salted_join(filter_sources(sourced, sources), members, "request_id2", hot=hot)
     return joined.select(*dict.fromkeys([*members.columns, *sourced.columns]))
@@ -110,8 +136,9 @@ def matrix_inputs(
     **choice,
 ) -> tuple[DataFrame, DataFrame, tuple[dict, ...]]:
     """The `members_of` a `choice` and the successes that a matrix shows, and their hot ids."""
-    payments = paid_since(tables.scan("payments", paid_from), paid_from, grain)
-    hot = hot_ids(None if attribution == Attribution.NONE else tables.transactions, payments)
+    payments = paid_since(scan_since(tables, "payments", paid_from, grain), paid_from, grain)
+    steps = None if attribution == Attribution.NONE else tables.transactions
+    hot = ({}, {}) if tables.is_bucketed else hot_ids(steps, payments)
     members = members_of(tables, attribution, grain=grain, hot=hot[0], **choice)
     successes = period_successes(payments, calendar_for(tables, grain), grain)
     if grain == Grain.WEEK:
@@ -120,6 +147,35 @@ def matrix_inputs(
     return members, successes, hot
 
 
+def cells_and_members(
+    tables: Tables,
+    attribution: Attribution,
+    as_of: date,
+    grain: Grain = Grain.WEEK,
+    paid_from: date | None = None,
+    **choice,
+) -> tuple[DataFrame, DataFrame]:
+    """The cells of the `matrix_inputs` with their payments, and their members.
+
+    Bucketed tables are joined where they lie. Elsewhere the payments are shuffled once, and if the
+    `choice` is only a part of the business, the payments of all others are dropped before that.
+    """
+    is_selective = any(value is not None for value in choice.values())
+    cells, all_members = [], []
+    for part in tables.parts():
+        members, paid, hot = matrix_inputs(part, attribution, as_of, grain, paid_from, **choice)
+        if part.is_bucketed:
+            cells.append(payments_per_cell(members, count_payments(paid, "payWeek")))
+        else:
+            if is_selective and can_crowd_a_task(part.payments):
+                members = materialize(members)
+                paid = may_join(paid, "request_id2", members)
+            cells.append(payments_per_cell(*lay_out(members, paid, *hot)))
+        all_members.append(members)
+    summed = cells[0] if len(cells) == 1 else sum_cells(reduce(DataFrame.union, cells))
+    return summed, reduce(DataFrame.union, all_members)
+
+
 def member_arrivals(tables: Tables) -> DataFrame:
     """Each member with the `recorded_at` of the first row that made it."""
     signups = cohort_signups(tables.subscriptions, tables.calendar)

@@ -8,14 +8,23 @@ from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import Grain
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.matrix import cohort_matrix, join_cohort_sizes, matrix_measures
-from cohortloom.operators.skew import keep_keys
-from cohortloom.plans.inputs import matrix_inputs, members_of, weekly_cells
+from cohortloom.operators.matrix import (
+    cohort_matrix,
+    join_cohort_sizes,
+    matrix_measures,
+    sized_matrix,
+)
+from cohortloom.plans.inputs import (
+    cells_and_members,
+    comparable_sizes,
+    matrix_inputs,
+    members_of,
+    weekly_cells,
+)
 from cohortloom.settings import AS_OF, DAILY_PRODUCTS, DAILY_SOURCES
 from cohortloom.sources.database import Database
 from cohortloom.sources.size_tables import open_size_table
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import materialize
 
 __all__ = [
     "payment_matrix",
@@ -41,6 +50,8 @@ def payment_matrix(
     paid_from: date | None = None,
     size_table: str | None = None,
     size_database: Database | None = None,
+    collation: str | None = None,
+    file_spans: str | None = None,
     legacy: bool = False,
 ) -> DataFrame:
     """Successful and possible payments per product, source, cohort and pay period.
@@ -50,17 +61,18 @@ def payment_matrix(
     are allow-lists, `subscribed_from` and `paid_from` inclusive lower bounds. Cohort sizes are
     counted afresh unless `size_table` names a table of them: a Parquet folder, `catalog:NAME`, or
     `database:NAME` in `size_database`, which defaults to the database of the input.
+
+    Names are compared in lower case, and under a Spark `collation` too if one is given; equal ones
+    are then shown in their least spelling. For `file_spans` see `index_file_spans`.
     """
     grain, attribution = Grain(grain), Attribution(attribution)
     choice = {"products": products, "sources": sources, "subscribed_from": subscribed_from}
-    tables = Tables(spark, data)
-    members, successes, hot = matrix_inputs(tables, attribution, as_of, grain, paid_from, **choice)
-    if products is not None or sources is not None:
-        # A campaign is a small part of the business, so the other payments are dropped early.
-        members = materialize(members)
-        successes = keep_keys(successes, members, "request_id2")
-    sizes = size_table and open_size_table(spark, size_table, size_database or data).read()
-    return cohort_matrix(members, successes, grain, sizes, legacy, hot)
+    tables, sizes = Tables(spark, data, collation=collation, file_spans=file_spans), None
+    cells, members = cells_and_members(tables, attribution, as_of, grain, paid_from, **choice)
+    if size_table:
+        stored = open_size_table(spark, size_table, size_database or data).read()
+        sizes = comparable_sizes(tables, stored, attribution)
+    return sized_matrix(cells, members, grain, sizes, legacy)
 
 
 def weekly_matrix_by_product(

@@ -22,8 +22,11 @@ from cohortloom.sources.delimited import (
     read_delimited,
     write_delimited,
 )
+from cohortloom.sources.schemas import require_columns
+from cohortloom.sources.spellings import Spellings
+from cohortloom.sources.statements import as_subquery
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import output_folder
+from cohortloom.sources.workspace import materialize, output_folder
 
 __all__ = [
     "export_report",
@@ -37,8 +40,8 @@ __all__ = [
     "daily_report_legacy",
 ]
 
-# As a query file, this names the weekly matrix with the members who paid in each cell.
-BUNDLED_QUERY = "bundled"
+# As query files, these name the weekly matrix with the members who paid in each cell, and without.
+BUNDLED_QUERY, WEEKLY_MATRIX_QUERY = "bundled", "weekly_matrix"
 
 # The default bounds of the report on recent campaigns.
 CAMPAIGNS_SUBSCRIBED_FROM = date(2015, 1, 19)
@@ -58,6 +61,8 @@ def build_report(
     paid_from: date | None = None,
     size_table: str | None = None,
     size_database: Database | None = None,
+    collation: str | None = None,
+    file_spans: str | None = None,
     query_file: str | None = None,
     price: Decimal = PRICE,
     fill: bool = True,
@@ -67,7 +72,8 @@ def build_report(
 
     See `payment_matrix` for the options that choose the cells and `cohort_report` for `price`,
     `fill` and `legacy`. With `query_file` the cells and their sizes come from that query instead,
-    and the allow-lists and date bounds apply to its result.
+    and the allow-lists and date bounds apply to its result. So does the collation: a database may
+    spell the name of one series differently from cell to cell.
     """
     if query_file is None:
         matrix = payment_matrix(
@@ -82,10 +88,16 @@ def build_report(
             paid_from=paid_from,
             size_table=size_table,
             size_database=size_database,
+            collation=collation,
+            file_spans=file_spans,
             legacy=legacy,
         )
     else:
-        matrix = accept_matrix(run_query(spark, data, query_file, as_of), Grain(grain))
+        result = run_query(spark, data, query_file, as_of)
+        if collation:
+            result, products = _respell(materialize(result), "product", collation, products)
+            result, sources = _respell(result, "source", collation, sources)
+        matrix = accept_matrix(result, Grain(grain))
         matrix = filter_sources(filter_products(matrix, products), sources)
         for period, start in (("cohort", subscribed_from), ("payWeek", paid_from)):
             matrix = matrix if start is None else matrix.filter(F.col(period) >= start)
@@ -94,13 +106,20 @@ def build_report(
     )
 
 
+def query_text(query_file: str) -> str:
+    """The SQL in a local file, or that of a bundled query."""
+    if query_file == BUNDLED_QUERY:
+        return (files("cohortloom.plans") / "matrix_with_paying_members.sql").read_text("utf-8")
+    if query_file == WEEKLY_MATRIX_QUERY:
+        return f"SELECT * EXCEPT (payingMembers) FROM {as_subquery(query_text(BUNDLED_QUERY))}"
+    return Path(query_file).read_text("utf-8")
+
+
 def run_query(spark: SparkSession, data: Location, query_file: str, as_of: date) -> DataFrame:
-    """The result of the query in a local file. The bundled one is Spark SQL whatever the input."""
+    """The result of a `query_text`. The bundled ones are Spark SQL whatever the input."""
     tables = Tables(spark, data)
-    if query_file == BUNDLED_QUERY:
-        sql = (files("cohortloom.plans") / "matrix_with_paying_members.sql").read_text("utf-8")
-        return tables.spark_query(sql, as_of=as_of)
-    return tables.query(Path(query_file).read_text("utf-8"), as_of=as_of)
+    is_bundled = query_file in (BUNDLED_QUERY, WEEKLY_MATRIX_QUERY)
+    return (tables.spark_query if is_bundled else tables.query)(query_text(query_file), as_of=as_of)
 
 
 def export_report(
@@ -110,24 +129,29 @@ def export_report(
     output: str | None = None,
     delimiter: str = DELIMITER,
     append: bool = False,
+    load_id: str | None = None,
     **report_options,
 ) -> DataFrame:
     """Build the cohort report from the raw tables and export it as delimited text.
 
     The report tells how much of what each cohort could have paid it did pay, period by period, and
     what that earned per subscriber. It takes the options of `build_report`. The export replaces the
-    one in `output` unless `append` is set.
+    one in `output` unless `append` is set; under a `load_id` a run is appended only once.
 
     The other jobs of this module are presets of this one and take all of its options.
     """
     report = build_report(spark, data, **report_options)
-    return export_text(report, output_folder(spark, output, "report"), delimiter, append)
+    return export_text(report, output_folder(spark, output, "report"), delimiter, append, load_id)
 
 
-def export_text(report: DataFrame, folder: str, delimiter: str, append: bool) -> DataFrame:
-    """Write `report` as delimited text and read the export back."""
-    write = append_delimited if append else write_delimited
-    write(report, folder, delimiter)
+def export_text(
+    report: DataFrame, folder: str, delimiter: str, append: bool, load_id: str | None = None
+) -> DataFrame:
+    """Write `report` as delimited text and read the export back. A `load_id` appends only once."""
+    if append:
+        append_delimited(report, folder, delimiter, load_id)
+    else:
+        write_delimited(report, folder, delimiter)
     return read_delimited(report.sparkSession, folder, report.schema, delimiter)
 
 
@@ -177,3 +201,12 @@ def daily_report_unfilled(spark: SparkSession, data: Location, **options) -> Dat
 def daily_report_legacy(spark: SparkSession, data: Location, **options) -> DataFrame:
     """The daily report with the quirks of earlier ones, to match figures already published."""
     return daily_report_by_source(spark, data, **{"legacy": True} | options)
+
+
+def _respell(
+    result: DataFrame, column: str, collation: str, allowed: Sequence[str] | None
+) -> tuple[DataFrame, Sequence[str] | None]:
+    """A query's result and an allow-list, with equal names in `column` spelled alike."""
+    require_columns(result.columns, [column], "The query's result")
+    spellings = Spellings(result, column, collation)
+    return spellings.respell(result), allowed and spellings.spelled(allowed)

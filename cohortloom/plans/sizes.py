@@ -44,18 +44,22 @@ def refresh_cohort_sizes(
     grain: Grain = Grain.WEEK,
     attribution: Attribution = Attribution.NONE,
     first_known_before: date | None = None,
+    collation: str | None = None,
+    file_spans: str | None = None,
 ) -> DataFrame:
     """Recount the cohorts of the kept size table from the week or day of `start` on.
 
     Late sign-ups keep changing recent cohorts, while older ones stay as they were published and are
     not rewritten. Cohorts that have lost all members disappear. A refresh can be repeated, also
-    after a stop, and gives the same table. See `payment_matrix` for where the table may lie.
+    after a stop, and gives the same table. See `payment_matrix` for where the table may lie, and
+    for `collation` and `file_spans`. Earlier cohorts keep their spellings under any collation.
 
     A new weekly table over all traffic first takes over the hand-kept stored_cohort_sizes. Any
     other is first counted in full, from the sign-ups recorded before `first_known_before` if given.
     """
     grain, attribution = Grain(grain), Attribution(attribution)
-    tables = Tables(spark, data, needs=["recorded_at"] if first_known_before else [])
+    needs = ["recorded_at"] if first_known_before else []
+    tables = Tables(spark, data, needs, collation, file_spans)
 
     def sizes(**choice) -> DataFrame:
         return cohort_sizes(members_of(tables, attribution, grain=grain, **choice))

@@ -1,16 +1,19 @@
 """The input tables, from a folder of Parquet tables, a catalog namespace or a database."""
 
 import re
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.functions.periods import current_week_start
-from cohortloom.sources.database import Database, as_subquery
+from cohortloom.settings import PLACEHOLDER_PRODUCTS
+from cohortloom.sources.buckets import APART, BUCKETED, SPLIT_TABLES, is_split
+from cohortloom.sources.database import Database
+from cohortloom.sources.file_spans import FileSpans, file_version, versions_in, without_files
 from cohortloom.sources.files import list_folder
 from cohortloom.sources.schemas import (
     EVENT_DAY,
@@ -19,9 +22,18 @@ from cohortloom.sources.schemas import (
     OPTIONAL_COLUMNS,
     conform,
 )
+from cohortloom.sources.spellings import Spellings
+from cohortloom.sources.statements import as_subquery
 
 EVER = "36500d"
 
+# The tables that give products and sources their names.
+NAME_COLUMNS = {
+    "subscriptions": "product",
+    "signup_transactions": "source",
+    "traffic_rates": "source",
+}
+
 
 @dataclass(frozen=True)
 class Namespace:
@@ -37,14 +49,30 @@ Location = str | Namespace | Database
 class Tables:
     """The input tables of one location, each opened on first use and checked against its schema.
 
-    `needs` names the optional columns (`recorded_at`, `payout`) that the job reads.
+    `needs` names the optional columns (`recorded_at`, `payout`) that the job reads. With a Spark
+    `collation`, products and sources that are equal under it come in one spelling. `file_spans` is
+    the folder of an index by which date bounds skip files.
     """
 
-    def __init__(self, spark: SparkSession, location: Location, needs: Collection[str] = ()):
+    # Whether the tables with a subscription id lie in matching buckets of it.
+    is_bucketed = False
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: Location,
+        needs: Collection[str] = (),
+        collation: str | None = None,
+        file_spans: str | None = None,
+    ):
         self.spark = spark
         self.location = location
-        self._skipped = OPTIONAL_COLUMNS - set(needs)
+        self.needs = needs
+        self.collation = collation
+        self.has_files = not isinstance(location, Database | Namespace)
+        self._file_spans = file_spans if self.has_files else None
         self._opened: dict[str, DataFrame] = {}
+        self._spellings: dict[str, Spellings] = {}
 
     @cached_property
     def subscriptions(self) -> DataFrame:
@@ -78,31 +106,70 @@ class Tables:
         """One table with its stated schema.
 
         If it is partitioned by `event_week` or `event_day`, the partitions that lie wholly outside
-        the bounds are skipped. The caller still has to filter the rows that remain.
+        the bounds are skipped, and so are such files in `file_spans`. The caller still has to
+        filter the rows that remain.
         """
         stored = self.as_stored(name)
+        if self._file_spans and (since or before):
+            spans = FileSpans(self.spark, self._file_spans, name)
+            stored = spans.skip_outside(stored, since or date.min, before or date.max)
         for column in {EVENT_WEEK, EVENT_DAY} & set(map(str.lower, stored.columns)):
             if since is not None:
                 first = since if column == EVENT_DAY else current_week_start(since)
                 stored = stored.filter(F.col(column) >= first)
             if before is not None:
                 stored = stored.filter(F.col(column) < before)
-        return self._conform(stored, name)
+        rows = self._conform(stored, name)
+        is_respelled = self.collation and name in NAME_COLUMNS
+        return self.spellings(name).respell(rows) if is_respelled else rows
+
+    def scan_in_calendar(self, name: str, since: date | None) -> DataFrame:
+        """A `scan` for jobs that drop the days after the calendar's last, such as wild dates."""
+        if not (self._file_spans and since):
+            return self.scan(name, since)
+        last_day = self.calendar.agg(F.max("cal_date")).first()[0] or since
+        return self.scan(name, since, last_day + timedelta(days=1))
 
-    def scan_unread(self, name: str, read: Mapping[str, list]) -> tuple[DataFrame, dict]:
-        """The rows of a table's files that are new or changed since `read`, and all its files.
+    def scan_unread(self, name: str, read: Collection[int]) -> tuple[DataFrame, list[int]]:
+        """The rows of a table's files whose `file_version` is not among `read`, and those versions.
 
-        Files are listed with size and time. A catalog or database has none and gives all rows.
+        A catalog or database has no files and gives all rows.
         """
+        if not self.has_files:
+            return self.scan(name), []
+        unread = without_files(self.as_stored(name), read)
+        return self._conform(unread, name), versions_in(unread.select(file_version()))
+
+    def with_optional_columns(self, name: str) -> DataFrame:
+        """One table with its stated schema, including the optional columns that it has."""
         stored = self.as_stored(name)
-        if isinstance(self.location, Database | Namespace):
-            return self._conform(stored, name), {}
-        listing = self.spark.read.load(stored.inputFiles(), "binaryFile")
-        described = listing.select("path", "length", F.unix_micros("modificationTime")).collect()
-        files = {path: version for path, *version in described}
-        unread = [path for path, version in files.items() if read.get(path) != version]
-        rows = self.spark.read.schema(stored.schema).parquet(*unread) if unread else stored.limit(0)
-        return self._conform(rows, name), files
+        return self._conform(stored, name, list(map(str.lower, stored.columns)))
+
+    def spellings(self, name: str) -> Spellings:
+        """The spellings under the `collation` of the names in all rows of a table."""
+        if name not in self._spellings:
+            rows = self._conform(self.as_stored(name), name)
+            reserved = PLACEHOLDER_PRODUCTS if name == "subscriptions" else ()
+            self._spellings[name] = Spellings(rows, NAME_COLUMNS[name], self.collation, reserved)
+        return self._spellings[name]
+
+    def spelled(self, name: str, listed: Sequence[str] | None) -> Sequence[str] | None:
+        """An allow-list in the spellings in which the table `name` is read."""
+        return self.spellings(name).spelled(listed) if self.collation and listed else listed
+
+    def parts(self) -> list["Tables"]:
+        """The input in parts that share no subscription id: the halves of a bucketed layout."""
+        if isinstance(self.location, Namespace) and is_split(self.spark, self.location.name):
+            return [_Half(self, BUCKETED), _Half(self, APART)]
+        return [self]
+
+    def exists(self, name: str) -> bool:
+        """Whether the location has such a table."""
+        if isinstance(self.location, Database):
+            return self.location.has_table(self.spark, name)
+        if isinstance(self.location, Namespace):
+            return self.spark.catalog.tableExists(f"{self.location.name}.{name}")
+        return bool(list_folder(self.spark, f"{self.location}/{name}.parquet"))
 
     def as_stored(self, name: str) -> DataFrame:
         """One table with whatever columns it has."""
@@ -134,7 +201,7 @@ class Tables:
     def spark_query(self, sql: str, **parameters) -> DataFrame:
         """The result of Spark SQL over the input tables under their usual names."""
         words = set(re.findall(r"\w+", sql.lower()))
-        names = [name for name in INPUT_SCHEMAS if name in words and self._exists(name)]
+        names = [name for name in INPUT_SCHEMAS if name in words and self.exists(name)]
         if not names:
             return self.spark.sql(sql, args=parameters)
         # The names are bound for this query alone, so the session's own views stay as they are.
@@ -150,14 +217,22 @@ class Tables:
             return self.spark.table(f"{self.location.name}.{name}")
         return self.spark.read.parquet(f"{self.location}/{name}.parquet")
 
-    def _exists(self, name: str) -> bool:
-        if isinstance(self.location, Database):
-            return True
-        if isinstance(self.location, Namespace):
-            return self.spark.catalog.tableExists(f"{self.location.name}.{name}")
-        return bool(list_folder(self.spark, f"{self.location}/{name}.parquet"))
-
-    def _conform(self, rows: DataFrame, name: str) -> DataFrame:
+    def _conform(self, rows: DataFrame, name: str, also: Collection[str] = ()) -> DataFrame:
+        skipped = OPTIONAL_COLUMNS - {*self.needs, *also}
         stated = INPUT_SCHEMAS[name].items()
-        schema = {column: kind for column, kind in stated if column not in self._skipped}
+        schema = {column: kind for column, kind in stated if column not in skipped}
         return conform(rows, schema, f"Table {name}")
+
+
+class _Half(Tables):
+    """The rows of a bucketed layout that belong to the ordinary ids, or to those kept apart."""
+
+    def __init__(self, whole: Tables, suffix: str):
+        super().__init__(whole.spark, whole.location, whole.needs, whole.collation)
+        self.is_bucketed, self._whole, self._suffix = suffix == BUCKETED, whole, suffix
+
+    def spellings(self, name: str) -> Spellings:
+        return self._whole.spellings(name)
+
+    def _open(self, name: str) -> DataFrame:
+        return super()._open(name + self._suffix if name in SPLIT_TABLES else name)
