@@ -10,6 +10,7 @@ from types import NoneType, UnionType
 from typing import get_args, get_origin
 
 from cohortloom.jobs import JOBS
+from cohortloom.plans.close import weekly_close_run
 from cohortloom.plans.reports import build_report, export_report
 from cohortloom.sources.database import Database
 from cohortloom.sources.tables import Location, Namespace
@@ -18,7 +19,11 @@ from cohortloom.sources.tables import Location, Namespace
 INPUT_KEYS = ("data", "namespace", "database")
 
 # Where a job hands on the further options that it gathers under each of these names.
-HANDED_ON = {"options": export_report, "report_options": build_report}
+HANDED_ON = {
+    "options": export_report,
+    "report_options": build_report,
+    "close_options": weekly_close_run,
+}
 
 
 class ConfigError(ValueError):

@@ -14,8 +14,10 @@ from cohortloom.plans import (
     fraud,
     ingest,
     lateness,
+    layout,
     matrices,
     merge,
+    publish,
     reports,
     retention,
     revenue,
@@ -26,7 +28,7 @@ from cohortloom.plans import (
 )
 from cohortloom.streaming import charges, cohorts, subscribers
 
-REPORTING = (reports, close, matrices, exports, sizes, merge, ingest)
+REPORTING = (reports, close, matrices, exports, publish, sizes, merge, ingest, layout)
 CHECKING = (steps, series, audits, lateness)
 ANALYSIS = (retention, traffic, revenue, billing, estimates, fraud)
 STREAMING = (charges, cohorts, subscribers)

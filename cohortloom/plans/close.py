@@ -1,8 +1,9 @@
 """The weekly close: everything that is done once a week has ended, as one job."""
 
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date
 from decimal import Decimal
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,23 +11,25 @@ from pyspark.sql import functions as F
 from cohortloom.functions.periods import last_complete_week
 from cohortloom.operators.attribution import Attribution
 from cohortloom.operators.checks import filled_stretches, paid_before_cohort
-from cohortloom.operators.matrix import cohort_matrix
+from cohortloom.operators.matrix import sized_matrix
 from cohortloom.operators.report import cohort_report
-from cohortloom.plans.exports import export_xml, load_table
-from cohortloom.plans.inputs import matrix_inputs
+from cohortloom.plans.exports import by_sink, export_xml, load_table
+from cohortloom.plans.inputs import cells_and_members, comparable_sizes
 from cohortloom.plans.reports import build_report, export_text
 from cohortloom.plans.sizes import REFRESH_START, refresh_cohort_sizes
 from cohortloom.settings import AS_OF, PRICE
 from cohortloom.sources.database import Database
 from cohortloom.sources.delimited import DELIMITER, read_delimited, write_delimited
 from cohortloom.sources.files import save_table
+from cohortloom.sources.loads import computed_once, resumed_load
+from cohortloom.sources.spellings import LOOSE_COLLATION
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import materialize, output_folder
+from cohortloom.sources.workspace import output_folder
 
-__all__ = ["weekly_close_run", "weekly_routine_all_sinks"]
+__all__ = ["weekly_close_run", "collated_close_run", "weekly_routine_all_sinks"]
 
 # The options of a report that also decide which sizes it needs.
-SIZE_OPTIONS = ("size_table", "size_database", "grain", "attribution")
+SIZE_OPTIONS = ("size_table", "size_database", "grain", "attribution", "collation", "file_spans")
 
 
 def weekly_close_run(
@@ -38,6 +41,11 @@ def weekly_close_run(
     size_database: Database | None = None,
     as_of: date = AS_OF,
     start: date = REFRESH_START,
+    attribution: Attribution = Attribution.NONE,
+    products: Sequence[str] | None = None,
+    sources: Sequence[str] | None = None,
+    collation: str | None = None,
+    file_spans: str | None = None,
     price: Decimal = PRICE,
     fill: bool = True,
     legacy: bool = False,
@@ -48,15 +56,27 @@ def weekly_close_run(
     Under `output` it writes `matrix`, the delimited `report`, `warnings/pre_cohort_series` and
     `warnings/stalled_series`, and keeps `cohort_sizes` unless `size_table` names another place.
     Every stage replaces its own output and the refresh can be repeated, so a run that stopped at
-    any point is simply started again.
+    any point is simply started again. See `payment_matrix` for the options that choose the cells.
     """
     # Opening the inputs checks their schemas, so a bad extract stops the run before it writes.
-    members, successes, hot = matrix_inputs(Tables(spark, data), Attribution.NONE, as_of)
+    tables, attribution = Tables(spark, data, collation=collation), Attribution(attribution)
+    choice = {"products": products, "sources": sources}
+    cells, members = cells_and_members(tables, attribution, as_of, **choice)
 
     folder = output_folder(spark, output, "weekly-close")
-    place = {"size_table": size_table or f"{folder}/cohort_sizes", "size_database": size_database}
-    sizes = refresh_cohort_sizes(spark, data, start=start, **place)
-    matrix = save_table(cohort_matrix(members, successes, sizes=sizes, hot=hot), f"{folder}/matrix")
+    refreshed = refresh_cohort_sizes(
+        spark,
+        data,
+        start=start,
+        size_table=size_table or f"{folder}/cohort_sizes",
+        size_database=size_database,
+        attribution=attribution,
+        collation=collation,
+        file_spans=file_spans,
+    )
+    sizes = comparable_sizes(tables, refreshed, attribution)
+    matrix = sized_matrix(cells, members, sizes=sizes, legacy=legacy)
+    matrix = save_table(matrix, f"{folder}/matrix")
 
     report = cohort_report(matrix, as_of, price=price, fill=fill, legacy=legacy, ordered=True)
     write_delimited(report, f"{folder}/report", delimiter)
@@ -67,6 +87,16 @@ def weekly_close_run(
     return read_delimited(spark, f"{folder}/report", report.schema, delimiter)
 
 
+def collated_close_run(spark: SparkSession, data: Location, **close_options) -> DataFrame:
+    """The weekly close with names compared regardless of case, accents and trailing spaces.
+
+    That is how many databases compare them, so this reproduces figures published from one. Equal
+    spellings make one member, one series and one size, whose stored rows add up, and they match the
+    placeholder and the allow-lists alike. The report shows the least of them in lower case.
+    """
+    return weekly_close_run(spark, data, **{"collation": LOOSE_COLLATION} | close_options)
+
+
 def weekly_routine_all_sinks(
     spark: SparkSession,
     data: Location,
@@ -80,6 +110,7 @@ def weekly_routine_all_sinks(
     append: bool = False,
     target: str | None = None,
     target_database: Database | None = None,
+    load_id: str | None = None,
     **report_options,
 ) -> DataFrame:
     """Refresh the sizes, compute the report once, and feed the text, the XML and a table from it.
@@ -88,20 +119,29 @@ def weekly_routine_all_sinks(
     off. Under `output` it keeps `cohort_sizes`, unless `size_table` names another place, and writes
     `report` and `xml`; for `target` see `report_load_table`. The XML and the table get the paid
     rows only. The result is what each `sink` that is on holds afterwards.
+
+    A run that stopped is resumed by the next with the same options: the report is kept, and no sink
+    gets a row twice. Under a `load_id`, a finished run that is started again adds nothing either.
     """
     if not (to_text or to_xml or to_table):
         raise ValueError("Turn on at least one of to_text, to_xml and to_table.")
     folder = output_folder(spark, output, "weekly-routine")
     options = {"legacy": True, "size_table": f"{folder}/cohort_sizes"} | report_options
     chosen = {name: options[name] for name in SIZE_OPTIONS if name in options}
-    refresh_cohort_sizes(spark, data, start=start, **chosen)
-    report, sinks = materialize(build_report(spark, data, **options)), {}
-
-    if to_text:
-        sinks["text"] = export_text(report, f"{folder}/report", delimiter, append)
-    if to_xml:
-        sinks["xml"] = export_xml(report, f"{folder}/xml")
-    if to_table:
-        sinks["table"] = load_table(report, target, target_database)
-    labelled = (rows.select(F.lit(sink).alias("sink"), "*") for sink, rows in sinks.items())
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+    def compute() -> DataFrame:
+        refresh_cohort_sizes(spark, data, start=start, **chosen)
+        report = build_report(spark, data, **options)
+        return report.withColumn("_line", F.monotonically_increasing_id())
+
+    request, sinks = [start, options], {}
+    with nullcontext(load_id) if load_id else resumed_load(spark, folder, request) as load:
+        kept = computed_once(spark, folder, load, request, compute)
+        report = kept.orderBy("_line").drop("_line")
+        if to_text:
+            sinks["text"] = export_text(report, f"{folder}/report", delimiter, append, load)
+        if to_xml:
+            sinks["xml"] = export_xml(report, f"{folder}/xml")
+        if to_table:
+            sinks["table"] = load_table(kept.drop("_line"), target, target_database, load)
+    return by_sink(sinks)

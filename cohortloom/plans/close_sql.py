@@ -10,3 +10,18 @@ WEEKLY_CLOSE_RUN = report(matrix(PRODUCT_MEMBERS, sizes=REFRESHED_SIZES))
 WEEKLY_ROUTINE_ALL_SINKS = f"""
 SELECT unnest(if(notes IS NULL, ['text', 'xml', 'table'], ['text'])) AS sink, *
 FROM ({report(matrix(PRODUCT_MEMBERS, sizes=REFRESHED_SIZES), legacy=True)})"""
+
+_LOOSELY = "rtrim(strip_accents(lower({})), ' ')"
+
+COLLATED_CLOSE_RUN = f"""
+WITH usual AS (
+    SELECT {_LOOSELY.format("product")} AS loose,
+        if(loose = '###temp###', loose, min(lower(product))) AS spelling
+    FROM main.subscriptions GROUP BY loose),
+subscriptions AS (
+    SELECT raw.* REPLACE (spelling AS product)
+    FROM main.subscriptions raw JOIN usual ON loose = {_LOOSELY.format("product")}),
+stored_cohort_sizes AS (
+    SELECT raw.* REPLACE (spelling AS product)
+    FROM main.stored_cohort_sizes raw JOIN usual ON loose = {_LOOSELY.format("product")})
+FROM ({WEEKLY_CLOSE_RUN})"""

@@ -20,12 +20,15 @@ ON_SAMPLE = [
     "weekly_report_by_channel",
     "daily_report_legacy",
     "weekly_close_run",
+    "collated_close_run",
     "stream_cohort_sizes",
 ]
 
 ON_EMPTY_TABLES = [
     "weekly_report_legacy",
     "weekly_close_run",
+    "collated_close_run",
+    "bucketed_matrix_run",
     "report_export_xml",
     "incremental_matrix_merge",
     "report_history_backfill",
