@@ -4,9 +4,9 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cohortloom.operators.skew import is_among
 from cohortloom.sources.files import (
     list_folder,
     read_note,
@@ -18,6 +18,9 @@ from cohortloom.sources.workspace import cached
 
 _NOTE = "_commit/note.json"
 
+# What Spark calls the partition of the rows without a date.
+_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+
 
 def dates_in(rows: DataFrame, column: str) -> set[date]:
     """The dates that `column` holds: at most one per day, however many the rows are."""
@@ -61,17 +64,14 @@ class PartitionedTable:
 
     def partitions(self) -> set[date]:
         """The dates that have a partition folder."""
-        prefix = f"{self.partition_by}="
-        names = (name for name in list_folder(self.spark, self.folder) if name.startswith(prefix))
-        values = (name.removeprefix(prefix) for name in names)
-        return {date.fromisoformat(value) for value in values if value[0].isdigit()}
+        return {date.fromisoformat(value) for value in self._folder_values() - {_UNDATED}}
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The table, or only the given partitions of it."""
         rows = read_table(self.spark, self.folder, self.schema)
         if partitions is None:
             return rows
-        return rows.filter(F.col(self.partition_by).isin(sorted(partitions)))
+        return rows.filter(is_among(self.partition_by, partitions))
 
     def partitions_of(self, rows: DataFrame) -> set[date]:
         """The partitions that `rows` fall in."""
@@ -81,10 +81,10 @@ class PartitionedTable:
         """Put `rows` in place of the partitions they fall in, and record `progress` with them.
 
         Partitions in `replacing` that get no rows are emptied; all others stay untouched. `rows`
-        may be computed from the table.
+        may be computed from the table. None stands for the partition of the rows without a date.
         """
         replacing_writer(rows.select(*self.schema.names), self._staged).parquet(self._staged)
-        replaced = sorted(day.isoformat() for day in self.partitions() & set(replacing))
+        replaced = sorted(self._folder_values() & {str(day or _UNDATED) for day in replacing})
         note = {"publishing": True, "replacing": replaced, "progress": progress}
         write_note(self.spark, self._note, note)
         self._publish(note)
@@ -119,13 +119,17 @@ class PartitionedTable:
         ordered = spread.sortWithinPartitions(self.partition_by, self.schema.names[0])
         writer = ordered.write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder)
-        replaced = {date.fromisoformat(day) for day in note["replacing"]}
-        emptied = replaced - self.partitions_of(staged) if replaced else set()
+        filled = staged.select(self.partition_by).distinct().collect() if note["replacing"] else []
+        emptied = set(note["replacing"]) - {str(day or _UNDATED) for (day,) in filled}
         for day in emptied:
             partition = f"{self.folder}/{self.partition_by}={day}"
             replacing_writer(staged.drop(self.partition_by).limit(0), partition).parquet(partition)
         write_note(self.spark, self._note, {"progress": note["progress"]})
 
+    def _folder_values(self) -> set[str]:
+        prefix, names = f"{self.partition_by}=", list_folder(self.spark, self.folder)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
+
     def _check_layout(self) -> None:
         for name in list_folder(self.spark, self.folder):
             if not name.startswith((f"{self.partition_by}=", "_", ".")):
