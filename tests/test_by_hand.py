@@ -53,7 +53,155 @@ BOUGHT = extract(
     ],
 }
 
+# Id 1 came through two deals of one source and pays early, 2 through one, and 3 through a deleted
+# deal. Id 4 has an unknown visit, and 5 no sign-up step at all.
+TRACKED = extract(
+    dict.fromkeys([1, 2, 3, 4, 5], "10-05"), {1: "10-03, 10-18", 2: "10-18"}
+) | {
+    "signup_transactions": [(1, 1, "A"), (1, 2, "b"), (2, 2, "a"), (3, 3, None), (4, 9, "c")],
+    "entrances": [(1, 1), (2, 2), (3, 7)],
+    "traffic_rates": [(1, "a", 1), (2, "A", None)],
+    "stored_cohort_sizes": [
+        ("QUIZ", date(2015, 10, 5), "a", 5),
+        ("quiz", date(2015, 10, 5), None, None),
+        ("quiz ", date(2015, 10, 5), "a", 1),
+    ],
+}
+
+# Ids 1 and 2 started on 14 September, but the sign-up of 2 and one payment arrived on 22 October.
+LATE = {
+    "subscriptions": [
+        (1, "quiz", at("2015-09-14"), 1, at("2015-09-14 23:59")),
+        (2, "quiz", at("2015-09-14"), 1, at("2015-10-22")),
+        (3, "quiz", at("2015-09-21"), 1, at("2015-10-21 23:59")),
+    ],
+    "payments": [
+        (1, 1, at("2015-09-15"), 2, at("2015-10-22")),
+        *[(2, 2, at("2015-09-15"), 2, at("2015-09-14"))] * 2,
+        (3, 3, at("2015-09-21"), 2, at("2015-09-21")),
+    ],
+    "signup_transactions": [(n, 1, "x") for n in (1, 2, 3)],
+    "entrances": [(1, 1)],
+    "traffic_rates": [(1, "y", 1)],
+}
+
 CASES = {
+    "report_warning_log": Case(
+        TRACKED,
+        "report warning payWeek weeks filledTo missingPeriods",
+        [
+            ("channel", "first_period_filled", "10-05", 1, None, None),
+            ("channel", "gap", "09-28", 0, "10-05", 1),
+            ("channel", "pre_cohort", "09-28", 0, None, None),
+            ("channel", "stalled", "10-12", 2, "10-19", 1),
+            ("daily", "first_period_filled", "10-05", 1, None, None),
+            ("daily", "gap", "10-03", -1, "10-17", 14),
+            ("daily", "pre_cohort", "10-03", -1, None, None),
+            ("daily", "stalled", "10-18", 14, "10-19", 1),
+        ],
+        "source = 'a'",
+    ),
+    "cohort_size_overcount": Case(
+        TRACKED, "members unattributed multi_source summed_size overcount", [(5, 2, 1, 4, -1)]
+    ),
+    "stored_size_drift": Case(
+        TRACKED,
+        "product stored_rows stored_size members verdict",
+        [("quiz", 2, 5, 5, "agrees"), ("quiz ", 1, 1, 0, "orphan")],
+    ),
+    "mixed_channel_cells": Case(
+        TRACKED,
+        "payWeek payments affiliatePayments webmasterPayments",
+        [("09-28", 1, 1, 1), ("10-12", 2, 1, 2)],
+    ),
+    "unreported_cohorts": Case(
+        TRACKED,
+        "source members reason first_paid_week",
+        [
+            ("a", 2, "no_first_week", "09-28"),
+            ("b", 1, "no_first_week", "09-28"),
+            ("c", 1, "never_paid", None),
+        ],
+    ),
+    "attribution_coverage": Case(
+        TRACKED,
+        "members with_transaction with_declared_source with_visit with_deal with_tracked_source",
+        [(5, 4, 3, 3, 2, 2)],
+    ),
+    "source_mismatch": Case(
+        TRACKED,
+        "declared_source tracked_source signups agrees share",
+        [("a", "a", 2, True, 2 / 3), ("b", "a", 1, False, 1 / 3)],
+    ),
+    "catalog_sizes_run": Case(
+        LATE,
+        "size_table cohort originalSubscribers payments possiblePayments",
+        [
+            ("daily", "09-14", 1, 2, 8 / 7),
+            ("daily", "09-21", 1, 1, 1),
+            ("declared", "09-14", 1, 2, 1),
+            ("declared", "09-21", 1, 1, 1),
+            ("tracked", "09-14", 1, 2, 1),
+            ("tracked", "09-21", 1, 1, 1),
+        ],
+    ),
+    "report_restatements": Case(
+        LATE,
+        "cohort members_before members_after payments_before payments_after rps_before rps_after",
+        [("09-14", 1, 2, 0, 2, 0, 2.4)],
+    ),
+    "late_arrival_profile": Case(
+        LATE,
+        "days_late row_count cumulative_share",
+        [(-1, 1, 1 / 3), (0, 1, 2 / 3), (37, 1, 1)],
+        "table_name = 'payments'",
+    ),
+    "legacy_report_differences": Case(
+        extract({1: "10-05"}, {1: "10-12"}),
+        "payWeek figure legacy corrected",
+        [
+            ("10-12", "paymentsRT1", 1, 0),
+            ("10-12", "paymentsRT2", 0, 1),
+            ("10-12", "possiblePaymentsRT1", 2, 1),
+            ("10-12", "possiblePaymentsRT2", 0, 2),
+            ("10-19", "row", 0, 1),
+        ],
+    ),
+    "multiply_counted_subscriptions": Case(
+        extract(paid={1: "10-06, 10-13, 10-27", 2: "10-06"})
+        | {
+            "subscriptions": [
+                (request, product, at(f"2015-10-{day}"), 1)
+                for request, product, day in [(1, "a", "05"), (1, "b", "05"), (1, "a", "12")]
+                + [(2, "a", "05"), (2, "A", "06"), (2, "a", "26")]
+            ]
+        },
+        "request_id2 cohorts payments excess_payments excess_revenue",
+        [(1, 3, 2, 4, 9.6)],
+    ),
+    "payment_curve_by_age": Case(
+        extract(
+            {1: "10-12", 2: "10-19"},
+            {1: "10-05, 10-19, 10-26", 2: "10-20"},
+            sources={1: "x", 2: "x"},
+        ),
+        "age members payments payment_rate cumulative_rps",
+        [(1, 2, 1, 0.5, 2.4), (2, 1, 1, 1, 4.8)],
+    ),
+    "cohort_quality_alerts": Case(
+        extract(
+            {n: ("08-03", "09-28", "10-05")[n // 10] for n in range(29)},
+            dict.fromkeys(range(5), "08-04") | {10: "09-28"},
+            sources=dict.fromkeys(range(29), "x"),
+        ),
+        "cohort members first_week_payers baseline_rate alert",
+        [("08-03", 10, 5, None, False), ("09-28", 10, 1, 0.5, True), ("10-05", 9, 0, 0.1, False)],
+    ),
+    "subscription_value_table": Case(
+        extract({1: "10-12", 2: "10-26"}, {1: "10-05, 10-06, 10-25, 10-26"}, {1: "10-13"}),
+        "request_id2 attempts payments paid_weeks revenue first_paid_at last_paid_at",
+        [(1, 4, 3, 2, 7.2, "10-05", "10-25"), (2, 0, 0, 0, 0, None, None)],
+    ),
     "double_charges": Case(
         extract(paid={1: "06-01, 06-02, 06-02 23:59:59.999999", 2: "06-01, 06-01"}),
         "id previous_id gap_seconds",
