@@ -16,8 +16,10 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command = commands.add_parser(name, help=job.__doc__.splitlines()[0])
         command.add_argument("--data", required=True, help="folder of the corpus")
         command.add_argument("--save", required=True, help="folder for the result, as Parquet")
-    given = parser.parse_args(arguments)
-    save_table(JOBS[given.job](build_session(f"cohortloom {given.job}"), given.data), given.save)
+    commands.choices["main_texts"].add_argument("--model-file", help="where the model is kept")
+    options = vars(parser.parse_args(arguments))
+    job, data, folder = (options.pop(name) for name in ("job", "data", "save"))
+    save_table(JOBS[job](build_session(f"cohortloom {job}"), data, **options), folder)
 
 
 if __name__ == "__main__":

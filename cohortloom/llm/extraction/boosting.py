@@ -8,10 +8,8 @@ BINS = 32
 LEARNING_RATE = 0.25
 REGULARIZATION = 3.0
 
-# Each tree is grown on a share of the features, and on about this many rows, drawn in proportion
-# to their present error and weighted to make up for it.
+# Each tree is grown on this share of the features.
 FEATURE_SHARE = 0.6
-ROWS_PER_TREE = 8_000
 
 
 @dataclass(frozen=True)
@@ -33,9 +31,18 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(
-    features: np.ndarray, labels: np.ndarray, trees: int, depth: int, seed: int = 0
+    features: np.ndarray,
+    labels: np.ndarray,
+    trees: int,
+    depth: int,
+    rows_per_tree: int = 8_000,
+    seed: int = 0,
 ) -> BoostedTrees:
-    """Minimise the logistic loss of `labels` by Newton steps, one tree at a time."""
+    """Minimise the logistic loss of `labels` by Newton steps, one tree at a time.
+
+    A tree is grown on about `rows_per_tree` rows, drawn in proportion to their present error and
+    weighted to make up for it.
+    """
     random = np.random.default_rng(seed)
     cuts = np.array([_cuts(values) for values in features])
     binned = np.array([np.searchsorted(*pair).astype(np.uint8) for pair in zip(cuts, features)])
@@ -43,7 +50,7 @@ def fit_boosted_trees(
     for _ in range(trees):
         chance = 1 / (1 + np.exp(-scores))
         error = chance - labels
-        drawn = np.minimum(np.abs(error) * ROWS_PER_TREE / np.abs(error).sum(), 1)
+        drawn = np.minimum(np.abs(error) * rows_per_tree / np.abs(error).sum(), 1)
         rows = np.flatnonzero(random.random(len(labels)) < drawn)
         offered = random.permutation(len(features))[: int(np.ceil(FEATURE_SHARE * len(features)))]
         derivatives = np.array([error[rows], (chance * (1 - chance))[rows]]) / drawn[rows]

@@ -2,12 +2,15 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 
+from cohortloom.llm.extraction.markup import INLINE, MARGINAL, TOPICAL, marks_of
+
 ROOT, TEXT = "#root", "#text"
 
-# Elements that start a new block of text. Custom elements, which have a hyphen, do so too.
+# Elements that start a new block of text. Custom ones do so too, unless they stand within one.
 BLOCKS = frozenset(
     """address article aside blockquote button caption center dd details dialog div dl dt fieldset
     figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup label legend li main menu nav ol
@@ -15,6 +18,13 @@ BLOCKS = frozenset(
 )
 _BREAKS = frozenset({"br", "hr"})
 _HEADINGS = frozenset(f"h{level}" for level in range(1, 7))
+_TEXT_HOLDERS = _HEADINGS | frozenset("caption dd dt figcaption li p pre summary td th".split())
+
+# Elements that hold nothing or everything, so that their attributes tell no text from other text.
+_NO_PARTS = frozenset("area body col embed head html img input link meta source track wbr".split())
+
+# Elements without text for the reader that can hold others of their kind.
+_NESTING = frozenset({"svg", "template"})
 
 # The open elements that the start of an element closes, besides a paragraph.
 _CLOSES = {
@@ -32,7 +42,7 @@ _CLOSES = {
 _TOKEN = re.compile(
     r"""([^<]+|<(?![a-z/!?]))
     | <!--.*?(?:-->|\Z)
-    | <(script|style|title|textarea|noscript|template|iframe|svg)(?=[\s/>])
+    | <(script|style|title|textarea|noscript|iframe)(?=[\s/>])
         (?:[^<>]*/>|.*?(?:</\2\s*>|\Z))
     | <(/?)([a-z][^\s/>]*)((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+)>?
     | <[^>]*>?""",
@@ -42,60 +52,149 @@ _TOKEN = re.compile(
 # A number too long to be a character, which would also be too long for `unescape`.
 _OVERLONG_NUMBER = re.compile(r"&#0*+(\d{0,8})\d*")
 
+# A block of text in pieces, each with the leaf that it belongs to.
+Block = list[tuple[int, str]]
+
+
+@dataclass
+class Page:
+    """The numbers of a page's `nodes`, and its `blocks` of text in order."""
+
+    nodes: range
+    blocks: list[Block]
+
+    def text(self, is_kept: Callable[[int], bool]) -> str:
+        """The text of the leaves that are kept, with one block per line."""
+        lines = (joined([piece for piece in block if is_kept(piece[0])]) for block in self.blocks)
+        return "\n".join(filter(None, lines))
+
 
 @dataclass
 class Forest:
-    """The nodes of several pages as parallel lists, in page order, so parents before children.
+    """The nodes of several pages as parallel lists, page by page and parents before children.
 
     A page's root is its own parent. `content` is an element's attributes or a leaf's text, and
-    `linked` the length of the text that is within links.
+    `linked` the length of the text that is within links. An inline element is a node only if its
+    `marks` set it apart, and the text around it then stays one leaf.
     """
 
     tag: list[str] = field(default_factory=list)
     parent: list[int] = field(default_factory=list)
     depth: list[int] = field(default_factory=list)
     content: list[str] = field(default_factory=list)
+    marks: list[int] = field(default_factory=list)
     linked: list[int] = field(default_factory=list)
 
-    def add_page(self, html: str) -> range:
-        """Parse one page, and give the numbers of its nodes."""
-        path, open_tags = [self._add(ROOT, len(self.tag), 0)], Counter()
-        pieces, linked, in_link = [], 0, False
-
-        def close() -> str:
-            open_tags[self.tag[path[-1]]] -= 1
-            return self.tag[path.pop()]
-
-        for text, _, slash, name, attributes in [*_TOKEN.findall(html), ("", "", "", "br", "")]:
-            tag = name.lower()
+    def add_page(self, html: str) -> Page:
+        """Parse one page."""
+        first, parser = len(self.tag), _Parser(self)
+        for text, _, slash, name, attributes in _TOKEN.findall(html):
             if text:
-                pieces.append(_decode(text) if "&" in text else text)
-                linked += in_link * len(pieces[-1])
-            elif tag == "a":
-                in_link = not slash and "href" in attributes.lower()
-            elif tag in BLOCKS or tag in _BREAKS or "-" in tag:
-                if pieces and (block := " ".join("".join(pieces).split())):
-                    self._add(TEXT, path[-1], len(path), block, min(linked, len(block)))
-                pieces, linked = [], 0
-                if slash:
-                    while open_tags[tag] and close() != tag:
-                        pass
-                elif tag not in _BREAKS:
-                    while self.tag[path[-1]] == "p" or self.tag[path[-1]] in _CLOSES.get(tag, ()):
-                        close()
-                    open_tags[tag] += 1
-                    path.append(self._add(tag, path[-1], len(path), attributes))
-        return range(path[0], len(self.tag))
-
-    def _add(self, tag: str, parent: int, depth: int, content: str = "", linked: int = 0) -> int:
+                parser.read(text)
+            elif name:
+                (parser.end if slash else parser.start)(name.lower(), attributes)
+        parser.end_block()
+        return Page(range(first, len(self.tag)), parser.blocks)
+
+    def add(self, tag: str, parent: int, content: str = "", marks: int = 0, linked: int = 0) -> int:
+        """Add a node and give its number."""
+        self.depth.append(0 if tag == ROOT else self.depth[parent] + 1)
         self.tag.append(tag)
         self.parent.append(parent)
-        self.depth.append(depth)
         self.content.append(content)
+        self.marks.append(marks)
         self.linked.append(linked)
         return len(self.tag) - 1
 
 
+def joined(block: Block) -> str:
+    """The text of a block, with one space for each run of white space."""
+    return " ".join("".join(text for _, text in block).split())
+
+
+class _Parser:
+    """Adds one page to a forest, token by token."""
+
+    def __init__(self, forest: Forest):
+        self.blocks: list[Block] = []
+        self._forest, self._path = forest, [forest.add(ROOT, len(forest.tag))]
+        self._block_path, self._open = list(self._path), Counter()
+        self._pieces, self._linked = [], Counter()
+        self._in_link, self._in_code, self._unseen = False, False, 0
+
+    def read(self, text: str) -> None:
+        if not self._unseen and (self._pieces or not text.isspace()):
+            text = _decode(text) if "&" in text else text
+            self._pieces.append((self._path[-1], text))
+            if self._in_link:
+                self._linked[self._path[-1]] += len(text)
+
+    def start(self, tag: str, attributes: str) -> None:
+        if tag in _NESTING:
+            self._unseen += not attributes.endswith("/")
+        elif self._unseen or tag in _NO_PARTS:
+            return
+        elif tag in _BREAKS:
+            self.end_block()
+        elif tag in BLOCKS or "-" in tag and not (self._pieces or self._holder() in _TEXT_HOLDERS):
+            self.end_block()
+            while self._holder() == "p" or self._holder() in _CLOSES.get(tag, ()):
+                self._close()
+            self._enter(tag, attributes, marks_of(tag, attributes))
+        else:
+            self._in_link = "href" in attributes.lower() if tag == "a" else self._in_link
+            self._in_code |= tag == "code"
+            # Highlighted code has classes such as "comment".
+            is_plain = self._in_code or self._open["pre"] or attributes.endswith('"/')
+            marks = INLINE if is_plain else marks_of(tag, attributes, True)
+            # One within another of its kind is a node too, or its end would close the outer one.
+            if marks & (MARGINAL | TOPICAL) or self._open[tag]:
+                self._enter(tag, attributes, marks)
+
+    def end(self, tag: str, _: str) -> None:
+        if self._unseen:
+            self._unseen -= tag in _NESTING
+            return
+        self._in_link &= tag != "a"
+        self._in_code &= tag != "code"
+        if tag in BLOCKS or tag in _BREAKS:
+            self.end_block()
+        while self._open[tag] and self._close() != tag:
+            pass
+
+    def end_block(self) -> None:
+        """Turn the text read since the last block into one leaf per element that holds some."""
+        if not self._pieces:
+            return
+        by_holder, leaves = {}, {}
+        for piece in self._pieces:
+            by_holder.setdefault(piece[0], []).append(piece)
+        for holder, pieces in by_holder.items():
+            if text := joined(pieces):
+                linked = min(self._linked[holder], len(text))
+                leaves[holder] = self._forest.add(TEXT, holder, text, linked=linked)
+        self.blocks.append([(leaves.get(holder, holder), text) for holder, text in self._pieces])
+        self._pieces = []
+        self._linked.clear()
+
+    def _holder(self) -> str:
+        return self._forest.tag[self._block_path[-1]]
+
+    def _enter(self, tag: str, attributes: str, marks: int) -> None:
+        self._open[tag] += 1
+        self._path.append(self._forest.add(tag, self._path[-1], attributes, marks))
+        if not marks & INLINE:
+            self._block_path.append(self._path[-1])
+
+    def _close(self) -> str:
+        if self._path[-1] == self._block_path[-1]:
+            self.end_block()
+            self._block_path.pop()
+        tag = self._forest.tag[self._path.pop()]
+        self._open[tag] -= 1
+        return tag
+
+
 def _decode(text: str) -> str:
     try:
         return unescape(text)

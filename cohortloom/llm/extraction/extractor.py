@@ -5,6 +5,7 @@ the best-scoring choice in which nothing is kept below a node that is dropped.
 """
 
 from collections.abc import Sequence
+from dataclasses import asdict
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +15,11 @@ from pyspark.sql import functions as F
 from cohortloom.llm.batches import Batches, map_batches, pack, slices, unpack
 from cohortloom.llm.columns import or_empty
 from cohortloom.llm.extraction.boosting import BoostedTrees, fit_boosted_trees
-from cohortloom.llm.extraction.dom import Forest
+from cohortloom.llm.extraction.dom import Forest, Page, joined
 from cohortloom.llm.extraction.features import Tree, node_features
 from cohortloom.llm.extraction.layouts import compose_page
 from cohortloom.llm.frames import scratch_tables
+from cohortloom.sources.files import read_note, write_note
 
 # Features take about fifty times the memory of dense markup.
 SLICE_BYTES = 1 << 19
@@ -36,26 +38,29 @@ def composed_pages(spark: SparkSession, count: int = 3_000, first_seed: int = 0)
 
 
 def train_extractor(
-    labelled: DataFrame, sample_nodes: int = 200_000, trees: int = 100, depth: int = 6
+    labelled: DataFrame,
+    sample_nodes: int = 200_000,
+    trees: int = 100,
+    depth: int = 6,
+    nodes_per_tree: int = 8_000,
 ) -> BoostedTrees:
     """Fit the model to pages (html, text), where `text` is the main text with one block per line.
 
     The cluster parses all pages, and the trees are grown on about `sample_nodes` of their nodes,
-    drawn by hash, so the same pages always give the same model.
+    drawn by hash, so the same pages always give the same model. Each tree sees `nodes_per_tree`.
     """
 
     def describe(batches: Batches) -> Batches:
         for batch in slices(batches, "html", SLICE_BYTES):
             forest, tree, pages = _parse(batch["html"].to_pylist())
             is_main, places = [], []
-            for nodes, text in zip(pages, batch["text"].to_pylist()):
-                blocks = set(text.split("\n"))
-                is_main += [forest.content[node] in blocks for node in nodes]
-                places += range(len(nodes))
+            for page, text in zip(pages, batch["text"].to_pylist()):
+                is_main += _labels(forest, page, set(text.split("\n")))
+                places += range(len(page.nodes))
             features = np.ascontiguousarray(node_features(forest, tree).T)
             yield pa.record_batch(
                 {
-                    "page": np.repeat(batch["page"].to_numpy(), list(map(len, pages))),
+                    "page": np.repeat(batch["page"].to_numpy(), [len(one.nodes) for one in pages]),
                     "place": places,
                     "label": tree.over_subtree(tree.is_text & is_main, np.logical_or),
                     "features": pack(features, np.arange(len(places) + 1) * features.shape[1]),
@@ -75,7 +80,22 @@ def train_extractor(
     chunks = sample["features"].chunks
     rows = np.concatenate([unpack(chunk, np.float32)[0] for chunk in chunks])
     features, labels = rows.reshape(len(sample), -1).T, sample["label"].to_numpy()
-    return fit_boosted_trees(features, labels, trees, depth)
+    return fit_boosted_trees(features, labels, trees, depth, nodes_per_tree)
+
+
+def save_extractor(spark: SparkSession, model: BoostedTrees, file: str) -> None:
+    """Write a model to a small JSON file on any file system that Spark can reach."""
+    arrays = {name: values.tolist() for name, values in asdict(model).items()}
+    write_note(spark, file, {"features": _feature_count(), "trees": arrays})
+
+
+def load_extractor(spark: SparkSession, file: str) -> BoostedTrees | None:
+    """The model in a file, or None if there is no such file."""
+    if not (saved := read_note(spark, file)):
+        return None
+    if saved.get("features") != _feature_count():
+        raise ValueError(f"{file} is not a model for the features of this version.")
+    return BoostedTrees(**{name: np.array(values) for name, values in saved["trees"].items()})
 
 
 def extract_main_text(pages: DataFrame, model: BoostedTrees) -> DataFrame:
@@ -101,8 +121,8 @@ def main_texts(htmls: Sequence[str], model: BoostedTrees) -> list[str]:
     """The main text of each of a few pages."""
     forest, tree, pages = _parse(htmls)
     scores = model.log_odds(node_features(forest, tree))
-    kept = (best_choice(tree, scores) & tree.is_text).tolist()
-    return ["\n".join(forest.content[node] for node in nodes if kept[node]) for nodes in pages]
+    kept = best_choice(tree, scores).tolist()
+    return [page.text(kept.__getitem__) for page in pages]
 
 
 def best_choice(tree: Tree, scores: np.ndarray) -> np.ndarray:
@@ -117,7 +137,17 @@ def best_choice(tree: Tree, scores: np.ndarray) -> np.ndarray:
     return tree.over_ancestors(worth > 0, np.logical_and)
 
 
-def _parse(htmls: Sequence[str]) -> tuple[Forest, Tree, list[range]]:
+def _labels(forest: Forest, page: Page, lines: set[str]) -> list[bool]:
+    """Whether each node's text is one of the `lines`, alone or with the rest of its block."""
+    whole = {leaf for block in page.blocks if joined(block) in lines for leaf, _ in block}
+    return [node in whole or forest.content[node] in lines for node in page.nodes]
+
+
+def _feature_count() -> int:
+    return len(node_features(*_parse([""])[:2]))
+
+
+def _parse(htmls: Sequence[str]) -> tuple[Forest, Tree, list[Page]]:
     forest = Forest()
     pages = [forest.add_page(html) for html in htmls]
     return forest, Tree(forest), pages

@@ -1,58 +1,9 @@
 """What the model sees of each node: its markup, its subtree, its ancestors and its siblings."""
 
-import re
-
 import numpy as np
 
 from cohortloom.llm.extraction.dom import TEXT, Forest
-
-# Tags that play the same part.
-TAG_GROUPS = {
-    "article": "article",
-    "main": "main",
-    "title": "h1",
-    "heading": "h2 h3 h4 h5 h6",
-    "paragraph": "p",
-    "box": "div section center",
-    "list": "ul ol dl li dt dd",
-    "table": "table thead tbody tfoot tr td th caption",
-    "inset": "blockquote pre figure figcaption",
-    "margin": "nav menu aside footer dialog",
-    "header": "header",
-    "form": "form fieldset",
-    "control": "button label legend select option",
-}
-
-# Words that authors commonly put in class, id and role attributes, by the part that they name.
-NAME_GROUPS = {
-    "content": "article content entry main post story text body prose blog",
-    "title": "title headline heading lead intro",
-    "header": "header head masthead top topbar logo brand banner",
-    "menu": "nav navbar navigation menu breadcrumb breadcrumbs crumbs pagination pager links skip",
-    "sidebar": "sidebar side aside widget widgets rail complementary secondary",
-    "related": "related recommended popular trending teaser teasers more share sharing social tags",
-    "advert": "ad ads adv advert adverts advertisement advertising sponsor sponsored promo",
-    "notice": "cookie cookies consent gdpr notice alert popup modal overlay dialog disclaimer",
-    "form": "newsletter subscribe signup login search form",
-    "comments": "comment comments reply replies respond responses discussion feedback reader",
-    "footer": "footer foot bottom copyright legal colophon contentinfo imprint",
-}
-
-_TAG_BITS = {tag: 1 << bit for bit, tags in enumerate(TAG_GROUPS.values()) for tag in tags.split()}
-_NAME_BITS = {
-    word: 1 << bit
-    for bit, words in enumerate(NAME_GROUPS.values(), len(TAG_GROUPS))
-    for word in words.split()
-}
-_HIDDEN, _NAMED, _MARGINAL = (1 << len(TAG_GROUPS) + len(NAME_GROUPS) + extra for extra in range(3))
-_MARK_COUNT = _MARGINAL.bit_length()
-_MARGINAL_MARKS = _HIDDEN | _TAG_BITS["nav"] | _TAG_BITS["button"] | sum(
-    _NAME_BITS[word] for word in "nav sidebar related ad notice newsletter comment footer".split()
-)
-
-_NAMES = re.compile(r"""(?i)\b(?:class|id|role|itemprop|label)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
-_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_HIDES = re.compile(r"""(?i)\shidden(?![\w-])|display\s*:\s*none|aria-hidden\s*=\s*["']?true""")
+from cohortloom.llm.extraction.markup import MARGINAL, MARK_COUNT, NAME_BITS, TAG_BITS
 
 
 class Tree:
@@ -86,8 +37,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     known, kinds = {}, []
     for tag, content in zip(forest.tag, forest.content):
         kinds.append(known.setdefault((tag, "" if tag == TEXT else content), len(known)))
-    kinds = np.array(kinds)
-    marks = np.array([_marks(*element) for element in known])[kinds]
+    kinds, marks = np.array(kinds), np.array(forest.marks)
     texts = [text if tag == TEXT else "" for tag, text in zip(forest.tag, forest.content)]
     own_length, own_links = np.array(list(map(len, texts)), float), np.array(forest.linked, float)
     ends_sentence = np.array([text.endswith((".", "!", "?", "。")) for text in texts], float)
@@ -101,7 +51,7 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
     # A text belongs to the element that holds it, and counts as prose for that one's container.
     holder = np.where(tree.is_text, tree.parent, nodes)
     container = tree.parent[holder]
-    own_prose = (own_length - own_links) * np.where(inherited & _MARGINAL, 0.01, 1)
+    own_prose = (own_length - own_links) * np.where(inherited & MARGINAL, 0.01, 1)
     prose = tree.over_subtree(own_prose)
     gathered = np.bincount(container, own_prose, len(nodes))
     gathered = _share(gathered, tree.over_subtree(gathered, np.maximum)[tree.root])
@@ -114,25 +64,27 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
         nearest = tree.over_ancestors(np.where(is_marked, tree.depth, -1), np.maximum)
         return np.where(nearest < 0, np.inf, tree.depth[holder] - nearest)
 
-    title, article, main = (_TAG_BITS[tag] for tag in ("h1", "article", "main"))
-    central = article | main | _NAME_BITS["content"]
-    landmarks = (title, article, main, _NAME_BITS["content"], _TAG_BITS["p"], _MARGINAL)
+    title, article, main = (TAG_BITS[tag] for tag in ("h1", "article", "main"))
+    central = article | main | NAME_BITS["content"]
+    landmarks = (title, article, main, NAME_BITS["content"], TAG_BITS["p"], MARGINAL)
     titled = tree.over_ancestors(np.where(contained & title, nodes, tree.root), np.maximum)
     alike = np.unique(tree.parent * len(known) + kinds, return_inverse=True, return_counts=True)
     twins = alike[2][alike[1]]
     before, after = _neighbours(tree)
 
     features = [
-        *((marks[holder] >> bit) & 1 for bit in range(_MARK_COUNT)),
-        *((inherited >> bit) & 1 for bit in range(_MARK_COUNT)),
-        *(contained & mark > 0 for mark in (*landmarks, _TAG_BITS["button"])),
-        *(contained[container] & mark > 0 for mark in (title, _TAG_BITS["button"])),
+        *((marks[holder] >> bit) & 1 for bit in range(MARK_COUNT)),
+        *((inherited >> bit) & 1 for bit in range(MARK_COUNT)),
+        *(contained & mark > 0 for mark in (*landmarks, TAG_BITS["button"], TAG_BITS["h2"])),
+        *(contained[container] & mark > 0 for mark in (title, TAG_BITS["button"])),
         *(contained[tree.root] & mark > 0 for mark in landmarks),
-        *(levels_below(marks & mark > 0) for mark in (central, _MARGINAL)),
-        levels_below(marks & central > 0) < levels_below(marks & _MARGINAL > 0),
+        *(levels_below(marks & mark > 0) for mark in (central, MARGINAL)),
+        levels_below(marks & central > 0) < levels_below(marks & MARGINAL > 0),
         levels_below(contained & title > 0),
-        levels_below((marks & _MARGINAL > 0) & (contained & (title | main) == 0)),
-        levels_below((contained & _TAG_BITS["button"] > 0) & (length < 0.3 * length[tree.root])),
+        levels_below((marks & MARGINAL > 0) & (contained & (title | main) == 0)),
+        levels_below((contained & TAG_BITS["button"] > 0) & (length < 0.3 * length[tree.root])),
+        *(marks[one] & central > 0 for one in (container, tree.parent[container])),
+        np.bincount(tree.parent, own_length, len(nodes))[container],
         tree.is_text,
         tree.depth,
         length,
@@ -156,21 +108,13 @@ def node_features(forest: Forest, tree: Tree) -> np.ndarray:
         *(twins[one] for one in (holder, container, tree.parent[container])),
         *(
             np.append(values, -1)[side[holder]]
-            for values in (length, link_density, contained & title > 0, marks & _TAG_BITS["p"] > 0)
+            for values in (length, link_density, contained & title > 0, marks & TAG_BITS["p"] > 0)
             for side in (before, after)
         ),
     ]
     return np.array(features, np.float32)
 
 
-def _marks(tag: str, attributes: str) -> int:
-    """One bit for the tag's group, for each group of names used, and for being hidden or named."""
-    marks = _TAG_BITS.get(tag, 0) | (_HIDDEN if _HIDES.search(attributes) else 0)
-    for word in _WORDS.findall(" ".join(_NAMES.findall(attributes))):
-        marks |= _NAMED | _NAME_BITS.get(word.lower(), 0)
-    return marks | (_MARGINAL if marks & _MARGINAL_MARKS else 0)
-
-
 def _neighbours(tree: Tree) -> tuple[np.ndarray, np.ndarray]:
     """Each node's previous and next sibling, or -1."""
     children = np.flatnonzero(tree.depth > 0)

@@ -8,7 +8,7 @@ where there is some and the shape of the text where there is none. The words are
 from random import Random
 from string import ascii_lowercase
 
-from cohortloom.llm.extraction.features import NAME_GROUPS
+from cohortloom.llm.extraction.markup import NAME_GROUPS, TOPIC_WORDS
 
 # The tags that authors use for each part when they mark it up by meaning.
 _TELLING_TAGS = {
@@ -28,6 +28,8 @@ _NAME_ENDINGS = "wrapper container inner row col box block item area post conten
 # Wrappers of whole pages are often named for something that they merely contain.
 _WRAPPER_NAMES = ("content", "main", "has-sidebar", "with-ads", "comments-open", "nav-closed")
 
+_INLINE_TAGS = ("span", "span", "span", "ins", "small", "strong", "a")
+
 
 def compose_page(seed: int) -> tuple[str, str]:
     """The html of a page and its main text. Both depend on `seed` alone."""
@@ -86,6 +88,7 @@ class _Composer(Random):
             for _ in range(self.choice((1, 1, 2, 3, 5, 8, 16))):
                 blocks.append(style.format(self._main(self._prose(self._wordiness))))
                 blocks += self._some(variety, self._inset)
+                blocks += self._some(variety / 4, self._subsection, self._sources)
                 blocks += self._some(clutter, self._interruption)
             sections.append("".join(blocks))
         if self._chance(0.4):
@@ -101,7 +104,36 @@ class _Composer(Random):
 
     def _interruption(self) -> str:
         parts = (self._advert, self._marked_prose, self._related, self._form, self._hidden)
-        return self.choices(parts, (4, 4, 2, 2, 1))[0]()
+        return self.choices((*parts, self._marked_phrase), (4, 4, 2, 2, 1, 4))[0]()
+
+    def _subsection(self) -> str:
+        """A titled part of the article, whose anchor may share a word with the names of margins."""
+        words = [self.choice(sorted(TOPIC_WORDS)), *self._some(0.5, self._code, self._code)]
+        anchor, level = f' id="{"-".join(self.sample(words, len(words)))}"', self.choice((2, 2, 3))
+        title = f"<h{level}{{}}>{self._main(self._phrase(1, 5))}</h{level}>"
+        count = self.choice((1, 1, 2, 4))
+        body = "".join(f"<p>{self._main(self._prose(self._wordiness))}</p>" for _ in range(count))
+        if self._chance(0.3):
+            return title.format(anchor) + body
+        return f"<section{anchor}>{title.format('')}{body}</section>"
+
+    def _sources(self) -> str:
+        """Links that belong to the article: a paragraph that is one, or a bare list of them."""
+        titles = [self._phrase(2, 12) for _ in range(self.choice((1, 1, 2, 3, 5)))]
+        self.main_blocks += titles
+        links = [f'<a href="/a">{title}</a>' for title in titles]
+        if len(links) == 1:
+            return f"<p>{links[0]}</p>"
+        kind = self.choice(("ul", "ol"))
+        return f"<{kind}>" + "".join(f"<li>{link}</li>" for link in links) + f"</{kind}>"
+
+    def _marked_phrase(self, in_sentence: bool = False) -> str:
+        """A phrase that is hidden or named for a margin; within a sentence, by no topic word."""
+        role = self.choice(("advert", "advert", "notice", "notice", "related", "form", "comments"))
+        names = sorted(set(NAME_GROUPS[role].split()) - (TOPIC_WORDS if in_sentence else set()))
+        named, tag = f'class="{self.choice(names)}"', self.choice(_INLINE_TAGS)
+        marking = self.choices((named, "hidden", 'style="display:none"'), (6, 1, 1))[0]
+        return f"<{tag} {marking}>{self._prose(self.choice((3, 8, 20)))}</{tag}>"
 
     def _marked_prose(self) -> str:
         """A part that reads like the article, so that only its markup gives it away."""
@@ -219,15 +251,18 @@ class _Composer(Random):
         return inner
 
     def _main(self, text: str) -> str:
-        """Note a block of the main text, and perhaps link or stress a few of its words."""
+        """Note a block of the main text, and perhaps mark up or interrupt a few of its words."""
         self.main_blocks.append(text)
         words = text.split()
         if len(words) > 4 and self._chance(0.3):
             start = self.randrange(len(words) - 3)
             end = min(start + self.randint(0, len(words) // 3), len(words) - 1)
-            opening, closing = self.choice((('<a href="/a">', "</a>"), ("<em>", "</em>")))
-            words[start] = opening + words[start]
-            words[end] += closing
+            topic = f'span class="{self.choice(sorted(TOPIC_WORDS))}"'
+            element = self.choices(('a href="/a"', "em", topic), (5, 4, 1))[0]
+            words[start] = f"<{element}>{words[start]}"
+            words[end] += f"</{element.split()[0]}>"
+        elif self._chance(0.03):
+            words.insert(self.randint(0, len(words)), self._marked_phrase(in_sentence=True))
         return " ".join(words)
 
     def _links(self, most_words: int = 5) -> str:

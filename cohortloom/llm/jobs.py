@@ -55,9 +55,16 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return groups.select("doc_id", "n_shingles", "component_id")
 
 
-def main_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The article of each page, by a model that is trained on composed layouts."""
-    model = extractor.train_extractor(extractor.composed_pages(spark))
+def main_texts(spark: SparkSession, folder: str, model_file: str | None = None) -> DataFrame:
+    """The article of each page, by a model that is trained on composed layouts.
+
+    A model in `model_file` is used as it is. If there is none yet, the new one is saved there.
+    """
+    model = model_file and extractor.load_extractor(spark, model_file)
+    if not model:
+        model = extractor.train_extractor(extractor.composed_pages(spark))
+        if model_file:
+            extractor.save_extractor(spark, model, model_file)
     texts = extractor.extract_main_text(read_input(spark, folder, "pages"), model)
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
@@ -76,6 +83,8 @@ def export_tokens(
     one in the folder that the environment variable TOKENIZER_DIR names.
     """
     output = output_folder(docs.sparkSession, output, "tokens")
+    if not (tokenizer_file or os.environ.get("TOKENIZER_DIR")):
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {TOKENIZER_NAME}.")
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_NAME)
     token_files.write_tokens(docs, output, tokenizer_file)
     records = token_files.read_tokens(docs.sparkSession, output)

@@ -7,9 +7,10 @@ from itertools import product
 import numpy as np
 import pytest
 
+from cohortloom.llm import jobs
 from cohortloom.llm.extraction import extractor
 from cohortloom.llm.extraction.boosting import fit_boosted_trees
-from cohortloom.llm.extraction.dom import TEXT, Forest
+from cohortloom.llm.extraction.dom import Forest
 from cohortloom.llm.extraction.features import Tree
 from cohortloom.llm.extraction.layouts import compose_page
 from cohortloom.llm.frames import read_input
@@ -33,6 +34,31 @@ LAYOUTS = [
     <div class=e>Imprint</div>""",
 ]
 
+# Markup within an article, and the lines of it that belong to the article.
+INSERTS = [
+    *(
+        (f'<section id="{anchor}"><h2>A heading</h2><p>{REMARK}</section>', ["A heading", REMARK])
+        for anchor in ("discussion", "legal-background", "related-work")
+    ),
+    ('<h2 id="social-impact">Social impact</h2>', ["Social impact"]),
+    ('<p><a href="/report">The full report of the board</a></p>', ["The full report of the board"]),
+    (
+        '<ul><li><a href="/1">A first study of fish</a><li><a href="/2">Chips revisited</a></ul>',
+        ["A first study of fish", "Chips revisited"],
+    ),
+    ('<span class="advert">Buy this now, at half the price.</span>', []),
+    ('<ins class="adsbygoogle ad"><span>Buy</span> this <div>now.</div></ins>', []),
+    ('<span class="cookie-notice">We use <span>cookies</span> on this site.</span>', []),
+    ("<span hidden>Not for the reader.</span>", []),
+    (f'<section id="comments"><h2>Comments</h2><p>{REMARK}</section>', []),
+    (f'<div class="related">{MENU}</div>', []),
+    ("<svg><svg><text>a</text></svg><text>A label</text></svg>", []),
+    ("<p>It was <relative-time>today</relative-time> at noon.", ["It was today at noon."]),
+    ('<p>It was <span class="ad">Buy now!</span> a fine day.', ["It was a fine day."]),
+    ('<p>It was a <span class="legal-term">tort</span>, they said.', ["It was a tort, they said."]),
+    ('<pre>x = 1 <span class="comment"># one</span></pre>', ["x = 1 # one"]),
+]
+
 
 @pytest.fixture(scope="module")
 def model(spark):
@@ -40,8 +66,7 @@ def model(spark):
 
 
 def blocks_of(markup: str) -> list[str]:
-    forest = Forest()
-    return [forest.content[node] for node in forest.add_page(markup) if forest.tag[node] == TEXT]
+    return Forest().add_page(markup).text(lambda leaf: True).split("\n")
 
 
 def test_held_out_layouts(model):
@@ -53,6 +78,22 @@ def test_held_out_layouts(model):
     assert min(sizes[0] / sizes[1:]) > 0.98
 
 
+@pytest.mark.parametrize(("markup", "kept"), INSERTS)
+def test_one_element_between_two_paragraphs_of_an_article(model, markup, kept):
+    article = f"<article><h1>Title</h1><p>{FIRST}</p>{markup}<p>{SECOND}</p></article>"
+    site = f"<body><nav>{MENU}</nav><div class=ad>Buy.</div>{article}<footer>Imprint</footer>"
+    expected = "\n".join(["Title", FIRST, *kept, SECOND])
+    assert extractor.main_texts([article, site], model) == [expected] * 2
+
+
+def test_a_saved_model_is_used_again(spark, sample, model, tmp_path, monkeypatch):
+    file = f"{tmp_path}/model.json"
+    monkeypatch.setattr(extractor, "train_extractor", lambda pages: model)
+    trained = listed(jobs.main_texts(spark, sample, file))
+    monkeypatch.delattr(extractor, "train_extractor")
+    assert listed(jobs.main_texts(spark, sample, file)) == trained
+
+
 def test_the_sample_pages_give_their_articles(spark, sample, model):
     def article(markup: str) -> str:
         inner = re.search("(?s)<article>(.*)</article>", markup)[1].replace("<b>", "")
