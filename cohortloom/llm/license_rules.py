@@ -1,19 +1,30 @@
-"""The sentences that licence notices are made of, and the sequences in which they name a licence.
+"""The phrases that licence notices are made of, and the sequences in which they state a licence.
 
-Sentence patterns are written for normalised text: lower case, American spelling, and single spaces
-in place of all punctuation but the point within a version number.
+Patterns are written for normalised text: lower case, American spelling, and single spaces in place
+of all punctuation but the point within a version number.
 """
 
 from typing import NamedTuple
 
 
 class Sentence(NamedTuple):
-    """A known sentence. Its identifier may quote groups of the pattern, as in `gpl-$1`."""
+    """A known sentence or a part of one. Its identifier may quote groups, as in `gpl-$1`.
+
+    An identifier that starts with `#` is a word of grammar. One that starts with `@` is a licence's
+    name, which counts only where the `CLAUSES` find it granted.
+    """
 
     identifier: str
     pattern: str
 
 
+class Clause(NamedTuple):
+    """A rewriting within one sentence, in which identifiers stand in capitals among its words."""
+
+    pattern: str
+    replacement: str
+
+
 class LicenseRule(NamedTuple):
     """A licence, stated by sentences whose identifiers match the `sequence` of patterns in turn."""
 
@@ -26,14 +37,11 @@ class LicenseRule(NamedTuple):
 CUES = (
     r"(?i)licen[cs]|copyright|©|\(c\)|rights|distribut|permission|warrant|domain|software|endorse"
     r"|under(?![a-z])|governed|subject|advertising|altered|later[^a-z]+version"
+    r"|cc[^a-z]*(?:by|0|zero)|commons"
 )
 
-_GRANT = (
-    r"(?:(?<!not |never |longer )(?:licensed|released|distributed|available|published|provided)"
-    r" under|(?:modify it|redistribute it) under|governed by|subject to|spdx license identifier"
-    r"|^license)(?: the terms(?: and conditions)? of)?(?: the| an?)?"
-)
 _VERSION = r"(?: license)?(?: version| ?v)? ?"
+_LATER = "or (?:at your option )?(?:any later version|later)"
 _BY_FOUNDATION = r"(?: as published by the free software foundation)?(?: either)?"
 
 # The GNU licences by their short and long names.
@@ -48,35 +56,24 @@ _CC_TERMS = {"nc": "non ?commercial", "sa": "share ?alike", "nd": r"no ?deriv\w*
 _CC_KINDS = ((), ("sa",), ("nd",), ("nc",), ("nc", "sa"), ("nc", "nd"))
 
 
-def _gnu_sentence(short: str, long: str) -> Sentence:
-    name = rf"(?:gnu )?(?:{long}(?: {short})?|{short})"
-    return Sentence(f"{short}-$1", rf"{_GRANT} {name}{_BY_FOUNDATION}(?:{_VERSION}(2\.1|[123]))?")
+def _gnu_names(short: str, long: str) -> tuple[Sentence, Sentence]:
+    """A GNU licence's name after its version, and before it or without one."""
+    name, number = rf"(?:gnu )?(?:{long}(?: {short})?|{short})", r"(2\.1|[123])(?:\.0)?"
+    return (
+        Sentence(f"@{short}-$1$2", rf"(?:version |v){number}( {_LATER})? of the {name}(?! \d\b)"),
+        Sentence(f"@{short}-$1", rf"{name}{_BY_FOUNDATION}(?:{_VERSION}{number})?"),
+    )
 
 
-def _creative_commons_sentence(terms: tuple[str, ...]) -> Sentence:
+def _creative_commons_name(terms: tuple[str, ...]) -> Sentence:
     spelled = "".join(f" (?:{term}|{_CC_TERMS[term]})" for term in terms)
     further = "|".join([*_CC_TERMS, *_CC_TERMS.values()])
     name = rf"(?:cc|creative commons) (?:by|attribution){spelled}(?! (?:{further})\b)"
-    return Sentence("-".join(["cc-by", *terms, "$1"]), rf"{_GRANT} {name}(?:{_VERSION}(\d\.\d))?")
+    return Sentence("-".join(["@cc-by", *terms, "$1"]), rf"{name}(?:{_VERSION}(\d\.\d))?")
 
 
-# Wordings from the public texts and standard notices of the licences.
+# Wordings from the public texts and standard notices of the licences. Each uses up its words.
 SENTENCES = (
-    Sentence("copyright", r"(?:copyright|^c) (?:c )?(?:19|20)\d\d"),
-    Sentence("rights_reserved", "all rights reserved"),
-    Sentence("mit", rf"{_GRANT} (?:mit|expat)"),
-    Sentence("isc", rf"{_GRANT} isc"),
-    Sentence("bsd-$1$2", rf"{_GRANT} (?:([234]) clause )?bsd(?: ([234]) clause)?"),
-    Sentence("apache-$1", rf"{_GRANT} apache(?: software)?(?:{_VERSION}(1\.1|2))?"),
-    Sentence("mpl-$1", rf"{_GRANT} (?:mozilla public license|mpl)(?:{_VERSION}(1\.1|2))?"),
-    Sentence("epl-$1", rf"{_GRANT} (?:eclipse public license|epl)(?:{_VERSION}([12]))?"),
-    Sentence("boost", rf"{_GRANT} (?:boost software license|bsl 1\.0)"),
-    Sentence("cc0", rf"{_GRANT} (?:creative commons )?(?:cc0|cc zero|zero v1\.0)"),
-    Sentence("unlicense", rf"{_GRANT} unlicense|free and unencumbered software released into"),
-    Sentence("public_domain", r"(?:is|placed|released|dedicated) (?:in|into|to) the public domain"),
-    *(_gnu_sentence(short, long) for short, long in _GNU.items()),
-    *map(_creative_commons_sentence, _CC_KINDS),
-    Sentence("or_later", r"or (?:at your option )?any later version|(?<=\d )or later"),
     Sentence("mit_grant", "permission is hereby granted free of charge to any person obtaining"),
     Sentence("mit_notice", "copyright notice and this permission notice shall be included in all"),
     Sentence("isc_grant", r"permission to use copy modify and(?: or)? distribute this software"
@@ -91,6 +88,64 @@ SENTENCES = (
     Sentence("zlib_altered", "altered source versions must be plainly marked"),
     Sentence("as_is", r"(?:software is provided|distributed on an)(?: \w+){0,8} as is"),
     Sentence("no_warranty", "in the hope that it will be useful but without any warranty"),
+    Sentence("copyright", r"(?:copyright|^c) (?:c )?(?:19|20)\d\d"),
+    Sentence("rights_reserved", "all rights reserved"),
+    Sentence("unlicense", "free and unencumbered software released into the public domain"),
+    Sentence("public_domain", r"(?:is|placed|released|dedicated) (?:in|into|to) the public domain"),
+    Sentence("@mit", "mit|expat"),
+    Sentence("@isc", "isc"),
+    Sentence("@bsd-$1$2", "(?:([234]) clause )?bsd(?: ([234]) clause)?"),
+    Sentence("@apache-$1", rf"apache(?: software)?(?:{_VERSION}(1\.1|2)(?:\.0)?)?"),
+    Sentence("@mpl-$1", rf"(?:mozilla public(?= license)|mpl)(?:{_VERSION}(1\.1|2)(?:\.0)?)?"),
+    Sentence("@epl-$1", rf"(?:eclipse public(?= license)|epl)(?:{_VERSION}([12])(?:\.0)?)?"),
+    Sentence("@boost", rf"boost software license(?:{_VERSION}1\.0)?|bsl 1\.0"),
+    Sentence("@cc0", r"(?:creative commons )?(?:(?:cc0|cc zero)(?: 1\.0)?|zero v1\.0)"),
+    Sentence("@unlicense", "unlicense"),
+    *(name for short in reversed(_GNU) for name in _gnu_names(short, _GNU[short])),
+    *map(_creative_commons_name, _CC_KINDS),
+    Sentence("or_later", r"or (?:at your option )?any later version|(?<=\d )or later"),
+    Sentence("#licensed", "(?:re)?licensed under|spdx license identifier|^license"),
+    Sentence(
+        "#under",
+        "(?:released|distributed|available|published|provided|modify it|redistribute it) under",
+    ),
+    Sentence("#subject", "governed by|subject to"),
+    Sentence("#not", r"not(?! only)|never|no longer|neither|nor|none|nothing|cannot|[a-z]+n t"),
+    Sentence("#and", "and|as well as"),
+    Sentence("#or", "or"),
+)
+
+_GRANT = "#(?:LICENSED|UNDER|SUBJECT)"
+
+# What may stand before a name in a list of licences.
+_LINK = (
+    r"(?: (?:#AND|#OR|OR_LATER|the|an?|either|both|under|terms|conditions|of|licenses?|only|at"
+    r"|your|option|choice|following|international|with(?: [a-z]+){1,3} exception(?: \d\.\d)?))*"
+)
+
+# Names that are those of institutions too, as they stand without a version.
+_BARE = r"@(?:MIT|ISC|BSD-|APACHE-|MPL-|EPL-)(?!\S)"
+
+# The months in which the dated licences were published.
+_MONTH = "(?:january|february|june|november)"
+
+CLAUSES = (
+    # A negation a few words before a grant cancels it, with every name that it lists.
+    Clause(
+        r"#NOT(?: (?!but |except |unless |it |is )[a-z]+){0,4}"
+        rf"(?: is)? (?:{_GRANT}(?:{_LINK} @\S+)*|PUBLIC_DOMAIN)|#NOT(?:{_LINK} @\S+)+",
+        "#REFUSED",
+    ),
+    # One can be subject to MIT, or released under its supervision.
+    Clause(rf"(?:#SUBJECT{_LINK} {_BARE}|#UNDER{_LINK} {_BARE}(?= [a-z]))(?!.* licens)", "#OTHER"),
+    # A grant holds for each name of the list that follows it.
+    Clause(rf"((?:{_GRANT}|(?!^)\G){_LINK}) @(\S+)", "$1 $2"),
+    # A credit line needs no grant, and neither does the dated title of a licence's own text.
+    Clause(r"@(CC-BY-\S+|CC0$)", "$1"),
+    Clause(rf"@(\S+\d)(?=(?: \d\d?)? {_MONTH} \d{{4}})", "$1"),
+    Clause(r"^@((?:MPL|EPL)-\S+)$", "$1"),
+    # The later versions of a licence that is not granted must not fall to one that is.
+    Clause(r"(?:#REFUSED|@\S+)(?: [a-z]+)* OR_LATER", "#OTHER"),
 )
 
 
@@ -129,7 +184,6 @@ RULES = (
     *(LicenseRule(family, (f"{family.lower()}-",)) for family in (*_FAMILIES, "BSD")),
     LicenseRule("BSL-1.0", ("boost",)),
     LicenseRule("CC0-1.0", ("cc0",)),
-    LicenseRule("Unlicense", ("unlicense", "public_domain")),
     LicenseRule("Unlicense", ("unlicense",)),
     LicenseRule("Public-Domain", ("public_domain",)),
     LicenseRule("All-Rights-Reserved", ("rights_reserved",)),

@@ -1,8 +1,10 @@
 """Recognising licences by their sentences (after German, Manabe and Inoue, 2010).
 
 A text is cut into sentences, each is normalised and replaced by the identifiers of the known
-licence sentences that it holds, and ordered rules are matched against that sequence. Naming a
-licence in passing is no such sentence, and the clauses of a licence count only in their order.
+licence sentences that it holds, and ordered rules are matched against that sequence. Grants,
+negations, names and the words that join them have identifiers of their own, so a notice may list
+several licences or refuse one. Naming a licence in passing states nothing, and the clauses of a
+licence count only in their order.
 """
 
 from collections.abc import Sequence
@@ -11,7 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortloom.llm.columns import let, or_empty
-from cohortloom.llm.license_rules import CATEGORIES, CUES, RULES, SENTENCES, LicenseRule, Sentence
+from cohortloom.llm.license_rules import (
+    CATEGORIES,
+    CLAUSES,
+    CUES,
+    RULES,
+    SENTENCES,
+    LicenseRule,
+    Sentence,
+)
 
 UNKNOWN = "?"
 
@@ -31,14 +41,14 @@ def scan_licenses(
     `sentence_ids` are the known sentences and `licenses` the distinct licences, in the text's
     order. Up to `max_gap` unknown sentences may stand between two sentences of a rule. Each of
     `sentences` must hold a match of `cues`, which spares all other text the patterns. `category`
-    is that of the strictest licence, `unknown` for sentences that fit no rule or category, and
-    `none` without any, as for a null or empty text.
+    is that of the strictest licence, even where a notice offers a choice. It is `unknown` for
+    sentences that fit no rule or category, and `none` without any, as for a null or empty text.
 
     Every row is read alone, whatever its id. Other columns are ignored, and no rows give none.
     """
 
     def identify(sentence: Column) -> Column:
-        found = let(normalize(sentence), lambda normal: _identifiers(normal, sentences))
+        found = _identifiers(normalize(sentence), sentences)
         return F.coalesce(F.when(sentence.rlike(cues), found), F.lit(UNKNOWN))
 
     text = or_empty()
@@ -64,15 +74,13 @@ def normalize(sentence: Column) -> Column:
 
 def _identifiers(normal: Column, sentences: Sequence[Sentence]) -> Column:
     """The identifiers of the known sentences in `normal`, in order and spaced; or null."""
-
-    def hit(known: Sentence) -> Column:
-        pattern = rf"\b(?:{known.pattern})\b"
-        identifier = F.regexp_replace(normal, f"^.*?{pattern}.*", known.identifier)
-        place = F.regexp_instr(normal, F.lit(pattern))
-        return F.when(normal.rlike(pattern), F.struct(place.alias("at"), identifier.alias("id")))
-
-    hits = F.sort_array(F.array_compact(F.array(*map(hit, sentences))))
-    return let(hits, lambda found: F.when(F.size(found) > 0, F.array_join(found.id, " ")))
+    for known in sentences:
+        whole_words = rf"(?<!\S)(?:{known.pattern})(?!\S)"
+        normal = F.regexp_replace(normal, whole_words, known.identifier.upper())
+    for clause in CLAUSES:
+        normal = F.regexp_replace(normal, *clause)
+    stated = F.regexp_extract_all(normal, F.lit(r"(?<!\S)[A-Z]\S*"), 0)
+    return let(stated, lambda found: F.when(F.size(found) > 0, F.lower(F.array_join(found, " "))))
 
 
 def _match(sequence: Column, rules: Sequence[LicenseRule], max_gap: int) -> Column:

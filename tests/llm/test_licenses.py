@@ -1,5 +1,7 @@
 """The holders and notices here are made up for the test, around the licences' public wordings."""
 
+from random import Random
+
 from cohortloom.llm.licenses import scan_licenses
 from tests.llm.support import listed, odd_rows, prose, table
 
@@ -18,6 +20,11 @@ MIT = """# Permission is hereby granted, free of charge, to any person obtaining
 LESSER = """This library is free software; you can redistribute it and/or modify it under the terms
 of the GNU Lesser General Public License as published by the Free Software Foundation; either
 version 2.1 of the License, or (at your option) any later version."""
+LESSER_TITLE = """GNU LESSER GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+This version of the GNU Lesser General Public License incorporates the terms and conditions of
+version 3 of the GNU General Public License, supplemented by the additional permissions below."""
 
 CASES = [
     ("Released under the MIT License.", ["MIT"], "permissive"),
@@ -38,6 +45,19 @@ CASES = [
     (GRANT + SOURCE + "One. Two. Three. " + BINARY, [], "unknown"),
     ("It is not licensed under the MIT License, and the GPL was only discussed.", [], "none"),
     ("Released under the mitigating circumstances of a driving licence.", [], "none"),
+    ("SPDX-License-Identifier: MIT AND CC-BY-NC-4.0", ["MIT", "CC-BY-NC-4.0"], "restricted"),
+    ("Dual licensed under the MIT and GPL licenses.", ["MIT", "GPL"], "copyleft"),
+    ("Licensed under version 3 of the GNU General Public License.", ["GPL-3.0"], "copyleft"),
+    ("Photo: X, CC BY-NC 4.0", ["CC-BY-NC-4.0"], "restricted"),
+    ("This file isn't licensed under the MIT License.", [], "none"),
+    ("Admission is subject to MIT approval.", [], "none"),
+    ("The patient was released under MIT supervision.", [], "none"),
+    ("This text was never released into the public domain.", [], "none"),
+    ("None of this is licensed under CC BY 4.0.", [], "none"),
+    ("Licensed under the MIT License, not CC BY-NC 4.0.", ["MIT"], "permissive"),
+    ("If not stated otherwise, it is licensed under GPLv2.", ["GPL-2.0"], "copyleft"),
+    (LESSER_TITLE, ["LGPL-3.0"], "copyleft"),
+    ("Apache License\nVersion 2.0, January 2004", ["Apache-2.0"], "permissive"),
     (". ".join(prose(0, 100_000)) + "\nLicensed under CC0 1.0", ["CC0-1.0"], "public_domain"),
 ]
 
@@ -71,5 +91,35 @@ def test_the_cues_let_every_grant_through(spark):
     assert listed(found) == listed(scan_licenses(docs, cues=""))
 
 
+def test_composed_notices_state_exactly_what_they_grant(spark):
+    spellings = {
+        "MIT": ["the MIT License", "the Expat licence"],
+        "Apache-2.0": ["Apache-2.0", "the Apache License, Version 2.0"],
+        "BSD-3-Clause": ["BSD-3-Clause", "a 3-clause BSD license"],
+        "GPL-2.0": ["GPL-2.0-only", "GPL-2.0 WITH Classpath-exception-2.0", "v2 of the GNU GPL"],
+        "GPL-3.0-or-later": ["GPLv3+", "version 3 or later of the GNU General Public License"],
+        "LGPL-2.1": ["LGPL 2.1", "version 2.1 of the GNU Lesser General Public License"],
+        "AGPL-3.0": ["the GNU Affero General Public License v3.0"],
+        "CC-BY-NC-SA-4.0": ["CC BY-NC-SA 4.0"],
+        "CC-BY-ND-3.0": ["a Creative Commons Attribution-NoDerivs 3.0 International License"],
+    }
+    granting = ["is", "is also", "has always been", "is not free but"]
+    refusing = ["is not", "isn’t", "was never", "is no longer", "cannot be", "may not now be"]
+    verbs = ["licensed under", "released under the terms of", "subject to", "governed by either"]
+    random, texts, expected = Random(0), [], []
+    for number in range(500):
+        sentences, granted = [], []
+        for _ in range(random.randint(1, 3)):
+            names, verb = random.sample(list(spellings), random.randint(1, 3)), random.choice(verbs)
+            joint = random.choice([" and ", " OR ", ", ", " and/or ", ", or at your option under "])
+            mood = random.choice(granting + refusing)
+            spelled = joint.join(random.choice(spellings[name]) for name in names)
+            sentences += [f"This part {mood} {verb} {spelled}.", " ".join(prose(number, 9)) + "."]
+            granted += names if mood in granting else []
+        texts.append((number, " ".join(sentences)))
+        expected.append((number, list(dict.fromkeys(granted))))
+    assert listed(scan_licenses(table(spark, texts)), "doc_id", "licenses") == listed(expected)
+
+
 def test_no_rows(spark):
     assert scan_licenses(table(spark, [])).isEmpty()
