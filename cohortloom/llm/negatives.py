@@ -100,6 +100,9 @@ class BlockGrid:
         cores = vectors.sparkSession.sparkContext.defaultParallelism
         self._vectors, self._height = vectors, max(ceil(anchors / block_rows), 1)
         self._width = max(ceil(vectors.count() / block_rows), ceil(cores / self._height))
+        # Cells are dealt out in turn. Hashing would give a task several while others have none.
+        partitions = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._tasks = min(self._height * self._width, max(partitions, cores))
 
     def best(self, anchors: DataFrame, same_label: bool, count: int) -> DataFrame:
         """anchor, slot, match_id, score and rank of the `count` best in each window of scores.
@@ -119,9 +122,8 @@ class BlockGrid:
         def in_cells(rows: DataFrame, down: Column, across: Column):
             placed = rows.withColumn("down", down).withColumn("across", across)
             cell = F.col("down").cast("long") * self._width + F.col("across")
-            # Spark would size these partitions by their bytes, which say little about their work.
-            tasks = min(4 * self._height * self._width, _shuffle_partitions(rows))
-            return placed.withColumn("cell", cell).repartition(tasks, "cell").groupBy("cell")
+            placed = placed.withColumns({"cell": cell, "task": (cell % self._tasks).cast("int")})
+            return placed.repartitionById(self._tasks, "task").groupBy("task", "cell")
 
         asking = in_cells(anchors, own(self._height), every(self._width))
         offered = in_cells(self._vectors, every(self._height), own(self._width))
@@ -160,7 +162,3 @@ def _percent(score: Column, percent: int) -> Column:
     """`percent` of `score`, rounded down in whole numbers."""
     scaled = score * percent
     return F.call_function("div", scaled - F.pmod(scaled, F.lit(100)), F.lit(100))
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
