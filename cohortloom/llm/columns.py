@@ -16,9 +16,16 @@ def or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def replace_each(text: Column, characters: str, replacement: str = "") -> Column:
+    """`text` with each of a few `characters` replaced, which is faster than by any pattern."""
+    for character in characters:
+        text = F.replace(text, F.lit(character), F.lit(replacement))
+    return text
+
+
 def words(text: Column) -> Column:
     """The runs of characters other than ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(f"{NON_SPACE}+"), 0)
+    return F.array_remove(F.split(replace_each(text, WHITE_SPACE.strip(" "), " "), " "), "")
 
 
 def word_count(text: Column) -> Column:

@@ -7,12 +7,21 @@ changes which documents are kept.
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.columns import NON_SPACE, SPACE, let, or_empty, word_count, words
+from cohortloom.llm.columns import (
+    NON_SPACE,
+    WHITE_SPACE,
+    let,
+    or_empty,
+    replace_each,
+    word_count,
+    words,
+)
 from cohortloom.sources.workspace import materialize
 
 REPEAT_WINDOW = 8
@@ -21,6 +30,17 @@ SAMPLE_SIZE = 1_000
 # Times below this are noise.
 LEAST_SECONDS = 1e-3
 
+# A rule is timed this often and its best time counts, as its first run also compiles it.
+TRIALS = 2
+
+SYMBOLS = "#*$%&|<>"
+
+# The scripts that put no spaces between words, and the punctuation that goes with them.
+_UNSPACED = (
+    r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}"
+    r"\p{IsTibetan}\u3000-\u30FF\uFF00-\uFF65]+"
+)
+
 # A word that the next one on its line repeats.
 _STUTTER = rf"(?<!{NON_SPACE})({NON_SPACE}++)[ \t]++(?=\1(?!{NON_SPACE}))"
 
@@ -29,6 +49,10 @@ def _characters(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
+def _ascii_characters(text: Column, characters: str) -> Column:
+    return F.octet_length(text) - F.octet_length(replace_each(text, characters))
+
+
 def _lines(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(NON_SPACE))
 
@@ -39,13 +63,14 @@ def _repeats(values: Column) -> Column:
 
 def _words_in_repeated_windows(tokens: Column) -> Column:
     """Hashes show that most texts repeat no window; only the others sort the windows themselves."""
-    starts = F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1)
 
-    def windows(values: Column, form: Callable[[Column, Column], Column]) -> Column:
-        return F.transform(starts, lambda at: form(F.slice(values, at, REPEAT_WINDOW), at))
+    def spelled(start: Column) -> Column:
+        window = F.concat_ws(" ", F.slice(tokens, start, REPEAT_WINDOW))
+        return F.struct(window.alias("words"), start.alias("start"))
 
-    def spelled(window: Column, start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", window).alias("words"), start.alias("start"))
+    def with_following(shift: int, values: Column) -> Column:
+        following = F.slice(values, shift + 1, F.size(values))
+        return F.zip_with(values, following, lambda first, second: F.xxhash64(first, second))
 
     def repeated_starts(ordered: Column) -> Column:
         def has_twin(window: Column, place: Column) -> Column:
@@ -59,20 +84,24 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
 
         return F.aggregate(F.transform(found, gain), F.lit(0), lambda total, more: total + more)
 
-    codes = F.transform(tokens, lambda token: F.xxhash64(token))
-    hashes = let(codes, lambda bound: windows(bound, lambda window, _: F.xxhash64(window)))
-    exact = let(let(F.sort_array(windows(tokens, spelled)), repeated_starts), covered)
+    hashes, hashed_words = tokens, 1
+    while hashed_words < REPEAT_WINDOW:
+        shift = min(hashed_words, REPEAT_WINDOW - hashed_words)
+        hashes, hashed_words = let(hashes, partial(with_following, shift)), hashed_words + shift
+    windows = F.transform(F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1), spelled)
+    exact = let(let(F.sort_array(windows), repeated_starts), covered)
     return F.when(F.size(tokens) <= REPEAT_WINDOW, 0).when(_repeats(hashes) > 0, exact).otherwise(0)
 
 
 # What the rules measure in a text. A line counts if it holds a word.
 SIGNALS: Mapping[str, Callable[[Column], Column]] = {
     "n_words": word_count,
-    "word_chars": lambda text: F.length(F.regexp_replace(text, f"{SPACE}+", "")),
-    "n_symbols": lambda text: _characters(text, r"[#*$%&|<>]+"),
+    "word_chars": lambda text: F.length(text) - _ascii_characters(text, WHITE_SPACE),
+    "n_symbols": lambda text: _ascii_characters(text, SYMBOLS),
     "n_capitals": lambda text: _characters(text, r"\p{Lu}+"),
     "n_non_letters": lambda text: _characters(text, r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
     "stutter_chars": lambda text: _characters(text, _STUTTER),
+    "unspaced_chars": lambda text: _characters(text, _UNSPACED),
     "n_code_points": F.length,
     "n_lines": lambda text: F.size(_lines(text)),
     "n_dup_lines": lambda text: _repeats(_lines(text)),
@@ -108,6 +137,11 @@ def ratio_rule(name: str, part: str, whole: str, percent: int) -> Rule:
     return Rule(name, (part, whole), lambda some, total: 100 * some > percent * total)
 
 
+def _has_overlong_words(length: Column, count: Column, unspaced: Column) -> Column:
+    """Words of over 20 characters on average, in a text that is mostly in scripts with spaces."""
+    return (length > 20 * count) & (2 * unspaced < length)
+
+
 TOO_SHORT = Rule("too_short", ("n_words",), lambda count: count < 20)
 REPEATED_PASSAGES = ratio_rule("repeated_passages", "n_repeat_words", "n_words", 30)
 RULES = (
@@ -118,28 +152,37 @@ RULES = (
     ratio_rule("many_symbols", "n_symbols", "n_code_points", 4),
     ratio_rule("shouting", "n_capitals", "n_code_points", 40),
     ratio_rule("few_letters", "n_non_letters", "n_code_points", 60),
-    ratio_rule("overlong_words", "n_code_points", "n_words", 2_000),
+    Rule("overlong_words", ("n_code_points", "n_words", "unspaced_chars"), _has_overlong_words),
 )
 
 
 def profile_rules(
-    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_size: int = SAMPLE_SIZE, seed: int = 0
+    docs: DataFrame,
+    rules: Sequence[Rule] = RULES,
+    sample_size: int = SAMPLE_SIZE,
+    measured: Sequence[str] = (),
+    seed: int = 0,
 ) -> list[RuleProfile]:
     """Run each rule alone on about `sample_size` documents drawn from all of `docs`.
 
-    A rule's cost is the time of its job less that of a job that only reads the sample.
+    A rule's cost is the time of its job less that of a job that only reads the sample. Signals that
+    are `measured` anyway cost it nothing.
     """
     fraction = min(1.0, sample_size / max(docs.count(), 1))
-    sample = materialize(docs.select("text").sample(fraction, seed=seed)).coalesce(1)
+    drawn = docs.select("text").sample(fraction, seed=seed)
+    sample = materialize(drawn.withColumns({name: _measure(name) for name in measured})).coalesce(1)
 
-    def trial(rejects: Column) -> tuple[float, float]:
+    def run(rejects: Column) -> tuple[float, float]:
         job = sample.agg(F.avg(rejects.cast("int")))
         start = perf_counter()
         share = job.collect()[0][0]
         return share or 0.0, perf_counter() - start
 
-    overhead = min(trial(F.col("text").isNull())[1] for _ in range(2))
-    trials = ((rule, *trial(rule.rejects())) for rule in rules)
+    def trial(rejects: Column) -> tuple[float, float]:
+        return min(run(rejects) for _ in range(TRIALS))
+
+    overhead = trial(F.col("text").isNull())[1]
+    trials = ((rule, *trial(rule.rejects(measured))) for rule in rules)
     return [
         RuleProfile(rule, share, max(seconds - overhead, LEAST_SECONDS))
         for rule, share, seconds in trials
@@ -170,7 +213,7 @@ def judge_quality(
     runs. A null text is empty: all its signals are 0 and it is too short. Every row is judged alone
     on its whole text, whatever its id. Other columns are ignored, and no rows give none.
     """
-    cascade = order_rules(profile_rules(docs, rules, sample_size))
+    cascade = order_rules(profile_rules(docs, rules, sample_size, report))
     measured = docs.select("doc_id", "text", *(_measure(name).alias(name) for name in report))
     reason = first_rejection(cascade, report).alias("rejected_by")
     return measured.select("doc_id", *report, reason).withColumn("kept", F.isnull("rejected_by"))

@@ -22,6 +22,7 @@ JUNK = {
     "overlong_words": " ".join(word * 10 for word in WORDS),
 }
 CLEAN = [" ".join(WORDS[:20]), " ".join(WORDS[:85] + WORDS[:15]), " ".join(prose(1, 60_000))]
+CLEAN += ["。\n".join("".join(chr(0x4E00 + 60 * line + n) for n in range(60)) for line in range(50))]
 
 
 def signals_of(text: str) -> tuple:
@@ -48,7 +49,7 @@ def test_signals_against_brute_force(spark):
 def test_each_rule_rejects_its_junk_in_any_order(spark):
     docs = table(spark, list(enumerate([*JUNK.values(), *CLEAN])))
     reasons = (quality.first_rejection(rules) for rules in (quality.RULES, quality.RULES[::-1]))
-    expected = [(n, name, name) for n, name in enumerate([*JUNK, None, None, None])]
+    expected = [(n, name, name) for n, name in enumerate([*JUNK, *[None] * len(CLEAN)])]
     assert listed(docs.select("doc_id", *reasons).collect()) == listed(expected)
 
 
