@@ -49,7 +49,11 @@ def keep_bitmaps(
 
 
 def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
-    """doc_id, n_lines, n_dropped and the `text` that is left, for every row of `docs`."""
+    """doc_id, n_lines, n_dropped and the `text` that is left, for every row of `docs`.
+
+    A row without a bitmap keeps all its lines, and a null text is one empty line. Repeated rows and
+    null ids find their bitmap like any other. Other columns are ignored, and no rows give none.
+    """
     words = bitmaps.agg(F.sum(F.size("keep"))).first()[0] or 0
     keyed = docs.select("doc_id", or_empty().alias("text"), document_key().alias("own"))
     own, listed = F.col("own"), F.col("key")

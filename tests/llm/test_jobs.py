@@ -65,6 +65,18 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert kept == [[0, 1, 2, 3, 4, 10, 10, 11], [1, 2, 4, 10], [1, 2, 10], mixed, mixed]
 
 
+def test_every_stage_takes_odd_rows_and_a_very_long_text(spark, tmp_path):
+    table(spark, [(1, " ".join(prose(9, 30)))], ITEM).write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, " ".join(prose(1, 100_000))), *odd_rows(10, " ".join(prose(2, 50)))]
+    docs, every = table(spark, rows), sorted(doc_id or 0 for doc_id, _ in rows)
+    kept = [
+        sorted(row.doc_id or 0 for row in stage(spark, docs, str(tmp_path)).collect())
+        for _, stage in corpus_pipeline.STAGES
+    ]
+    with_words = [0, 1, 10, 10, 11, 11, 16, 17]
+    assert kept == [[0, 1, 10, 10, 11], [1, *range(10, 18)], every, with_words, every]
+
+
 def test_the_pipeline_on_empty_tables_leaves_no_scratch_tables(spark, tmp_path):
     table(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     table(spark, [], ITEM).write.parquet(f"{tmp_path}/benchmark.parquet")

@@ -1,5 +1,7 @@
 import re
 from collections import Counter
+from itertools import cycle
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -80,3 +82,28 @@ def test_prefix_sums_carry_a_hot_group_across_ranges(spark, configure):
     for row in sorted(summed.collect()):
         assert row.before == running[row.group]
         running[row.group] += row.id
+
+
+def test_random_sources_against_plain_water_filling_and_a_plain_cut(spark):
+    random = Random(0)
+    sources = [f"s{int(random.expovariate(0.3)):02}" for _ in range(400)]
+    docs = [(n, "w " * random.randint(0, 60), source) for n, source in enumerate(sources)]
+    sizes = Counter()
+    for _, text, source in docs:
+        sizes[source] += size_of(text)
+    weights, targets, left = dict(zip(sorted(sizes), cycle((5, 2, 1)))), {}, sizes.total()
+    while weights:
+        shares = {name: left * weight / sum(weights.values()) for name, weight in weights.items()}
+        full = {name: 3 * sizes[name] for name in shares if shares[name] > 3 * sizes[name]}
+        targets |= full or shares
+        weights = {name: weight for name, weight in weights.items() if name not in targets}
+        left -= sum(full.values())
+
+    plan = sorted(plan_mix(table(spark, docs), (5, 2, 1)).collect(), key=lambda row: row.draw)
+    budgets, taken = {name: int(target + 0.5) for name, target in targets.items()}, Counter()
+    for row in plan * 3:
+        words = min(size_of(docs[row.doc_id][1]), budgets[row.source])
+        taken[row.doc_id] += words
+        budgets[row.source] -= words
+    assert {row.source: row.target for row in plan} == pytest.approx(targets)
+    assert {row.doc_id: row.taken for row in plan} == dict(taken)

@@ -1,3 +1,5 @@
+from random import Random
+
 import pyarrow as pa
 from pyspark.sql import functions as F
 
@@ -87,3 +89,32 @@ def test_links_resolve_as_in_a_browser(spark):
     }
     resolved = (urls.resolve(F.lit("http://a/b/c/d?q"), F.lit(link)) for link in expected)
     assert spark.range(1).select(F.array(*resolved)).first()[0] == list(expected.values())
+
+
+def test_a_random_redirect_graph_against_union_find(spark):
+    random = Random(0)
+    hosts = ["a.org"] * 12 + ["b.com", "example.com", "www.example.com", "c.net"]
+    sites = [(random.choice(hosts), f"/{('en', 'es', 'de')[n % 3]}/{n}") for n in range(900)]
+    edges = [random.sample(range(len(sites)), 2) for _ in range(400)]
+    leaders = list(range(len(sites)))
+
+    def leader(node: int) -> int:
+        return node if leaders[node] == node else leader(leaders[node])
+
+    def ruling(host: str, path: str) -> str | None:
+        rules = dict.fromkeys(ALLOWED_URLS, "allow") | dict.fromkeys(BLOCKED_URLS, "block")
+        fitting = [rule for rule in rules if f".{rule}" in f".{host}{path}"]
+        return rules.get(max(fitting, key=len, default=None))
+
+    for one, other in edges:
+        leaders[leader(one)] = leader(other)
+    tainted = {leader(n) for n, site in enumerate(sites) if ruling(*site) == "block"}
+    inherited = ["block" if leader(n) in tainted else "allow" for n in range(700)]
+    expected = [(n, ruling(*sites[n]) or verdict) for n, verdict in enumerate(inherited)]
+
+    addresses = [f"http://{host}{path}" for host, path in sites]
+    pages = table(spark, list(enumerate(addresses[:700])), PAGE)
+    redirects = spark.createDataFrame([[addresses[n] for n in e] for e in edges], ["url", "target"])
+    judged = judge_urls(pages, rule_table(spark, ALLOWED_URLS, BLOCKED_URLS), redirects, ["m"])
+    assert listed(judged, "page_id", "verdict") == listed(expected)
+    assert judged.filter("rule IS NULL AND verdict = 'block'").count() > 50
