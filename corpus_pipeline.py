@@ -1,6 +1,8 @@
 """From raw documents to token files: filter, deduplicate, decontaminate, mix and encode.
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
+Each reads texts whole, however long they are, and gives no rows for none. All but the last hand on
+further columns untouched, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,27 +17,46 @@ from cohortloom.sources.workspace import materialize
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a quality rule rejects, null and empty texts among them."""
+    """Drop the documents that a quality rule rejects, null and empty texts among them.
+
+    Every row is judged alone, so repeated rows and null ids stay.
+    """
     return filter_quality(docs)
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the least id of each group whose five-word shingles have a Jaccard index of 0.8."""
+    """Keep the least id of each group whose five-word shingles have a Jaccard index of 0.8.
+
+    Repeated rows come once, and a null id stays only where its group has no other. Different texts
+    that tie for the least id all stay. A null or blank text is a group of its own.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that quote or reword an item of the folder's benchmark."""
+    """Drop the documents that quote or reword an item of the folder's benchmark.
+
+    Null and empty texts stay, as does everything if the benchmark is empty. Ids play no part, so
+    repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights. A document that is taken again repeats with its id."""
+    """Bring the sources to their weights. A document that is taken again repeats with its id.
+
+    Null is a source of its own and sorts last. Null and blank texts have no words and go. Repeated
+    rows each count, and rows that tie in the draw are taken one after the other.
+    """
     return mix_sources(docs, SOURCE_WEIGHTS)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Write the token files to the shared folder, and list each record that they hold."""
+    """Write the token files to the shared folder, and list each record that they hold.
+
+    Every row is one record, and that of a null or empty text is the end id alone. For the order of
+    repeated and null ids see `write_tokens`.
+    """
     return export_tokens(docs)
 
 
