@@ -3,30 +3,52 @@
 Passages of the corpus and of the benchmark are placed in one latent space. A corpus passage that
 points the way of an item's passage is a candidate. A short quotation barely turns its passage, so
 literal runs of an item's words are looked up exactly and are candidates too. The words around a
-candidate are then compared with the item's by their longest common subsequence and by whether they
-hold its answer.
+candidate, if enough of the item's are among them, are then compared with these by their longest
+common subsequence and by whether they hold its answer.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from itertools import chain
+from math import inf
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.batches import Batches, hash_words, map_batches, pack, ranges, slices, unpack
+from cohortloom.llm.batches import (
+    Batches,
+    hash_words,
+    map_batches,
+    offsets_of,
+    pack,
+    ranges,
+    slices,
+    unpack,
+)
 from cohortloom.llm.columns import or_empty
-from cohortloom.llm.frames import document_key, prefix_sums, scratch_tables, with_key_among
+from cohortloom.llm.frames import (
+    document_key,
+    look_up,
+    prefix_sums,
+    scratch_tables,
+    with_key_among,
+)
 from cohortloom.llm.latent import PASSAGE_WORDS, STRIDE, LatentSpace, Passages, fit_latent_space
 from cohortloom.sources.workspace import materialize
 
 # Where an item states no answer, its last words stand for one.
 CLOSING_WORDS = 4
 
+# By default the space gets a dimension for this many words of the benchmark. Chance cosines fall
+# with the root of the rank, and at the greatest they are far below any that counts.
+WORDS_PER_DIMENSION = 128
+LEAST_RANK, MOST_RANK = 64, 512
+
 # This many pairs of passages, or of equal runs, are handled at a time.
 SCORED_PAIRS = 1 << 18
 
@@ -44,7 +66,8 @@ class LeakSearch:
 
     A passage is a candidate if its cosine with an item passage's image in the space of `rank`
     dimensions is at least `relative_cosine` of what a literal copy would reach. Whatever the
-    cosine, so are any `quoted_words` of an item in a row, and a shorter item quoted whole.
+    cosine, so are any `quoted_words` of an item in a row, and a shorter item quoted whole. Unless
+    it is given, the rank grows with the benchmark, which keeps its items apart.
 
     It is a leak if the text around it holds `copy_overlap` of the item's words in order, or
     `paraphrase_overlap` of them and the answer, or `quoted_words` of them in a row. Fewer than
@@ -53,7 +76,7 @@ class LeakSearch:
     The benchmark is searched in blocks of about `block_words` words, one pass over the corpus each.
     """
 
-    rank: int = 64
+    rank: int | None = None
     relative_cosine: float = 0.35
     copy_overlap: float = 0.65
     paraphrase_overlap: float = 0.5
@@ -80,7 +103,7 @@ def find_leaks(
         corpus = store(_hash_texts(texts, ["words"]))
         items = store(_hash_texts(benchmark.select(*asked).distinct(), ["words", "answer"]))
         parts = corpus.select(F.lit(0), "words").union(items.select(F.lit(1), "words"))
-        space = fit_latent_space(parts.toDF("part", "words"), search.rank)
+        space = fit_latent_space(parts.toDF("part", "words"), search.rank or _fitting_rank(items))
 
         size = (F.length("words") + F.length("answer")) / 4 + STRIDE
         numbered = prefix_sums(items, size, ["item_id", "words", "answer"])
@@ -88,7 +111,9 @@ def find_leaks(
         found = None
         for block in range((items.agg(F.max("block")).first()[0] or 0) + 1):
             listed = items.filter(F.col("block") == block).toArrow()
-            leaks = store(_search(corpus, listed, space, search))
+            shared = docs.sparkSession.sparkContext.broadcast((listed, space.idf, space.loadings))
+            leaks = store(_search(corpus, shared, search))
+            shared.destroy()
             found = leaks if found is None else found.union(leaks)
         best = (F.max(name).alias(name) for name in ("overlap", "has_answer"))
         return materialize(found.groupBy("key", "item_id").agg(*best))
@@ -97,10 +122,16 @@ def find_leaks(
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()
 ) -> DataFrame:
-    """doc_id, contaminated, n_items and the closest item's item_id and overlap, for every row."""
+    """doc_id, contaminated, n_items and the closest item's item_id and overlap, for every row.
+
+    Of items with equal overlap the greatest id is the closest. A repeated row comes back each time,
+    and a null or wordless text is clean; see `find_leaks`.
+    """
     closest = F.max(F.struct("overlap", "item_id")).alias("closest")
-    leaks = find_leaks(docs, benchmark, search).groupBy("key").agg(F.count("*").alias("n"), closest)
-    return docs.select(document_key().alias("key")).join(leaks, "key", "left").select(
+    by_document = find_leaks(docs, benchmark, search).groupBy(F.col("key").alias("listed"))
+    leaks = by_document.agg(F.count("*").alias("n"), closest)
+    rows, own, listed = docs.select(document_key().alias("key")), F.col("key"), F.col("listed")
+    return look_up(rows, leaks, own == listed, (own.doc_id, listed.doc_id), "left", inf).select(
         "key.doc_id",
         F.col("n").isNotNull().alias("contaminated"),
         F.coalesce("n", F.lit(0)).alias("n_items"),
@@ -190,6 +221,7 @@ class ItemIndex:
         self._table, self._space, self._search, self._prepared = items, space, search, {}
         words, offsets = unpack(items["words"].combine_chunks(), np.uint32)
         passages = Passages.of(words, offsets)
+        self._words, self._offsets = words, offsets
         self._sizes, self._owners = np.diff(offsets), passages.row
         self._runs = RunIndex(words, offsets, search.quoted_words)
         images = space.embed(passages)
@@ -209,15 +241,44 @@ class ItemIndex:
 
     def candidates(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[tuple]:
         """(row, item, start, end) of the stretches around places that resemble or quote an item."""
-        similar = self._similar(Passages.of(words, offsets))
-        for rows, places, items in chain(similar, self._runs.matches(words, offsets)):
-            sizes = self._sizes[items]
-            # Neighbouring places share a stretch, which reaches an item's length to either side.
-            # A text's last passage can start anywhere in its cell, and must fit in whole.
-            grid = np.maximum(sizes // 2, STRIDE)
-            cells = places // grid * grid
-            starts, ends = np.maximum(cells - sizes, 0), cells + grid + PASSAGE_WORDS + sizes
-            yield from set(zip(*(column.tolist() for column in (rows, items, starts, ends))))
+        quoting = (self._around(*places) for places in self._runs.matches(words, offsets))
+        for stretches in chain(self.resembling(words, offsets), quoting):
+            yield from stretches.T.tolist()
+
+    def resembling(self, words: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """Arrays (row, item, start, end) of the stretches that could be a rewording of an item.
+
+        A common subsequence is no longer than the number of the item's words that a stretch holds
+        at all, and that is counted for many stretches at once.
+        """
+        places = np.sort(words.astype(np.uint64) << 32 | np.arange(len(words), dtype=np.uint64))
+        least_overlap = min(self._search.paraphrase_overlap, self._search.copy_overlap)
+        for similar in self._similar(Passages.of(words, offsets)):
+            stretches = self._around(*similar)
+            parts = self._sizes[stretches[1]].sum() // SCORED_PAIRS + 1
+            for some in np.array_split(stretches, min(parts, stretches.shape[1]), axis=1):
+                rows, items, starts, ends = some
+                sizes = self._sizes[items]
+                ends = np.minimum(offsets[rows] + ends, offsets[rows + 1])
+                sought = self._words[ranges(self._offsets[items], sizes)].astype(np.uint64) << 32
+                first, last = (
+                    sought | np.repeat(bound, sizes).astype(np.uint64)
+                    for bound in (offsets[rows] + starts, ends)
+                )
+                following = places.take(np.searchsorted(places, first), mode="clip")
+                is_held = (first <= following) & (following < last)
+                held = np.add.reduceat(is_held, offsets_of(sizes)[:-1], dtype=int)
+                yield some[:, held / sizes >= least_overlap]
+
+    def _around(self, rows: np.ndarray, places: np.ndarray, items: np.ndarray) -> np.ndarray:
+        sizes = self._sizes[items]
+        # Neighbouring places share a stretch, which reaches an item's length to either side.
+        # A text's last passage can start anywhere in its cell, and must fit in whole.
+        grid = np.maximum(sizes // 2, STRIDE)
+        cells = places // grid * grid
+        starts, ends = np.maximum(cells - sizes, 0), cells + grid + PASSAGE_WORDS + sizes
+        stretches = np.stack([rows, items, starts, ends])[:, np.lexsort((ends, items, rows))]
+        return stretches[:, np.diff(stretches, prepend=-1).any(axis=0)]
 
     def _similar(self, passages: Passages) -> Iterator[tuple]:
         """Arrays (row, start, item) of the passages that point the way of one of an item."""
@@ -226,8 +287,8 @@ class ItemIndex:
         for first in range(0, len(embedded), step):
             near = embedded[first : first + step] @ self._directions >= self._least
             passage, item_passage = np.divmod(np.flatnonzero(near), near.shape[1])
-            passage += first
-            yield passages.row[passage], passages.start[passage], self._owners[item_passage]
+            if len(passage := passage + first):
+                yield passages.row[passage], passages.start[passage], self._owners[item_passage]
 
     def _item(self, number: int) -> Item:
         if number not in self._prepared:
@@ -237,11 +298,12 @@ class ItemIndex:
         return self._prepared[number]
 
 
-def _search(
-    corpus: DataFrame, items: pa.Table, space: LatentSpace, search: LeakSearch
-) -> DataFrame:
-    shared = corpus.sparkSession.sparkContext.broadcast((items, space.idf, space.loadings))
+def _fitting_rank(items: DataFrame) -> int:
+    words = (items.agg(F.sum(F.length("words"))).first()[0] or 0) // 4
+    return min(max(words // WORDS_PER_DIMENSION, LEAST_RANK), MOST_RANK)
+
 
+def _search(corpus: DataFrame, shared: Broadcast, search: LeakSearch) -> DataFrame:
     def scan(batches: Batches) -> Batches:
         listed, idf, loadings = shared.value
         index = ItemIndex(listed, LatentSpace(idf, loadings), search)

@@ -8,10 +8,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from cohortloom.llm import latent
-from cohortloom.llm.batches import offsets_of, pack
+from cohortloom.llm import decontamination, latent
+from cohortloom.llm.batches import offsets_of, pack, unpack
 from cohortloom.llm.decontamination import (
     Item,
+    ItemIndex,
     LeakSearch,
     drop_contaminated,
     find_leaks,
@@ -57,6 +58,32 @@ def test_recall_against_comparing_every_item_with_every_document(spark):
     assert all(doc_id < 360 and item_id == doc_id % 120 for doc_id, item_id in found.items())
 
 
+def test_the_latent_search_alone_stays_selective_on_a_large_benchmark(spark):
+    items = [prose(n, 20 + n % 40) for n in range(1_000)]
+    texts = [planted(n, reworded(n, items[n], 0.1 + n % 3 / 10)) for n in range(300)]
+    listed_items = table(spark, [(n, " ".join(item), "") for n, item in enumerate(items)], ITEM)
+    listed_items = listed_items.selectExpr("item_id", "text AS words", "answer", "1 AS part")
+    benchmark = decontamination._hash_texts(listed_items, ["words", "answer"])
+    docs = table(spark, list(enumerate(texts))).selectExpr("text AS words", "0 AS part")
+    corpus = decontamination._hash_texts(docs, ["words"])
+    rank = decontamination._fitting_rank(benchmark)
+    space = latent.fit_latent_space(corpus.union(benchmark.select(*corpus.columns)), rank)
+
+    index = ItemIndex(benchmark.toArrow(), space, LeakSearch())
+    stretches = index.resembling(*unpack(corpus.toArrow()["words"].combine_chunks(), np.uint32))
+    compared = {(row, item) for some in stretches for row, item, _, _ in some.T.tolist()}
+    assert sum(row == item for row, item in compared) >= 0.97 * len(texts)
+    assert len(compared) < 0.002 * len(texts) * len(items)
+
+
+def test_flags_for_tied_items_and_odd_rows(spark):
+    text = " ".join(prose(0, 30))
+    rows = odd_rows(0, text)
+    flagged = flag_contaminated(table(spark, rows), table(spark, [(1, text), (2, text)], ITEM))
+    verdicts = {True: (True, 2, 2, 1.0), False: (False, 0, None, 0.0)}
+    assert listed(flagged) == listed([(doc_id, *verdicts[one == text]) for doc_id, one in rows])
+
+
 def test_every_quotation_and_short_item_is_found(spark):
     opening = prose(999, 13)
     items = [prose(n, 60) for n in range(100)] + [opening + prose(n, 50) for n in (100, 101)]
