@@ -158,9 +158,9 @@ def cells_and_members(
     """The cells of the `matrix_inputs` with their payments, and their members.
 
     Bucketed tables are joined where they lie. Elsewhere the payments are shuffled once, and if the
-    `choice` is only a part of the business, the payments of all others are dropped before that.
+    `choice` has an allow-list, the payments of all other members are dropped before that.
     """
-    is_selective = any(value is not None for value in choice.values())
+    is_selective = any(choice.get(listed) is not None for listed in ("products", "sources"))
     cells, all_members = [], []
     for part in tables.parts():
         members, paid, hot = matrix_inputs(part, attribution, as_of, grain, paid_from, **choice)

@@ -6,7 +6,7 @@ import pytest
 
 from cohortloom.jobs import JOBS
 from cohortloom.models import states
-from cohortloom.operators import skew
+from cohortloom.operators import bloom, skew
 from cohortloom.operators.report import cohort_report
 from cohortloom.plans import billing, matrices, retention, series, traffic
 from cohortloom.settings import AS_OF
@@ -27,6 +27,7 @@ PLANNED = [
 @pytest.fixture(autouse=True)
 def as_if_large(configure, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_KEYS", 0)
+    monkeypatch.setattr(bloom, "MOST_BLOCKS", 0)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
     configure("spark.sql.maxMetadataStringLength", 1_000)
 
