@@ -249,25 +249,20 @@ class ItemIndex:
         """Arrays (row, item, start, end) of the stretches that could be a rewording of an item.
 
         A common subsequence is no longer than the number of the item's words that a stretch holds
-        at all, and that is counted for many stretches at once.
+        at all. That is counted for many at once in a sparse table, which can only err upwards.
         """
-        places = np.sort(words.astype(np.uint64) << 32 | np.arange(len(words), dtype=np.uint64))
         least_overlap = min(self._search.paraphrase_overlap, self._search.copy_overlap)
         for similar in self._similar(Passages.of(words, offsets)):
             stretches = self._around(*similar)
-            parts = self._sizes[stretches[1]].sum() // SCORED_PAIRS + 1
+            parts = (stretches[3] - stretches[2]).sum() // SCORED_PAIRS + 1
             for some in np.array_split(stretches, min(parts, stretches.shape[1]), axis=1):
                 rows, items, starts, ends = some
-                sizes = self._sizes[items]
-                ends = np.minimum(offsets[rows] + ends, offsets[rows + 1])
-                sought = self._words[ranges(self._offsets[items], sizes)].astype(np.uint64) << 32
-                first, last = (
-                    sought | np.repeat(bound, sizes).astype(np.uint64)
-                    for bound in (offsets[rows] + starts, ends)
-                )
-                following = places.take(np.searchsorted(places, first), mode="clip")
-                is_held = (first <= following) & (following < last)
-                held = np.add.reduceat(is_held, offsets_of(sizes)[:-1], dtype=int)
+                sizes, starts = self._sizes[items], offsets[rows] + starts
+                lengths = np.minimum(offsets[rows] + ends, offsets[rows + 1]) - starts
+                is_present = np.zeros(16 << int(lengths.sum()).bit_length(), bool)
+                is_present[_cells(words, starts, lengths, len(is_present))] = True
+                sought = _cells(self._words, self._offsets[items], sizes, len(is_present))
+                held = np.add.reduceat(is_present[sought], offsets_of(sizes)[:-1], dtype=int)
                 yield some[:, held / sizes >= least_overlap]
 
     def _around(self, rows: np.ndarray, places: np.ndarray, items: np.ndarray) -> np.ndarray:
@@ -342,6 +337,11 @@ def _separates(data: np.ndarray) -> np.ndarray:
     return between
 
 
+def _cells(words: np.ndarray, starts: np.ndarray, lengths: np.ndarray, size: int) -> np.ndarray:
+    """Where the words of some stretches fall in a table of `size` cells, shifted by stretch."""
+    return (words[ranges(starts, lengths)] + np.repeat(np.arange(len(starts)), lengths)) & size - 1
+
+
 def _hash_runs(words: np.ndarray, lengths: set[int]) -> Iterator[tuple[int, np.ndarray]]:
     """Each of `lengths` but 0, with a hash of the run of that length from every word on."""
     hashes = words

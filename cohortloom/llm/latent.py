@@ -23,8 +23,7 @@ NO_TERM = TERMS
 OVERSAMPLING = 8
 
 # Rows of a table are gathered this many at a time, so that they stay in the processor's cache.
-GATHERED_ROWS = 2_048
-LIST_WIDTH = 16
+GATHERED_ROWS = 1_024
 
 
 @dataclass(frozen=True)
@@ -126,24 +125,22 @@ def _read(batches: Batches) -> Iterator[tuple[Passages, np.ndarray]]:
 def _sum_rows(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
     """For each row of `numbers`, the sum of the rows of `table` that it lists."""
     sums = np.empty((len(numbers), table.shape[1]), table.dtype)
-    step = GATHERED_ROWS // numbers.shape[1]
+    step = max(GATHERED_ROWS // numbers.shape[1], 1)
+    ones = np.ones(numbers.shape[1], table.dtype)
     for start in range(0, len(numbers), step):
         gathered = table.take(numbers[start : start + step].T, axis=0)
-        gathered.sum(axis=0, out=sums[start : start + step])
+        np.dot(ones, gathered.reshape(len(ones), -1), out=sums[start : start + step].ravel())
     return sums
 
 
 def _add_by_term(total: np.ndarray, terms: np.ndarray, vectors: np.ndarray) -> None:
     """Add each passage's vector to the rows of `total` for all its terms.
 
-    The passages of each term are listed in rows of equal width, filled up with a vector of zeros.
+    Terms that are in equally many passages are summed together, as the rows of one table.
     """
     counts = np.bincount(terms.ravel(), minlength=TERMS + 1)[:NO_TERM]
-    present = np.flatnonzero(counts)
-    if len(present):
-        rows = offsets_of(-(-counts[present] // LIST_WIDTH))
-        lists = np.full((rows[-1], LIST_WIDTH), len(vectors))
-        by_term = np.argsort(terms.ravel(), kind="stable")[: counts.sum()] // PASSAGE_WORDS
-        lists.ravel()[ranges(rows[:-1] * LIST_WIDTH, counts[present])] = by_term
-        sums = _sum_rows(np.pad(vectors, ((0, 1), (0, 0))), lists)
-        total[present] += np.add.reduceat(sums, rows[:-1], axis=0)
+    passages, starts = np.argsort(terms.ravel(), kind="stable") // PASSAGE_WORDS, offsets_of(counts)
+    by_count = np.argsort(counts, kind="stable")
+    for alike in np.split(by_count, np.flatnonzero(np.diff(counts[by_count])) + 1):
+        if count := counts[alike[0]]:
+            total[alike] += _sum_rows(vectors, passages[starts[alike, None] + np.arange(count)])
