@@ -2,7 +2,8 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the corpus folder.
 Each reads texts whole, however long they are, and gives no rows for none. All but the last hand on
-further columns untouched, whatever their names.
+further columns untouched, whatever their names. The stages that work in Python first free what the
+earlier ones have left in memory.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from cohortloom.llm.decontamination import drop_contaminated
 from cohortloom.llm.frames import read_input, scratch_tables
 from cohortloom.llm.jaccard import drop_near_duplicates
 from cohortloom.llm.jobs import SOURCE_WEIGHTS, export_tokens
+from cohortloom.llm.memory import release_memory
 from cohortloom.llm.mixing import mix_sources
 from cohortloom.llm.quality import filter_quality
 from cohortloom.sources.workspace import materialize
@@ -30,6 +32,7 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Repeated rows come once, and a null id stays only where its group has no other. Different texts
     that tie for the least id all stay. A null or blank text is a group of its own.
     """
+    release_memory(spark)
     return drop_near_duplicates(docs)
 
 
@@ -39,6 +42,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     Null and empty texts stay, as does everything if the benchmark is empty. Ids play no part, so
     repeated rows stay or go together.
     """
+    release_memory(spark)
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
@@ -57,6 +61,7 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     Every row is one record, and that of a null or empty text is the end id alone. For the order of
     repeated and null ids see `write_tokens`.
     """
+    release_memory(spark)
     return export_tokens(docs)
 
 
