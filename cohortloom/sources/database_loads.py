@@ -43,7 +43,7 @@ def load_rows(
     with database.connect(rows.sparkSession) as connection:
         columns = connection.quoted_columns(table)
         require_columns(columns, rows.columns, f"Table {name}")
-        entry = load_id and _LedgerEntry(connection, table, load_id)
+        entry = None if load_id is None else _LedgerEntry(connection, table, load_id)
         if entry and entry.exists():
             return
         with connection.staging_table() as staging:
