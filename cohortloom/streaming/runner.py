@@ -9,9 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.sources.files import read_table, replacing_writer
+from cohortloom.sources.files import read_note, read_table, replacing_writer
 
-CHECKPOINT = "checkpoint"
+CHECKPOINT, CURRENT_BATCH = "checkpoint", "current_batch"
 
 # A backlog is worked off in batches of at most this many files.
 FILES_PER_BATCH = 1_000
@@ -51,8 +51,17 @@ def first_by_key(stream: DataFrame, key: str) -> DataFrame:
     return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
 
 
+def has_started(spark: SparkSession, folder: str) -> bool:
+    """Whether a stream has its checkpoint under `folder`."""
+    return bool(read_note(spark, f"{folder}/{CHECKPOINT}/metadata"))
+
+
 def run_batches(
-    stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], interval: str | None
+    stream: DataFrame,
+    folder: str,
+    apply: Callable[[DataFrame, int], None],
+    interval: str | None = None,
+    mode: str = "update",
 ) -> None:
     """Hand each batch of `stream` to `apply` with its number, checkpointing under `folder`.
 
@@ -60,14 +69,14 @@ def run_batches(
     exactly once however often `apply` reads the rows, and their joins are planned on true sizes.
     """
     spark = stream.sparkSession
-    current = f"{folder}/current_batch"
+    current = f"{folder}/{CURRENT_BATCH}"
 
     def apply_written(batch: DataFrame, number: int) -> None:
         replacing_writer(batch, current).parquet(current)
         apply(read_table(spark, current, batch.schema), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode("update").trigger(**trigger).foreachBatch(apply_written)
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply_written)
     with _STARTING, _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/{CHECKPOINT}").start()
     try:
@@ -76,6 +85,12 @@ def run_batches(
         query.stop()
 
 
+def latest_batch(stream: DataFrame, folder: str, mode: str) -> DataFrame:
+    """Work off what has arrived, and give the latest batch, which may be an earlier run's."""
+    run_batches(stream, folder, lambda rows, number: None, mode=mode)
+    return read_table(stream.sparkSession, f"{folder}/{CURRENT_BATCH}", stream.schema)
+
+
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """A query copies the session's settings when it starts, so these need last only that long."""
