@@ -13,9 +13,6 @@ from cohortloom.sources.workspace import materialize
 BROADCAST_BYTES = 10 * 1024 * 1024
 BROADCAST_KEYS = 1_000_000
 
-# The most keys that are handed to a scan one by one.
-LISTED_KEYS = 100
-
 SAMPLE_FRACTION = 0.01
 SAMPLE_SEED = 7
 
@@ -121,19 +118,6 @@ def on_salt_grid(
     )
 
 
-def narrow_to(stored: DataFrame, others: DataFrame, key: str) -> DataFrame:
-    """The `stored` rows that may join `others` on `key`.
-
-    The keys of `others`, or their range if they are many, reach the scan, which can then skip most
-    of a table whose files are sorted by `key`.
-    """
-    keys = others.select(key).dropna().distinct()
-    least = [value for (value,) in keys.orderBy(key).limit(LISTED_KEYS + 1).collect()]
-    if len(least) <= LISTED_KEYS:
-        return stored.filter(F.col(key).isin(least))
-    return stored.filter(F.col(key).between(least[0], others.agg(F.max(key)).first()[0]))
-
-
 def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `facts` whose `key` occurs in `others`.
 

@@ -5,16 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortloom.functions.periods import day_bucket, hours, midnight, week_bucket
+from cohortloom.functions.periods import hours, midnight, week_bucket
 from cohortloom.operators.charges import dated_successes, successes_from
 from cohortloom.operators.filters import with_known
 from cohortloom.operators.members import counted_signups
-from cohortloom.operators.skew import keep_keys, narrow_to
+from cohortloom.operators.skew import keep_keys
 from cohortloom.settings import AS_OF
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.sources.tables import Location, Tables
-from cohortloom.sources.workspace import materialize, output_folder
+from cohortloom.sources.workspace import output_folder
 from cohortloom.streaming.runner import FILES_PER_BATCH, run_batches
+from cohortloom.streaming.silences import silence_changes
 from cohortloom.streaming.sinks import StreamTable, stream_log, table_folder
 
 __all__ = ["stream_first_week_conversion", "stream_lapse_alerts"]
@@ -23,12 +24,9 @@ FIRST_WEEK_HOURS = 168
 LAPSE_HOURS = 336
 
 SIGNUP = ["request_id2", "product", "substartdate"]
-SILENCE = ["request_id2", "since", "until"]
+SILENCE = ["request_id2", "since"]
 LAPSE = ["request_id2", "last_paid_at"]
 
-# Where the silence before a first success begins, and where that after a last one ends.
-ALWAYS, NEVER = "-9999-01-01", "99999-01-01"
-
 
 def stream_first_week_conversion(
     spark: SparkSession,
@@ -86,28 +84,26 @@ def stream_lapse_alerts(
 ) -> DataFrame:
     """Keep an alert for every two weeks that a paying subscription went without a success.
 
-    Beside the alerts, only each subscription's silences are stored: its long pauses, and the time
-    before its first success and after its last. A success can do no more than split the one that
-    it falls in, which withdraws, shortens or splits an alert, so no batch needs earlier payments.
+    A late success withdraws, shortens or splits the alert that it falls in. Which one that is
+    follows from the subscription's keyed state, so no batch searches earlier payments or alerts.
+    Beside the alerts all silences are stored, also those that are not yet long enough for one.
     Time ends with the day `as_of`; a run with another day looks at all silences once.
     """
     end = as_of + timedelta(days=1)
-    feed = dated_successes(Tables(spark, data).stream("payments", files_per_batch)).drop("id")
+    successes = dated_successes(Tables(spark, data).stream("payments", files_per_batch))
+    feed = _with_week(silence_changes(successes, timedelta(hours=LAPSE_HOURS)), "since")
     folder = output_folder(spark, output, "stream-lapses")
-    times = feed.select("request_id2", "payment_date", "payment_date")
-    shape = _with_week(times.toDF(*SILENCE), "since")
+    shape = feed.drop("withdrawn")
     place = table_folder(spark, folder, "silences")
     silences = PartitionedTable(spark, place, shape.schema, "week")
     alerts = PartitionedTable(spark, f"{folder}/alerts", _lapses(shape, end).schema, "week")
     clock = {"end": end.isoformat()}
 
-    def revise(successes: DataFrame, number: int) -> None:
-        stored = narrow_to(silences.read(), successes, "request_id2")
-        broken = materialize(_broken_silences(stored, successes))
-        pieces, withdrawn = _pieces(broken), broken.filter(F.col("week").isNotNull())
-        # The silences change last. Until then a replay finds the same changes, and afterwards none.
-        alerts.upsert(_lapses(pieces, end), LAPSE, clock, _lapses(withdrawn, end))
-        silences.upsert(pieces, SILENCE, {"batch": number}, withdrawn)
+    def revise(changes: DataFrame, number: int) -> None:
+        opened, withdrawn = changes.filter(~F.col("withdrawn")), changes.filter("withdrawn")
+        # A replay brings the same changes, and making them twice does no harm.
+        alerts.upsert(_lapses(opened, end), LAPSE, clock, _lapses(withdrawn, end))
+        silences.upsert(opened.drop("withdrawn"), SILENCE, {"batch": number}, withdrawn)
 
     if alerts.progress not in (None, clock):
         alerts.commit(_lapses(silences.read(), end), clock, replacing=alerts.partitions())
@@ -136,36 +132,9 @@ def _first_week_payments(signups: DataFrame, successes: DataFrame) -> DataFrame:
     )
 
 
-def _broken_silences(stored: DataFrame, successes: DataFrame) -> DataFrame:
-    """The silences that `successes` fall in, with these as `breaks`. A new payer's has no week.
-
-    Only the first and last success of a day can border a long pause, which bounds the breaks.
-    """
-    at = F.col("payment_date")
-    days = successes.groupBy("request_id2", day_bucket("payment_date"))
-    ends = days.agg(F.array(F.min(at), F.max(at)).alias("ends")).groupBy("request_id2")
-    payers = ends.agg(F.sort_array(F.flatten(F.collect_list("ends"))).alias("breaks"))
-    since, until = F.coalesce("since", _instant(ALWAYS)), F.coalesce("until", _instant(NEVER))
-    inside = F.filter("breaks", lambda time: (since < time) & (time < until))
-    met = payers.join(stored, "request_id2", "left")
-    broken = met.withColumns({"since": since, "until": until, "breaks": inside})
-    return broken.filter(F.size("breaks") > 0)
-
-
-def _pieces(broken: DataFrame) -> DataFrame:
-    """The long silences between the breaks, each in the week of its first real end."""
-    starts = F.concat(F.array("since"), "breaks").alias("since")
-    ends = F.concat("breaks", F.array("until")).alias("until")
-    edges = broken.select("request_id2", starts, ends)
-    pieces = edges.select("request_id2", F.inline(F.arrays_zip("since", "until")))
-    is_first = F.col("since") == _instant(ALWAYS)
-    week = F.when(is_first, week_bucket("until")).otherwise(week_bucket("since"))
-    return pieces.filter(F.col("until") > _lapsed_at()).withColumn("week", week)
-
-
 def _lapses(silences: DataFrame, end: date) -> DataFrame:
     since, until = F.col("since"), F.col("until")
-    has_lapsed = (since > _instant(ALWAYS)) & (F.least(until, midnight(end)) > _lapsed_at())
+    has_lapsed = F.least(until, midnight(end)) > _lapsed_at()
     return silences.filter(has_lapsed).select(
         "request_id2",
         since.alias("last_paid_at"),
@@ -177,7 +146,3 @@ def _lapses(silences: DataFrame, end: date) -> DataFrame:
 
 def _lapsed_at() -> Column:
     return F.col("since") + hours(LAPSE_HOURS)
-
-
-def _instant(text: str) -> Column:
-    return F.lit(text).cast("timestamp_ntz")
