@@ -4,6 +4,7 @@ from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cohortloom.jobs import JOBS
@@ -93,6 +94,18 @@ def test_a_merge_survives_a_stop_at_each_step_of_a_delivery(spark, awkward, tmp_
     assert_same(merged, run_sql(STATEMENTS["incremental_matrix_merge"], awkward))
 
 
+@pytest.mark.parametrize("name", ["incremental_matrix_merge", "stream_lapse_alerts"])
+def test_text_ids_and_an_awkward_output_path(spark, awkward, tmp_path, name):
+    data = tmp_path / "text"
+    for table in ("subscriptions", "payments", "calendar_days"):
+        rows = spark.read.parquet(f"{awkward}/{table}.parquet")
+        as_text = {key: F.col(key).cast("string") for key in {"request_id2"} & set(rows.columns)}
+        rows.withColumns(as_text).write.parquet(f"{data}/{table}.parquet")
+    result = JOBS[name](spark, str(data), output=tmp_path / "100% a%20job")
+    as_numbers = {key: F.col(key).cast("long") for key in {"request_id2"} & set(result.columns)}
+    assert_same(result.withColumns(as_numbers), run_sql(STATEMENTS[name], awkward))
+
+
 def test_lapses_are_exact_to_the_microsecond_at_any_date(spark, tmp_path):
     limit, tick = timedelta(hours=336), timedelta(microseconds=1)
     starts = map(at, ("1600-01-01", "1969-12-25", "2015-03-08 02:30", "9000-01-01"))
