@@ -1,21 +1,19 @@
 """Several regular expressions as one minimal deterministic automaton over bytes."""
 
-import re
 from collections.abc import Sequence
 from dataclasses import dataclass
-from re import _parser
+from functools import reduce
 
 import numpy as np
 
+from cohortloom.llm.patterns import Choice, Node, Repeat, read_pattern
+
 # UTF-8 never uses this byte and no pattern matches it, so it can stand between texts.
 BOUNDARY = 0xFF
 MOST_PATTERNS = 63
 MOST_STATES = 50_000
 LANE_BYTES = 512
 
-_CATEGORIES = {"DIGIT": rb"\d", "SPACE": rb"\s", "WORD": rb"\w"}
-_ALL_BYTES = frozenset(range(BOUNDARY))
-
 
 @dataclass(frozen=True)
 class Automaton:
@@ -117,8 +115,7 @@ class _Positions:
 
     def add_pattern(self, pattern: str) -> set:
         """Attach `pattern` to position 0, and give the positions at which it may end."""
-        parsed = _parser.parse(pattern.encode("ascii"))
-        last = self._extend({0}, parsed, parsed.state.flags)
+        last = self._extend({0}, read_pattern(pattern))
         if 0 in last:
             raise ValueError(f"{pattern} matches the empty text.")
         return last
@@ -127,36 +124,31 @@ class _Positions:
         """The positions that read `byte`."""
         return frozenset(place for place, allowed in enumerate(self._bytes) if byte in allowed)
 
-    def _extend(self, last: set, items: Sequence, flags: int) -> set:
-        """Attach `items` behind the positions `last`, and give the new last positions."""
-        for kind, value in list(items)[:: self._direction]:
-            if kind is _parser.SUBPATTERN:
-                _, added, removed, inner = value
-                last = self._extend(last, inner, (flags | added) & ~removed)
-            elif kind is _parser.BRANCH:
-                last = set().union(*(self._extend(last, option, flags) for option in value[1]))
-            elif kind is _parser.MAX_REPEAT:
-                last = self._repeat(last, *value, flags)
-            else:
-                position = self._new(_byte_set(kind, value, flags))
-                for earlier in last:
-                    self.follow[earlier].add(position)
-                last = {position}
-        return last
-
-    def _repeat(self, last: set, least: int, most: int, items: Sequence, flags: int) -> set:
+    def _extend(self, last: set, node: Node) -> set:
+        """Attach `node` behind the positions `last`, and give the new last positions."""
+        if isinstance(node, Choice):
+            options = (option[:: self._direction] for option in node.options)
+            return set().union(*(reduce(self._extend, option, last) for option in options))
+        if isinstance(node, Repeat):
+            return self._repeat(last, *node)
+        position = self._new(node - {BOUNDARY})
+        for earlier in last:
+            self.follow[earlier].add(position)
+        return {position}
+
+    def _repeat(self, last: set, node: Node, least: int, most: int | None) -> set:
         for _ in range(least):
-            last = self._extend(last, items, flags)
-        if most is _parser.MAXREPEAT:
-            # A position that is never entered gathers those at which `items` can start.
+            last = self._extend(last, node)
+        if most is None:
+            # A position that is never entered gathers those at which `node` can start.
             entry = self._new(frozenset())
-            last = last | self._extend({entry}, items, flags)
+            last = last | self._extend({entry}, node)
             for position in last:
                 self.follow[position] |= self.follow[entry]
             return last
         ends = set(last)
         for _ in range(most - least):
-            last = self._extend(last, items, flags)
+            last = self._extend(last, node)
             ends |= last
         return ends
 
@@ -164,24 +156,3 @@ class _Positions:
         self._bytes.append(allowed)
         self.follow.append(set())
         return len(self.follow) - 1
-
-
-def _byte_set(kind, value, flags: int) -> frozenset:
-    """The bytes that one item of a parsed pattern reads."""
-    if kind is _parser.ANY:
-        return _ALL_BYTES if flags & re.DOTALL else _ALL_BYTES - {ord("\n")}
-    if kind is _parser.NOT_LITERAL:
-        return _ALL_BYTES - _byte_set(_parser.LITERAL, value, flags)
-    if kind is _parser.IN:
-        negated = value[0][0] is _parser.NEGATE
-        listed = frozenset().union(*(_byte_set(*item, flags) for item in value[negated:]))
-        return _ALL_BYTES - listed if negated else listed
-    if kind is _parser.CATEGORY:
-        pattern = _CATEGORIES[value.name.rpartition("_")[2]]
-        listed = frozenset(b"".join(re.findall(pattern, bytes(_ALL_BYTES))))
-        return _ALL_BYTES - listed if "_NOT_" in value.name else listed
-    if kind in (_parser.LITERAL, _parser.RANGE):
-        low, high = value if kind is _parser.RANGE else (value, value)
-        listed = bytes(range(low, high + 1))
-        return _ALL_BYTES & set(listed + listed.swapcase() if flags & re.IGNORECASE else listed)
-    raise ValueError(f"A finite automaton is not built for {kind}.")

@@ -1,6 +1,7 @@
 """Every credential here is made up for the test."""
 
 import re
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -86,13 +87,42 @@ def test_the_automaton_accepts_what_its_patterns_do():
     agrees()
 
 
+def test_generated_patterns_are_read_as_python_reads_them():
+    atoms = [*"abA.{]", r"\.", r"\x61", r"\W", "[]a]", "[^]b]", r"[\](|]", "[A-a]"]
+    groups = ["({})", "(?:{}|)", "(?i:{})", "(?s-i:{})"]
+    repeats = ["", "*", "+", "?", "{2}", "{,2}", "{1,}", "{1,2}"]
+
+    def compound(inner):
+        joined = st.builds(str.join, st.sampled_from(["", "|"]), st.lists(inner, max_size=3))
+        grouped = st.builds(str.format, st.sampled_from(groups), joined)
+        return st.builds(str.__add__, grouped, st.sampled_from(repeats))
+
+    patterns = st.recursive(st.sampled_from(atoms), compound, max_leaves=5)
+    texts = ["".join(some) for size in range(4) for some in product("abA]\n", repeat=size)]
+
+    @settings(deadline=None, database=None, derandomize=True, max_examples=300)
+    @given(st.sampled_from(["", "(?i)", "(?s)"]), patterns, st.booleans())
+    def agrees(flags, body, backwards):
+        pattern = f"{flags}{body}b"
+        compiled = compile_automaton([pattern], backwards=backwards)
+        for text in texts:
+            state = 0
+            for byte in text.encode()[:: -1 if backwards else 1]:
+                state = compiled.transitions[state, compiled.classes[byte]]
+            assert compiled.accepts[state] == bool(re.fullmatch(pattern, text))
+
+    agrees()
+
+
 def test_the_automaton_is_minimal():
     assert len(compile_automaton(["abb"], anywhere=True).accepts) == 4
     assert len(compile_automaton(["(a|b)*abb"]).accepts) == 5
     assert len(compile_automaton(["xa+|ya+|zaa*"]).accepts) == 4
 
 
-@pytest.mark.parametrize("pattern", ["^a", r"(a)\1", "a(?=b)", "a+?", "a*"])
+@pytest.mark.parametrize(
+    "pattern", ["^a", r"a\b", r"(a)\1", "a(?=b)", "a+?", "a++", "a*", "(?x)a", "(a", "é"]
+)
 def test_unsupported_patterns_are_refused(pattern):
     with pytest.raises(ValueError):
         compile_automaton([pattern])
