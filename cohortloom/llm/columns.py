@@ -17,10 +17,15 @@ def or_empty(name: str = "text") -> Column:
 
 
 def replace_each(text: Column, characters: str, replacement: str = "") -> Column:
-    """`text` with each of a few `characters` replaced, which is faster than by any pattern."""
+    """`text` with each of a few `characters` replaced, which is faster than by any pattern.
+
+    Looking for a character is cheaper than replacing it, and replacing an empty text is free.
+    """
+    replaced = text
     for character in characters:
-        text = F.replace(text, F.lit(character), F.lit(replacement))
-    return text
+        sought = F.when(text.contains(character), character).otherwise("")
+        replaced = F.replace(replaced, sought, F.lit(replacement))
+    return replaced
 
 
 def words(text: Column) -> Column:

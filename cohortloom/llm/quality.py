@@ -2,26 +2,17 @@
 
 Each rule is tried on a sample to learn what it costs and how much it rejects. The rules then run in
 falling order of rejections per second, so junk leaves before the dear rules see it. The order never
-changes which documents are kept.
+changes which documents are kept. A text is taken apart once, and all rules share the parts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from time import perf_counter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cohortloom.llm.columns import (
-    NON_SPACE,
-    WHITE_SPACE,
-    let,
-    or_empty,
-    replace_each,
-    word_count,
-    words,
-)
+from cohortloom.llm.columns import NON_SPACE, let, or_empty, replace_each, words
 from cohortloom.sources.workspace import materialize
 
 REPEAT_WINDOW = 8
@@ -44,13 +35,28 @@ _UNSPACED = (
 # A word that the next one on its line repeats.
 _STUTTER = rf"(?<!{NON_SPACE})({NON_SPACE}++)[ \t]++(?=\1(?!{NON_SPACE}))"
 
+# What most of a text is made of, and no rule counts.
+_PLAIN = "[a-z ]+"
+
+
+def _parts() -> Column:
+    """Column `text`, its `words`, and the short `rest` that is left without plain characters."""
+    text = or_empty()
+    rest = F.regexp_replace(text, _PLAIN, "")
+    return F.struct(text.alias("text"), words(text).alias("words"), rest.alias("rest"))
+
 
 def _characters(text: Column, pattern: str) -> Column:
     return F.length(text) - F.length(F.regexp_replace(text, pattern, ""))
 
 
-def _ascii_characters(text: Column, characters: str) -> Column:
-    return F.octet_length(text) - F.octet_length(replace_each(text, characters))
+def _joined_length(tokens: Column) -> Column:
+    return F.length(F.concat_ws("", tokens))
+
+
+def _doubled(tokens: Column) -> Column:
+    following = F.slice(tokens, 2, F.size(tokens))
+    return F.zip_with(tokens, following, lambda word, after: F.when(word == after, word))
 
 
 def _lines(text: Column) -> Column:
@@ -62,21 +68,30 @@ def _repeats(values: Column) -> Column:
 
 
 def _words_in_repeated_windows(tokens: Column) -> Column:
-    """Hashes show that most texts repeat no window; only the others sort the windows themselves."""
+    """Hashes show that most texts repeat no window; only the others sort the windows themselves.
 
-    def spelled(start: Column) -> Column:
-        window = F.concat_ws(" ", F.slice(tokens, start, REPEAT_WINDOW))
-        return F.struct(window.alias("words"), start.alias("start"))
+    Two equal windows hold equal runs that are two words shorter at three offsets, and at one of
+    these neither run starts at a third word of the text. So those runs need no hash.
+    """
 
-    def with_following(shift: int, values: Column) -> Column:
-        following = F.slice(values, shift + 1, F.size(values))
-        return F.zip_with(values, following, lambda first, second: F.xxhash64(first, second))
+    # Within a lambda, `slice` copies the whole array, which would take quadratic time.
+    def run(start: Column, length: int) -> list[Column]:
+        return [F.get(tokens, start + step) for step in range(length)]
+
+    def spelled(start: Column) -> Column:
+        return F.concat_ws(" ", *run(start, REPEAT_WINDOW), F.lit("\t"), start.cast("string"))
 
     def repeated_starts(ordered: Column) -> Column:
-        def has_twin(window: Column, place: Column) -> Column:
-            return window.words.isin(*(F.get(ordered, place + step).words for step in (-1, 1)))
+        def with_twins(windows: Column) -> Column:
+            def has_twin(entry: Column, place: Column) -> Column:
+                before, own, after = (F.get(windows, place + step) for step in (-1, 0, 1))
+                return (own == before) | (own == after)
 
-        return F.sort_array(F.filter(ordered, has_twin).start)
+            return F.filter(ordered, has_twin)
+
+        twins = let(F.transform(ordered, lambda one: F.substring_index(one, "\t", 1)), with_twins)
+        starts = F.transform(twins, lambda one: F.substring_index(one, " ", -1).cast("int"))
+        return F.sort_array(starts)
 
     def covered(found: Column) -> Column:
         def gain(start: Column, place: Column) -> Column:
@@ -84,28 +99,28 @@ def _words_in_repeated_windows(tokens: Column) -> Column:
 
         return F.aggregate(F.transform(found, gain), F.lit(0), lambda total, more: total + more)
 
-    hashes, hashed_words = tokens, 1
-    while hashed_words < REPEAT_WINDOW:
-        shift = min(hashed_words, REPEAT_WINDOW - hashed_words)
-        hashes, hashed_words = let(hashes, partial(with_following, shift)), hashed_words + shift
-    windows = F.transform(F.sequence(F.lit(1), F.size(tokens) - REPEAT_WINDOW + 1), spelled)
+    last = F.size(tokens) - REPEAT_WINDOW
+    hashed = F.concat(*(F.sequence(F.lit(first), last + 2, F.lit(3)) for first in (0, 1)))
+    hashes = F.transform(hashed, lambda start: F.xxhash64(*run(start, REPEAT_WINDOW - 2)))
+    windows = F.transform(F.sequence(F.lit(0), last), spelled)
     exact = let(let(F.sort_array(windows), repeated_starts), covered)
-    return F.when(F.size(tokens) <= REPEAT_WINDOW, 0).when(_repeats(hashes) > 0, exact).otherwise(0)
+    return F.when(last < 1, 0).when(_repeats(hashes) > 0, exact).otherwise(0)
 
 
-# What the rules measure in a text. A line counts if it holds a word.
+# What the rules measure in the parts of a text. A line counts if it holds a word.
 SIGNALS: Mapping[str, Callable[[Column], Column]] = {
-    "n_words": word_count,
-    "word_chars": lambda text: F.length(text) - _ascii_characters(text, WHITE_SPACE),
-    "n_symbols": lambda text: _ascii_characters(text, SYMBOLS),
-    "n_capitals": lambda text: _characters(text, r"\p{Lu}+"),
-    "n_non_letters": lambda text: _characters(text, r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
-    "stutter_chars": lambda text: _characters(text, _STUTTER),
-    "unspaced_chars": lambda text: _characters(text, _UNSPACED),
-    "n_code_points": F.length,
-    "n_lines": lambda text: F.size(_lines(text)),
-    "n_dup_lines": lambda text: _repeats(_lines(text)),
-    "n_repeat_words": lambda text: let(words(text), _words_in_repeated_windows),
+    "n_words": lambda parts: F.size(parts.words),
+    "word_chars": lambda parts: _joined_length(parts.words),
+    "doubled_chars": lambda parts: _joined_length(let(parts.words, _doubled)),
+    "n_repeat_words": lambda parts: let(parts.words, _words_in_repeated_windows),
+    "n_symbols": lambda parts: _characters(parts.rest, f"[{SYMBOLS}]+"),
+    "n_capitals": lambda parts: _characters(parts.rest, r"\p{Lu}+"),
+    "n_non_letters": lambda parts: _characters(parts.rest, r"[^\p{L}\p{M}\x20\x09-\x0D]+"),
+    "unspaced_chars": lambda parts: _characters(parts.rest, _UNSPACED),
+    "stutter_chars": lambda parts: _characters(parts.text, _STUTTER),
+    "n_code_points": lambda parts: F.length(parts.text),
+    "n_lines": lambda parts: F.size(_lines(parts.text)),
+    "n_dup_lines": lambda parts: _repeats(_lines(parts.text)),
 }
 
 
@@ -117,9 +132,9 @@ class Rule:
     signals: Sequence[str]
     test: Callable[..., Column]
 
-    def rejects(self, measured: Sequence[str] = ()) -> Column:
-        """The test on column `text`, reusing the signals that are `measured` in columns already."""
-        values = (F.col(name) if name in measured else _measure(name) for name in self.signals)
+    def rejects(self, measured: Sequence[str], parts: Column | None = None) -> Column:
+        """The test on signals that are `measured` in columns already, or else taken of `parts`."""
+        values = (F.col(one) if one in measured else _measure(one, parts) for one in self.signals)
         return self.test(*values)
 
 
@@ -142,13 +157,21 @@ def _has_overlong_words(length: Column, count: Column, unspaced: Column) -> Colu
     return (length > 20 * count) & (2 * unspaced < length)
 
 
+def _stutters(length: Column, in_words: Column, doubled: Column, stutter: Column) -> Column:
+    """Over 40% of stutter. That is made of doubled words and spaces, which are cheaper to count."""
+    return (100 * (doubled + length - in_words) > 40 * length) & (100 * stutter > 40 * length)
+
+
 TOO_SHORT = Rule("too_short", ("n_words",), lambda count: count < 20)
 REPEATED_PASSAGES = ratio_rule("repeated_passages", "n_repeat_words", "n_words", 30)
+STUTTERING = Rule(
+    "stuttering", ("n_code_points", "word_chars", "doubled_chars", "stutter_chars"), _stutters
+)
 RULES = (
     TOO_SHORT,
     REPEATED_PASSAGES,
     ratio_rule("repeated_lines", "n_dup_lines", "n_lines", 50),
-    ratio_rule("stuttering", "stutter_chars", "n_code_points", 40),
+    STUTTERING,
     ratio_rule("many_symbols", "n_symbols", "n_code_points", 4),
     ratio_rule("shouting", "n_capitals", "n_code_points", 40),
     ratio_rule("few_letters", "n_non_letters", "n_code_points", 60),
@@ -165,12 +188,12 @@ def profile_rules(
 ) -> list[RuleProfile]:
     """Run each rule alone on about `sample_size` documents drawn from all of `docs`.
 
-    A rule's cost is the time of its job less that of a job that only reads the sample. Signals that
-    are `measured` anyway cost it nothing.
+    A rule's cost is the time of its job less that of a job that only reads the sample. The parts of
+    a text and the signals that are `measured` anyway cost it nothing.
     """
     fraction = min(1.0, sample_size / max(docs.count(), 1))
     drawn = docs.select("text").sample(fraction, seed=seed)
-    sample = materialize(drawn.withColumns({name: _measure(name) for name in measured})).coalesce(1)
+    sample, parts = materialize(_taken_apart(drawn, measured)).coalesce(1), F.col("parts")
 
     def run(rejects: Column) -> tuple[float, float]:
         job = sample.agg(F.avg(rejects.cast("int")))
@@ -181,8 +204,8 @@ def profile_rules(
     def trial(rejects: Column) -> tuple[float, float]:
         return min(run(rejects) for _ in range(TRIALS))
 
-    overhead = trial(F.col("text").isNull())[1]
-    trials = ((rule, *trial(rule.rejects(measured))) for rule in rules)
+    overhead = trial(parts.isNull())[1]
+    trials = ((rule, *trial(rule.rejects(measured, parts))) for rule in rules)
     return [
         RuleProfile(rule, share, max(seconds - overhead, LEAST_SECONDS))
         for rule, share, seconds in trials
@@ -195,10 +218,9 @@ def order_rules(profiles: Sequence[RuleProfile]) -> list[Rule]:
     return [profile.rule for profile in ranked]
 
 
-def first_rejection(cascade: Sequence[Rule], measured: Sequence[str] = ()) -> Column:
-    """The name of the first rule that rejects the text, or null. Later rules are not evaluated."""
-    reasons = (F.when(rule.rejects(measured), rule.name) for rule in cascade)
-    return F.coalesce(*reasons, F.lit(None).cast("string"))
+def first_rejection(cascade: Sequence[Rule]) -> Column:
+    """The name of the first rule that rejects `text`, or null. Later rules are not evaluated."""
+    return let(_parts(), lambda parts: _first_rejection(cascade, (), parts))
 
 
 def judge_quality(
@@ -214,8 +236,8 @@ def judge_quality(
     on its whole text, whatever its id. Other columns are ignored, and no rows give none.
     """
     cascade = order_rules(profile_rules(docs, rules, sample_size, report))
-    measured = docs.select("doc_id", "text", *(_measure(name).alias(name) for name in report))
-    reason = first_rejection(cascade, report).alias("rejected_by")
+    measured = _taken_apart(docs.select("doc_id", "text"), report)
+    reason = _first_rejection(cascade, report, F.col("parts")).alias("rejected_by")
     return measured.select("doc_id", *report, reason).withColumn("kept", F.isnull("rejected_by"))
 
 
@@ -227,5 +249,16 @@ def filter_quality(
     return docs.filter(first_rejection(cascade).isNull())
 
 
-def _measure(signal: str) -> Column:
-    return SIGNALS[signal](or_empty()).cast("long")
+def _first_rejection(cascade: Sequence[Rule], measured: Sequence[str], parts: Column) -> Column:
+    reasons = (F.when(rule.rejects(measured, parts), rule.name) for rule in cascade)
+    return F.coalesce(*reasons, F.lit(None).cast("string"))
+
+
+def _taken_apart(docs: DataFrame, signals: Sequence[str]) -> DataFrame:
+    """`docs` with the `parts` and these `signals` of each text in its place."""
+    split = docs.withColumn("parts", _parts()).drop("text")
+    return split.withColumns({name: _measure(name, F.col("parts")) for name in signals})
+
+
+def _measure(signal: str, parts: Column) -> Column:
+    return SIGNALS[signal](parts).cast("long")

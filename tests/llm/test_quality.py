@@ -1,11 +1,13 @@
 import re
 from collections import Counter
+from itertools import product
 from random import Random
 
 from pyspark.sql import functions as F
 
 from cohortloom.llm import quality
 from cohortloom.llm.jobs import REPORTED_SIGNALS
+from cohortloom.sources.workspace import materialize
 from tests.llm.support import listed, odd_rows, prose, table
 
 WORDS = prose(0, 100)
@@ -46,6 +48,44 @@ def test_signals_against_brute_force(spark):
     assert listed(judged, "doc_id", *REPORTED_SIGNALS) == listed(expected)
 
 
+def test_windows_that_agree_only_at_their_ends_or_end_in_numbers(spark):
+    random = Random(1)
+    texts = ["a b c d e f g h a b w x y z g h", "a b c d e f g 1 a b c d e f g 12"]
+    texts += [" ".join(random.choices(["1", "12", "1\x01"], (8, 1, 1), k=n)) for n in range(150)]
+    docs = table(spark, list(enumerate(texts)))
+    judged = quality.judge_quality(docs, rules=(), report=REPORTED_SIGNALS)
+    expected = [(doc_id, *signals_of(text)) for doc_id, text in enumerate(texts)]
+    assert listed(judged, "doc_id", *REPORTED_SIGNALS) == listed(expected)
+
+
+def test_one_repeated_window_is_found_at_any_distance(spark):
+    distinct = [f"w{number}" for number in range(300_000)]
+    cuts = [*product(range(6), range(14, 20)), (0, len(distinct))]
+    texts = [" ".join(distinct[:end] + distinct[start : start + 8]) for start, end in cuts]
+    docs = table(spark, list(enumerate(texts)))
+    judged = quality.judge_quality(docs, rules=(), report=["n_repeat_words"], sample_size=0)
+    assert [row.n_repeat_words for row in judged.collect()] == [16] * len(texts)
+
+
+def test_the_cheap_bound_lets_no_stutter_through(spark):
+    random = Random(2)
+    pieces = ["aa ", "aa ", "aa \t  ", "aa\n", "éé ", "b "]
+    texts = ["".join(random.choices(pieces, k=12)) for _ in range(300)]
+    found = table(spark, list(enumerate(texts))).select(
+        "doc_id", quality.first_rejection([quality.STUTTERING]).isNotNull()
+    )
+    left = [re.sub(r"(?<!\S)(\S+)[ \t]+(?=\1\s)", "", text) for text in texts]
+    expected = [100 * len(rest) < 60 * len(text) for rest, text in zip(left, texts)]
+    assert listed(found.collect()) == listed(list(enumerate(expected))) and 0 < sum(expected) < 300
+
+
+def test_a_text_is_split_into_words_once(spark):
+    docs = materialize(table(spark, [(1, CLEAN[0])]))
+    judged = quality.judge_quality(docs, report=REPORTED_SIGNALS)
+    for result in judged, quality.filter_quality(docs):
+        assert result._jdf.queryExecution().optimizedPlan().toString().count("array_remove") == 1
+
+
 def test_each_rule_rejects_its_junk_in_any_order(spark):
     docs = table(spark, list(enumerate([*JUNK.values(), *CLEAN])))
     reasons = (quality.first_rejection(rules) for rules in (quality.RULES, quality.RULES[::-1]))
