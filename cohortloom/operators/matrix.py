@@ -1,6 +1,7 @@
 """The cohort matrix: one cell per product, source, cohort and pay period that has a payment."""
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from cohortloom.functions.measures import possible_payments, zero_unless
 from cohortloom.functions.periods import Grain, age_in_periods
 from cohortloom.operators.charges import count_payments
 from cohortloom.operators.members import SERIES, count_members, sum_sizes
-from cohortloom.operators.skew import SALT, on_salt_grid
+from cohortloom.operators.skew import SALT, deal_for_join
 from cohortloom.settings import ALL_SOURCES, UNKNOWN
 
 CELL = [*SERIES, "payWeek"]
@@ -31,24 +32,36 @@ MATRIX_COLUMNS = [
 ]
 
 
+class Spread(NamedTuple):
+    """How `lay_out` deals a matrix's rows to tasks. No result depends on it."""
+
+    hot_members: Mapping
+    hot_payers: Mapping
+    partitions: int | None = None
+
+
 def series_key(rows: DataFrame) -> list[str]:
     """The columns that name a series in `rows`; without attribution there is no source."""
     return [name for name in SERIES if name in rows.columns]
 
 
 def lay_out(
-    members: DataFrame, successes: DataFrame, hot_members: Mapping, hot_payers: Mapping
+    members: DataFrame,
+    successes: DataFrame,
+    hot_members: Mapping,
+    hot_payers: Mapping,
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """The members and the paid periods of `successes`, for a join that shuffles payments once.
 
-    Successes are spread by subscription and salt. Copies of a payment share both, so dropping them,
-    counting and joining all use that one exchange. A hot payer has one row per period and salt.
+    Successes are spread over `partitions` by subscription and salt; see `deal_for_join`. A hot
+    payer has one row per period and salt.
     """
     charges = successes.select("request_id2", "payWeek", "id")
-    salt = [SALT] if hot_members or hot_payers else []
-    if salt:
-        members, charges = on_salt_grid(members, charges, "request_id2", hot_members, hot_payers)
-    return members, count_payments(charges.repartition("request_id2", *salt), *salt, "payWeek")
+    members, charges, (_, *salt) = deal_for_join(
+        members, charges, "request_id2", hot_members, hot_payers, partitions
+    )
+    return members, count_payments(charges, *salt, "payWeek")
 
 
 def join_payments(members: DataFrame, paid: DataFrame, grain: Grain = Grain.WEEK) -> DataFrame:
@@ -130,9 +143,13 @@ def cohort_matrix(
     sizes: DataFrame | None = None,
     legacy: bool = False,
     hot: tuple[Mapping, Mapping] = ({}, {}),
+    partitions: int | None = None,
 ) -> DataFrame:
-    """The `sized_matrix` of `members` and their `period_successes`; for `hot` see `lay_out`."""
-    cells = payments_per_cell(*lay_out(members, successes, *hot))
+    """The `sized_matrix` of `members` and their `period_successes`.
+
+    For `hot` and `partitions` see `lay_out`.
+    """
+    cells = payments_per_cell(*lay_out(members, successes, *hot, partitions))
     return sized_matrix(cells, members, grain, sizes, legacy)
 
 

@@ -25,6 +25,9 @@ MOST_HOT_KEYS = 1_000
 PIECES_PER_PARTITION = 4
 MOST_PIECES = 20_000
 
+# A task that drops copies, counts and joins holds each row several times, so it gets only so many.
+TASK_ROWS = 500_000
+
 SALT = "_salt"
 
 
@@ -42,6 +45,16 @@ def can_crowd_a_task(rows: DataFrame) -> bool:
     return _size_of(rows) > settings.autoBroadcastJoinThreshold()
 
 
+def partitions_for(table: DataFrame) -> int | None:
+    """How many partitions give each about `TASK_ROWS` of `table` at most, and leave no core idle.
+
+    None if one task could take it all. The rows are counted, so pass the table before any join:
+    Parquet then answers from its footers.
+    """
+    needed = ceil(table.count() / TASK_ROWS) if can_crowd_a_task(table) else 1
+    return max(needed, table.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+
+
 def hot_keys(rows: DataFrame, key: str) -> dict:
     """The values of `key` that hold very many rows, with estimated row counts, from a sample.
 
@@ -71,7 +84,7 @@ def is_among(key: str, values: Collection) -> Column:
 
 
 def hot_pieces(rows: DataFrame) -> int:
-    """Into how many pieces the rows of all hot keys together are cut."""
+    """Into how many pieces the rows of all hot keys together are cut at least."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return min(partitions * PIECES_PER_PARTITION, MOST_PIECES)
 
@@ -118,6 +131,28 @@ def on_salt_grid(
     )
 
 
+def deal_for_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    left_hot: Mapping,
+    right_hot: Mapping,
+    partitions: int | None = None,
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Both sides and the columns to join them on: `key`, and a `SALT` if any key is hot.
+
+    `right` is shuffled by those columns. Copies of a row share them, so dropping copies, grouping
+    and joining all use that one exchange. Spark keeps a stated number of `partitions`. Without one
+    it merges the session's by their compressed size, a small part of what they take in memory.
+    """
+    on = [key]
+    if left_hot or right_hot:
+        left, right = on_salt_grid(left, right, key, left_hot, right_hot)
+        on.append(SALT)
+    dealt = right.repartition(partitions, *on) if partitions else right.repartition(*on)
+    return left, dealt, on
+
+
 def keep_keys(facts: DataFrame, others: DataFrame, key: str) -> DataFrame:
     """The `facts` whose `key` occurs in `others`.
 
@@ -137,7 +172,10 @@ def _size_of(rows: DataFrame) -> int:
 def _salt_count(key: str, hot: Mapping, pieces: int) -> Column:
     if not hot:
         return F.lit(1)
-    rows_per_piece = sum(hot.values()) / pieces
+    # A piece stays a fraction of a task's rows, however few partitions the session has.
+    hot_rows = sum(hot.values())
+    needed = ceil(hot_rows * PIECES_PER_PARTITION / TASK_ROWS)
+    rows_per_piece = hot_rows / min(max(pieces, needed), MOST_PIECES)
     salts = {value: ceil(rows / rows_per_piece) for value, rows in hot.items()}
     count = F.when(F.col(key).isNull(), salts.pop(None, 1))
     if salts:

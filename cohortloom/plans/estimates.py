@@ -46,10 +46,10 @@ def approx_payer_matrix(spark: SparkSession, data: Location, *, as_of: date = AS
     The report's own `payers` column counts payments, not people. Readers are promised estimates
     only, but the one shuffle that the join needs yields exact counts sooner than sketches would.
     """
-    members, successes, hot = matrix_inputs(Tables(spark, data), Attribution.DECLARED, as_of)
+    members, successes, spread = matrix_inputs(Tables(spark, data), Attribution.DECLARED, as_of)
     # A payer has one row in a cell unless it is hot, so only hot ones need telling apart.
-    hot_id = F.when(is_among("request_id2", hot[1]), F.col("request_id2")).alias("hot_id")
-    paid = join_payments(*lay_out(members, successes, *hot)).groupBy(*CELL, hot_id)
+    hot_id = F.when(is_among("request_id2", spread.hot_payers), F.col("request_id2")).alias("hot_id")
+    paid = join_payments(*lay_out(members, successes, *spread)).groupBy(*CELL, hot_id)
     parts = paid.agg(F.count("*").alias("rows"), F.sum("payments").alias("payments"))
     return parts.groupBy(*CELL).agg(
         F.sum(F.when(F.col("hot_id").isNull(), F.col("rows")).otherwise(1)).alias("approx_payers"),

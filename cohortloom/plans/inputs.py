@@ -31,9 +31,15 @@ from cohortloom.operators.filters import (
     subscribed_since,
     successful_payments,
 )
-from cohortloom.operators.matrix import lay_out, payments_per_cell, sum_cells
+from cohortloom.operators.matrix import Spread, lay_out, payments_per_cell, sum_cells
 from cohortloom.operators.members import MEMBER, cohort_members, cohort_signups
-from cohortloom.operators.skew import can_crowd_a_task, draw_sample, hot_in_sample, salted_join
+from cohortloom.operators.skew import (
+    can_crowd_a_task,
+    draw_sample,
+    hot_in_sample,
+    partitions_for,
+    salted_join,
+)
 from cohortloom.sources.tables import Tables
 from cohortloom.sources.workspace import materialize
 
@@ -134,17 +140,20 @@ def matrix_inputs(
     grain: Grain = Grain.WEEK,
     paid_from: date | None = None,
     **choice,
-) -> tuple[DataFrame, DataFrame, tuple[dict, ...]]:
-    """The `members_of` a `choice` and the successes that a matrix shows, and their hot ids."""
+) -> tuple[DataFrame, DataFrame, Spread]:
+    """The `members_of` a `choice` and the successes that a matrix shows, and their `Spread`."""
     payments = paid_since(scan_since(tables, "payments", paid_from, grain), paid_from, grain)
     steps = None if attribution == Attribution.NONE else tables.transactions
-    hot = ({}, {}) if tables.is_bucketed else hot_ids(steps, payments)
-    members = members_of(tables, attribution, grain=grain, hot=hot[0], **choice)
+    if tables.is_bucketed:
+        spread = Spread({}, {})
+    else:
+        spread = Spread(*hot_ids(steps, payments), partitions_for(payments))
+    members = members_of(tables, attribution, grain=grain, hot=spread.hot_members, **choice)
     successes = period_successes(payments, calendar_for(tables, grain), grain)
     if grain == Grain.WEEK:
         members = exclude_open_week(members, "cohort", as_of)
         successes = exclude_open_week(successes, "payWeek", as_of)
-    return members, successes, hot
+    return members, successes, spread
 
 
 def cells_and_members(
@@ -163,14 +172,14 @@ def cells_and_members(
     is_selective = any(choice.get(listed) is not None for listed in ("products", "sources"))
     cells, all_members = [], []
     for part in tables.parts():
-        members, paid, hot = matrix_inputs(part, attribution, as_of, grain, paid_from, **choice)
+        members, paid, spread = matrix_inputs(part, attribution, as_of, grain, paid_from, **choice)
         if part.is_bucketed:
             cells.append(payments_per_cell(members, count_payments(paid, "payWeek")))
         else:
             if is_selective and can_crowd_a_task(part.payments):
                 members = materialize(members)
                 paid = may_join(paid, "request_id2", members)
-            cells.append(payments_per_cell(*lay_out(members, paid, *hot)))
+            cells.append(payments_per_cell(*lay_out(members, paid, *spread)))
         all_members.append(members)
     summed = cells[0] if len(cells) == 1 else sum_cells(reduce(DataFrame.union, cells))
     return summed, reduce(DataFrame.union, all_members)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortloom.operators.attribution import Attribution
-from cohortloom.operators.skew import hot_keys
+from cohortloom.operators.skew import hot_keys, partitions_for
 from cohortloom.plans.matrices import payment_matrix
 from cohortloom.settings import AS_OF
 from cohortloom.sources.buckets import APART, SPLIT_TABLES, write_buckets, write_halves
@@ -30,10 +30,10 @@ def bucket_tables(
     Any job can take that schema as its input, and the matrices and reports then join sign-ups,
     sources and payments without shuffling them. Only the rows of hot ids, which are kept apart,
     are still spread by a shuffle. Visits are bucketed by their own id. `buckets` defaults to the
-    session's shuffle partitions. A rerun replaces the layout; a schema that was made in any other
-    way is refused. The result has each table's rows, and how many of them are kept apart.
+    session's shuffle partitions, or more where a bucket's payments would be too many for one task.
+    A rerun replaces the layout; a schema that was made in any other way is refused. The result has
+    each table's rows, and how many of them are kept apart.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     source = Tables(spark, data)
     names = [name for name in INPUT_SCHEMAS if name in EVENT_TIMES or source.exists(name)]
     tables = {name: source.with_optional_columns(name) for name in names}
@@ -42,6 +42,7 @@ def bucket_tables(
     if spark.catalog.getDatabase(into).description != LAYOUT_COMMENT or data == Namespace(into):
         raise ValueError(f"The schema {into} is the input, or is not an earlier layout.")
 
+    buckets = buckets or _buckets_for(tables["payments"])
     split = {name: tables.pop(name) for name in SPLIT_TABLES if name in tables}
     for name, rows in tables.items():
         if name == "entrances":
@@ -108,6 +109,12 @@ def index_file_spans(
     )
 
 
+def _buckets_for(payments: DataFrame) -> int:
+    settings = payments.sparkSession.conf
+    wanted = max(int(settings.get("spark.sql.shuffle.partitions")), partitions_for(payments) or 1)
+    return min(wanted, int(settings.get("spark.sql.sources.bucketing.maxBuckets")))
+
+
 def _create_schema(spark: SparkSession, name: str, folder: str | None = None) -> None:
     statement = f"CREATE SCHEMA IDENTIFIER(:name) COMMENT '{LAYOUT_COMMENT}'"
     spark.sql(statement + (" LOCATION :folder" if folder else ""), {"name": name, "folder": folder})

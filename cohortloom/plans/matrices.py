@@ -119,8 +119,11 @@ def product_matrix_stored_sizes(
 ) -> DataFrame:
     """The weekly matrix by product on the hand-kept size table, summed over its sources."""
     tables = Tables(spark, data)
-    members, successes, hot = matrix_inputs(tables, Attribution.NONE, as_of)
-    return cohort_matrix(members, successes, sizes=tables.stored_sizes, hot=hot)
+    members, successes, spread = matrix_inputs(tables, Attribution.NONE, as_of)
+    hot = spread.hot_members, spread.hot_payers
+    return cohort_matrix(
+        members, successes, sizes=tables.stored_sizes, hot=hot, partitions=spread.partitions
+    )
 
 
 def source_matrix_stored_sizes(

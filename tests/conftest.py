@@ -1,5 +1,6 @@
 import os
 from concurrent.futures import ThreadPoolExecutor
+from math import ceil
 from pathlib import Path
 from uuid import uuid4
 
@@ -7,8 +8,10 @@ import pyarrow as pa
 import pytest
 
 from cohortloom.jobs import JOBS
+from cohortloom.operators import skew
 from cohortloom.session import build_session
 from cohortloom.sources.database import Database
+from cohortloom.sources.tables import Tables
 from tests.extracts import awkward_rows, write_extract
 
 # The jobs here are too small to repay the optimizing compiler, and JDBC needs a JVM in UTC.
@@ -117,3 +120,27 @@ def configure(spark):
     yield set_option
     for key, value in before.items():
         spark.conf.set(key, value)
+
+
+@pytest.fixture
+def in_small_tasks(spark, awkward, configure, monkeypatch):
+    """Runs a job on the awkward rows with little room in a task, and checks that it takes many."""
+
+    def run(job):
+        monkeypatch.setattr(skew, "TASK_ROWS", 500)
+        configure("spark.sql.autoBroadcastJoinThreshold", -1)
+        configure("spark.sql.shuffle.partitions", 2)
+        context, group = spark.sparkContext, uuid4().hex
+        context.setLocalProperty("spark.jobGroup.id", group)
+        try:
+            result = job(spark, awkward).toArrow()
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        tracker = context.statusTracker()
+        jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+        stages = (tracker.getStageInfo(stage) for one in jobs for stage in one.stageIds)
+        needed = ceil(Tables(spark, awkward).payments.count() / skew.TASK_ROWS)
+        assert max(stage.numCompletedTasks for stage in stages if stage) >= needed
+        return result
+
+    return run
