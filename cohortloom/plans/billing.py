@@ -17,7 +17,9 @@ from cohortloom.operators.charges import (
 )
 from cohortloom.operators.filters import paid_before
 from cohortloom.operators.members import product_subscribers
+from cohortloom.operators.skew import deal_for_join, partitions_for
 from cohortloom.operators.spine import fill_zeros
+from cohortloom.plans.inputs import hot_ids
 from cohortloom.settings import AS_OF, PRICE
 from cohortloom.sources.tables import Location, Tables
 
@@ -85,14 +87,17 @@ def charge_success_trend(spark: SparkSession, data: Location, *, as_of: date = A
     attempts = period_attempts(so_far, tables.calendar).select(
         "request_id2", "id", day_bucket("payment_date").alias("pay_day"), is_success().alias("paid")
     )
+    subscribers, (hot,) = product_subscribers(tables.subscriptions), hot_ids(tables.payments)
+    subscribers, attempts, key = deal_for_join(
+        subscribers, attempts, "request_id2", {}, hot, partitions_for(tables.payments)
+    )
     by_subscription = (
         attempts.distinct()
-        .groupBy("request_id2", "pay_day")
+        .groupBy(*key, "pay_day")
         .agg(F.count("*").alias("attempts"), F.count_if("paid").alias("successes"))
     )
     by_product = (
-        product_subscribers(tables.subscriptions)
-        .join(by_subscription, "request_id2")
+        subscribers.join(by_subscription, key)
         .groupBy("product", "pay_day")
         .agg(F.sum("attempts").alias("attempts"), F.sum("successes").alias("successes"))
     )

@@ -17,6 +17,7 @@ SIZED_BY_PAYMENTS = [
     "catalog_sizes_run",
     "bucketed_matrix_run",
     "daily_report_unfilled",
+    "charge_success_trend",
 ]
 
 
