@@ -25,6 +25,7 @@ SIZED_BY_PAYMENTS = [
     "weekly_report_by_channel",
     "approx_payer_matrix",
     "collated_close_run",
+    "filled_matrix",
     "weekly_matrix_by_product",
 ]
 
