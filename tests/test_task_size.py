@@ -26,6 +26,7 @@ SIZED_BY_PAYMENTS = [
     "approx_payer_matrix",
     "collated_close_run",
     "filled_matrix",
+    "weekly_close_run",
     "weekly_matrix_by_product",
 ]
 
