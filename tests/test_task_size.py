@@ -30,6 +30,7 @@ SIZED_BY_PAYMENTS = [
     "weekly_matrix_by_product",
     "weekly_report_export",
     "weekly_report_legacy",
+    "weekly_routine_all_sinks",
 ]
 
 
