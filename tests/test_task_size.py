@@ -33,6 +33,7 @@ SIZED_BY_PAYMENTS = [
     "weekly_routine_all_sinks",
     "legacy_report_differences",
     "product_matrix_stored_sizes",
+    "report_append_delimited",
 ]
 
 
