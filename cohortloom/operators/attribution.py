@@ -4,6 +4,7 @@ The declared source is what the landing page said at sign-up. The tracked source
 that bought the visit. A subscription may have several of either, and counts in full under each.
 """
 
+from collections.abc import Collection
 from enum import StrEnum
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 from cohortloom.functions.labels import cell_channel, classify_channel, fold_key
 from cohortloom.operators.bloom import may_join
 from cohortloom.operators.filters import with_known
-from cohortloom.operators.skew import broadcast_if_small, salted_join
+from cohortloom.operators.skew import broadcast_if_small, one_row_per, salted_join
+
+SOURCED = ["request_id2", "source"]
 
 
 class Attribution(StrEnum):
@@ -23,10 +26,15 @@ class Attribution(StrEnum):
     TRACKED = "tracked"
 
 
-def declared_sources(transactions: DataFrame) -> DataFrame:
-    """One row per subscription id and folded declared source. Blank sources are sources too."""
+def declared_sources(
+    transactions: DataFrame, partitions: int | None = None, hot: Collection = ()
+) -> DataFrame:
+    """One row per subscription id and folded declared source. Blank sources are sources too.
+
+    For `partitions` and the `hot` ids see `one_row_per`.
+    """
     folded = transactions.select("request_id2", fold_key("source").alias("source"))
-    return with_known(folded, "request_id2", "source").distinct()
+    return one_row_per(with_known(folded, *SOURCED), SOURCED, partitions=partitions, hot=hot)
 
 
 def source_codes(transactions: DataFrame, codes: int) -> DataFrame:

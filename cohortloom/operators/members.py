@@ -4,7 +4,7 @@ A member is a subscription id with one product and one cohort. An id that signed
 products, or in several periods, is a member of each. A subscriber is an id with one product.
 """
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from cohortloom.operators.filters import (
     valid_subscriptions,
     with_known,
 )
+from cohortloom.operators.skew import one_row_per
 from cohortloom.settings import ALL_SOURCES
 
 SUBSCRIBER = ["request_id2", "product"]
@@ -39,10 +40,18 @@ def cohort_signups(
 
 
 def cohort_members(
-    subscriptions: DataFrame, calendar: DataFrame | None = None, grain: Grain = Grain.WEEK
+    subscriptions: DataFrame,
+    calendar: DataFrame | None = None,
+    grain: Grain = Grain.WEEK,
+    partitions: int | None = None,
+    hot: Collection = (),
 ) -> DataFrame:
-    """One row per member: request_id2, product, cohort."""
-    return cohort_signups(subscriptions, calendar, grain).select(*MEMBER).distinct()
+    """One row per member: request_id2, product, cohort.
+
+    For `partitions` and the `hot` ids see `one_row_per`.
+    """
+    signups = cohort_signups(subscriptions, calendar, grain)
+    return one_row_per(signups, MEMBER, partitions=partitions, hot=hot)
 
 
 def product_subscribers(subscriptions: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Joins that stay balanced when a few keys hold a large share of the rows."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from itertools import chain
 from math import ceil
 
@@ -45,14 +45,15 @@ def can_crowd_a_task(rows: DataFrame) -> bool:
     return _size_of(rows) > settings.autoBroadcastJoinThreshold()
 
 
-def partitions_for(table: DataFrame) -> int | None:
-    """How many partitions give each about `TASK_ROWS` of `table` at most, and leave no core idle.
+def partitions_for(*tables: DataFrame) -> int | None:
+    """How many partitions give each about `TASK_ROWS` of all `tables`, and leave no core idle.
 
-    None if one task could take it all. The rows are counted, so pass the table before any join:
+    None if one task could take it all. The rows are counted, so pass the tables before any join:
     Parquet then answers from its footers.
     """
-    needed = ceil(table.count() / TASK_ROWS) if can_crowd_a_task(table) else 1
-    return max(needed, table.sparkSession.sparkContext.defaultParallelism) if needed > 1 else None
+    rows = sum(table.count() for table in tables if can_crowd_a_task(table))
+    cores = tables[0].sparkSession.sparkContext.defaultParallelism
+    return max(ceil(rows / TASK_ROWS), cores) if rows > TASK_ROWS else None
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict:
@@ -89,8 +90,41 @@ def hot_pieces(rows: DataFrame) -> int:
     return min(partitions * PIECES_PER_PARTITION, MOST_PIECES)
 
 
+def one_row_per(
+    rows: DataFrame,
+    by: Sequence[str],
+    *aggregates: Column,
+    partitions: int | None = None,
+    hot: Collection = (),
+) -> DataFrame:
+    """The distinct values of `by`, with `aggregates` that can be applied to their own results.
+
+    With `partitions`, rows are dealt to that many tasks by the first column of `by`, so a join on
+    it needs no further shuffle. The rows of its `hot` values are first merged within the partition
+    that they come from and then dealt by all of `by`, so they crowd no task, copies or not.
+    """
+
+    def merge(part: DataFrame, *group: str) -> DataFrame:
+        if aggregates:
+            return part.groupBy(*group).agg(*aggregates)
+        return part.select(*group).distinct()
+
+    if not partitions:
+        return merge(rows, *by)
+    if not hot:
+        return merge(rows.repartition(partitions, by[0]), *by)
+    salted = rows.withColumn(SALT, F.when(is_among(by[0], hot), F.spark_partition_id()))
+    pieces = merge(salted.repartition(partitions, *by, SALT), *by, SALT)
+    return merge(pieces.repartition(partitions, *by), *by)
+
+
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, key: str, how: str = "inner", hot: Mapping | None = None
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Mapping | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join on `key`, spreading the `facts` of hot keys over many tasks.
 
@@ -98,14 +132,19 @@ def salted_join(
     per salt. A fact's salt is a hash of its values and of the partition that it comes from: copies
     of one row are spread as well, and a retried task sends every row to the same place again. `how`
     is inner, left, left_semi or left_anti. Pass `hot` where `hot_keys` is cheaper to run upstream.
+    The join runs in `partitions` if they are given, and else in the session's.
     """
-    hot = hot_keys(facts, key) if hot is None else hot
-    if not hot:
-        return facts.join(lookup, key, how)
-    salts = _salt_count(key, hot, hot_pieces(facts))
-    spread = facts.withColumn(SALT, F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts))
-    repeated = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(repeated, [key, SALT], how).drop(SALT)
+    hot, on = hot_keys(facts, key) if hot is None else hot, [key]
+    if hot:
+        salts = _salt_count(key, hot, hot_pieces(facts))
+        salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
+        facts = facts.withColumn(SALT, salt)
+        lookup = lookup.withColumn(SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+        on.append(SALT)
+    if partitions:
+        facts, lookup = (side.repartition(partitions, *on) for side in (facts, lookup))
+    joined = facts.join(lookup, on, how)
+    return joined.drop(SALT) if hot else joined
 
 
 def on_salt_grid(

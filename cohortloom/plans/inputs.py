@@ -103,14 +103,17 @@ def members_of(
     """The members of the cohorts up to `through`, once under each source of their attribution.
 
     `known_before` leaves out the sign-ups recorded from that day on. Pass the `hot` ids of the
-    sign-up steps if they are known already.
+    sign-up steps if they are known already. More rows make more tasks, not larger ones.
     """
     signups = scan_since(tables, "subscriptions", subscribed_from, grain)
     signups = subscribed_since(signups, subscribed_from)
     if known_before is not None:
         signups = signups.filter(F.col("recorded_at") < midnight(known_before))
     chosen = filter_products(signups, tables.spelled("subscriptions", products))
-    members = cohort_members(chosen, calendar_for(tables, grain), grain)
+    growing = [signups] if attribution == Attribution.NONE else [signups, tables.transactions]
+    partitions = None if tables.is_bucketed else partitions_for(*growing)
+    (hot_signups,) = hot_ids(signups if partitions else None)
+    members = cohort_members(chosen, calendar_for(tables, grain), grain, partitions, hot_signups)
     if through is not None:
         members = members.filter(F.col("cohort") <= through)
     if attribution == Attribution.NONE:
@@ -121,15 +124,17 @@ def members_of(
     steps = tables.transactions
     if (products is not None or subscribed_from) and not tables.is_bucketed:
         steps = may_join(steps, "request_id2", chosen)
+    hot = hot_ids(tables.transactions)[0] if hot is None else hot
     if attribution == Attribution.DECLARED:
-        sourced = declared_sources(steps)
+        sourced = declared_sources(steps, partitions, hot)
     else:
         visits, rates = tables.entrances, filter_sources(tables.rates, sources)
         if sources is not None:
             visits = may_join(visits, "trafficrateid", rates, "id")
         sourced = tracked_sources(reached_deals(steps, visits, rates))
-    hot = hot_ids(tables.transactions)[0] if hot is None else hot
-    joined = salted_join(filter_sources(sourced, sources), members, "request_id2", hot=hot)
+    # Both sides lie in their partitions by id already, so only salts call for another shuffle.
+    sourced, salted_partitions = filter_sources(sourced, sources), partitions if hot else None
+    joined = salted_join(sourced, members, "request_id2", hot=hot, partitions=salted_partitions)
     return joined.select(*dict.fromkeys([*members.columns, *sourced.columns]))
 
 

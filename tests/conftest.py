@@ -12,7 +12,7 @@ from cohortloom.operators import skew
 from cohortloom.session import build_session
 from cohortloom.sources.database import Database
 from cohortloom.sources.tables import Tables
-from tests.extracts import awkward_rows, write_extract
+from tests.extracts import at, awkward_rows, write_extract
 
 # The jobs here are too small to repay the optimizing compiler, and JDBC needs a JVM in UTC.
 JVM_OPTIONS = (
@@ -61,6 +61,16 @@ def awkward(tmp_path_factory) -> str:
     return write_extract(tmp_path_factory.mktemp("awkward"), **awkward_rows())
 
 
+@pytest.fixture(scope="session")
+def many_signups(tmp_path_factory) -> str:
+    """The awkward rows with ten times as many sign-ups as payments."""
+    rows, start = awkward_rows(), at("2015-09-29")
+    rows["subscriptions"] += [(10_000 + n, "quiz", start, 1, start) for n in range(20_000)]
+    paid = [(n, 10_000 + 7 * n, start, 2, start) for n in range(500)]
+    rows["payments"] = rows["payments"][:1_500] + paid
+    return write_extract(tmp_path_factory.mktemp("signups"), **rows)
+
+
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
     """An extract with a calendar and no other rows."""
@@ -124,22 +134,22 @@ def configure(spark):
 
 @pytest.fixture
 def in_small_tasks(spark, awkward, configure, monkeypatch):
-    """Runs a job on the awkward rows with little room in a task, and checks that it takes many."""
+    """Runs a job with little room in a task, and checks that it takes as many as `table` needs."""
 
-    def run(job):
+    def run(job, data: str = awkward, table: str = "payments"):
         monkeypatch.setattr(skew, "TASK_ROWS", 500)
         configure("spark.sql.autoBroadcastJoinThreshold", -1)
         configure("spark.sql.shuffle.partitions", 2)
         context, group = spark.sparkContext, uuid4().hex
         context.setLocalProperty("spark.jobGroup.id", group)
         try:
-            result = job(spark, awkward).toArrow()
+            result = job(spark, data).toArrow()
         finally:
             context.setLocalProperty("spark.jobGroup.id", None)
         tracker = context.statusTracker()
         jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
         stages = (tracker.getStageInfo(stage) for one in jobs for stage in one.stageIds)
-        needed = ceil(Tables(spark, awkward).payments.count() / skew.TASK_ROWS)
+        needed = ceil(Tables(spark, data).scan(table).count() / skew.TASK_ROWS)
         assert max(stage.numCompletedTasks for stage in stages if stage) >= needed
         return result
 

@@ -1,15 +1,18 @@
-"""More payments make more tasks and not larger ones, however few partitions the session has."""
+"""More rows make more tasks and not larger ones, however few partitions the session has."""
+
+import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from cohortloom.jobs import JOBS
+from cohortloom.operators import skew
 from cohortloom.operators.attribution import Attribution
 from cohortloom.operators.matrix import join_payments, lay_out
-from cohortloom.plans.inputs import matrix_inputs
+from cohortloom.plans.inputs import matrix_inputs, members_of
 from cohortloom.settings import AS_OF
 from cohortloom.sources.tables import Tables
-from tests.extracts import at, write_extract
+from tests.extracts import HOT_ID, at, awkward_rows, write_extract
 from tests.support import assert_same, run_sql
 from tests.test_statements import STATEMENTS
 
@@ -36,6 +39,10 @@ SIZED_BY_PAYMENTS = [
     "report_append_delimited",
 ]
 
+SIZED_BY_SIGNUPS = [
+    "daily_report_unfilled",
+]
+
 
 @pytest.mark.parametrize("name", SIZED_BY_PAYMENTS)
 def test_tasks_follow_the_payments_and_change_no_result(spark, awkward, in_small_tasks, name):
@@ -58,3 +65,31 @@ def test_no_task_joins_a_large_share_of_many_payments(spark, tmp_path, configure
     joined = join_payments(*lay_out(members, successes, *spread))
     tasks = [paid for _, paid in joined.groupBy(F.spark_partition_id()).sum("payments").collect()]
     assert sum(tasks) == count and max(tasks) < 1_200_000
+
+
+@pytest.mark.parametrize("name", SIZED_BY_SIGNUPS)
+def test_tasks_follow_the_signups_and_change_no_result(spark, many_signups, in_small_tasks, name):
+    job, statement = JOBS[name], STATEMENTS.get(name)
+    expected = run_sql(statement, many_signups) if statement else job(spark, many_signups).toArrow()
+    assert_same(in_small_tasks(job, many_signups, "subscriptions"), expected)
+
+
+@pytest.mark.parametrize("hot_rows", [0, 8_000])
+@pytest.mark.parametrize("attribution", [Attribution.NONE, Attribution.DECLARED])
+def test_every_shuffle_of_members_follows_the_signups(
+    spark, tmp_path, configure, monkeypatch, attribution, hot_rows
+):
+    rows, start = awkward_rows(), at("2015-07-01")
+    rows["subscriptions"] += [(HOT_ID, "quiz", start, 1, start)] * hot_rows
+    rows["signup_transactions"] += [(HOT_ID, n % 400, f"source {n % 50}") for n in range(hot_rows)]
+    tables = Tables(spark, write_extract(tmp_path, **rows))
+    expected = members_of(tables, attribution).toArrow()
+
+    monkeypatch.setattr(skew, "TASK_ROWS", 400)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    configure("spark.sql.shuffle.partitions", 1)
+    members = members_of(tables, attribution)
+    plan = members._jdf.queryExecution().executedPlan().toString()
+    shuffles = [int(size) for size in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)]
+    assert min(shuffles) * skew.TASK_ROWS >= len(rows["subscriptions"])
+    assert_same(members, expected)
