@@ -54,33 +54,44 @@ def deals(rates: DataFrame) -> DataFrame:
     )
 
 
-def join_visits(rows: DataFrame, entrances: DataFrame, how: str = "inner") -> DataFrame:
+def join_visits(
+    rows: DataFrame, entrances: DataFrame, how: str = "inner", partitions: int | None = None
+) -> DataFrame:
     """Add the `deal_id` of each row's visit `vid`, and `visited` where the visit is known.
 
     Most visits lead to no sign-up, and are dropped before the shuffle. Broken tracking can put a
-    large share of all sign-ups on one visit, hence the salting.
+    large share of all sign-ups on one visit, hence the salting. For `partitions` see `salted_join`.
     """
     visits = entrances.select(
         F.col("id").alias("vid"),
         F.col("trafficrateid").alias("deal_id"),
         F.lit(True).alias("visited"),
     )
-    return salted_join(rows, may_join(visits, "vid", rows), "vid", how)
+    return salted_join(rows, may_join(visits, "vid", rows), "vid", how, partitions=partitions)
 
 
-def join_deals(rows: DataFrame, entrances: DataFrame, rates: DataFrame) -> DataFrame:
+def join_deals(
+    rows: DataFrame, entrances: DataFrame, rates: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """Add the deal that bought each row's visit `vid`; rows that reach none drop."""
-    visited = join_visits(with_known(rows, "vid"), entrances).drop("visited")
+    visited = join_visits(with_known(rows, "vid"), entrances, partitions=partitions).drop("visited")
     return visited.join(broadcast_if_small(deals(rates)), "deal_id")
 
 
-def reached_deals(transactions: DataFrame, entrances: DataFrame, rates: DataFrame) -> DataFrame:
+def reached_deals(
+    transactions: DataFrame, entrances: DataFrame, rates: DataFrame, partitions: int | None = None
+) -> DataFrame:
     """The sign-up steps that lead from a subscription id to a deal, repeats included."""
     steps = with_known(transactions, "request_id2").select("request_id2", "vid")
-    return join_deals(steps, entrances, rates)
+    return join_deals(steps, entrances, rates, partitions)
 
 
-def tracked_sources(reached: DataFrame) -> DataFrame:
-    """From `reached_deals`, one row per subscription id and tracked source, with its channel."""
-    sourced = with_known(reached, "source")
-    return sourced.groupBy("request_id2", "source").agg(cell_channel().alias("A_W"))
+def tracked_sources(
+    reached: DataFrame, partitions: int | None = None, hot: Collection = ()
+) -> DataFrame:
+    """From `reached_deals`, one row per subscription id and tracked source, with its channel.
+
+    For `partitions` and the `hot` ids see `one_row_per`.
+    """
+    sourced, channel = with_known(reached, "source"), cell_channel().alias("A_W")
+    return one_row_per(sourced, SOURCED, channel, partitions=partitions, hot=hot)

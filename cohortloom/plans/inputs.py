@@ -131,7 +131,7 @@ def members_of(
         visits, rates = tables.entrances, filter_sources(tables.rates, sources)
         if sources is not None:
             visits = may_join(visits, "trafficrateid", rates, "id")
-        sourced = tracked_sources(reached_deals(steps, visits, rates))
+        sourced = tracked_sources(reached_deals(steps, visits, rates, partitions), partitions, hot)
     # Both sides lie in their partitions by id already, so only salts call for another shuffle.
     sourced, salted_partitions = filter_sources(sourced, sources), partitions if hot else None
     joined = salted_join(sourced, members, "request_id2", hot=hot, partitions=salted_partitions)

@@ -41,6 +41,7 @@ SIZED_BY_PAYMENTS = [
 
 SIZED_BY_SIGNUPS = [
     "daily_report_unfilled",
+    "weekly_matrix_by_channel",
 ]
 
 
@@ -75,7 +76,7 @@ def test_tasks_follow_the_signups_and_change_no_result(spark, many_signups, in_s
 
 
 @pytest.mark.parametrize("hot_rows", [0, 8_000])
-@pytest.mark.parametrize("attribution", [Attribution.NONE, Attribution.DECLARED])
+@pytest.mark.parametrize("attribution", list(Attribution))
 def test_every_shuffle_of_members_follows_the_signups(
     spark, tmp_path, configure, monkeypatch, attribution, hot_rows
 ):
