@@ -49,6 +49,7 @@ SIZED_BY_SIGNUPS = [
     "weekly_report_by_channel",
     "approx_payer_matrix",
     "collated_close_run",
+    "weekly_close_run",
 ]
 
 
