@@ -50,6 +50,7 @@ SIZED_BY_SIGNUPS = [
     "approx_payer_matrix",
     "collated_close_run",
     "weekly_close_run",
+    "filled_matrix",
 ]
 
 
