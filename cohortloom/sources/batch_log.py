@@ -7,8 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cohortloom.sources.files import list_folder, no_rows, read_note, replacing_writer, write_note
-from cohortloom.sources.partitioned import dates_in
+from cohortloom.sources.files import (
+    list_folder,
+    move_data_files,
+    no_rows,
+    read_note,
+    read_table,
+    replacing_writer,
+    write_note,
+)
+from cohortloom.sources.partitioned import UNDATED
 
 # A date's batches are merged once they outnumber both this and the files of the last such merge.
 # On average a batch then rewrites about one file for each date that it adds to.
@@ -27,21 +35,32 @@ class BatchLog:
         self.folder = folder
         self.schema = schema
         self.partition_by = partition_by
+        self._incoming = f"{folder}/_incoming/rows"
         self._staged = f"{folder}/_merging/rows"
         self._note = f"{folder}/_merging/note.json"
         if note := read_note(spark, self._note):
             self._replace_batches(**note)
 
-    def write(self, number: int, rows: DataFrame, days: Collection[date] | None = None) -> None:
-        """Store `rows` as those of batch `number`. Pass their `days` if these are known already."""
-        if stored := self._dates():
-            for day in stored & set(dates_in(rows, self.partition_by) if days is None else days):
-                self._compact(day, number - 1)
+    def write(self, number: int, rows: DataFrame, keep_undated: bool = True) -> None:
+        """Store `rows` as those of batch `number`, in one pass over them.
+
+        They are written beside the table, where their folders tell their dates, and then moved in.
+        Without `keep_undated`, those that have no date stay outside; see `left_out`.
+        """
         spread = rows.select(*self.schema.names).hint("rebalance", self.partition_by)
         ordered = spread.sortWithinPartitions(self.partition_by, "request_id2")
-        writer = ordered.withColumn("batch", F.lit(number)).write.mode("overwrite")
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(self.partition_by, "batch").parquet(self.folder)
+        writer = replacing_writer(ordered, self._incoming).partitionBy(self.partition_by)
+        writer.parquet(self._incoming)
+        days = self._folder_values(self._incoming)
+        for day in (days & self._folder_values(self.folder)) - {UNDATED}:
+            self._compact(date.fromisoformat(day), number - 1)
+        for day in days if keep_undated else days - {UNDATED}:
+            self._move_in(day, number)
+
+    def left_out(self) -> DataFrame:
+        """The rows that the latest `write` did not keep. The next one replaces them."""
+        undated = f"{self._incoming}/{self.partition_by}={UNDATED}"
+        return read_table(self.spark, undated, self.schema)
 
     def read(self, days: Collection[date] | None = None, through: int | None = None) -> DataFrame:
         """The rows of the batches `through` a number, or of all. Other `days` are not listed."""
@@ -57,13 +76,23 @@ class BatchLog:
         return rows.select(*self.schema.names)
 
     def _dates(self) -> set[date]:
-        prefix = f"{self.partition_by}="
-        names = (name for name in list_folder(self.spark, self.folder) if name.startswith(prefix))
-        return {date.fromisoformat(name.removeprefix(prefix)) for name in names}
+        return set(map(date.fromisoformat, self._folder_values(self.folder)))
+
+    def _folder_values(self, folder: str) -> set[str]:
+        prefix, names = f"{self.partition_by}=", list_folder(self.spark, folder)
+        return {name.removeprefix(prefix) for name in names if name.startswith(prefix)}
 
     def _folder_of(self, day: date | str) -> str:
         return f"{self.folder}/{self.partition_by}={day}"
 
+    def _move_in(self, day: str, number: int) -> None:
+        """Put a date's incoming files in place of any that this batch left before a stop."""
+        batch = f"{self._folder_of(day)}/batch={number}"
+        if list_folder(self.spark, batch):
+            emptying = replacing_writer(no_rows(self.spark, self.schema), batch)
+            emptying.partitionBy(self.partition_by).parquet(batch)
+        move_data_files(self.spark, f"{self._incoming}/{self.partition_by}={day}", batch)
+
     def _compact(self, day: date, number: int) -> None:
         """Merge a crowded date's batches through `number`. After a stop, opening the log does."""
         names = list_folder(self.spark, self._folder_of(day))

@@ -19,7 +19,7 @@ from cohortloom.sources.workspace import cached
 _NOTE = "_commit/note.json"
 
 # What Spark calls the partition of the rows without a date.
-_UNDATED = "__HIVE_DEFAULT_PARTITION__"
+UNDATED = "__HIVE_DEFAULT_PARTITION__"
 
 
 def dates_in(rows: DataFrame, column: str) -> set[date]:
@@ -64,7 +64,7 @@ class PartitionedTable:
 
     def partitions(self) -> set[date]:
         """The dates that have a partition folder."""
-        return {date.fromisoformat(value) for value in self._folder_values() - {_UNDATED}}
+        return {date.fromisoformat(value) for value in self._folder_values() - {UNDATED}}
 
     def read(self, partitions: Collection[date] | None = None) -> DataFrame:
         """The table, or only the given partitions of it."""
@@ -84,7 +84,7 @@ class PartitionedTable:
         may be computed from the table. None stands for the partition of the rows without a date.
         """
         replacing_writer(rows.select(*self.schema.names), self._staged).parquet(self._staged)
-        replaced = sorted(self._folder_values() & {str(day or _UNDATED) for day in replacing})
+        replaced = sorted(self._folder_values() & {str(day or UNDATED) for day in replacing})
         note = {"publishing": True, "replacing": replaced, "progress": progress}
         write_note(self.spark, self._note, note)
         self._publish(note)
@@ -120,7 +120,7 @@ class PartitionedTable:
         writer = ordered.write.partitionBy(self.partition_by)
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.folder)
         filled = staged.select(self.partition_by).distinct().collect() if note["replacing"] else []
-        emptied = set(note["replacing"]) - {str(day or _UNDATED) for (day,) in filled}
+        emptied = set(note["replacing"]) - {str(day or UNDATED) for (day,) in filled}
         for day in emptied:
             partition = f"{self.folder}/{self.partition_by}={day}"
             replacing_writer(staged.drop(self.partition_by).limit(0), partition).parquet(partition)

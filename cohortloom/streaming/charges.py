@@ -45,24 +45,25 @@ def stream_payment_landing(
         .when(F.col("payment_date").isNull(), "no_payment_date")
         .when(F.col("status").isNull(), "no_status")
     )
-    days = {"pay_day": day_bucket("payment_date"), "pay_week": week_bucket("payment_date")}
+    # Only usable attempts get a pay week, so the write that lands them sets the others aside.
+    pay_week = F.when(reason.isNull(), week_bucket("payment_date"))
 
-    def usable(rows: DataFrame) -> DataFrame:
-        return rows.filter(reason.isNull()).withColumns(days)
+    def dated(rows: DataFrame) -> DataFrame:
+        return rows.withColumns({"pay_day": day_bucket("payment_date"), "pay_week": pay_week})
 
     def unusable(rows: DataFrame) -> DataFrame:
         labels = {"reason": reason, "arrival_week": week_bucket("recorded_at")}
         return rows.filter(reason.isNotNull()).withColumns(labels)
 
     folder = output_folder(spark, output, "stream-landing")
-    landed = stream_log(spark, folder, "payments", usable(feed).schema, "pay_week")
+    landed = stream_log(spark, folder, "payments", dated(feed).schema, "pay_week")
     quarantine = stream_log(spark, folder, "quarantine", unusable(feed).schema, "arrival_week")
 
     def land(rows: DataFrame, number: int) -> None:
-        landed.write(number, usable(rows))
-        quarantine.write(number, unusable(rows))
+        landed.write(number, dated(rows), keep_undated=False)
+        quarantine.write(number, unusable(landed.left_out()))
 
-    run_batches(first_by_key(feed, "id"), folder, land, interval)
+    run_batches(first_by_key(feed, "id"), folder, land, interval, reads_once=True)
     return landed.read().drop("pay_week")
 
 

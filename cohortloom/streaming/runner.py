@@ -26,6 +26,8 @@ STATE_SETTINGS = {
 }
 _STARTING = Lock()
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 
 def first_deliveries(stream: DataFrame) -> DataFrame:
     """Each distinct row of `stream` once, in the batch in which it first arrives.
@@ -62,11 +64,13 @@ def run_batches(
     apply: Callable[[DataFrame, int], None],
     interval: str | None = None,
     mode: str = "update",
+    reads_once: bool = False,
 ) -> None:
     """Hand each batch of `stream` to `apply` with its number, checkpointing under `folder`.
 
     A batch is first written out, in place of the one before. So the stream's state is updated
     exactly once however often `apply` reads the rows, and their joins are planned on true sizes.
+    An `apply` that `reads_once`, all rows in one action, needs no copy and gets the batch itself.
     """
     spark = stream.sparkSession
     current = f"{folder}/{CURRENT_BATCH}"
@@ -75,8 +79,20 @@ def run_batches(
         replacing_writer(batch, current).parquet(current)
         apply(read_table(spark, current, batch.schema), number)
 
+    def apply_unwritten(batch: DataFrame, number: int) -> None:
+        # A stream with state plans in a session of its own, without adaptive execution. The batch
+        # is planned by now, and what `apply` adds needs that to split large partitions.
+        settings = batch.sparkSession.conf
+        for_stream = settings.get(_ADAPTIVE)
+        settings.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+        try:
+            apply(batch, number)
+        finally:
+            settings.set(_ADAPTIVE, for_stream)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(apply_written)
+    each_batch = apply_unwritten if reads_once else apply_written
+    writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(each_batch)
     with _STARTING, _state_settings(spark):
         query = writer.option("checkpointLocation", f"{folder}/{CHECKPOINT}").start()
     try:

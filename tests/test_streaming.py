@@ -7,10 +7,12 @@ from datetime import date, timedelta
 from decimal import Decimal
 from time import monotonic, sleep
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from cohortloom.jobs import JOBS
+from cohortloom.sources import batch_log
 from cohortloom.sources.batch_log import BatchLog
 from cohortloom.sources.partitioned import PartitionedTable
 from cohortloom.streaming.charges import stream_hourly_charge_health, stream_payment_landing
@@ -101,6 +103,42 @@ def test_unusable_attempts_are_quarantined_once_with_their_reason(spark, tmp_pat
     ]
 
 
+def test_landed_attempts_are_written_once_and_a_crowded_week_by_several_tasks(
+    spark, tmp_path, configure
+):
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "4k")
+    time = at("2015-06-01")
+    data = write_extract(tmp_path, payments=[(n, n, time, 2, time) for n in range(5_000)])
+    job = tmp_path / "job"
+    assert stream_payment_landing(spark, data, output=job).count() == 5_000
+    files = list(job.rglob("part-*.parquet"))
+    assert sum(pq.read_metadata(file).num_rows for file in files) == 5_000
+    assert len(list(job.glob("payments/pay_week=2015-06-01/batch=0/part-*"))) > 1
+
+
+def test_odd_attempts_reach_their_table_once_after_a_stop_among_the_weeks(
+    spark, tmp_path, monkeypatch
+):
+    times = [at("2015-06-01"), at("2015-06-08"), at("1970-01-01")]
+    usable = [(n, 7, time, 1, None) for n, time in enumerate(times)]
+    unusable = [(3, None, None, None, None), (4, 7, times[0], None, times[1])]
+    data, job = write_extract(tmp_path, payments=(usable + unusable) * 2), tmp_path / "job"
+    stop_at(monkeypatch, batch_log, "move_data_files", call=2, after=True)
+    with pytest.raises(StreamingQueryException, match="Stopped"):
+        stream_payment_landing(spark, data, output=job)
+    stream_payment_landing(spark, data, output=job)
+
+    for later in ([], unusable):
+        deliver(data, "payments", later)
+    landed = stream_payment_landing(spark, data, output=job, files_per_batch=1)
+    assert rows_of(landed) == [(*row, row[2].date()) for row in usable]
+    assert spark.read.parquet(f"{job}/payments").count() == len(usable)
+    assert rows_of(spark.read.parquet(f"{job}/quarantine")) == [
+        (*unusable[0], "no_subscription_id", None, 0),
+        (*unusable[1], "no_status", date(2015, 6, 8), 0),
+    ]
+
+
 def test_a_late_success_calls_off_the_alarm_and_touches_no_other_month(spark, tmp_path):
     time = at("2015-06-01 09:59:59")
     failures = [(number, None, time, 1) for number in range(18)]

@@ -192,6 +192,21 @@ def test_a_batch_log_merges_its_small_batches_across_a_stop(spark, tmp_path, mon
     assert len(data_files(tmp_path)) == 2 and log().read(through=2).count() == 3
 
 
+def test_a_batch_log_computes_each_batch_once(spark, tmp_path):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("date")
+    def week_of(request):
+        computed.add(1)
+        return WEEKS[request]
+
+    rows = spark.range(3).select(F.col("id").alias("request_id2"), week_of("id").alias("week"))
+    log = BatchLog(spark, str(tmp_path), rows.schema, "week")
+    for number in range(2):
+        log.write(number, rows)
+    assert log.read().count() == computed.value == 6
+
+
 def test_a_backfill_completes_missing_runs_and_replaces_one_alone(spark, awkward, tmp_path):
     expected = run_sql(lateness_sql.REPORT_HISTORY_BACKFILL, awkward)
     report_history_backfill(spark, awkward, output=tmp_path, first_run=WEEKS[0], last_run=WEEKS[2])
